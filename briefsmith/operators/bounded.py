@@ -1,0 +1,64 @@
+"""Collecting and broadcasting behind a check of size, and joining when the check fails."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, StructType
+
+from briefsmith.errors import TooManyRowsError
+from briefsmith.sources.scratch import checkpoint
+
+MAX_ROWS = 200_000
+MAX_BYTES = 128 << 20
+
+
+def _size(value: Column, data_type: DataType) -> Column:
+    """The bytes of a value in memory, for scalars, arrays of numbers and structs of those."""
+    if isinstance(data_type, StructType):
+        return sum((_size(value[part.name], part.dataType) for part in data_type), F.lit(8))
+    if isinstance(data_type, StringType):
+        return F.zeroifnull(F.octet_length(value).cast("bigint"))
+    if isinstance(data_type, ArrayType):
+        width = 4 if isinstance(data_type.elementType, FloatType) else 8
+        return F.zeroifnull(F.array_size(value).cast("bigint") * width)
+    return F.lit(8)
+
+
+def is_small(frame: DataFrame, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES) -> bool:
+    """Measure whether a frame is within both bounds. A large frame is not read to its end."""
+    sizes = frame.select(_size(F.struct("*"), frame.schema)).take(max_rows + 1)
+    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= max_bytes
+
+
+def collect_few(frame: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[Row]:
+    """Fetch settings or folder names, and refuse a table too large to be such a list."""
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise TooManyRowsError(f"Expected at most {max_rows:,} {what}")
+    return rows
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """Compute one side of a join, and spare the other side its shuffle if this one is small."""
+    frame = checkpoint(frame)
+    return F.broadcast(frame) if is_small(frame, max_rows) else frame
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, max_rows: int = MAX_ROWS
+) -> DataFrame:
+    """Inner-join skewed `rows` to a `table` that has one row per key.
+
+    The table's column `weight` says how frequent each key is. A small table is broadcast whole.
+    Of a larger one only the heaviest keys are, so that the rows left to shuffle have no hot key.
+    """
+    key = list(key)
+    table = checkpoint(table)
+    if is_small(table, max_rows):
+        return rows.join(F.broadcast(table), key)
+    # At most `max_rows` keys can each hold more than that fraction of the total weight.
+    is_heavy = F.col(weight) > table.agg(F.sum(weight)).first()[0] / max_rows
+    heavy = broadcast_if_small(table.where(is_heavy), max_rows)
+    light_rows = rows.join(heavy.select(*key), key, "left_anti")
+    return rows.join(heavy, key).unionByName(light_rows.join(table.where(~is_heavy), key))

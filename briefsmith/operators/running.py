@@ -1,0 +1,149 @@
+"""Row numbers and running totals for groups of any size.
+
+A plain window sends each group to one task. Here a group is cut into blocks of neighboring ids.
+Windows run inside the blocks, and one row of totals per block carries the rest across, by the same
+method again if there are many blocks. Ids are unique within a group, so no window ever holds more
+than about 2**20 rows, however the groups are skewed and however the ids are spaced.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from briefsmith.operators.bounded import broadcast_if_small
+
+BLOCK_BITS = 20
+_BLOCKS_PER_CORE = 4
+
+
+class Total(NamedTuple):
+    """A `value` to accumulate: `fold` aggregates it, and `merge` combines two partial results."""
+
+    value: Column
+    fold: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def sum_of(value: Column) -> Total:
+    """The running sum of the non-null values."""
+    return Total(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+
+
+def least_of(value: Column) -> Total:
+    """The running minimum of the non-null values."""
+    return Total(value, F.min, F.least)
+
+
+def greatest_of(value: Column) -> Total:
+    """The running maximum of the non-null values."""
+    return Total(value, F.max, F.greatest)
+
+
+def _parallel_bits(frame: DataFrame) -> int:
+    return (_BLOCKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism).bit_length()
+
+
+def id_shifts(frame: DataFrame, order: str) -> list[int]:
+    """How many bits of the id each level of blocks spans, from the range that the ids cover."""
+    least, greatest = frame.agg(F.min(order), F.max(order)).first()
+    bits = 0 if least is None else (greatest - least).bit_length()
+    shifts = [min(max(bits - _parallel_bits(frame), 0), BLOCK_BITS)]
+    while bits - sum(shifts) > BLOCK_BITS:
+        shifts.append(BLOCK_BITS)
+    return shifts
+
+
+def hash_shifts(frame: DataFrame, n_rows: int) -> list[int]:
+    """The same for `n_rows` 64-bit hashes, whose even spread makes one level enough."""
+    return [64 - max(_parallel_bits(frame), n_rows.bit_length() - BLOCK_BITS)]
+
+
+def _in_blocks(frame: DataFrame, group: Column, order: str, shift: int) -> DataFrame:
+    block = F.struct(group.alias("group"), F.shiftright(order, shift).alias("number"))
+    return frame.withColumn("_block", block)
+
+
+def _group(by: Sequence[str]) -> Column:
+    return F.struct(*by) if by else F.lit(0)
+
+
+def _carried(rows: DataFrame, totals: Mapping[str, Total], shifts: Sequence[int]) -> DataFrame:
+    """One row per block, with the totals of the group's earlier blocks in the struct `_carried`."""
+    sums = F.struct(*(total.fold(total.value).alias(name) for name, total in totals.items()))
+    blocks = rows.groupBy("_block").agg(sums.alias("_sums")).select("_block.*", "_sums")
+    of_blocks = {
+        name: total._replace(value=F.col("_sums")[name]) for name, total in totals.items()
+    }
+    return _accumulate(blocks, F.col("group"), "number", of_blocks, shifts).select(
+        F.struct("group", "number").alias("_block"), F.struct(*totals).alias("_carried")
+    )
+
+
+def _accumulate(
+    frame: DataFrame, group: Column, order: str, totals: Mapping[str, Total], shifts: Sequence[int]
+) -> DataFrame:
+    if not shifts:
+        ordered = Window.partitionBy(group).orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns(
+            {name: total.fold(total.value).over(earlier) for name, total in totals.items()}
+        )
+    rows = _in_blocks(frame, group, order, shifts[0])
+    merged = {
+        name: total.merge(F.col("_carried")[name], F.col(name)) for name, total in totals.items()
+    }
+    return (
+        _accumulate(rows, F.col("_block"), order, totals, [])
+        .join(_carried(rows, totals, shifts[1:]), "_block")
+        .withColumns(merged)
+        .drop("_block", "_carried")
+    )
+
+
+def with_earlier_totals(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: str,
+    totals: Mapping[str, Total],
+    shifts: Sequence[int] | None = None,
+) -> DataFrame:
+    """Add one column per total, taken over the group's rows before this one; null if none.
+
+    `order` is an integer column that is never null and unique within each group of `by`.
+    """
+    return _accumulate(frame, _group(by), order, totals, shifts or id_shifts(frame, order))
+
+
+def with_position(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: str,
+    name: str = "position",
+    shifts: Sequence[int] | None = None,
+) -> DataFrame:
+    """Number each group's rows from 1 by the unique integer column `order`."""
+    counted = with_earlier_totals(frame, by, order, {name: sum_of(F.lit(1))}, shifts)
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
+def first_rows(
+    frame: DataFrame, by: Sequence[str], order: str, limit: int | str, name: str = "position"
+) -> DataFrame:
+    """Keep and number each group's first rows by the unique integer column `order`.
+
+    `limit` is their number, or the name of a column of `by` that holds it. Blocks that begin past
+    the limit are dropped in the scan, so little more than the result is shuffled.
+    """
+    places = F.col("_block.group")[limit] if isinstance(limit, str) else F.lit(limit)
+    shifts = id_shifts(frame, order)
+    rows = _in_blocks(frame, _group(by), order, shifts[0])
+    n_before = F.zeroifnull("_carried.n_rows")
+    blocks = _carried(rows, {"n_rows": sum_of(F.lit(1))}, shifts[1:]).where(n_before < places)
+    return (
+        rows.join(broadcast_if_small(blocks), "_block")
+        .withColumn(name, n_before + F.row_number().over(Window.partitionBy("_block").orderBy(order)))
+        .where(F.col(name) <= places)
+        .drop("_block", "_carried")
+    )

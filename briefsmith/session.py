@@ -1,0 +1,37 @@
+"""A Spark session with the settings that suit these jobs."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# The jobs give the same results without these settings.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column more than doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_JOBS_AT_ONCE = 12
+
+
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("briefsmith").config(map=SETTINGS | dict(settings or {}))
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run one Spark action per item side by side, so that small ones do not leave cores idle."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]

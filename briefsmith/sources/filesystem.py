@@ -1,0 +1,81 @@
+"""Paths and folder listings on any file system that Spark can reach."""
+
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+# Some clusters switch the marker off; the jobs that rely on it ask for it on each write.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def join(root: str, *names: str) -> str:
+    """Extend a path or URI."""
+    return "/".join([str(root).rstrip("/"), *names])
+
+
+def child(root: str, name: str) -> str:
+    """Extend a path by a name that comes from data, which must not lead out of `root`."""
+    if name in (None, "", ".", "..") or "/" in name or "\0" in name:
+        raise ValueError(f"{name!r} is not a plain file or folder name")
+    return join(root, name)
+
+
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below `folder` that fit a glob pattern."""
+    system, location = _locate(spark, join(literal(folder), pattern))
+    for status in system.globStatus(location) or ():
+        yield status.getPath().toString()
+
+
+def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The stored size of files and folders."""
+    located = (_locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder with a new name under `parent`, to be removed when the application ends."""
+    path = join(parent, f"{label}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI under which tasks open `path` through Arrow."""
+    system, location = _locate(spark, path)
+    return re.sub(r"\As3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
+@contextmanager
+def new_file(system: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Open a file in a task. It gets its name once complete, so a lost attempt leaves no stump."""
+    target = child(folder, name)
+    draft = join(folder, f".draft-{uuid.uuid4().hex}")
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        yield stream
+    system.move(draft, target)

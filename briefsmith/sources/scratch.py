@@ -1,0 +1,40 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from briefsmith.errors import BriefsmithError
+from briefsmith.sources import filesystem
+from briefsmith.sources.tables import save
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise BriefsmithError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="briefsmith-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A fresh shared folder that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once for several later passes."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def partitioned_copy(frame: DataFrame, column: str) -> DataFrame:
+    """Compute a frame once, so that each later pass reads only its own value of `column`."""
+    return save(frame, new_folder(frame.sparkSession, "copy"), partition_by=[column])
