@@ -80,6 +80,11 @@ def response_section(text: Column | str) -> Column:
     return F.substring_index(text, RESPONSE_HEADER, -1)
 
 
+def prompt_section(text: Column | str) -> Column:
+    """The text up to and including its last response header; empty if it has none."""
+    return F.left(text, F.length(text) - F.length(response_section(text)))
+
+
 def reply(decoded: Column | str) -> Column:
     """A model's own words: its decoded output without the echoed prompt and outer white space."""
     return strip(response_section(decoded))

@@ -1,0 +1,17 @@
+"""Choosing the fixed-size vocabulary that keeps a model's weights small enough to broadcast."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CANDIDATE_LISTS = 8
+
+
+def frequent_terms(
+    frame: DataFrame, terms: Column, size: int, min_count: int = 1, max_count: float = float("inf")
+) -> dict:
+    """The `size` most frequent items of the array `terms` with their counts, commonest first."""
+    counts = frame.select(F.explode(terms).alias("term")).groupBy("term").count()
+    # Every partition offers `size` candidates, so the number of partitions must be fixed too.
+    eligible = counts.where(F.col("count").between(min_count, max_count))
+    top = eligible.repartition(_CANDIDATE_LISTS).orderBy(F.desc("count"), "term").limit(size)
+    return dict(top.collect())

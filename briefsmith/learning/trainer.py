@@ -1,0 +1,204 @@
+"""Data-parallel training of the language model by local updates and averaging (Stich, 2019).
+
+One run is one epoch: every example is dealt to one step and one shard. Each shard takes a stretch
+of steps on its own examples, after which Spark averages the shards' parameters, weighted by their
+tokens. More data means more shards and larger batches, and never more Spark jobs. Tasks keep no
+state between stretches, so a lost executor costs only its share of one stretch.
+"""
+
+import math
+import time
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from briefsmith.functions.draws import SEED, random_bits, random_index
+from briefsmith.learning.language_model import LanguageModel, Weights, mean_loss
+from briefsmith.operators import vectors
+from briefsmith.sources.scratch import partitioned_copy
+
+RANK = 16
+ALPHA = 16
+
+_MOMENTUM, _VARIANCE_MOMENTUM, _EPSILON = 0.9, 0.99, 1e-6
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train. `batch_size` is the least that is worth a shard per step."""
+
+    steps: int = 300
+    warmup_steps: int = 5
+    learning_rate: float = 0.03
+    batch_size: int = 2
+    average_every: int = 50
+    log_every: int = 10
+    evaluate_every: int = 100
+
+    def rate(self, step: int) -> float:
+        """The learning rate of a step, counted from 0: a linear rise and then a linear fall."""
+        falling = (self.steps - step) / max(self.steps - self.warmup_steps, 1)
+        return self.learning_rate * min((step + 1) / max(self.warmup_steps, 1), falling, 1.0)
+
+
+@dataclass(frozen=True)
+class AllWeights:
+    """Train every weight of `base`."""
+
+    base: LanguageModel
+
+    def initial(self, seed: int) -> Weights:
+        """The parameters before training."""
+        return self.base.weights
+
+    def merged(self, parameters: Weights) -> LanguageModel:
+        """The model that the parameters stand for."""
+        return self.base.with_weights(parameters)
+
+    def gradient(self, parameters: Weights, of_weights: Weights) -> Weights:
+        """The parameters' gradient, given that of the merged weights."""
+        return of_weights
+
+
+@dataclass(frozen=True)
+class LowRankAdapters(AllWeights):
+    """Freeze `base`, and train a product of two thin matrices on top of each of its matrices.
+
+    This is the method of Hu et al. (2021). One factor starts at zero, so training starts from the
+    base model exactly.
+    """
+
+    rank: int = RANK
+    alpha: float = ALPHA
+    targets: tuple[str, ...] = ("input", "output")
+
+    def initial(self, seed: int) -> Weights:
+        random, parameters = np.random.default_rng(seed), {}
+        for name in self.targets:
+            n_rows, n_columns = self.base.weights[name].shape
+            left = np.zeros((n_rows, self.rank), np.float32)
+            right = np.zeros((self.rank, n_columns), np.float32)
+            smaller = min(left, right, key=np.size)
+            smaller += random.standard_normal(smaller.shape) / math.sqrt(self.rank)
+            parameters |= {f"{name}.left": left, f"{name}.right": right}
+        return parameters
+
+    def merged(self, parameters: Weights) -> LanguageModel:
+        scale = self.alpha / self.rank
+        return self.base.with_weights(
+            {
+                name: self.base.weights[name]
+                + scale * parameters[f"{name}.left"] @ parameters[f"{name}.right"]
+                for name in self.targets
+            }
+        )
+
+    def gradient(self, parameters: Weights, of_weights: Weights) -> Weights:
+        scale, gradient = self.alpha / self.rank, {}
+        for name in self.targets:
+            gradient[f"{name}.left"] = scale * (of_weights[name] @ parameters[f"{name}.right"].T)
+            gradient[f"{name}.right"] = scale * (parameters[f"{name}.left"].T @ of_weights[name])
+        return gradient
+
+
+@dataclass(frozen=True)
+class Run:
+    """The merged model, the trained parameters alone, and the entries of the trainer's log."""
+
+    model: LanguageModel
+    parameters: Weights
+    log: list[dict]
+
+
+def _by_step(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.ListArray]]:
+    for batch in batches:
+        runs = np.unique(batch["step"].to_numpy(), return_index=True, return_counts=True)
+        for step, start, length in zip(*runs):
+            yield int(step), batch["token_ids"].slice(start, length)
+
+
+def _train_stretch(
+    shards: DataFrame, tuning: AllWeights, start: Weights, schedule: Schedule
+) -> tuple[Weights, np.ndarray, np.ndarray]:
+    """Run Adam in each shard; return the averaged parameters and each step's loss and tokens."""
+
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[vectors.Arrays]:
+        parameters = dict(start)
+        means, variances = dict.fromkeys(start, 0.0), dict.fromkeys(start, 0.0)
+        losses, n_tokens = np.zeros(schedule.steps), np.zeros(schedule.steps)
+        for n_updates, (step, parts) in enumerate(groupby(_by_step(batches), itemgetter(0)), 1):
+            model = tuning.merged(parameters)
+            summed = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+            for _, sequences in parts:
+                losses[step] += model.losses(sequences, summed).sum()
+                n_tokens[step] += len(sequences.flatten()) - len(sequences)
+            unbias = math.sqrt(1 - _VARIANCE_MOMENTUM**n_updates) / (1 - _MOMENTUM**n_updates)
+            for name, total in tuning.gradient(parameters, summed).items():
+                slope = total / int(n_tokens[step])
+                means[name] += (1 - _MOMENTUM) * (slope - means[name])
+                variances[name] += (1 - _VARIANCE_MOMENTUM) * (slope**2 - variances[name])
+                direction = means[name] / (np.sqrt(variances[name]) + _EPSILON)
+                parameters[name] = parameters[name] - schedule.rate(step) * unbias * direction
+        moves = {name: (parameters[name] - start[name]) * n_tokens.sum() for name in start}
+        yield moves | {"losses": losses, "n_tokens": n_tokens}
+
+    shapes = {name: array.shape for name, array in start.items()}
+    shapes |= dict.fromkeys(["losses", "n_tokens"], (schedule.steps,))
+    totals = vectors.reduce_arrays(shards, train_shard, shapes)
+    weight = max(totals["n_tokens"].sum(), 1)
+    averaged = {name: (start[name] + totals[name] / weight).astype(np.float32) for name in start}
+    return averaged, totals["losses"], totals["n_tokens"]
+
+
+def train(
+    examples: DataFrame,
+    key: str,
+    tuning: AllWeights,
+    schedule: Schedule = Schedule(),
+    held_out: DataFrame | None = None,
+    seed: int = SEED,
+) -> Run:
+    """Train for one epoch on `token_ids`, dealing the examples out by their unique `key`.
+
+    The log has the training loss every few steps, the loss on `held_out` whenever an averaging
+    falls on an evaluation step, and at last the running time.
+    """
+    began, log = time.monotonic(), []
+
+    def record(step: int, **values: float | None) -> None:
+        log.append({"logged_at": datetime.now(UTC).replace(tzinfo=None), "step": step, **values})
+
+    dealt = examples.where(F.array_size("token_ids") > 1).select(
+        "token_ids",
+        random_index(schedule.steps, "step", [key], seed).alias("step"),
+        random_bits("shard", [key], seed).alias("lot"),
+    )
+    stretch = (F.col("step") / schedule.average_every).cast("int")
+    dealt = partitioned_copy(dealt.withColumn("stretch", stretch), "stretch")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(max(dealt.count() // (schedule.steps * schedule.batch_size), 1), cores)
+
+    parameters, losses, n_tokens = tuning.initial(seed), 0, 0
+    for number, first in enumerate(range(0, schedule.steps, schedule.average_every)):
+        shards = dealt.where(F.col("stretch") == number).repartition(n_shards, "lot")
+        parameters, *tallies = _train_stretch(
+            shards.sortWithinPartitions("step", "lot"), tuning, parameters, schedule
+        )
+        losses, n_tokens = losses + tallies[0], n_tokens + tallies[1]
+        last = min(first + schedule.average_every, schedule.steps)
+        for step in range(first + 1, last + 1):
+            since = slice(step - schedule.log_every, step)
+            if step % schedule.log_every == 0 and n_tokens[since].any():
+                loss = losses[since].sum() / n_tokens[since].sum()
+                record(step, loss=float(loss), learning_rate=schedule.rate(step - 1))
+        if held_out is not None and (last % schedule.evaluate_every == 0 or last == schedule.steps):
+            record(last, eval_loss=mean_loss(held_out, tuning.merged(parameters)))
+    record(schedule.steps, train_runtime=time.monotonic() - began)
+    return Run(tuning.merged(parameters), parameters, log)
