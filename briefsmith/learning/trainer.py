@@ -173,7 +173,9 @@ def train(
     began, log = time.monotonic(), []
 
     def record(step: int, **values: float | None) -> None:
-        log.append({"logged_at": datetime.now(UTC).replace(tzinfo=None), "step": step, **values})
+        if None not in values.values():
+            now = datetime.now(UTC).replace(tzinfo=None)
+            log.append({"logged_at": now, "step": step, **values})
 
     dealt = examples.where(F.array_size("token_ids") > 1).select(
         "token_ids",

@@ -6,3 +6,20 @@ Each takes a session and that folder and returns a DataFrame. Queries that write
 Where SQL can state a result, a constant named after the query states it in DuckDB's dialect, over
 views named like the tables. The tests hold each query to its statement.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query of this package by its name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found

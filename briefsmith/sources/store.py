@@ -38,14 +38,15 @@ class BatchTable:
         """The number of the next write, counted from 0."""
         return max((number for number, _ in self._finished()), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Store rows as the next batch, or as batch number `batch` unless that is stored."""
+    def write(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Store rows as the next batch or as number `batch`; false if that was already stored."""
         next_batch = self.next_batch()
         if batch is not None and batch < next_batch:
-            return
+            return False
         self._write(rows, next_batch if batch is None else batch, _BATCH)
         if self.key and len(self._live_folders()) > self.compact_after:
             self.compact()
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before batch number `before`."""

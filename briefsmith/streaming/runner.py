@@ -40,8 +40,13 @@ class StreamJob:
 def upserts(aggregates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
     """Keep a table equal to a streaming aggregation by storing the rows that each batch changes."""
     table = BatchTable(aggregates.sparkSession, path, aggregates.schema, key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.write)
-    return StreamJob(writer, path, table.read)
+
+    def store(changed: DataFrame, number: int) -> None:
+        if not table.write(changed, number):
+            # The batch was stored just before a stop. It must still run to bring the state along.
+            changed.write.format("noop").mode("append").save()
+
+    return StreamJob(aggregates.writeStream.outputMode("update").foreachBatch(store), path, table.read)
 
 
 def arrivals(
