@@ -20,11 +20,11 @@ from briefsmith.operators.inference import ModelLoader
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.operators.tokens import Vocabulary, default_vocabulary
 from briefsmith.plans import named_queries
-from briefsmith.session import get_session
-from briefsmith.sources import filesystem
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.session import get_session
 from briefsmith.sources.catalog import Catalog
 from briefsmith.sources.documents import read_documents
-from briefsmith.sources.tables import save
 
 logger = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def finetune(spark: SparkSession, options: Options) -> None:
     else:
         with_text = train.withColumn("text", vocabulary.decode("token_ids"))
         base = models.pretrain_base(with_text, "line_id", vocabulary)
-        language_model.save_model(spark, base, filesystem.join(options.output, "base"))
+        save(language_model.model_table(spark, base), filesystem.join(options.output, "base"))
     schedule = trainer.Schedule(steps=options.steps, learning_rate=options.learning_rate)
     tuned = models.finetune(train, held_out, "line_id", base, options.output, schedule)
     _show(training_log.run_summary(tuned.log))

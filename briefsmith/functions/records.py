@@ -7,17 +7,14 @@ null one, keeps the JSON type of each value, and lets one odd value leave its ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from briefsmith.functions.barrier import own_step
+
 # A JSON number, or a plain decimal in quotes.
 _NUMBER = r'\A(?:-?[0-9][0-9.eE+-]*|"[+-]?[0-9]+(?:\.[0-9]+)?")\z'
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into the filters on its result."""
-    return F.explode(F.array(value))
-
-
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add `record`: the parsed `line`, or null unless the whole line is one JSON object."""
+    """Add `record`, for the functions below; null unless the whole `line` is one JSON object."""
     # The parser stops after the first value and would overlook what trails it. So the line is
     # parsed as the first item of a list, whose second item must come out as the line's checksum.
     checksum = F.xxhash64("line")
@@ -25,26 +22,31 @@ def with_record(lines: DataFrame) -> DataFrame:
     opens_object = F.ltrim("line", F.lit(" \t")).startswith("{")
     is_whole = F.try_variant_get("_listed", "$[1]", "bigint") == checksum
     return (
-        lines.withColumn("_listed", evaluated_once(F.when(opens_object, F.try_parse_json(listed))))
-        .withColumn("record", F.when(is_whole, F.try_variant_get("_listed", "$[0]", "variant")))
+        lines.withColumn("_listed", own_step(F.when(opens_object, F.try_parse_json(listed))))
+        .withColumn("record", F.when(is_whole, F.col("_listed")))
         .drop("_listed")
     )
 
 
-def field(key: str, data_type: str = "string", record: Column | str = "record") -> Column:
+def members() -> Column:
+    """The record as a map from its top-level keys to variants."""
+    return F.try_variant_get("record", "$[0]", "map<string,variant>")
+
+
+def field(key: str, data_type: str = "string") -> Column:
     """The value under a top-level key; null if it is absent, null or not of `data_type`."""
-    return F.try_variant_get(record, f"$.{key}", data_type)
+    return F.try_variant_get("record", f"$[0].{key}", data_type)
 
 
-def has_key(key: str, record: Column | str = "record") -> Column:
+def has_key(key: str) -> Column:
     """Whether the record has a top-level key, even one whose value is null."""
-    return field(key, "variant", record).isNotNull()
+    return field(key, "variant").isNotNull()
 
 
-def number_field(key: str, record: Column | str = "record") -> Column:
+def number_field(key: str) -> Column:
     """The number or quoted decimal under a top-level key; null for words, booleans and the rest."""
-    as_json = F.to_json(field(key, "variant", record))
-    return F.when(as_json.rlike(_NUMBER), field(key, "double", record))
+    as_json = F.to_json(field(key, "variant"))
+    return F.when(as_json.rlike(_NUMBER), field(key, "double"))
 
 
 def json_type(value: Column | str) -> Column:

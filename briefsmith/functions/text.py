@@ -40,9 +40,9 @@ def excerpt(text: Column | str, length: int = EXCERPT_LENGTH) -> Column:
 
 def snippet(text: Column | str, length: int = SNIPPET_LENGTH) -> Column:
     """A one-line quote from a review, ending in an ellipsis if it had to be cut."""
-    one_line = strip(F.replace(text, F.lit("\n"), F.lit(" ")))
-    ellipsis = F.when(F.substring(one_line, length + 1, 1) != "", "...").otherwise("")
-    return F.concat(F.substring(one_line, 1, length), ellipsis)
+    stripped = strip(text)
+    ellipsis = F.when(F.substring(stripped, length + 1, 1) != "", "...").otherwise("")
+    return F.concat(F.replace(F.substring(stripped, 1, length), F.lit("\n"), F.lit(" ")), ellipsis)
 
 
 def occurrences(text: Column | str, needle: str) -> Column:

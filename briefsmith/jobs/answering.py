@@ -16,10 +16,11 @@ from briefsmith.jobs import knowledge
 from briefsmith.operators import inference, responses, retrieval
 from briefsmith.operators.inference import SERVING, EncoderLoader, ModelLoader, Settings
 from briefsmith.operators.neighbors import PassageIndex
-from briefsmith.sources import filesystem
-from briefsmith.sources.scratch import checkpoint, partitioned_copy
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.scratch import checkpoint, partitioned_copy
+from briefsmith.runtime.session import parallelism
 from briefsmith.sources.store import BatchTable
-from briefsmith.sources.tables import save
 
 RESPONSES = "question_id bigint, response string, failed boolean"
 ANSWERS = "question_id bigint, routed boolean, prompt string, response string"
@@ -37,8 +38,8 @@ def _fill_in(
     wave_rows: int | None = None,
 ) -> DataFrame:
     """Store what `respond` makes of the requests whose `question_id` the table lacks."""
-    cores = table.spark.sparkContext.defaultParallelism
-    stored = table.read()
+    cores = parallelism(table.spark)
+    stored = table.history(requests.select("question_id"))
     pending = checkpoint(requests.join(stored.select("question_id"), "question_id", "left_anti"))
     n_pending = pending.count()
     n_waves = math.ceil(n_pending / (wave_rows or cores * WAVE_ROWS_PER_CORE))
@@ -64,7 +65,8 @@ def generate_responses(
     def respond(wave: DataFrame) -> DataFrame:
         return inference.with_response(wave, load_model, settings)
 
-    return _fill_in(BatchTable(requests.sparkSession, path, RESPONSES), requests, respond, wave_rows)
+    table = BatchTable(requests.sparkSession, path, RESPONSES)
+    return _fill_in(table, requests, respond, wave_rows)
 
 
 def evaluate_models(
@@ -131,7 +133,6 @@ def answer_from_documents(
     settings: Settings = SERVING,
 ) -> DataFrame:
     """Index the documents afresh and answer the questions, encoding both sides alike."""
-    knowledge.warn_about_missing(documents)
     passages = checkpoint(knowledge.embedded_passages(documents, load_encoder))
     index = PassageIndex(passages, key=knowledge.PASSAGE_KEY)
     routed = retrieval.route(questions.select("question_id", "question"))

@@ -11,14 +11,14 @@ from briefsmith.functions.draws import SEED
 from briefsmith.functions.text import is_blank
 from briefsmith.jobs.intake import loadable_sources
 from briefsmith.operators import corpus_reports, distributions, ingest, review_reports, synthesis
-from briefsmith.operators.bounded import collect_few
 from briefsmith.operators.reviews import QUOTA, usable
-from briefsmith.session import concurrently
-from briefsmith.sources import corpus_files, filesystem, raw_reviews, text_files
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.bounded import broadcast_if_small, collect_few
+from briefsmith.runtime.frames import save, save_all
+from briefsmith.runtime.scratch import checkpoint, partitioned_copy
+from briefsmith.sources import corpus_files, raw_reviews, text_files
 from briefsmith.sources.catalog import Catalog
-from briefsmith.sources.scratch import checkpoint, partitioned_copy
 from briefsmith.sources.store import BatchTable
-from briefsmith.sources.tables import save
 
 logger = logging.getLogger(__name__)
 
@@ -131,11 +131,18 @@ def stored_corpus(spark: SparkSession, path: str) -> BatchTable:
 def extend_corpus(reviews: DataFrame, path: str, catalog: Catalog, seed: int = SEED) -> DataFrame:
     """Add an example for each usable review whose id the corpus lacks, and return the corpus.
 
-    `added_in` counts the finished runs from 1. Stored rows are never rewritten.
+    `added_in` counts the finished runs from 1. Stored rows are never rewritten, and the comparison
+    shuffles only ids, so redelivering everything for the sake of a few new reviews is cheap.
     """
     corpus = stored_corpus(reviews.sparkSession, path)
     stored, batch = corpus.read(), corpus.next_batch()
-    new = usable(reviews).join(stored.select("review_id"), "review_id", "left_anti")
+    new = usable(reviews)
+    if batch > 0:
+        new_ids = broadcast_if_small(new.select("review_id").join(stored, "review_id", "left_anti"))
+        if new_ids.isEmpty():
+            corpus.write(stored.limit(0), batch)
+            return stored
+        new = new.join(new_ids, "review_id", "left_semi")
     rows = synthesis.corpus_rows(new, catalog, seed=seed).withColumn("added_in", F.lit(batch + 1))
     corpus.write(rows.select(*stored.columns), batch)
     return corpus.read()
@@ -177,9 +184,6 @@ def profile_corpus(
         "histogram": distributions.histogram(counts.withColumn("split", F.lit(split)), ["split"]),
         "box_stats": distributions.box_stats(counts, ["sentiment"]),
     }
-    stored = concurrently(
-        spark, lambda name: save(reports[name], filesystem.join(output, name)), reports
-    )
     preview = _random_example(lines, n_lines.get(True, 0), seed)
     logger.info("One of the %d examples of split %s:\n%s", n_lines.get(True, 0), split, preview)
-    return CorpusProfile(*stored, preview)
+    return CorpusProfile(**save_all(spark, reports, output), preview=preview)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Row
 
 from briefsmith.errors import NoInputError
 from briefsmith.operators import ingest
-from briefsmith.operators.bounded import collect_few
-from briefsmith.sources.scratch import checkpoint
-from briefsmith.sources.tables import save
+from briefsmith.runtime.bounded import collect_few
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
 from briefsmith.operators import sampling, tokens, training_log
-from briefsmith.operators.bounded import broadcast_if_small
 from briefsmith.operators.running import first_rows
+from briefsmith.runtime.bounded import broadcast_if_small
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.scratch import checkpoint
 from briefsmith.sources import corpus_files, text_files
-from briefsmith.sources.scratch import checkpoint
-from briefsmith.sources.tables import save
 
 logger = logging.getLogger(__name__)
 

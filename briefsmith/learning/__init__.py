@@ -1 +1 @@
-"""Models fitted on Spark: passage clusters, sentiment, topics, a text encoder, a language model."""
+"""Models fitted on Spark: sentiment, topics, a text encoder and a small language model."""

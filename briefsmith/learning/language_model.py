@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from briefsmith.errors import TooManyRowsError
 from briefsmith.functions.draws import SEED
 from briefsmith.learning.terms import frequent_terms
-from briefsmith.operators import vectors
-from briefsmith.operators.bounded import is_small
 from briefsmith.operators.inference import Model, ModelLoader, Settings
 from briefsmith.operators.tokens import Vocabulary
-from briefsmith.sources import filesystem, tables
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.bounded import is_small
 
 SHORTLIST_SIZE = 1024
 HIDDEN_WIDTH = 48
@@ -31,6 +30,7 @@ HIDDEN_WIDTH = 48
 Weights = dict[str, np.ndarray]
 
 _STORED_ARRAYS = "name string, shape array<bigint>, values array<float>"
+_SEQUENCES_AT_ONCE = 1024
 _CONTEXTS_AT_ONCE = 512
 
 
@@ -77,17 +77,21 @@ class LanguageModel:
 
     def forward(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the logits, less their maximum, that follow pairs of classes."""
-        hidden = np.tanh(self.weights["input"][last] + self.weights["input"][self.n_classes + before])
+        embeddings = self.weights["input"]
+        hidden = np.tanh(embeddings[last] + embeddings[self.n_classes + before])
         logits = hidden @ self.weights["output"]
         logits += self.weights["bias"]
         logits -= logits.max(axis=-1, keepdims=True)
         return hidden, logits
 
     def losses(self, sequences: pa.ListArray, gradient: Weights | None = None) -> np.ndarray:
-        """Each sequence's summed loss on all tokens but its first; adds to `gradient` if given.
+        """Each sequence's summed loss on all tokens but its first; adds to `gradient` if given."""
+        starts = range(0, len(sequences), _SEQUENCES_AT_ONCE)
+        batches = (sequences.slice(start, _SEQUENCES_AT_ONCE) for start in starts)
+        return np.concatenate([[], *(self._batch_losses(batch, gradient) for batch in batches)])
 
-        A context that occurs many times in the batch goes through the network once.
-        """
+    def _batch_losses(self, sequences: pa.ListArray, gradient: Weights | None) -> np.ndarray:
+        """A context that occurs many times in the batch goes through the network only once."""
         tokens = self.classes[sequences.flatten().to_numpy()]
         owner = np.repeat(np.arange(len(sequences)), np.diff(sequences.offsets))
         at = np.flatnonzero(owner[1:] == owner[:-1]) + 1
@@ -108,10 +112,13 @@ class LanguageModel:
             if gradient is not None:
                 odds *= (np.bincount(observed[0]) / totals).astype(odds.dtype)[:, None]
                 np.subtract.at(odds, observed, 1)
-                self._backward(gradient, odds, hidden, np.concatenate([last, self.n_classes + before]))
+                input_rows = np.concatenate([last, self.n_classes + before])
+                self._backward(gradient, odds, hidden, input_rows)
         return np.bincount(owner[at[order]], losses, len(sequences))
 
-    def _backward(self, gradient: Weights, errors, hidden, input_rows) -> None:
+    def _backward(
+        self, gradient: Weights, errors: np.ndarray, hidden: np.ndarray, input_rows: np.ndarray
+    ) -> None:
         gradient["bias"] += errors.sum(axis=0)
         gradient["output"] += hidden.T @ errors
         into_hidden = (errors @ self.weights["output"].T) * (1 - hidden**2)
@@ -136,18 +143,18 @@ def mean_loss(examples: DataFrame, model: LanguageModel) -> float | None:
     return scored.agg(F.try_divide(F.sum("loss"), F.sum("n_predicted"))).first()[0]
 
 
-def save_arrays(spark: SparkSession, arrays: Weights, path: str) -> None:
-    """Write named arrays as a Parquet table with one row each."""
+def array_table(spark: SparkSession, arrays: Weights) -> DataFrame:
+    """Named arrays as a table with one row each."""
     flat = [array.astype(np.float32).ravel() for array in arrays.values()]
     table = pa.table(
         {"name": list(arrays), "shape": [array.shape for array in arrays.values()], "values": flat}
     )
-    tables.save(spark.createDataFrame(table, _STORED_ARRAYS), path)
+    return spark.createDataFrame(table, _STORED_ARRAYS)
 
 
-def save_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
-    """Export a model."""
-    save_arrays(spark, {"classes": model.classes, **model.weights}, path)
+def model_table(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    """The table that a model is exported as."""
+    return array_table(spark, {"classes": model.classes, **model.weights})
 
 
 def load_model(spark: SparkSession, path: str) -> LanguageModel:
@@ -178,7 +185,7 @@ def _sample(model: LanguageModel, ids: list[int], settings: Settings, seed: int)
 
 
 def generator(model: LanguageModel, vocabulary: Vocabulary) -> ModelLoader:
-    """The model for the generation jobs. It returns the continuation, the same for equal prompts."""
+    """The model for the generation jobs. Equal prompts get equal continuations."""
     serialized, start_id = vocabulary.serialized, vocabulary.start_id
 
     def load() -> Model:

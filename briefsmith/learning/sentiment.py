@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from briefsmith.functions import labels
 from briefsmith.functions.text import words
-from briefsmith.operators.bounded import look_up
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.frames import constant
+from briefsmith.runtime.scratch import checkpoint
 
 MIN_REVIEWS = 20
 
@@ -67,18 +68,18 @@ def fit(training: DataFrame) -> DataFrame:
         is_seen = F.lit(total > 0)
         likelihoods[name] = F.when(is_seen, F.log((F.col(name) + 1) / (total + n_words)))
         prior[name] = F.when(is_seen, 0.0)
-    prior_row = training.sparkSession.range(0, 1, numPartitions=1).withColumns(prior).drop("id")
+    prior_row = constant(training.sparkSession).withColumns(prior)
     return counts.withColumns(likelihoods).unionByName(prior_row)
 
 
 def predict(reviews: DataFrame, model: DataFrame) -> DataFrame:
     """Replace `text` by the `predicted` sentiment. The other columns must identify a review."""
     kept = [column for column in reviews.columns if column != "text"]
-    occurrences = reviews.select(*kept, F.explode(F.array_append(words("text"), _PRIOR)).alias("word"))
+    word = F.explode(F.array_append(words("text"), _PRIOR)).alias("word")
     scores = {name: F.sum((F.col(name) / _WEIGHT_UNIT).cast("bigint")) for name in _CLASSES}
     best = F.greatest(*scores.values())
     winner = F.coalesce(*(F.when(scores[name].eqNullSafe(best), name) for name in _CLASSES))
-    weighted = look_up(occurrences, model, ["word"], weight="count")
+    weighted = look_up(reviews.select(*kept, word), model, ["word"], weight="count")
     return weighted.groupBy(*kept).agg(winner.alias("predicted"))
 
 

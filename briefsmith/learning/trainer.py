@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from briefsmith.functions.draws import SEED, random_bits, random_index
 from briefsmith.learning.language_model import LanguageModel, Weights, mean_loss
 from briefsmith.operators import vectors
-from briefsmith.sources.scratch import partitioned_copy
+from briefsmith.runtime.scratch import partitioned_copy
+from briefsmith.runtime.session import parallelism
 
 RANK = 16
 ALPHA = 16
@@ -184,7 +185,7 @@ def train(
     )
     stretch = (F.col("step") / schedule.average_every).cast("int")
     dealt = partitioned_copy(dealt.withColumn("stretch", stretch), "stretch")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(examples.sparkSession)
     n_shards = min(max(dealt.count() // (schedule.steps * schedule.batch_size), 1), cores)
 
     parameters, losses, n_tokens = tuning.initial(seed), 0, 0

@@ -2,39 +2,45 @@
 
 Queries are sent only to the cells that can matter to them. A cell may be of any size and any
 popularity: its entries are dealt into blocks and its queries into lanes, and one group of work is
-a single block and a single lane.
+a single block and a single lane. Embeddings travel packed, in the binary column `vector`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from briefsmith.functions.draws import random_bits
-from briefsmith.learning import clusters
-from briefsmith.operators import vectors
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.operators import clusters, vectors
+from briefsmith.runtime.scratch import checkpoint
+from briefsmith.runtime.session import parallelism
 
 MAX_CELLS = 2048
 TILE_ROWS = 8192
 
 _ARITHMETIC_SLACK = 1e-9
+_TILES_PER_TASK = 8
 
 
-def _cell_lists(is_probed: np.ndarray) -> pa.ListArray:
-    return vectors.to_lists(np.nonzero(is_probed)[1].astype(np.int32), is_probed.sum(axis=1))
+def _placed(table: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Replace `embedding` by `vector` and the `cell` of the nearest center."""
 
+    @F.arrow_udf("vector binary, cell int")
+    def place(embeddings: pa.Array) -> pa.Array:
+        points = vectors.to_matrix(embeddings)
+        cell = clusters.assign(points, centers).astype(np.int32)
+        return pa.StructArray.from_arrays([vectors.to_packed(points), cell], ["vector", "cell"])
 
-def _parts(counts: np.ndarray, tile_rows: int) -> np.ndarray:
-    return -(-counts // tile_rows)
+    others = table.drop("embedding").columns
+    return table.withColumn("_place", place("embedding")).select(*others, "_place.*")
 
 
 class CellIndex:
-    """The rows of a non-empty table, each in the `cell` of its nearest center.
+    """The `entries` of a non-empty table, each in the `cell` of its nearest center.
 
     Of rows with equal vectors only the first `k` by `key` are kept, since no other copy can be
     among a query's `k` nearest.
@@ -44,12 +50,9 @@ class CellIndex:
         self.key, self.k = list(key), k
         self.centers = clusters.seed_centers(table, key, min(max(n_cells, 1), MAX_CELLS), n_rows)
         # Spark applies the limit on the rank ahead of the shuffle, which disarms a hot vector.
-        copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy(*key)
-        self.entries = checkpoint(
-            table.withColumn("_copy", F.row_number().over(copies))
-            .where(F.col("_copy") <= k)
-            .select(*table.columns, clusters.membership(self.centers)["cluster"].alias("cell"))
-        )
+        copies = Window.partitionBy("vector").orderBy(*key)
+        numbered = _placed(table, self.centers).withColumn("_copy", F.row_number().over(copies))
+        self.entries = checkpoint(numbered.where(F.col("_copy") <= k).drop("_copy"))
         self.sizes = self._count_by_cell(self.entries)
 
     def _count_by_cell(self, frame: DataFrame) -> np.ndarray:
@@ -60,34 +63,37 @@ class CellIndex:
 
     @cached_property
     def _margins(self) -> np.ndarray:
-        """At [i, j], the least of d(p, center i)**2 - d(p, center j)**2 over entries p of cell j."""
+        """At [i, j], the least of d(p, center i)**2 - d(p, center j)**2 for p in cell j."""
         centers = self.centers
         shape = (len(centers), len(centers))
 
-        def summarize(batches):
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[vectors.Arrays]:
             least = np.full(shape, np.inf)
             for batch in batches:
                 cell = batch["cell"].to_numpy()
-                distances = vectors.squared_distances(vectors.to_matrix(batch["embedding"]), centers)
+                distances = vectors.squared_distances(vectors.to_matrix(batch["vector"]), centers)
                 np.minimum.at(least, cell, distances - distances[np.arange(len(cell)), cell, None])
             yield {"margins": least}
 
-        entries = self.entries.select("cell", "embedding")
+        entries = self.entries.select("cell", "vector")
         totals = vectors.reduce_arrays(entries, summarize, {"margins": shape}, np.minimum)
         return totals["margins"].T
 
-    def nearest_cells(self, n_probes: int) -> Column:
-        """A query's `n_probes` nearest cells, and further ones until they hold `k` entries."""
+    def nearest_cells(self, queries: DataFrame, n_probes: int) -> DataFrame:
+        """Each `query` with its `vector` and nearest `cells`: `n_probes`, or enough to hold `k`."""
         centers, sizes, k = self.centers, self.sizes, self.k
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("vector binary, cells array<int>")
         def nearest(embeddings: pa.Array) -> pa.Array:
-            order = vectors.squared_distances(vectors.to_matrix(embeddings), centers).argsort(axis=1)
+            points = vectors.to_matrix(embeddings)
+            order = vectors.squared_distances(points, centers).argsort(axis=1)
             held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             is_taken = (np.arange(len(centers)) < n_probes) | (held_before < k)
-            return vectors.to_lists(order[is_taken].astype(np.int32), is_taken.sum(axis=1))
+            cells = vectors.to_lists(order[is_taken].astype(np.int32), is_taken.sum(axis=1))
+            packed = vectors.to_packed(points)
+            return pa.StructArray.from_arrays([packed, cells], ["vector", "cells"])
 
-        return nearest("embedding")
+        return queries.withColumn("probe", nearest("embedding")).select("query", "probe.*")
 
     def cells_within(self, bound: Column, visited: Column) -> Column:
         """The cells not yet `visited` that may hold an entry within the squared distance `bound`.
@@ -99,45 +105,47 @@ class CellIndex:
         centers, margins, is_filled = self.centers, self._margins, self.sizes > 0
 
         @F.arrow_udf("array<int>")
-        def within(embeddings: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
-            queries, n_seen = vectors.to_matrix(embeddings), np.diff(seen.offsets)
+        def within(packed: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
+            queries, n_seen = vectors.to_matrix(packed), np.diff(seen.offsets)
             seen_cells, rows = seen.flatten().to_numpy(), np.arange(len(queries))
             home = seen_cells[np.cumsum(n_seen) - n_seen]
             distances = vectors.squared_distances(queries, centers)
             scale = vectors.squared_norms(queries)[:, None] + vectors.squared_norms(centers).max()
             slack = _ARITHMETIC_SLACK * scale
             gaps = margins[home] + distances - distances[rows, home, None]
-            spans = vectors.squared_distances(centers[home], centers) + slack
+            spans = vectors.squared_distances(centers, centers)[home] + slack
             # A missing bound arrives as NaN, which rules out nothing.
             reach = 2 * np.sqrt(spans * bounds.to_numpy(zero_copy_only=False)[:, None])
             is_probed = is_filled & ~(gaps > reach + slack)
             is_probed[np.repeat(rows, n_seen), seen_cells] = False
-            return _cell_lists(is_probed)
+            return vectors.to_lists(is_probed.nonzero()[1].astype(np.int32), is_probed.sum(axis=1))
 
-        return within("embedding", bound, visited)
+        return within("vector", bound, visited)
 
     def join(
         self,
         probes: DataFrame,
         compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
+        schema: StructType | str,
         tile_rows: int = TILE_ROWS,
     ) -> DataFrame:
         """Call `compare` on tiles of queries and entries, so that each query meets its cells once.
 
-        `probes` has `query`, `embedding` and the array `cells`; it is read twice. Cells that no
-        query asks for are not shuffled.
+        `probes` has `query`, `vector` and the array `cells`; it is read twice. Cells that no query
+        asks for are not shuffled.
         """
         spark = probes.sparkSession
-        visits = probes.select("query", "embedding", F.explode("cells").alias("cell"))
-        blocks, lanes = _parts(self.sizes, tile_rows), _parts(self._count_by_cell(visits), tile_rows)
+        visits = probes.withColumn("cell", F.explode("cells")).drop("cells")
+        demand = self._count_by_cell(visits)
+        blocks, lanes = -(-self.sizes // tile_rows), -(-demand // tile_rows)
         busy = np.flatnonzero(blocks * lanes).astype(np.int32)
         # One row per cell, so no more than MAX_CELLS rows are broadcast.
         layout = pa.table({"cell": busy, "blocks": blocks[busy], "lanes": lanes[busy]})
-        full_tiles = int((blocks * lanes).sum()) - len(busy)
-        n_tasks = max(spark.sparkContext.defaultParallelism, len(busy) // 8, full_tiles // 16)
+        n_moved = int(demand @ blocks + self.sizes @ lanes)
+        cores = parallelism(spark)
+        n_tasks = max(cores, n_moved // (_TILES_PER_TASK * tile_rows))
 
-        def tiles(side: DataFrame, key: Sequence[str], dealt: str, repeated: str):
+        def tiles(side: DataFrame, key: Sequence[str], dealt: str, repeated: str) -> GroupedData:
             return (
                 side.join(F.broadcast(spark.createDataFrame(layout)), "cell")
                 .withColumn(dealt, F.pmod(random_bits(dealt, key), F.col(f"{dealt}s")))

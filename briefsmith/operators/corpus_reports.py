@@ -13,6 +13,7 @@ from briefsmith.functions.draws import SPLITS
 from briefsmith.functions.text import or_empty
 from briefsmith.operators import distributions
 from briefsmith.operators.review_reports import dimensions
+from briefsmith.runtime.frames import constant
 from briefsmith.sources.catalog import Template
 
 TOTAL = "total"
@@ -51,9 +52,7 @@ def with_features(examples: DataFrame, categories: Sequence[str] = labels.CATEGO
 
 def split_sizes(examples: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Size and lengths of each of `splits`, even an empty one, and of all of them together."""
-    listed = examples.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit([*splits, TOTAL])).alias("split")
-    )
+    listed = constant(examples.sparkSession, F.explode(F.lit([*splits, TOTAL])).alias("split"))
     return (
         examples.where(F.col("split").isin(*splits))
         .withColumn("length", char_length())

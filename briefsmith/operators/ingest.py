@@ -3,12 +3,16 @@
 `lines` has the columns `category`, the folder that a line was delivered in, and `line`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from briefsmith.functions.records import field, has_key, json_type, number_field, with_record
+from briefsmith.functions import records
 from briefsmith.functions.text import is_blank
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime.bounded import collect_few
+from briefsmith.runtime.frames import constant
+from briefsmith.runtime.scratch import checkpoint
 
 LOADED = "loaded"
 
@@ -18,7 +22,7 @@ _REQUIRED_KEYS = ("text", *_SCORE_KEYS)
 _OUTCOMES = ("blank", "malformed", "no_text", "kept")
 
 
-def line_outcome() -> Column:
+def _line_outcome() -> Column:
     """What becomes of a parsed line: 'blank', 'malformed', 'no_text' or 'kept'."""
     return (
         F.when(F.col("text").isNotNull(), "kept")
@@ -35,14 +39,14 @@ def parse(lines: DataFrame) -> DataFrame:
     `has_overall` tell whether the key is there at all. Fields left unused are never decoded.
     """
     fields = {
-        **{key: field(key) for key in _STRING_KEYS},
-        **{key: number_field(key) for key in _SCORE_KEYS},
-        **{f"has_{key}": has_key(key) for key in _REQUIRED_KEYS},
-        "timestamp_ms": field("timestamp", "bigint"),
-        "n_images": F.array_size(field("images", "array<variant>")),
+        **{key: records.field(key) for key in _STRING_KEYS},
+        **{key: records.number_field(key) for key in _SCORE_KEYS},
+        **{f"has_{key}": records.has_key(key) for key in _REQUIRED_KEYS},
+        "timestamp_ms": records.field("timestamp", "bigint"),
+        "n_images": F.array_size(records.field("images", "array<variant>")),
     }
-    parsed = with_record(lines).withColumns(fields)
-    return parsed.withColumn("outcome", line_outcome()).drop("record")
+    parsed = records.with_record(lines).withColumns(fields)
+    return parsed.withColumn("outcome", _line_outcome()).drop("record")
 
 
 def typed_reviews(lines: DataFrame) -> DataFrame:
@@ -57,15 +61,18 @@ def typed_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
-def source_status(parsed: DataFrame, requested: list[str]) -> DataFrame:
+def _each(categories: Sequence[str]) -> Column:
+    return F.explode(F.lit(list(categories)).cast("array<string>")).alias("category")
+
+
+def source_status(parsed: DataFrame, requested: Sequence[str]) -> DataFrame:
     """Whether each category of `parsed`, and each `requested` one, can go into a corpus.
 
     `status` is 'missing', 'no_text', 'no_score' or 'loaded', and `score_field` names the key that
     a loaded category's sentiment is read from.
     """
     flags = [f"has_{key}" for key in _REQUIRED_KEYS]
-    names = F.explode(F.lit(list(requested)).cast("array<string>")).alias("category")
-    placeholders = parsed.sparkSession.range(0, 1, numPartitions=1).select(names)
+    placeholders = constant(parsed.sparkSession, _each(requested))
     status = (
         F.when(F.col("n_lines") == 0, "missing")
         .when(~F.col("has_text"), "no_text")
@@ -120,24 +127,18 @@ def field_inventory(lines: DataFrame) -> DataFrame:
 
     `conflict` marks fields that occur with more than one JSON type anywhere.
     """
-    members = F.try_variant_get("record", "$", "map<string,variant>")
     # The outer explode keeps a category whose objects are all empty, under a null field.
     seen = checkpoint(
-        with_record(lines)
+        records.with_record(lines)
         .where(F.col("record").isNotNull())
-        .select("category", F.explode_outer(members).alias("field", "value"))
-        .groupBy("category", "field", json_type("value").alias("json_type"))
+        .select("category", F.explode_outer(records.members()).alias("field", "value"))
+        .groupBy("category", "field", records.json_type("value").alias("json_type"))
         .count()
     )
-    # Categories are folders, so their names fit in one array; the fields may be any number.
-    categories = seen.agg(F.collect_set("category")).scalar()
+    folders = collect_few(seen.select("category").distinct(), "category folders")
+    every_category = _each([folder.category for folder in folders])
     present = seen.where(F.col("field").isNotNull())
-    absent = (
-        present.select("field")
-        .distinct()
-        .withColumn("categories", categories)
-        .select(F.explode("categories").alias("category"), "field", F.lit(0).alias("count"))
-    )
+    absent = present.select("field").distinct().select(every_category, "*", F.lit(0).alias("count"))
     of_field = Window.partitionBy("field")
     n_null = F.sum(F.when(F.col("json_type").isNull(), F.col("count")))
     has_two_types = F.min("least_type").over(of_field) != F.max("greatest_type").over(of_field)

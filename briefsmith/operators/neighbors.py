@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from briefsmith.operators import vectors
-from briefsmith.operators.bounded import MAX_ROWS, is_small
 from briefsmith.operators.cells import TILE_ROWS, CellIndex
 from briefsmith.operators.sampling import sample_rows
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime.bounded import MAX_ROWS, is_small
+from briefsmith.runtime.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ _CALIBRATION_QUESTIONS = 1000
 
 
 def _prepare(entries: pa.Table, key: Sequence[str], k: int) -> tuple[pa.Table, np.ndarray]:
-    """Order entries by key, so that ties go to the smaller one, and drop useless copies."""
+    """Split off the vectors in the last column, in key order and without useless copies."""
     entries = entries.sort_by([(name, "ascending") for name in key])
-    points = vectors.to_matrix(entries["embedding"])
+    points = vectors.to_matrix(entries.columns[-1])
     kept = vectors.first_copies(points, k)
-    return entries.drop_columns("embedding").take(kept), points[kept]
+    return entries.select(entries.column_names[:-1]).take(kept), points[kept]
 
 
 def _hits(details: pa.Table, found: np.ndarray, distances: np.ndarray) -> pa.StructArray:
@@ -50,9 +50,17 @@ def _hits(details: pa.Table, found: np.ndarray, distances: np.ndarray) -> pa.Str
     return pa.StructArray.from_arrays(columns, table.column_names)
 
 
+def _hits_within(
+    bounds: np.ndarray, ids: np.ndarray, details: pa.Table, found: np.ndarray, distances: np.ndarray
+) -> dict:
+    is_good = distances <= bounds[:, None]
+    hits = _hits(details, found[is_good], distances[is_good])
+    return {"query": np.repeat(ids, is_good.sum(axis=1)), "hit": hits}
+
+
 def _hit_type(entries: DataFrame) -> StructType:
     hit = StructType().add("distance", "double")
-    for column in entries.drop("embedding").schema:
+    for column in entries.schema[:-1]:
         hit.add(column.name, column.dataType)
     return hit
 
@@ -84,9 +92,7 @@ def _scan(entries: DataFrame, key: Sequence[str], k: int, queries: pa.Table) ->
             details, points = _prepare(pa.Table.from_batches([batch]), key, k)
             found, distances = vectors.nearest_rows(matrix, points, k)
             best = np.sort(np.hstack([best, distances]), axis=1)[:, :k]
-            is_good = distances <= best[:, -1:]
-            hits = _hits(details, found[is_good], distances[is_good])
-            yield pa.record_batch({"query": np.repeat(ids, is_good.sum(axis=1)), "hit": hits})
+            yield pa.record_batch(_hits_within(best[:, -1], ids, details, found, distances))
 
     return entries.mapInArrow(scan, _hit_schema(entries))
 
@@ -140,7 +146,7 @@ class PassageIndex:
         cells = self._fine_cells
         n_probes = self._probes_needed(cells, queries, recall)
         logger.info("Each question visits %d of %d cells", n_probes, len(cells.centers))
-        probes = checkpoint(queries.withColumn("cells", cells.nearest_cells(n_probes)))
+        probes = checkpoint(cells.nearest_cells(queries, n_probes))
         return self._attach(questions, id_column, self._probe(cells, probes))
 
     @cached_property
@@ -194,27 +200,31 @@ class PassageIndex:
         return joined.withColumn("neighbors", F.coalesce("neighbors", self._no_neighbors()))
 
     def _probe(self, cells: CellIndex, probes: DataFrame) -> DataFrame:
-        columns, key, k = self.passages.columns, self.key, self.k
+        """The hits in each query's `cells`, but none beyond its `bound` if it has one."""
+        columns, key, k = cells.entries.drop("cell").columns, self.key, self.k
 
         def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
             if len(queries) == 0 or len(entries) == 0:
                 return pa.table({})
             details, points = _prepare(entries.select(columns), key, k)
-            matrix = vectors.to_matrix(queries["embedding"])
+            ids, matrix = queries["query"].to_numpy(), vectors.to_matrix(queries["vector"])
+            bounds = np.full(len(ids), np.inf)
+            if "bound" in queries.column_names:
+                bounds = queries["bound"].fill_null(np.inf).to_numpy()
+                hopeful = vectors.may_reach(matrix, points, bounds)
+                ids, matrix, bounds = ids[hopeful], matrix[hopeful], bounds[hopeful]
             found, distances = vectors.nearest_rows(matrix, points, k)
-            ids = np.repeat(queries["query"].to_numpy(), found.shape[1])
-            return pa.table({"query": ids, "hit": _hits(details, found, distances)})
+            return pa.table(_hits_within(bounds, ids, details, found, distances))
 
         return cells.join(probes, compare, _hit_schema(self.passages), self.tile_rows)
 
     def _bounded_probes(self, queries: DataFrame) -> DataFrame:
         cells = self._coarse_cells
-        first = checkpoint(queries.withColumn("cells", cells.nearest_cells(1)))
-        bound = F.get("neighbors", self.k - 1)["distance"]
+        first = checkpoint(cells.nearest_cells(queries, 1))
         second = checkpoint(
-            first.join(_best(self._probe(cells, first), self.k), "query").withColumn(
-                "cells", cells.cells_within(bound, visited=F.col("cells"))
-            )
+            first.join(_best(self._probe(cells, first), self.k), "query")
+            .withColumn("bound", F.get("neighbors", self.k - 1)["distance"])
+            .withColumn("cells", cells.cells_within(F.col("bound"), visited=F.col("cells")))
         )
         so_far = second.select("query", F.explode("neighbors").alias("hit"))
         return so_far.union(self._probe(cells, second))
@@ -224,7 +234,7 @@ class PassageIndex:
         if len(sample) == 0:
             return 1
         sample = sample.set_column(0, "query", pa.array(np.arange(len(sample))))
-        entries = cells.entries.select(*self.key, "cell", "embedding")
+        entries = cells.entries.select(*self.key, "cell", "vector")
         exact = _best(_scan(entries, self.key, self.k, sample), self.k)
         wanted = exact.select("query", F.explode("neighbors.cell").alias("cell")).toArrow()
         distances = vectors.squared_distances(vectors.to_matrix(sample["embedding"]), cells.centers)

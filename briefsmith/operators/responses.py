@@ -33,11 +33,12 @@ def extract(outputs: DataFrame) -> DataFrame:
 def latest_by_model(outputs: DataFrame) -> DataFrame:
     """Per question, the id and response of each model's last attempt; for streams as well."""
     attempt = F.struct("output_id", prompts.reply("decoded").alias("response"))
+    own_attempts = {name: F.when(F.col("model") == name, F.col("attempt")) for name in MODELS}
     return (
         outputs.where(F.col("model").isin(*MODELS))
         .select("question_id", "model", attempt.alias("attempt"))
         .groupBy("question_id")
-        .agg(*(F.max(F.when(F.col("model") == name, F.col("attempt"))).alias(name) for name in MODELS))
+        .agg(*(F.max(own_attempts[name]).alias(name) for name in MODELS))
         .select(
             "question_id",
             *(F.col(name)["output_id"].alias(f"{name}_output_id") for name in MODELS),

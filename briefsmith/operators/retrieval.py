@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from briefsmith.functions import labels, prompts
 from briefsmith.functions.text import strip
 from briefsmith.operators.neighbors import PassageIndex, ranked
+from briefsmith.runtime.frames import constant
 
 
 def delivered_once(questions: DataFrame) -> DataFrame:
@@ -67,9 +68,7 @@ def keyword_catch(
         )
         .distinct()
     )
-    listed = questions.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(keywords))).alias("keyword")
-    )
+    listed = constant(questions.sparkSession, F.explode(F.lit(list(keywords))).alias("keyword"))
     return (
         caught.unionByName(listed, allowMissingColumns=True)
         .groupBy("keyword")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from briefsmith.functions import labels, text
 from briefsmith.functions.draws import SPLITS
-from briefsmith.operators.bounded import look_up
 from briefsmith.operators.distributions import length_stats
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.scratch import checkpoint
 
 PERCENTS = (25, 50, 75, 90, 99)
 
@@ -181,7 +181,7 @@ def monthly_trends(labelled: DataFrame) -> DataFrame:
 
 
 def product_summary(labelled: DataFrame, topics: Sequence[str] = labels.TOPICS) -> DataFrame:
-    """Per product: reach, mean score, complaints, their main topic and their rank in the category."""
+    """Per product: reach, mean score, complaints, their main topic and rank in the category."""
     tallies = [
         F.struct(
             (-F.count_if(_is_negative() & (F.col("topic") == name))).alias("order"),
@@ -219,7 +219,8 @@ def most_helpful(labelled: DataFrame, top: int = 3) -> DataFrame:
     ranking = Window.partitionBy(*group).orderBy(F.desc("helpful_vote"), "review_id")
     return (
         labelled.where((F.col("sentiment") != "neutral") & (F.col("text") != ""))
-        .withColumns({"helpful_vote": F.zeroifnull("helpful_vote"), "excerpt": text.excerpt("text")})
+        .withColumn("helpful_vote", F.zeroifnull("helpful_vote"))
+        .withColumn("excerpt", text.excerpt("text"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= top)
         .select(*group, "rank", "review_id", "helpful_vote", "excerpt")

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from briefsmith.operators.bounded import broadcast_if_small
+from briefsmith.runtime.bounded import broadcast_if_small
+from briefsmith.runtime.session import parallelism
 
 BLOCK_BITS = 20
 _BLOCKS_PER_CORE = 4
@@ -42,7 +43,7 @@ def greatest_of(value: Column) -> Total:
 
 
 def _parallel_bits(frame: DataFrame) -> int:
-    return (_BLOCKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism).bit_length()
+    return (_BLOCKS_PER_CORE * parallelism(frame.sparkSession)).bit_length()
 
 
 def id_shifts(frame: DataFrame, order: str) -> list[int]:
@@ -141,9 +142,10 @@ def first_rows(
     rows = _in_blocks(frame, _group(by), order, shifts[0])
     n_before = F.zeroifnull("_carried.n_rows")
     blocks = _carried(rows, {"n_rows": sum_of(F.lit(1))}, shifts[1:]).where(n_before < places)
+    in_block = Window.partitionBy("_block").orderBy(order)
     return (
         rows.join(broadcast_if_small(blocks), "_block")
-        .withColumn(name, n_before + F.row_number().over(Window.partitionBy("_block").orderBy(order)))
+        .withColumn(name, n_before + F.row_number().over(in_block))
         .where(F.col(name) <= places)
         .drop("_block", "_carried")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from briefsmith.errors import CatalogError
 from briefsmith.functions import draws, labels, prompts, text
+from briefsmith.functions.barrier import own_step
 from briefsmith.operators import reviews as review_ops
 from briefsmith.operators.reviews import KEY
 from briefsmith.sources.catalog import LAYOUT_SLOT, Catalog
@@ -39,12 +40,6 @@ def for_each_task(reviews: DataFrame, task_types: Sequence[str]) -> DataFrame:
     return reviews.withColumn("task_type", F.explode(F.lit(list(task_types)).cast("array<string>")))
 
 
-def _by_task(cases: Mapping[str, Column]) -> Column:
-    task_type = F.col("task_type")
-    branches = [F.when(task_type == name, value) for name, value in cases.items()]
-    return F.coalesce(*branches, F.lit(None).cast("string"))
-
-
 def _fill(wording: str, values: Mapping[str, Column | str]) -> Column:
     """Concatenate wording with the values of its marks. Unknown marks are ordinary text."""
     parts, done = [], 0
@@ -57,7 +52,8 @@ def _fill(wording: str, values: Mapping[str, Column | str]) -> Column:
 
 def instruction(catalog: Catalog) -> Column:
     """The template of the row's `task_type`, filled with its `excerpt` and `category`."""
-    template = _by_task({entry.task_type: F.lit(entry.instruction) for entry in catalog.templates})
+    pairs = [part for entry in catalog.templates for part in (entry.task_type, entry.instruction)]
+    template = F.create_map(*map(F.lit, pairs)).cast("map<string,string>")[F.col("task_type")]
     return prompts.fill_instruction(template, "excerpt", "category")
 
 
@@ -93,11 +89,19 @@ def task_response(
     return _fill(layout, values | {name: name for name in _REVIEW_VALUES})
 
 
-def response(
-    catalog: Catalog, task_types: Sequence[str], key: draws.Key = KEY, seed: int = draws.SEED
-) -> Column:
-    """The response for the row's `task_type`, which is one of `task_types`."""
-    return _by_task({name: task_response(catalog, name, key, seed) for name in task_types})
+def with_response(
+    tasks: DataFrame,
+    catalog: Catalog,
+    task_types: Sequence[str],
+    key: draws.Key = KEY,
+    seed: int = draws.SEED,
+) -> DataFrame:
+    """Add the `response` for each row's `task_type`, which is one of `task_types`."""
+    tasks = tasks.withColumn("response", F.lit(None).cast("string"))
+    for name in task_types:
+        own = F.when(F.col("task_type") == name, task_response(catalog, name, key, seed))
+        tasks = tasks.withColumn("response", own_step(own.otherwise(F.col("response"))))
+    return tasks
 
 
 def with_examples(
@@ -108,10 +112,10 @@ def with_examples(
     if not task_types:
         raise CatalogError("There is no standard template")
     task_type = draws.choose(list(map(F.lit, task_types)), "template", key, seed)
-    example = prompts.training_example(
-        catalog.persona("training"), instruction(catalog), response(catalog, task_types, key, seed)
-    )
-    return with_inputs(labelled).withColumn("task_type", task_type).withColumn("example", example)
+    tasks = with_inputs(labelled).withColumn("task_type", task_type)
+    persona = catalog.persona("training")
+    example = prompts.training_example(persona, instruction(catalog), "response")
+    return with_response(tasks, catalog, task_types, key, seed).withColumn("example", example)
 
 
 def corpus_rows(

@@ -6,25 +6,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from briefsmith.runtime.session import parallelism
+
 Arrays = Mapping[str, np.ndarray]
 
-_SCORES_AT_ONCE = 1 << 22
-_PAIRS_AT_ONCE = 1 << 12
+_SCORES_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 9
 _SLICE_LENGTH = 1 << 14
 _TASKS_PER_CORE = 2
 _MOST_VALUES_COLLECTED = 1 << 23
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """View a column of equally long, non-null vectors as a matrix with one row each."""
+    """A column of equally long, non-null vectors, as lists or packed, with one row for each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if not pa.types.is_nested(vectors.type):
+        values = np.frombuffer(b"".join(vectors.to_pylist()), np.float32)
+        return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
     widths = np.unique(np.diff(vectors.offsets))
     if len(widths) > 1:
         raise ValueError(f"Vectors must be equally long, but have lengths {widths.tolist()}")
     return vectors.flatten().to_numpy().reshape(len(vectors), widths.sum())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark moves far faster than an array of floats."""
+    return pa.array([row.tobytes() for row in matrix.astype(np.float32)], pa.binary())
+
+
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray, is_null=None) -> pa.ListArray:
     """Divide flat values into consecutive lists of the given lengths."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), pa.int32())
@@ -52,6 +62,26 @@ def first_copies(points: np.ndarray, copies: int) -> np.ndarray:
     return np.delete(np.arange(len(points)), order[copies:][is_surplus])
 
 
+def _rough_scores(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple]:
+    """For runs of queries: their rows, distances less their own squared norms, and error bounds."""
+    norms = squared_norms(points)
+    error_rate = 4 * (points.shape[1] + 2) * np.finfo(np.float32).eps
+    step = max(_SCORES_AT_ONCE // len(points), 128)
+    for start in range(0, len(queries), step):
+        rows = slice(start, start + step)
+        scores = (-2 * queries[rows]) @ points.T
+        scores += norms
+        yield rows, scores, error_rate * (squared_norms(queries[rows]) + norms.max())
+
+
+def may_reach(queries: np.ndarray, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which queries may have a point within their bound on the squared distance. None is missed."""
+    least = squared_norms(queries)
+    for rows, scores, error in _rough_scores(queries, points):
+        least[rows] += scores.min(axis=1) - error
+    return ~(least > bounds)
+
+
 def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the row numbers of its `k` nearest points and their squared distances.
 
@@ -60,16 +90,10 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
     """
     k = min(k, len(points))
     found, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    norms = squared_norms(points)
-    error_rate = 4 * (points.shape[1] + 2) * np.finfo(np.float32).eps
-    step = max(_SCORES_AT_ONCE // len(points), 64)
-    for start in range(0, len(queries), step):
-        batch = queries[start : start + step]
-        scores = (-2 * batch) @ points.T
-        scores += norms
+    for rows, scores, error in _rough_scores(queries, points):
+        batch = queries[rows]
         kth = scores.min(axis=1) if k == 1 else np.partition(scores, k - 1, axis=1)[:, k - 1]
-        limit = kth + error_rate * (squared_norms(batch) + norms.max())
-        query, point = np.divmod(np.flatnonzero(~(scores > limit[:, None])), len(points))
+        query, point = np.divmod(np.flatnonzero(~(scores > (kth + error)[:, None])), len(points))
         exact = np.empty(len(query))
         for at in range(0, len(query), _PAIRS_AT_ONCE):
             part = slice(at, at + _PAIRS_AT_ONCE)
@@ -77,7 +101,7 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
             exact[part] = np.square(differences).sum(axis=1)
         firsts = np.searchsorted(query, np.arange(len(batch)))[:, None] + np.arange(k)
         best = np.lexsort((point, exact, query))[firsts]
-        found[start : start + step], distances[start : start + step] = point[best], exact[best]
+        found[rows], distances[rows] = point[best], exact[best]
     return found, distances
 
 
@@ -132,7 +156,7 @@ def reduce_arrays(
         yield from _pack(_fold(_unpack(batches), combine))
 
     schema = "name string, start bigint, values array<double>"
-    n_tasks = _TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = _TASKS_PER_CORE * parallelism(frame.sparkSession)
     totals = {name: np.zeros(shape) for name, shape in shapes.items()}
     partial = frame.coalesce(n_tasks).mapInArrow(per_task, schema)
     if n_tasks * sum(total.size for total in totals.values()) > _MOST_VALUES_COLLECTED:

@@ -8,8 +8,8 @@ from briefsmith.operators import retrieval, tokens
 from briefsmith.operators.inference import EncoderLoader, ModelLoader
 from briefsmith.operators.neighbors import PassageIndex, ranked
 from briefsmith.plans import sql
+from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources.catalog import load_catalog
-from briefsmith.sources.scratch import new_folder
 from briefsmith.sources.tables import load
 from briefsmith.standins import HashingEncoder, QuotingModel
 
@@ -75,7 +75,7 @@ WITH {_HITS} SELECT question_id, rank, passage_id, distance, source, chunk FROM
 
 
 def approx_nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly the best three passages per question, at a fraction of the exact search's cost."""
+    """Find nearly the best three passages per question, far more cheaply than the exact ones."""
     index = PassageIndex(load(spark, data_dir, "passages").select("passage_id", "embedding"))
     hits = ranked(index.search_approximately(_question_vectors(spark, data_dir)))
     return hits.select("question_id", "rank", "passage_id", "distance")

@@ -8,9 +8,9 @@ from briefsmith.functions.text import or_empty
 from briefsmith.jobs import corpus
 from briefsmith.operators import corpus_reports, distributions, sampling
 from briefsmith.plans import sql
+from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources import corpus_files, text_files
 from briefsmith.sources.catalog import load_catalog
-from briefsmith.sources.scratch import new_folder
 from briefsmith.sources.tables import load
 
 _TEXTS = "texts AS (SELECT * REPLACE (coalesce(text, '') AS text) FROM examples)"
@@ -89,7 +89,8 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_SUMMARY_SQL = f"""
 WITH {_TEXTS},
 counted AS (
-    SELECT unnest([split, 'total']) AS name, text FROM texts WHERE split IN ('train', 'val', 'test'))
+    SELECT unnest([split, 'total']) AS name, text
+    FROM texts WHERE split IN ('train', 'val', 'test'))
 SELECT name AS split, count(text) AS n_examples, {sql.length_stats("text")}
 FROM (SELECT unnest(['train', 'val', 'test', 'total']) AS name) LEFT JOIN counted USING (name)
 GROUP BY name"""
@@ -158,7 +159,8 @@ def length_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LENGTH_BOX_STATS_SQL = f"""
 WITH {_TEXTS},
-lengths AS (SELECT split, {sql.keyword_sentiment("text")} AS sentiment, length(text) AS x FROM texts),
+lengths AS (
+    SELECT split, {sql.keyword_sentiment("text")} AS sentiment, length(text) AS x FROM texts),
 boxes AS (
     SELECT split, sentiment, quantile_cont(x, 0.25) AS q1, median(x) AS median,
         quantile_cont(x, 0.75) AS q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high

@@ -9,9 +9,10 @@ from briefsmith.jobs import corpus
 from briefsmith.jobs.intake import DEFAULT_CATEGORIES
 from briefsmith.operators import reviews, synthesis
 from briefsmith.plans import sql
-from briefsmith.sources import filesystem, raw_reviews
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.scratch import new_folder
+from briefsmith.sources import raw_reviews
 from briefsmith.sources.catalog import Catalog, load_catalog
-from briefsmith.sources.scratch import new_folder
 from briefsmith.sources.tables import load
 
 FULL_RUN_QUOTA = 50_000
@@ -24,8 +25,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(inputs: DataFrame, catalog: Catalog, task_types: Sequence[str]) -> DataFrame:
-    tasks = synthesis.for_each_task(inputs, task_types)
-    return tasks.withColumn("response", synthesis.response(catalog, task_types))
+    return synthesis.with_response(synthesis.for_each_task(inputs, task_types), catalog, task_types)
 
 
 def _rated_responses(spark: SparkSession, data_dir: str, task_type: str, slot: str, name: str):
@@ -65,7 +65,8 @@ def extend_corpus(spark: SparkSession, data_dir: str, output: str | None = None)
     The full delivery is made twice, as after a retry; the second time adds nothing.
     """
     path = output or new_folder(spark, "growing-corpus")
-    everything, catalog = load(spark, data_dir, "reviews", spread=True), load_catalog(spark, data_dir)
+    catalog = load_catalog(spark, data_dir)
+    everything = load(spark, data_dir, "reviews", spread=True)
     first = everything.where(F.col("reviewed_at") < F.lit(FIRST_DELIVERY_END).cast("timestamp_ntz"))
     for delivery in (first, everything, everything):
         stored = corpus.extend_corpus(delivery, path, catalog)
@@ -95,8 +96,8 @@ def render_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RENDER_INSTRUCTIONS_SQL = """
 SELECT review_id, template.task_type,
-    replace(replace(template.instruction, '[Context]', substr(text, 1, 400)), '[Category]', category)
-        AS instruction
+    replace(replace(template.instruction, '[Context]', substr(text, 1, 400)),
+        '[Category]', category) AS instruction
 FROM (SELECT *, unnest((SELECT list(templates) FROM templates WHERE standard)) AS template
       FROM reviews WHERE text IS NOT NULL)"""
 

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from briefsmith.jobs import intake
 from briefsmith.operators import ingest
 from briefsmith.plans import sql
-from briefsmith.sources import filesystem, raw_reviews
-from briefsmith.sources.scratch import new_folder
-from briefsmith.sources.tables import load, save
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.scratch import new_folder
+from briefsmith.sources import raw_reviews
+from briefsmith.sources.tables import load
 
 
 def stage_raw_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,14 +45,15 @@ FROM parsed WHERE NOT blank"""
 
 
 def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which categories the corpus job would load, by which score field, and why not the rest."""
+    """Tell which categories the corpus job would load, by which score field, or why not."""
     return intake.check_sources(load(spark, data_dir, "review_lines", spread=True))
 
 
 CHECK_SOURCES_SQL = f"""
 WITH {sql.PARSED_LINES},
 requested AS (
-    SELECT category FROM review_lines UNION SELECT unnest({sql.strings(intake.DEFAULT_CATEGORIES)})),
+    SELECT category FROM review_lines
+    UNION SELECT unnest({sql.strings(intake.DEFAULT_CATEGORIES)})),
 found AS (
     SELECT category, count(line) AS n_lines,
         list_distinct(flatten(list(coalesce(json_keys(record), [])))) AS keys

@@ -6,8 +6,8 @@ from briefsmith.jobs import knowledge
 from briefsmith.operators import passages
 from briefsmith.operators.inference import EncoderLoader
 from briefsmith.plans import sql
+from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources.documents import write_documents
-from briefsmith.sources.scratch import new_folder
 from briefsmith.sources.tables import load
 from briefsmith.standins import HashingEncoder
 
@@ -34,7 +34,8 @@ def chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 CHUNK_COUNTS_SQL = """
 WITH files AS (
     SELECT source,
-        CASE WHEN text IS NULL THEN 'missing' WHEN text = '' THEN 'empty' ELSE 'loaded' END AS status,
+        CASE WHEN text IS NULL THEN 'missing' WHEN text = '' THEN 'empty' ELSE 'loaded' END
+            AS status,
         coalesce(length(replace(text, chr(13) || chr(10), chr(10))), 0) AS n_chars,
         (n_chars + 299) // 300 AS n_chunks
     FROM knowledge_files)

@@ -6,7 +6,7 @@ from briefsmith.jobs import answering
 from briefsmith.operators import responses
 from briefsmith.operators.inference import ModelLoader
 from briefsmith.plans import sql
-from briefsmith.sources.scratch import new_folder
+from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources.tables import load
 from briefsmith.standins import HeadEchoModel, RepeatingModel, TailEchoModel
 
@@ -24,7 +24,8 @@ def batch_generate(
     """Complete every question as a prompt, resumably, with a failed prompt becoming a value."""
     asked = responses.evaluation_questions(load(spark, data_dir, "questions"))
     requests = asked.withColumnRenamed("question", "prompt")
-    return answering.generate_responses(requests, output or new_folder(spark, "replies"), load_model)
+    output = output or new_folder(spark, "replies")
+    return answering.generate_responses(requests, output, load_model)
 
 
 BATCH_GENERATE_SQL = f"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from briefsmith.operators import review_reports, reviews
 from briefsmith.plans import sql
-from briefsmith.sources.scratch import new_folder
-from briefsmith.sources.tables import load, save
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.scratch import new_folder
+from briefsmith.sources.tables import load
 
 
 def _labelled(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -54,7 +55,7 @@ def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each split's reviews by category, topic and sentiment, to see that the splits match."""
+    """Profile each split's reviews by category, topic and sentiment, to see that they match."""
     return review_reports.split_profile(reviews.split(_labelled(spark, data_dir)))
 
 
@@ -66,7 +67,8 @@ def rating_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_RULE_AUDIT_SQL = f"""
 WITH rules AS (
     SELECT category, text, {sql.WHOLE_RATING} AS rating_int,
-        if(count({sql.RATING}) OVER (PARTITION BY category) > 0, {sql.RATING}, {sql.OVERALL}) AS stars
+        if(count({sql.RATING}) OVER (PARTITION BY category) > 0, {sql.RATING}, {sql.OVERALL})
+            AS stars
     FROM reviews)
 SELECT category, {sql.rating_sentiment("stars")} AS sentiment, rating_int, count(*) AS n_reviews,
     {sql.rating_sentiment("stars")} = {sql.rating_sentiment("rating_int")} AS agrees
@@ -133,7 +135,8 @@ WITH {sql.LABELLED},
 complaints AS (
     SELECT category, product_id, topic AS main_complaint FROM labelled WHERE score <= 2
     GROUP BY category, product_id, topic
-    QUALIFY row_number() OVER (PARTITION BY category, product_id ORDER BY count(*) DESC, topic) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY category, product_id ORDER BY count(*) DESC, topic) = 1),
 products AS (
     SELECT category, product_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
         count(*) FILTER (score <= 2) AS n_negative, avg(score) AS avg_score

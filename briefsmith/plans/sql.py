@@ -28,7 +28,8 @@ def stem_count(text: str, stems: Iterable[str]) -> str:
 
 def keyword_sentiment(text: str) -> str:
     """The text's keyword sentiment."""
-    positive, negative = (stem_count(text, s) for s in (labels.POSITIVE_STEMS, labels.NEGATIVE_STEMS))
+    positive = stem_count(text, labels.POSITIVE_STEMS)
+    negative = stem_count(text, labels.NEGATIVE_STEMS)
     return f"['Negative', 'Neutral', 'Positive'][sign({positive} - {negative}) + 2]"
 
 
@@ -99,7 +100,8 @@ PARSED_LINES = f"""parsed AS (
 
 LATEST_UPLOADS = """latest AS (
     SELECT source, upload_id, text FROM knowledge_uploads
-    QUALIFY row_number() OVER (PARTITION BY source ORDER BY uploaded_at DESC, upload_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY source ORDER BY uploaded_at DESC, upload_id DESC) = 1)"""
 
 LAST_ATTEMPTS = f"""last_attempts AS (
     SELECT *, {REPLY} AS response FROM model_outputs

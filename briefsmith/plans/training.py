@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from briefsmith.jobs import training
 from briefsmith.operators import reviews, tokens, training_log
 from briefsmith.operators.tokens import Vocabulary, default_vocabulary
+from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources import corpus_files
-from briefsmith.sources.scratch import new_folder
 from briefsmith.sources.tables import load
 
 
@@ -63,7 +63,9 @@ SELECT run_id, if(eval_loss IS NULL, 'train', 'eval') AS series,
 FROM (SELECT DISTINCT * FROM trainer_log) WHERE value IS NOT NULL"""
 
 
-def report_training_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_training_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Sum up how far each fine-tuning run brought the loss down, and write its curves."""
     log = load(spark, data_dir, "trainer_log")
     return training.report_runs(log, output or new_folder(spark, "loss-curves"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, StructType
 
 from briefsmith.errors import TooManyRowsError
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime.scratch import checkpoint
 
 MAX_ROWS = 200_000
 MAX_BYTES = 128 << 20

@@ -5,8 +5,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from briefsmith.errors import BriefsmithError
-from briefsmith.sources import filesystem
-from briefsmith.sources.tables import save
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.frames import save
+from briefsmith.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise BriefsmithError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="briefsmith-")
     if context.getCheckpointDir() is None:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and how much it can do at once."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The jobs give the same results without these settings.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,11 +15,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Large batches flow both ways between a task and its Python worker, which needs no TCP.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _JOBS_AT_ONCE = 12
+_LEAST_TASK_BYTES = 64 << 10
+_MOST_TASK_BYTES = 128 << 20
 
 
 def get_session(
@@ -30,6 +36,26 @@ def get_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks are worth running at once.
+
+    A cluster that grows on demand may have few cores just now, so there the number of shuffle
+    partitions counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def tasks_for(spark: SparkSession, n_bytes: int, least_bytes: int = _LEAST_TASK_BYTES) -> int:
+    """Enough tasks to keep each one small, and to use every core that would get `least_bytes`."""
+    return max(min(parallelism(spark), n_bytes // least_bytes + 1), n_bytes // _MOST_TASK_BYTES)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:

@@ -15,7 +15,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from briefsmith.errors import CatalogError
-from briefsmith.operators.bounded import collect_few
+from briefsmith.runtime.bounded import collect_few
 from briefsmith.sources import tables
 
 FALLBACK_TASK = "generic"

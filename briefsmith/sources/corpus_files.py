@@ -14,10 +14,11 @@ from briefsmith.errors import BadLinesError
 from briefsmith.functions.draws import SPLITS
 from briefsmith.functions.records import field, with_record
 from briefsmith.functions.text import is_blank, or_empty
-from briefsmith.operators.bounded import look_up
-from briefsmith.session import concurrently
-from briefsmith.sources import filesystem, text_files
-from briefsmith.sources.scratch import checkpoint
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.scratch import checkpoint
+from briefsmith.runtime.session import concurrently
+from briefsmith.sources import text_files
 
 logger = logging.getLogger(__name__)
 

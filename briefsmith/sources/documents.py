@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from briefsmith.sources import filesystem
+from briefsmith.runtime import filesystem, frames
 
 
 def _read(system: fs.FileSystem, folder: str, name: str) -> str | None:
@@ -50,4 +50,4 @@ def write_documents(documents: DataFrame, folder: str) -> None:
         yield from ()
 
     present = documents.where(F.col("text").isNotNull()).select("source", "text")
-    present.mapInArrow(write, "source string").count()
+    frames.run_for_effect(present.mapInArrow(write, "source string"))

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from briefsmith.operators.bounded import collect_few
-from briefsmith.session import concurrently
-from briefsmith.sources import filesystem, text_files
-from briefsmith.sources.scratch import partitioned_copy
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.bounded import collect_few
+from briefsmith.runtime.scratch import partitioned_copy
+from briefsmith.runtime.session import concurrently
+from briefsmith.sources import text_files
 
 logger = logging.getLogger(__name__)
 

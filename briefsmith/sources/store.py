@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from briefsmith.sources import filesystem, tables
+from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime.bounded import broadcast_if_small
+
+SMALL_TABLE_BYTES = 64 << 20
 
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
@@ -62,9 +65,16 @@ class BatchTable:
         changed = changes.join(latest, [*key, "_batch"], "left_semi").select(*bulk.columns)
         return bulk.join(latest, key, "left_anti").select(*bulk.columns).union(changed)
 
-    def versions(self) -> DataFrame:
-        """The current rows along with those they replaced since the last snapshot: a plain scan."""
-        return self._scan(self._live_folders())
+    def history(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that match `keys`, along with those they replaced since the snapshot.
+
+        A large table is narrowed down in its scan, so that a small update does not shuffle it.
+        """
+        folders = self._live_folders()
+        rows = self._scan(folders)
+        if not folders or filesystem.size_in_bytes(self.spark, [self.path]) <= SMALL_TABLE_BYTES:
+            return rows
+        return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
     def compact(self) -> None:
         """Fold all batches into one snapshot. Older folders are left, but no longer read."""
@@ -96,5 +106,5 @@ class BatchTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return tables.empty(self.spark, self.schema)
+            return frames.empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, folders))

@@ -1,12 +1,9 @@
-"""The Parquet tables that the named queries read, and the writer for plain result tables."""
-
-from collections.abc import Sequence
+"""The Parquet tables that the named queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from briefsmith.sources import filesystem
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.session import tasks_for
 
 # Declared schemas spare each read a pass over file footers, and streams cannot do without them.
 SCHEMAS = {
@@ -38,9 +35,7 @@ SCHEMAS = {
     ),
 }
 
-_LEAST_TASK_BYTES = 64 << 10
 _LEAST_SPLIT_BYTES = 4 << 20
-_MOST_TASK_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,12 +48,6 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return filesystem.size_in_bytes(spark, [table_path(data_dir, name)])
 
 
-def tasks_for(spark: SparkSession, stored_bytes: int) -> int:
-    """Enough tasks to keep each one small, and to use every core that would have work to do."""
-    cores = min(spark.sparkContext.defaultParallelism, stored_bytes // _LEAST_TASK_BYTES + 1)
-    return max(cores, stored_bytes // _MOST_TASK_BYTES)
-
-
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table.
 
@@ -73,18 +62,3 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
         if stored_bytes // _LEAST_SPLIT_BYTES + 1 <= tasks // 2:
             return table.repartition(tasks, table.columns[0])
     return table
-
-
-def save(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(str(path))
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(filesystem.literal(path))
-    return stored.select(*frame.columns) if partition_by else stored
-
-
-def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).limit(0)

@@ -13,14 +13,15 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from briefsmith.operators.bounded import broadcast_if_small, collect_few
-from briefsmith.sources import filesystem, tables
-from briefsmith.sources.scratch import checkpoint
-
-LINES_PER_FILE = 1 << 18
+from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime.bounded import broadcast_if_small, collect_few
+from briefsmith.runtime.scratch import checkpoint
+from briefsmith.runtime.session import parallelism
 
+_LEAST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 1 << 14, 1 << 18
 _SCHEMA = "folder string, file_name string, file_size bigint, split_start bigint, line string"
-_SPLIT = ["folder", "file_name", "split_start"]
+_FILE = ["folder", "file_name"]
+_SPLIT = [*_FILE, "split_start"]
 _CONTINUATION = ".continued-"
 
 
@@ -32,9 +33,9 @@ def _decoded(name: Column) -> Column:
 def read_lines(
     spark: SparkSession, root: str, folders: Sequence[str], name_pattern: str = "*"
 ) -> DataFrame:
-    """Every `line` of the matching files, with `folder`, `file_name`, `file_size`, `split_start`."""
+    """Every `line` of the matching files, with its `folder`, file and `split_start` in bytes."""
     if not folders:
-        return tables.empty(spark, _SCHEMA)
+        return frames.empty(spark, _SCHEMA)
     paths = [filesystem.literal(filesystem.child(root, folder)) for folder in folders]
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return spark.read.text(paths, pathGlobFilter=name_pattern).select(
@@ -96,21 +97,31 @@ def original_name(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, rf"\Q{_CONTINUATION}\E[0-9]{{20}}\z", "")
 
 
-def write_lines(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def _with_continuations(lines: DataFrame, limit: int) -> DataFrame:
+    long_files = (
+        lines.groupBy(*_FILE)
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
+        .where(F.col("n_lines") > limit)
+    )
+    part = F.call_function("div", F.col("line_id") - F.col("first_id"), F.lit(limit))
+    suffix = F.when(part > 0, F.format_string(f"{_CONTINUATION}%020d", part)).otherwise("")
+    marked = lines.join(broadcast_if_small(long_files), _FILE, "left")
+    return marked.withColumn("file_name", F.concat("file_name", suffix))
+
+
+def write_lines(lines: DataFrame, root: str, lines_per_file: int | None = None) -> None:
     """Restore files from a table of `folder`, `file_name`, unique `line_id` and `line`.
 
     Spark's writers choose their own file names, so tasks write these files themselves. A file of
-    more than `lines_per_file` lines goes on in continuations, which other tasks write.
+    more than `lines_per_file` lines, by default a fair share for one task, goes on in
+    continuations, which other tasks write.
     """
-    spark, file = lines.sparkSession, ["folder", "file_name"]
+    spark, n_lines = lines.sparkSession, lines.count()
     uri = filesystem.task_uri(spark, root)
-    long_files = (
-        lines.groupBy(*file)
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
-        .where(F.col("n_lines") > lines_per_file)
-    )
-    part = F.call_function("div", F.col("line_id") - F.col("first_id"), F.lit(lines_per_file))
-    suffix = F.when(part > 0, F.format_string(f"{_CONTINUATION}%020d", part)).otherwise("")
+    fair_share = n_lines // (2 * parallelism(spark))
+    limit = lines_per_file or min(max(fair_share, _LEAST_LINES_PER_FILE), _MOST_LINES_PER_FILE)
+    if n_lines > limit:
+        lines = _with_continuations(lines, limit)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -122,11 +133,6 @@ def write_lines(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FIL
                     stream.write(line + b"\n")
         yield from ()
 
-    arranged = (
-        lines.join(broadcast_if_small(long_files), file, "left")
-        .withColumn("file_name", F.concat("file_name", suffix))
-        .repartition(*file)
-        .sortWithinPartitions(*file, "line_id")
-        .select(*file, F.col("line").cast("binary"))
-    )
-    arranged.mapInArrow(write, "file_name string").count()
+    arranged = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "line_id")
+    encoded = arranged.select(*_FILE, F.col("line").cast("binary"))
+    frames.run_for_effect(encoded.mapInArrow(write, "file_name string"))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from briefsmith.operators import ingest, review_reports, synthesis
-from briefsmith.operators.bounded import look_up
 from briefsmith.operators.reviews import QUOTA, label
 from briefsmith.operators.running import first_rows
-from briefsmith.sources import filesystem
+from briefsmith.runtime import filesystem
+from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.scratch import checkpoint
 from briefsmith.sources.catalog import Catalog
-from briefsmith.sources.scratch import checkpoint
 from briefsmith.sources.store import BatchTable
 from briefsmith.sources.tables import SCHEMAS
 from briefsmith.streaming.runner import StreamJob, upserts

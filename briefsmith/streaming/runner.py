@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from briefsmith.sources import filesystem, tables
-from briefsmith.sources.scratch import new_folder
+from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime.scratch import new_folder
+from briefsmith.runtime.session import SHUFFLE_PARTITIONS, tasks_for
+from briefsmith.sources import tables
 from briefsmith.sources.store import BatchTable
 
 BACKFILL_BATCHES = 3
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Every partition costs several file commits per batch, so small ones do not pay.
+_LEAST_PARTITION_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -44,9 +47,10 @@ def upserts(aggregates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
     def store(changed: DataFrame, number: int) -> None:
         if not table.write(changed, number):
             # The batch was stored just before a stop. It must still run to bring the state along.
-            changed.write.format("noop").mode("append").save()
+            frames.run_for_effect(changed)
 
-    return StreamJob(aggregates.writeStream.outputMode("update").foreachBatch(store), path, table.read)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(writer, path, table.read)
 
 
 def arrivals(
@@ -73,14 +77,15 @@ def backfill(
     without regard to their ids or times. The stream's state gets as many partitions as the size of
     the table calls for.
     """
-    tasks = tables.tasks_for(spark, tables.table_bytes(spark, data_dir, table) // batches)
+    batch_bytes = tables.table_bytes(spark, data_dir, table) // batches
+    tasks = tasks_for(spark, batch_bytes, _LEAST_PARTITION_BYTES)
     inbox = new_folder(spark, "inbox")
-    tables.save(tables.load(spark, data_dir, table).repartition(batches * tasks), inbox)
+    frames.save(tables.load(spark, data_dir, table).repartition(batches * tasks), inbox)
     stream = arrivals(spark, inbox, table, files_per_batch=tasks)
     job = make_job(stream, new_folder(spark, "backfill"), *arguments)
-    usual = spark.conf.get(_STATE_PARTITIONS)
-    spark.conf.set(_STATE_PARTITIONS, tasks)
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, tasks)
     try:
         return job.catch_up()
     finally:
-        spark.conf.set(_STATE_PARTITIONS, usual)
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

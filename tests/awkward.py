@@ -18,11 +18,11 @@ TEXTS = [
     "",
     "   ",
     "\t Late DELIVERY \n",
-    " overpriced　\x1c",
+    "\u00a0overpriced\u3000\x1c",
     "pricing is a 5-star strength",
     "positivexcellent but poor poor threathreat",
     "[Category] [Context] {snippet} {topic} $1 \\1 %s 100%",
-    'quotes " and \\ and \r\n and \r and   and \x00',
+    'quotes " and \\ and \r\n and \r and \u2028 and \x00',
     "😀" * 41,
     "x" * 39 + "😀",
     "ÉTÉ Straße Книга 盒子",
@@ -35,7 +35,7 @@ TEXTS = [
     "A PRIMER on market trends",
     "word " * 700,
     "y" * 300,
-    "﻿" + "z\r\n" * 300,
+    "\ufeff" + "z\r\n" * 300,
 ]
 STARS = [None, NAN, 0.0, 0.5, 1.0, 2.0, 2.5, 3.0, 3.9, 4.0, 5.0]
 LOSSES = [None, None, NAN, INFINITY, -INFINITY, 0.0, 0.5, 1.5, 2.5]
@@ -44,7 +44,7 @@ JSON_SCORES = [None, 0, 1, 2.5, 5.0, 4e0, "4.5", "1", "five", "", "NaN", "4f", T
 OTHER_LINES = [
     "",
     " \t",
-    " ",
+    "\u00a0",
     "503",
     "null",
     '"text"',
@@ -76,7 +76,9 @@ def _review_line(draw, category):
     keys = {"Old layout": ["overall"], "Unscored": [], "100% [odd]+é": ["rating", "overall"]}
     record = {key: draw.choice(JSON_SCORES) for key in keys.get(category, ["rating"])}
     record["body" if category == "Textless" else "text"] = draw.choice(TEXTS)
-    record |= draw.choice([{}, {"category": "Elsewhere", "images": [{}, None]}, {"timestamp": 2**41}])
+    record |= draw.choice(
+        [{}, {"category": "Elsewhere", "images": [{}, None]}, {"timestamp": 2**41}]
+    )
     return draw.choice(["", " \t"]) + json.dumps(record, ensure_ascii=draw.random() < 0.5) + " "
 
 
@@ -102,7 +104,10 @@ def tables():
             + (pick(TEXTS), pick([None, 0, 3]))
             for n in _ids(draw, 300)
         ]
-        + [(-1, "Only null", "P1", "U1", NOON, 5.0), (0, "Old", "P1", None, NOON, NAN, 1.0, "", "")],
+        + [
+            (-1, "Only null", "P1", "U1", NOON, 5.0),
+            (0, "Old", "P1", None, NOON, NAN, 1.0, "", ""),
+        ],
         "review_lines": [
             (n, folder, _review_line(draw, folder))
             for n, folder in zip(_ids(draw, 420), folders * 60)

@@ -3,14 +3,21 @@ from pathlib import Path
 
 import pytest
 
-from briefsmith.session import get_session
+from briefsmith.runtime.session import get_session
 from tests import awkward
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs end before the JVM's optimizing compiler could repay its cost.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -25,7 +25,8 @@ def long_words(text):
 
 @pytest.mark.parametrize("query", [assistant.answer_questions, streams.stream_answer_questions])
 def test_prompts_hold_context_for_routed_questions_only(spark, data_dir, query):
-    passages, persona = stored_rows(data_dir, "passages"), plain.Wording(data_dir).persona("serving")
+    passages = stored_rows(data_dir, "passages")
+    persona = plain.Wording(data_dir).persona("serving")
     expected = []
     for question_id, row in sorted(plain.asked_questions(data_dir).items()):
         context = plain.context(row["embedding"], passages) if row["routed"] else ""
@@ -41,7 +42,9 @@ def test_documents_give_context_that_shares_words_with_the_question(spark, data_
     documents = [row["text"] or "" for row in stored_rows(data_dir, "knowledge_files")]
     known, hits = long_words(" ".join(documents)), []
     answers = tuples(assistant.answer_from_documents(spark, data_dir))
-    assert [row[:2] for row in answers] == sorted((key, row["routed"]) for key, row in asked.items())
+    assert [row[:2] for row in answers] == sorted(
+        (key, row["routed"]) for key, row in asked.items()
+    )
     for question_id, routed, context, response in answers:
         words = long_words(asked[question_id]["question"])
         assert context.startswith("[Source: ") == routed and response is not None
@@ -81,7 +84,9 @@ def test_a_stopped_job_resumes_after_its_last_stored_wave(spark, tmp_path):
         return lambda prompt, settings: "first run"
 
     with pytest.raises(PythonException, match="out of memory"):
-        answering.generate_responses(requests, tmp_path, load_until_two_waves_are_stored, wave_rows=30)
+        answering.generate_responses(
+            requests, tmp_path, load_until_two_waves_are_stored, wave_rows=30
+        )
     stored = tuples(answering.generate_responses(requests, tmp_path, saying("second run")))
     assert [row[0] for row in stored] == list(range(90))
     assert 45 < Counter(row[1] for row in stored)["first run"] < 75

@@ -31,7 +31,8 @@ def test_pieces_have_full_length_and_restore_the_text(spark):
     values = ["", "a" * 300, "a" * 301, "😀a\n" * 200, *filter(None, TEXTS)]
     for value, pieces in zip(values, evaluate(spark, text.pieces(X), values)):
         assert "".join(pieces) == value and all(pieces)
-        assert {len(piece) for piece in pieces[:-1]} <= {300} and len(pieces) == -(-len(value) // 300)
+        assert all(len(piece) == 300 for piece in pieces[:-1])
+        assert len(pieces) == -(-len(value) // 300)
 
 
 @pytest.mark.parametrize("needle", ["aa", "a.", "é", "\\"])

@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from briefsmith.jobs import knowledge
 from briefsmith.operators.inference import embed
 from briefsmith.plans import knowledge as queries
+from briefsmith.sources import store
 from briefsmith.standins import HashingEncoder
 from tests.helpers import NOON, evaluate, frame, stored_rows, tuples, write_files
 
@@ -49,7 +50,9 @@ def test_embedding_keeps_nulls_and_refuses_a_broken_encoder(spark):
         evaluate(spark, embed("x", lambda: lambda texts: [[np.nan]] * len(texts)), ["a"])
 
 
-def test_uploads_replace_and_remove_only_when_they_are_newer(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, store.SMALL_TABLE_BYTES])
+def test_uploads_replace_and_remove_only_when_newer(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(store, "SMALL_TABLE_BYTES", small_bytes)
     table = knowledge.PassageTable(spark, tmp_path, HashingEncoder)
     documents = frame(spark, "knowledge_files", [("a", "a" * 700), ("b", "b"), ("c", "c")])
     uploads = [(5, "a", NOON, "short"), (6, "b", NOON, None), (7, "d", NOON, "new")]
@@ -59,5 +62,5 @@ def test_uploads_replace_and_remove_only_when_they_are_newer(spark, tmp_path):
         table.load(documents)
         table.merge(frame(spark, "knowledge_uploads", delivery))
         assert tuples(table.read().drop("embedding")) == expected
-    assert table.table.versions().count() == 8
+    assert spark.read.parquet(f"{tmp_path}/batch-*").count() == 8
     assert all(len(row.embedding) == 384 for row in table.read().collect())

@@ -44,7 +44,8 @@ def assert_settled(spark, points, rows, means_path):
     means = {number: mean for number, _, mean in stored}
     assert all(np.allclose(mean, points[cluster == n].mean(axis=0)) for n, mean in means.items())
     assert np.allclose(distance, np.square(points - [means[n] for n in cluster]).sum(axis=1))
-    assert np.isclose(gaps(points, np.array([*means.values()])).min(axis=1), distance).mean() >= 0.97
+    to_nearest = gaps(points, np.array([*means.values()])).min(axis=1)
+    assert np.isclose(to_nearest, distance).mean() >= 0.97
 
 
 def test_clusters_are_settled_and_as_tight_as_plain_kmeans(spark, data_dir, tmp_path):
@@ -82,7 +83,9 @@ def test_predictions_are_those_of_plain_naive_bayes(spark, data_dir, tmp_path):
     totals = {label: own.total() + len(seen) for label, own in counts.items()}
     for review_id, _, _, predicted in rows:
         words = [word for word in re.findall("[a-z]+", known[review_id]["text"]) if word in seen]
-        odds = {c: sum(math.log((counts[c][word] + 1) / totals[c]) for word in words) for c in counts}
+        odds = {
+            c: sum(math.log((counts[c][word] + 1) / totals[c]) for word in words) for c in counts
+        }
         assert odds[predicted] >= max(odds.values()) - 1e-3
     for label, n_reviews, recall in tuples(spark.read.parquet(str(tmp_path / "recall"))):
         held_out = [row[3] for row in rows if row[1] == label and not row[2]]
@@ -90,7 +93,9 @@ def test_predictions_are_those_of_plain_naive_bayes(spark, data_dir, tmp_path):
 
 
 def test_a_stored_classifier_never_predicts_a_class_it_has_not_seen(spark, tmp_path):
-    taught = frame(spark, "sentiment string, text string", [("positive", "Good"), ("negative", "bad")])
+    taught = frame(
+        spark, "sentiment string, text string", [("positive", "Good"), ("negative", "bad")]
+    )
     sentiment.fit(taught).write.parquet(str(tmp_path / "model"))
     later = frame(spark, "id int, text string", enumerate(["so good", "BAD, bad, good", "盒子"]))
     predicted = sentiment.predict(later, spark.read.parquet(str(tmp_path / "model")))
@@ -135,4 +140,6 @@ def test_encoder_finds_held_out_passages_from_their_second_half(spark, sample_di
 
 def test_learned_encoder_gives_every_question_three_passages(spark, data_dir):
     hits = tuples(queries.learn_text_encoder(spark, data_dir), "question_id", "rank")
-    assert hits == [(key, rank) for key in sorted(plain.asked_questions(data_dir)) for rank in (1, 2, 3)]
+    assert hits == [
+        (key, rank) for key in sorted(plain.asked_questions(data_dir)) for rank in (1, 2, 3)
+    ]

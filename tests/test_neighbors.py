@@ -36,7 +36,9 @@ def far_from_the_origin(n, seed):
 
 def passage_rows(points):
     ids = np.random.default_rng(0).permutation(len(points)).tolist()
-    return [{"passage_id": n, "chunk": f"c{n}", "embedding": v} for n, v in zip(ids, points.tolist())]
+    return [
+        {"passage_id": n, "chunk": f"c{n}", "embedding": v} for n, v in zip(ids, points.tolist())
+    ]
 
 
 def true_hits(questions, passages, k=3):
@@ -49,7 +51,9 @@ def true_hits(questions, passages, k=3):
 
 def matrices():
     values = st.sampled_from([0, 1, -1, 0.1, 1e-20, 1000, 1000.001, 1e15])
-    return arrays(np.float32, st.tuples(st.integers(1, 20), st.just(3)), elements=values.map(np.float32))
+    return arrays(
+        np.float32, st.tuples(st.integers(1, 20), st.just(3)), elements=values.map(np.float32)
+    )
 
 
 @given(matrices(), matrices(), st.integers(1, 4))
@@ -84,7 +88,9 @@ def test_every_route_is_exact_with_hot_vectors_and_ties(spark, step, make_points
     points, queries = make_points(450, seed=1), make_points(90, seed=2)
     points[::3] = queries[::3] = points[0]
     passages, questions = passage_rows(points), [*enumerate(queries.tolist()), (-1, None)]
-    index = PassageIndex(frame(spark, PASSAGES, passages), max_broadcast_rows=ROUTES[step], tile_rows=25)
+    index = PassageIndex(
+        frame(spark, PASSAGES, passages), max_broadcast_rows=ROUTES[step], tile_rows=25
+    )
     found = index.search(frame(spark, QUESTIONS, questions))
     assert step in physical_plan(found)
     assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
@@ -106,9 +112,7 @@ def test_bounds_rule_out_most_cells_and_tiles_stay_small(spark):
     passages = frame(spark, PASSAGES, passage_rows(clustered(1600, seed=1)))
     cells = CellIndex(passages, ["passage_id"], k=3, n_rows=1600, n_cells=8)
     all_alike = enumerate(clustered(400, seed=2, n_clusters=1).tolist())
-    probes = frame(spark, "query bigint, embedding array<float>", all_alike).withColumn(
-        "cells", cells.nearest_cells(1)
-    )
+    probes = cells.nearest_cells(frame(spark, "query bigint, embedding array<float>", all_alike), 1)
     further = F.array_size(cells.cells_within(F.lit(2.0), F.col("cells")))
     assert probes.agg(F.max(further)).first()[0] == 0
 

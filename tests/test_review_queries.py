@@ -35,7 +35,8 @@ def test_profile_describes_the_drawn_splits(spark, data_dir):
     members, expected = defaultdict(list), []
     for key, review in plain.labelled_reviews(data_dir).items():
         for dimension in ("all", "category", "topic", "sentiment"):
-            members[dimension, review.get(dimension, "all")].append((split[key], len(review["text"])))
+            label = dimension, review.get(dimension, "all")
+            members[label].append((split[key], len(review["text"])))
     for label, pairs in members.items():
         overall = (len(pairs), float(mean(length for _, length in pairs)))
         for name in ("train", "val", "test"):
@@ -54,7 +55,9 @@ def test_quota_is_spent_before_null_texts_are_dropped(spark):
 
 
 def test_shards_are_even_and_keep_every_column(spark, data_dir, tmp_path):
-    sizes = Counter(row.shard for row in queries.rebalance_reviews(spark, data_dir, tmp_path).collect())
+    sizes = Counter(
+        row.shard for row in queries.rebalance_reviews(spark, data_dir, tmp_path).collect()
+    )
     n = sizes.total()
     assert all(abs(sizes[shard] - n / 16) <= 2 * math.sqrt(n) + 2 for shard in range(16))
     original, stored = load(spark, data_dir, "reviews"), spark.read.parquet(str(tmp_path))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from briefsmith.errors import TooManyRowsError
-from briefsmith.operators import bounded, distributions, running, sampling
+from briefsmith.operators import distributions, running, sampling
+from briefsmith.runtime import bounded
 from tests.helpers import assert_same_rows, assert_uniform, frame, physical_plan, tuples
 
 ID_PATTERNS = {
@@ -31,9 +32,15 @@ def test_running_totals_equal_a_loop_over_each_group(spark, pattern):
         expected.append((group, n, value, *totals))
         earlier += [] if value is None else [value]
     value = F.col("value")
-    wanted = {"s": running.sum_of(value), "l": running.least_of(value), "g": running.greatest_of(value)}
+    wanted = {
+        "sum": running.sum_of(value),
+        "least": running.least_of(value),
+        "greatest": running.greatest_of(value),
+    }
     table = frame(spark, "group string, number bigint, value int", rows)
-    assert_same_rows(tuples(running.with_earlier_totals(table, ["group"], "number", wanted)), expected)
+    assert_same_rows(
+        tuples(running.with_earlier_totals(table, ["group"], "number", wanted)), expected
+    )
 
 
 @pytest.mark.parametrize("pattern", ID_PATTERNS)
@@ -61,7 +68,9 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, setting):
 
 
 def test_size_check_counts_rows_and_bytes(spark):
-    table = frame(spark, "text string, vector array<float>", [("é" * 500, [0.0] * 250), (None, None)])
+    table = frame(
+        spark, "text string, vector array<float>", [("é" * 500, [0.0] * 250), (None, None)]
+    )
     assert bounded.is_small(table, max_rows=2, max_bytes=2100)
     assert not bounded.is_small(table, max_rows=1)
     assert not bounded.is_small(table, max_bytes=1999)

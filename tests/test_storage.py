@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from briefsmith.errors import BriefsmithError
-from briefsmith.sources import filesystem, scratch, tables
+from briefsmith.runtime import filesystem, scratch
+from briefsmith.sources import tables
 from briefsmith.sources.store import BatchTable
 from tests.helpers import frame, physical_plan, tuples
 

@@ -28,7 +28,9 @@ def stream(spark, tmp_path):
 
     def open_stream(table, make_job, *arguments):
         def catch_up():
-            return tuples(make_job(arrivals(spark, inbox, table), str(output), *arguments).catch_up())
+            return tuples(
+                make_job(arrivals(spark, inbox, table), str(output), *arguments).catch_up()
+            )
 
         def deliver(rows):
             number = len(list(inbox.iterdir()))
@@ -98,14 +100,19 @@ def test_a_redelivered_question_is_answered_once(stream):
 def test_a_late_upload_cannot_undo_a_removal(stream):
     deliver = stream("knowledge_uploads", assistant.knowledge_uploads)
     assert len(deliver([(1, "a", LONG_AGO, "a" * 601), (2, "b", NOON, None)])) == 3
-    assert deliver([(3, "a", LONG_AGO, "short"), (4, "b", LONG_AGO, "old")]) == [("a", 0, "short", 3)]
+    late = [(3, "a", LONG_AGO, "short"), (4, "b", LONG_AGO, "old")]
+    assert deliver(late) == [("a", 0, "short", 3)]
 
 
 def test_monitor_counts_late_entries_and_ignores_repeats(stream):
     deliver = stream("trainer_log", training.loss_monitor)
     latest = (5, 1, NOON, 50, 0.5)
     assert deliver([latest]) == [(1, 1, 50, 0.5, None, False, False)]
-    others = [(1, 1, LONG_AGO, 10, 2.0), (2, 1, NOON, 20, NAN, 0.7), (6, 1, NOON, 50, *[None] * 3, 9.0)]
+    others = [
+        (1, 1, LONG_AGO, 10, 2.0),
+        (2, 1, NOON, 20, NAN, 0.7),
+        (6, 1, NOON, 50, None, None, None, 9.0),
+    ]
     assert deliver([latest, *others]) == [(1, 4, 50, 0.5, 0.7, True, True)]
 
 
@@ -113,4 +120,5 @@ def test_an_unpaired_reply_waits_and_a_retry_updates_the_pair(stream):
     deliver = stream("model_outputs", training.response_pairs)
     assert deliver([(5, 1, "tuned", NOON, "### Response: t"), (6, 1, "other", NOON, "x")]) == []
     assert deliver([(2, 1, "base", LONG_AGO, "b")]) == [(1, 2, 5, "b", "t")]
-    assert deliver([(9, 1, "tuned", NOON, None), (1, 1, "base", NOON, "x")]) == [(1, 2, 9, "b", None)]
+    retry, earlier_attempt = (9, 1, "tuned", NOON, None), (1, 1, "base", NOON, "x")
+    assert deliver([retry, earlier_attempt]) == [(1, 2, 9, "b", None)]

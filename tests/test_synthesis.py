@@ -48,7 +48,8 @@ def test_examples_are_well_formed_and_fairly_drawn(spark, data_dir):
 def test_every_review_gets_the_three_rating_free_briefs(spark, data_dir):
     wording = plain.Wording(data_dir)
     rows = checked_rows(queries.swot_and_competitor_responses(spark, data_dir), data_dir, 3)
-    assert {row.task_type for row, _ in rows} == {"full_swot", "swot_strengths", "competitor_compare"}
+    tasks = {row.task_type for row, _ in rows}
+    assert tasks == {"full_swot", "swot_strengths", "competitor_compare"}
     draws = [
         (row.task_type, review, wording.drawn_phrases(row.task_type, review, row.response))
         for row, review in rows
@@ -74,7 +75,8 @@ def test_rated_responses_hold_the_reported_phrase(spark, data_dir, query, task,
 
 def test_own_templates_draw_general_briefs_independently(spark, data_dir):
     wording, moods = plain.Wording(data_dir), defaultdict(dict)
-    for row, review in checked_rows(queries.custom_template_responses(spark, data_dir), data_dir, 2):
+    pairs = queries.custom_template_responses(spark, data_dir)
+    for row, review in checked_rows(pairs, data_dir, 2):
         assert row.instruction == wording.instruction(row.task_type, review)
         drawn = wording.drawn_phrases("generic", review, row.response)
         moods[row.review_id][row.task_type] = drawn["mood"]
@@ -95,7 +97,8 @@ def test_built_in_wording_fills_every_mark(spark):
     rows = [{"review_id": n, "category": "Toys", "rating": n % 6, "text": "ok"} for n in range(200)]
     tasks = [*catalog.task_types(), "anything else"]
     inputs = synthesis.with_inputs(reviews.label(frame(spark, "reviews", rows)))
-    responses = tuples(synthesis.for_each_task(inputs, tasks), synthesis.response(catalog, tasks))
+    answered = synthesis.with_response(synthesis.for_each_task(inputs, tasks), catalog, tasks)
+    responses = tuples(answered, "response")
     assert len(responses) == 1200
     assert all("{" not in text and "Toys" in text for (text,) in responses)
 
