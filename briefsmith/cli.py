@@ -22,9 +22,18 @@ from briefsmith.operators.tokens import Vocabulary, default_vocabulary
 from briefsmith.plans import named_queries
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.frames import save
-from briefsmith.runtime.session import get_session
+from briefsmith.runtime.session import get_session, parallelism
 from briefsmith.sources.catalog import Catalog
 from briefsmith.sources.documents import read_documents
+from briefsmith.streaming.assistant import answers, knowledge_uploads
+from briefsmith.streaming.reviews import (
+    category_quota,
+    corpus_examples,
+    daily_sentiment,
+    review_profile,
+)
+from briefsmith.streaming.runner import arrivals, arriving_lines
+from briefsmith.streaming.training import loss_monitor, response_pairs
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +41,18 @@ Options = argparse.Namespace
 
 _ROWS_SHOWN = 60
 
+# Each streaming job with the table whose rows it expects.
+_STREAMS = {
+    "corpus": ("reviews", corpus_examples),
+    "review-profile": ("review_lines", review_profile),
+    "daily-sentiment": ("reviews", daily_sentiment),
+    "category-quota": ("reviews", category_quota),
+    "answers": ("questions", answers),
+    "knowledge-uploads": ("knowledge_uploads", knowledge_uploads),
+    "loss-monitor": ("trainer_log", loss_monitor),
+    "response-pairs": ("model_outputs", response_pairs),
+}
+
 
 def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=60)
@@ -47,8 +68,16 @@ def _vocabulary(options: Options) -> Vocabulary:
     return Vocabulary.from_file(options.vocabulary) if options.vocabulary else default_vocabulary()
 
 
-def _listed(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"source": sorted(set(names))}))
+def _listed(spark: SparkSession, options: Options) -> DataFrame:
+    names = spark.createDataFrame(pa.table({"source": sorted(set(options.files))}))
+    return names.repartition(min(len(options.files), parallelism(spark)))
+
+
+def _index(spark: SparkSession, options: Options) -> PassageIndex | None:
+    if options.index is None:
+        return None
+    passages = spark.read.parquet(filesystem.join(options.index, "passages"))
+    return PassageIndex(passages, key=knowledge.PASSAGE_KEY)
 
 
 def build_corpus(spark: SparkSession, options: Options) -> None:
@@ -83,7 +112,8 @@ def prepare_training_set(spark: SparkSession, options: Options) -> None:
 
 def finetune(spark: SparkSession, options: Options) -> None:
     """Fine-tune the small built-in language model on a prepared training set."""
-    examples, vocabulary = spark.read.parquet(options.training_set), _vocabulary(options)
+    vocabulary = _vocabulary(options)
+    examples = spark.read.parquet(filesystem.join(options.training_set, "examples"))
     train, held_out = (examples.where(F.col("subset") == name) for name in ("train", "eval"))
     if options.base:
         base = language_model.load_model(spark, options.base)
@@ -112,35 +142,52 @@ def evaluate(spark: SparkSession, options: Options) -> None:
 
 def build_index(spark: SparkSession, options: Options) -> None:
     """Cut the listed documents into passages, embed them and store them."""
-    listed = _listed(spark, options.files)
+    listed = _listed(spark, options)
     built = knowledge.build_index(listed, options.documents, options.output, options.encoder)
     _show(built.report.orderBy("source"))
 
 
 def answer(spark: SparkSession, options: Options) -> None:
     """Answer questions against a stored index, skipping those already answered."""
-    index = None
-    if options.index:
-        passages = spark.read.parquet(filesystem.join(options.index, "passages"))
-        index = PassageIndex(passages, key=knowledge.PASSAGE_KEY)
     questions = spark.read.parquet(options.questions).select("question_id", "question")
     persona = _catalog(options).persona("serving")
-    answers = answering.answer_questions(
-        questions, index, options.output, persona, options.model, options.encoder
+    stored = answering.answer_questions(
+        questions, _index(spark, options), options.output, persona, options.model, options.encoder
     )
-    _show(answers.drop("prompt"))
+    _show(stored.drop("prompt"))
 
 
 def answer_from_documents(spark: SparkSession, options: Options) -> None:
     """Index the listed documents and answer questions in one run."""
-    answers = answering.answer_from_documents(
-        read_documents(_listed(spark, options.files), options.documents),
+    answered = answering.answer_from_documents(
+        read_documents(_listed(spark, options), options.documents),
         spark.read.parquet(options.questions),
         _catalog(options).persona("serving"),
         options.encoder,
         options.model,
     )
-    _show(save(answers, options.output).select("question_id", "routed", "response"))
+    stored = save(answered, filesystem.join(options.output, "answers"))
+    _show(stored.select("question_id", "routed", "response"))
+
+
+def stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job on the files in an inbox, resuming where it last stopped."""
+    table, make_job = _STREAMS[options.job]
+    if table == "review_lines":
+        rows = arriving_lines(spark, options.inbox)
+    else:
+        rows = arrivals(spark, options.inbox, table)
+    if make_job is corpus_examples:
+        job = make_job(rows, options.output, _catalog(options))
+    elif make_job is answers:
+        index, persona = _index(spark, options), _catalog(options).persona("serving")
+        job = make_job(rows, options.output, index, persona, options.model, options.encoder)
+    else:
+        job = make_job(rows, options.output)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        _show(job.catch_up())
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -160,7 +207,8 @@ _SHARED_OPTIONS = {
     "--corpus": {"required": True, "help": "folder that holds train.jsonl and the other splits"},
     "--questions": {"required": True, "help": "Parquet table with question_id and question"},
     "--documents": {"required": True, "help": "folder of UTF-8 documents"},
-    "--files": {"required": True, "nargs": "+", "help": "names of the documents to read"},
+    "--files": {"required": True, "nargs": "+", "help": "document names, or @file that lists them"},
+    "--index": {"help": "output of build-index (default: answer without context)"},
     "--strict": {"action": "store_true", "help": "fail on lines that are not JSON objects"},
     "--wording": {"help": "JSON file of templates, phrases and personas"},
     "--vocabulary": {"help": "SentencePiece model file"},
@@ -184,7 +232,7 @@ def _query_list() -> str:
 
 def parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    root = argparse.ArgumentParser(prog="briefsmith", description=__doc__)
+    root = argparse.ArgumentParser("briefsmith", description=__doc__, fromfile_prefix_chars="@")
     commands = root.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: str, **details) -> Callable:
@@ -220,11 +268,14 @@ def parser() -> argparse.ArgumentParser:
     command(build_index, "--documents", "--files", "--output", "--encoder")
 
     answer_options = ("--questions", "--output", "--wording", "--encoder", "--model")
-    option = command(answer, *answer_options)
-    option("--index", help="output of build-index (default: answer without context)")
-
+    command(answer, "--index", *answer_options)
     command(answer_from_documents, "--documents", "--files", *answer_options)
 
+    option = command(stream, "--output", "--wording", "--index", "--encoder", "--model")
+    option("job", choices=_STREAMS)
+    option("--inbox", required=True, help="folder of Parquet files, or of raw lines by category")
+    option("--every", help="keep running at this interval, such as '1 minute'")
+
     option = command(
         query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter
     )

@@ -1 +1,5 @@
-"""End-to-end batch jobs. Each takes its inputs and output paths as arguments and can be rerun."""
+"""End-to-end batch jobs.
+
+A job writes tables of fixed names into the folder `output`. A rerun replaces or continues those,
+and leaves everything else in the folder alone.
+"""

@@ -68,17 +68,17 @@ def _leading_reviews(spark: SparkSession, root: str, present: Sequence[str], quo
 
 
 def _statuses(leading: DataFrame, root: str, categories: Sequence[str], quota: int) -> list[Row]:
-    """The status of each category, judged by all of its lines.
+    """The status of each category, going by all of its lines.
 
     The leading lines settle it if they are all there is, or if they show the preferred score field.
     Only the other categories are parsed to their end.
     """
 
-    def judge(parsed: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+    def by_category(parsed: DataFrame, names: Sequence[str]) -> dict[str, Row]:
         rows = collect_few(ingest.source_status(parsed, names), "category folders")
         return {row.category: row for row in rows}
 
-    statuses = judge(leading, categories)
+    statuses = by_category(leading, categories)
     unsettled = [
         name
         for name, row in statuses.items()
@@ -86,7 +86,7 @@ def _statuses(leading: DataFrame, root: str, categories: Sequence[str], quota: i
     ]
     if unsettled:
         whole = _filled_lines(leading.sparkSession, root, unsettled)
-        statuses |= judge(ingest.parse(whole), unsettled)
+        statuses |= by_category(ingest.parse(whole), unsettled)
     return list(statuses.values())
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from briefsmith.errors import NoInputError
 from briefsmith.operators import ingest
+from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import collect_few
 from briefsmith.runtime.frames import save
 from briefsmith.runtime.scratch import checkpoint
@@ -36,8 +37,8 @@ def check_sources(lines: DataFrame, requested: Sequence[str] = DEFAULT_CATEGORIE
     return statuses
 
 
-def account_for_lines(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Count what becomes of each category's lines, and write the rejected ones to `quarantine`."""
+def account_for_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Count what becomes of each category's lines, and write the rejected ones as `quarantine`."""
     triaged = checkpoint(ingest.triage(lines))
-    save(ingest.rejects(triaged).hint("rebalance"), quarantine)
+    save(ingest.rejects(triaged).hint("rebalance"), filesystem.join(output, "quarantine"))
     return ingest.funnel(triaged)

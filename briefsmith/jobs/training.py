@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from briefsmith.functions.draws import SEED
 from briefsmith.operators import sampling, tokens, training_log
 from briefsmith.operators.running import first_rows
+from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import broadcast_if_small
 from briefsmith.runtime.frames import save
 from briefsmith.runtime.scratch import checkpoint
@@ -43,9 +44,10 @@ def prepare_training_set(
     strict: bool = False,
     seed: int = SEED,
 ) -> TrainingSet:
-    """Tokenize the first `size` examples by `line_id` into `subset=train` and `subset=eval`.
+    """Tokenize the first `size` examples by `line_id` and write them as `examples`.
 
-    The cut and the holdout are decided on ids alone; texts are fetched for the chosen lines.
+    The subsets 'train' and 'eval' get a folder each. The cut and the holdout are decided on ids
+    alone; texts are fetched for the chosen lines.
     """
     parsed = corpus_files.parse(lines)
     verdicts = checkpoint(parsed.select("line_id", F.col("text").isNotNull().alias("is_example")))
@@ -53,24 +55,25 @@ def prepare_training_set(
     corpus_files.report_bad_lines(n_lines.get(False, 0), strict)
 
     chosen = verdicts.where("is_example").select("line_id")
-    if n_lines.get(True, 0) > size:
+    has_surplus = n_lines.get(True, 0) > size
+    if has_surplus:
         chosen = checkpoint(first_rows(chosen, [], "line_id", size).select("line_id"))
     subsets = sampling.hold_out(chosen, "line_id", eval_share, seed).select("line_id", "subset")
     taken = lines.join(broadcast_if_small(subsets), "line_id")
-    if n_lines.get(True, 0) > size:
+    if has_surplus:
         # The first lines lie in a few files, whose tasks would do all of the tokenizing.
         taken = taken.repartition("line_id")
     tokenized = tokens.with_token_ids(corpus_files.parse(taken).drop("line"), vocabulary).select(
         "line_id", "subset", "token_ids", F.array_size("token_ids").alias("n_tokens")
     )
-    examples = save(tokenized, output, partition_by=["subset"])
+    examples = save(tokenized, filesystem.join(output, "examples"), partition_by=["subset"])
     sizes = dict(examples.groupBy("subset").count().collect())
     result = TrainingSet(examples, sizes.get("train", 0), sizes.get("eval", 0))
     logger.info("Wrote %d examples to train on and %d to evaluate", result.n_train, result.n_eval)
     return result
 
 
-def report_runs(log: DataFrame, curves_path: str) -> DataFrame:
-    """Write every run's training and evaluation curve, and return one summary row per run."""
-    save(training_log.curves(log), curves_path, partition_by=["series"])
+def report_runs(log: DataFrame, output: str) -> DataFrame:
+    """Write every run's training and evaluation `curves`, and return one summary row per run."""
+    save(training_log.curves(log), filesystem.join(output, "curves"), partition_by=["series"])
     return training_log.run_summary(log)

@@ -30,7 +30,7 @@ def _terms() -> Column:
 class TopicModel:
     """The fitted stages, and each topic's heaviest terms as its name; none if no term qualified."""
 
-    pipeline: PipelineModel | None
+    stages: PipelineModel | None
     names: list[str]
 
     def assign(self, reviews: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ class TopicModel:
 
         All three are null for a review that has no term of the vocabulary.
         """
-        if self.pipeline is None:
+        if self.stages is None:
             mixed = reviews.withColumn("_shares", F.array().cast("array<double>"))
         else:
-            mixed = self.pipeline.transform(reviews.withColumn("_terms", _terms()))
+            mixed = self.stages.transform(reviews.withColumn("_terms", _terms()))
             mixed = mixed.withColumn("_shares", vector_to_array(F.col("_mixture")))
         weight = F.nullif(F.array_max("_shares"), F.lit(0.0))
         topic = (F.array_position("_shares", weight) - 1).cast("int")
@@ -59,7 +59,7 @@ def fit(
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = SEED,
 ) -> TopicModel:
-    """Learn topics from `text`, in updates that together cover the reviews at least once over."""
+    """Learn topics from `text`, in random batches that add up to no less than all reviews."""
     n_reviews = reviews.count()
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     counts = frequent_terms(

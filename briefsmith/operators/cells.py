@@ -20,10 +20,10 @@ from briefsmith.runtime.scratch import checkpoint
 from briefsmith.runtime.session import parallelism
 
 MAX_CELLS = 2048
-TILE_ROWS = 8192
+TILE_ROWS = 16_384
 
 _ARITHMETIC_SLACK = 1e-9
-_TILES_PER_TASK = 8
+_MOST_TASKS_PER_CORE = 16
 
 
 def _placed(table: DataFrame, centers: np.ndarray) -> DataFrame:
@@ -143,7 +143,7 @@ class CellIndex:
         layout = pa.table({"cell": busy, "blocks": blocks[busy], "lanes": lanes[busy]})
         n_moved = int(demand @ blocks + self.sizes @ lanes)
         cores = parallelism(spark)
-        n_tasks = max(cores, n_moved // (_TILES_PER_TASK * tile_rows))
+        n_tasks = min(max(n_moved // tile_rows, cores), _MOST_TASKS_PER_CORE * cores)
 
         def tiles(side: DataFrame, key: Sequence[str], dealt: str, repeated: str) -> GroupedData:
             return (

@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 CLUSTERS = 16
 
-_SAMPLE_ROWS = (2048, 65_536)
+_SAMPLE_ROWS = (2048, 32_768)
 _SAMPLE_ROWS_PER_CENTER = 32
 _SAMPLE_PASSES = 12
 _MOST_CENTERS_SPREAD_OUT = 256

@@ -90,7 +90,7 @@ def _scan(entries: DataFrame, key: Sequence[str], k: int, queries: pa.Table) ->
         best = np.full((len(ids), k), np.inf)
         for batch in batches:
             details, points = _prepare(pa.Table.from_batches([batch]), key, k)
-            found, distances = vectors.nearest_rows(matrix, points, k)
+            found, distances = vectors.nearest_rows_of_distinct(matrix, points, k)
             best = np.sort(np.hstack([best, distances]), axis=1)[:, :k]
             yield pa.record_batch(_hits_within(best[:, -1], ids, details, found, distances))
 
@@ -182,7 +182,7 @@ class PassageIndex:
         def nearest(embeddings: pa.Array) -> pa.Array:
             details, points = shared.value
             queries = vectors.to_matrix(embeddings.drop_null())
-            found, distances = vectors.nearest_rows(queries, points, k)
+            found, distances = vectors.nearest_rows_of_distinct(queries, points, k)
             n_hits = embeddings.is_valid().to_numpy(zero_copy_only=False) * found.shape[1]
             return vectors.to_lists(_hits(details, found, distances), n_hits)
 
@@ -213,7 +213,7 @@ class PassageIndex:
                 bounds = queries["bound"].fill_null(np.inf).to_numpy()
                 hopeful = vectors.may_reach(matrix, points, bounds)
                 ids, matrix, bounds = ids[hopeful], matrix[hopeful], bounds[hopeful]
-            found, distances = vectors.nearest_rows(matrix, points, k)
+            found, distances = vectors.nearest_rows_of_distinct(matrix, points, k)
             return pa.table(_hits_within(bounds, ids, details, found, distances))
 
         return cells.join(probes, compare, _hit_schema(self.passages), self.tile_rows)

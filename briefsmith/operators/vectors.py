@@ -10,7 +10,7 @@ from briefsmith.runtime.session import parallelism
 
 Arrays = Mapping[str, np.ndarray]
 
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 22
 _PAIRS_AT_ONCE = 1 << 9
 _SLICE_LENGTH = 1 << 14
 _TASKS_PER_CORE = 2
@@ -54,9 +54,13 @@ def squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def _row_bytes(matrix: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
 def first_copies(points: np.ndarray, copies: int) -> np.ndarray:
     """The ascending row numbers that remain if each distinct row may occur `copies` times."""
-    as_bytes = np.ascontiguousarray(points).view(f"V{points.shape[1] * points.itemsize}").ravel()
+    as_bytes = _row_bytes(points)
     order = np.argsort(as_bytes, kind="stable")
     is_surplus = as_bytes[order[copies:]] == as_bytes[order[:-copies]]
     return np.delete(np.arange(len(points)), order[copies:][is_surplus])
@@ -105,6 +109,15 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
     return found, distances
 
 
+def nearest_rows_of_distinct(
+    queries: np.ndarray, points: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same as `nearest_rows`, searching only once for a query that occurs many times."""
+    _, firsts, copy_of = np.unique(_row_bytes(queries), return_index=True, return_inverse=True)
+    found, distances = nearest_rows(queries[firsts], points, k)
+    return found[copy_of], distances[copy_of]
+
+
 def _fold(parts: Iterable[tuple], combine: np.ufunc) -> dict:
     totals = {}
     for name, values in parts:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.jobs import answering
+from briefsmith.jobs.knowledge import stored_index
 from briefsmith.operators import retrieval, tokens
 from briefsmith.operators.inference import EncoderLoader, ModelLoader
 from briefsmith.operators.neighbors import PassageIndex, ranked
@@ -28,10 +29,6 @@ def _persona(spark: SparkSession, data_dir: str) -> str:
     return load_catalog(spark, data_dir, templates=False).persona("serving")
 
 
-def _index(spark: SparkSession, data_dir: str) -> PassageIndex:
-    return PassageIndex(load(spark, data_dir, "passages").drop("chunk_no"))
-
-
 def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = load(spark, data_dir, "questions", spread=True)
     return retrieval.delivered_once(questions.select("question_id", "embedding"))
@@ -66,7 +63,7 @@ FROM matches GROUP BY keyword"""
 
 def nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact three nearest passages of every question, with their text and source."""
-    hits = ranked(_index(spark, data_dir).search(_question_vectors(spark, data_dir)))
+    hits = ranked(stored_index(spark, data_dir).search(_question_vectors(spark, data_dir)))
     return hits.select("question_id", "rank", "passage_id", "distance", "source", "chunk")
 
 
@@ -83,7 +80,7 @@ def approx_nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each question's source-labelled context from its nearest passages, without repeats."""
-    return retrieval.with_context(_question_vectors(spark, data_dir), _index(spark, data_dir))
+    return retrieval.with_context(_question_vectors(spark, data_dir), stored_index(spark, data_dir))
 
 
 ASSEMBLE_CONTEXT_SQL = f"""
@@ -128,9 +125,8 @@ def prompt_token_budget(
 ) -> DataFrame:
     """Check that each question's prompt would leave room for the reply if it were given context."""
     asked = retrieval.route(load(spark, data_dir, "questions", spread=True))
-    prompted = retrieval.with_prompt(
-        asked.withColumn("routed", F.lit(True)), _index(spark, data_dir), _persona(spark, data_dir)
-    )
+    index, persona = stored_index(spark, data_dir), _persona(spark, data_dir)
+    prompted = retrieval.with_prompt(asked.withColumn("routed", F.lit(True)), index, persona)
     counted = tokens.with_budget(prompted, vocabulary or tokens.default_vocabulary())
     return counted.select("question_id", "n_tokens", "fits")
 
@@ -144,7 +140,7 @@ def answer_questions(
     """Answer every question against the stored index, and write the prompts with the answers."""
     return answering.answer_questions(
         load(spark, data_dir, "questions"),
-        _index(spark, data_dir),
+        stored_index(spark, data_dir),
         output or new_folder(spark, "answers"),
         _persona(spark, data_dir),
         load_model,

@@ -31,7 +31,7 @@ FROM review_lines GROUP BY category"""
 def read_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lines of all layouts as one typed table, so that later jobs need not parse JSON."""
     typed = ingest.typed_reviews(load(spark, data_dir, "review_lines", spread=True))
-    return save(typed, output or new_folder(spark, "typed-reviews"))
+    return save(typed, filesystem.join(output or new_folder(spark, "typed"), "typed_reviews"))
 
 
 READ_REVIEWS_SQL = f"""
@@ -95,7 +95,7 @@ FROM fields LEFT JOIN members USING (category, field) GROUP BY category, field,
 def ingest_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for every line of each category, and quarantine the malformed and textless ones."""
     lines = load(spark, data_dir, "review_lines", spread=True)
-    return intake.account_for_lines(lines, output or new_folder(spark, "quarantine"))
+    return intake.account_for_lines(lines, output or new_folder(spark, "funnel"))
 
 
 INGEST_FUNNEL_SQL = f"""

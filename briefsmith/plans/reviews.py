@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from briefsmith.operators import review_reports, reviews
 from briefsmith.plans import sql
+from briefsmith.runtime import filesystem
 from briefsmith.runtime.frames import save
 from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources.tables import load
@@ -17,7 +18,8 @@ def _labelled(spark: SparkSession, data_dir: str, spread: bool = False) -> DataF
 def rebalance_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the skewed reviews, with all columns, as 16 even shards for later jobs to reuse."""
     sharded = reviews.shard(load(spark, data_dir, "reviews"))
-    stored = save(sharded, output or new_folder(spark, "shards"), partition_by=["shard"])
+    path = filesystem.join(output or new_folder(spark, "rebalanced"), "shards")
+    stored = save(sharded, path, partition_by=["shard"])
     return stored.select("review_id", "shard", "category", "product_id", "text")
 
 

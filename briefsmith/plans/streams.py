@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from briefsmith.jobs.knowledge import stored_index
 from briefsmith.operators.inference import ModelLoader
-from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import sql
 from briefsmith.sources.catalog import load_catalog
-from briefsmith.sources.tables import load
 from briefsmith.standins import QuotingModel
 from briefsmith.streaming import assistant, reviews, training
 from briefsmith.streaming.runner import backfill
@@ -15,12 +14,12 @@ from briefsmith.streaming.runner import backfill
 def stream_build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn reviews into examples as they arrive, appending each to the corpus exactly once."""
     catalog = load_catalog(spark, data_dir)
-    return backfill(spark, data_dir, "reviews", reviews.corpus, catalog)
+    return backfill(spark, data_dir, "reviews", reviews.corpus_examples, catalog)
 
 
 def stream_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts and lengths by category, topic and sentiment current while raw lines arrive."""
-    return backfill(spark, data_dir, "review_lines", reviews.profile)
+    return backfill(spark, data_dir, "review_lines", reviews.review_profile)
 
 
 STREAM_REVIEW_PROFILE_SQL = f"""
@@ -60,7 +59,7 @@ def stream_answer_questions(
     spark: SparkSession, data_dir: str, load_model: ModelLoader = QuotingModel
 ) -> DataFrame:
     """Answer questions as they arrive, once each even if they are delivered twice."""
-    index = PassageIndex(load(spark, data_dir, "passages").drop("chunk_no"))
+    index = stored_index(spark, data_dir)
     persona = load_catalog(spark, data_dir, templates=False).persona("serving")
     return backfill(spark, data_dir, "questions", assistant.answers, index, persona, load_model)
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, Struct
 from briefsmith.errors import TooManyRowsError
 from briefsmith.runtime.scratch import checkpoint
 
-MAX_ROWS = 200_000
-MAX_BYTES = 128 << 20
+# The most that is ever fetched into Python, and the most that a join broadcasts.
+MAX_ROWS, MAX_BYTES = 100_000, 128 << 20
+MAX_JOIN_ROWS, MAX_JOIN_BYTES = 1_000_000, 64 << 20
 
 
 def _size(value: Column, data_type: DataType) -> Column:
@@ -25,9 +26,13 @@ def _size(value: Column, data_type: DataType) -> Column:
     return F.lit(8)
 
 
+def _row_size(frame: DataFrame) -> Column:
+    return _size(F.struct(*frame.columns), frame.schema)
+
+
 def is_small(frame: DataFrame, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES) -> bool:
     """Measure whether a frame is within both bounds. A large frame is not read to its end."""
-    sizes = frame.select(_size(F.struct("*"), frame.schema)).take(max_rows + 1)
+    sizes = frame.select(_row_size(frame)).take(max_rows + 1)
     return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= max_bytes
 
 
@@ -39,14 +44,23 @@ def collect_few(frame: DataFrame, what: str, max_rows: int = MAX_ROWS) -> list[R
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+def _fits_broadcast(stored: DataFrame, max_rows: int) -> bool:
+    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(_row_size(stored)))).first()
+    return n_rows <= max_rows and n_bytes <= MAX_JOIN_BYTES
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_JOIN_ROWS) -> DataFrame:
     """Compute one side of a join, and spare the other side its shuffle if this one is small."""
     frame = checkpoint(frame)
-    return F.broadcast(frame) if is_small(frame, max_rows) else frame
+    return F.broadcast(frame) if _fits_broadcast(frame, max_rows) else frame
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], weight: str, max_rows: int = MAX_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    weight: str,
+    max_rows: int = MAX_JOIN_ROWS,
 ) -> DataFrame:
     """Inner-join skewed `rows` to a `table` that has one row per key.
 
@@ -55,7 +69,7 @@ def look_up(
     """
     key = list(key)
     table = checkpoint(table)
-    if is_small(table, max_rows):
+    if _fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), key)
     # At most `max_rows` keys can each hold more than that fraction of the total weight.
     is_heavy = F.col(weight) > table.agg(F.sum(weight)).first()[0] / max_rows

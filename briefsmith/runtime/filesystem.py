@@ -15,9 +15,9 @@ SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def join(root: str, *names: str) -> str:
+def join(root: str, *parts: str) -> str:
     """Extend a path or URI."""
-    return "/".join([str(root).rstrip("/"), *names])
+    return "/".join([str(root).rstrip("/"), *parts])
 
 
 def child(root: str, name: str) -> str:
@@ -50,6 +50,11 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that fit a glob pattern; none if there is no such folder."""
+    return [path.rsplit("/", 1)[1] for path in matches(spark, folder, pattern)]
+
+
 def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """The stored size of files and folders."""
     located = (_locate(spark, path) for path in paths)

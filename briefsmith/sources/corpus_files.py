@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 FOLDER_SUFFIX = ".jsonl"
 DATA_PREFIX = "part-"
 
+_NOT_HIDDEN = "[^_.]*"
+
 
 def folder_name(split: str) -> str:
     """The name of a split's folder."""
@@ -50,7 +52,7 @@ def write_examples(examples: DataFrame, root: str, splits: Sequence[str] = SPLIT
 def data_lines(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """The lines of the data files in the given folders, or in all. Folders without are reported."""
     if folders is None:
-        folders = [path.rsplit("/", 1)[1] for path in filesystem.matches(spark, root, "*")]
+        folders = filesystem.names(spark, root, _NOT_HIDDEN)
     pattern, filled = f"{DATA_PREFIX}*", []
     for folder in folders:
         if any(filesystem.matches(spark, filesystem.child(root, folder), pattern)):

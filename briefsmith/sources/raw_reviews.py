@@ -54,8 +54,7 @@ def land(lines: DataFrame, root: str, file_bytes: int = FILE_BYTES) -> dict[str,
 
 def present_categories(spark: SparkSession, root: str, categories: Sequence[str]) -> list[str]:
     """Those of the categories that have a folder, each named once."""
-    folders = {path.rsplit("/", 1)[1] for path in filesystem.matches(spark, root, "*")}
-    return sorted(folders.intersection(categories))
+    return sorted(set(filesystem.names(spark, root)).intersection(categories))
 
 
 def measure(spark: SparkSession, root: str, categories: Sequence[str]) -> DataFrame:

@@ -37,8 +37,13 @@ def read_lines(
     if not folders:
         return frames.empty(spark, _SCHEMA)
     paths = [filesystem.literal(filesystem.child(root, folder)) for folder in folders]
+    return located(spark.read.text(paths, pathGlobFilter=name_pattern))
+
+
+def located(scan: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming scan of text files, each with where it came from."""
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return spark.read.text(paths, pathGlobFilter=name_pattern).select(
+    return scan.select(
         _decoded(parent).alias("folder"),
         _decoded(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),

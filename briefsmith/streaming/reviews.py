@@ -16,7 +16,7 @@ from briefsmith.sources.tables import SCHEMAS
 from briefsmith.streaming.runner import StreamJob, upserts
 
 
-def corpus(reviews: DataFrame, path: str, catalog: Catalog) -> StreamJob:
+def corpus_examples(reviews: DataFrame, path: str, catalog: Catalog) -> StreamJob:
     """Append one example per usable review to a Parquet table with a folder per split.
 
     The job keeps no state, and Spark's file sink commits each batch exactly once.
@@ -30,7 +30,7 @@ def corpus(reviews: DataFrame, path: str, catalog: Catalog) -> StreamJob:
     return StreamJob(writer, path, read)
 
 
-def profile(lines: DataFrame, path: str) -> StreamJob:
+def review_profile(lines: DataFrame, path: str) -> StreamJob:
     """Keep counts and lengths by category, topic and sentiment as raw JSON lines arrive."""
     figures = review_reports.label_profile(label(ingest.parse(lines)))
     return upserts(figures, path, key=["category", "topic", "sentiment"])

@@ -1,15 +1,17 @@
 """Starting streams, storing their batches exactly once, and feeding them from tables."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from briefsmith.runtime import filesystem, frames
 from briefsmith.runtime.scratch import new_folder
-from briefsmith.runtime.session import SHUFFLE_PARTITIONS, tasks_for
-from briefsmith.sources import tables
+from briefsmith.runtime.session import SHUFFLE_PARTITIONS, parallelism, tasks_for
+from briefsmith.sources import tables, text_files
 from briefsmith.sources.store import BatchTable
 
 BACKFILL_BATCHES = 3
@@ -63,6 +65,12 @@ def arrivals(
     return reader.parquet(filesystem.literal(folder))
 
 
+def arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of `category` and `line` from text files that arrive in `<root>/<category>/`."""
+    scan = spark.readStream.text(filesystem.join(filesystem.literal(root), "*"))
+    return text_files.located(scan).select(F.col("folder").alias("category"), "line")
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -73,19 +81,27 @@ def backfill(
 ) -> DataFrame:
     """Send a whole stored table through a streaming job, and return what the job stores.
 
-    `make_job` gets the stream, a fresh output path and `arguments`. Rows are dealt into the batches
-    without regard to their ids or times. The stream's state gets as many partitions as the size of
-    the table calls for.
+    `make_job` gets the stream, a fresh output path and `arguments`. A table of many files is read
+    where it lies; one of too few is first copied into more. The stream's state gets as many
+    partitions as the size of a batch calls for.
     """
     batch_bytes = tables.table_bytes(spark, data_dir, table) // batches
     tasks = tasks_for(spark, batch_bytes, _LEAST_PARTITION_BYTES)
-    inbox = new_folder(spark, "inbox")
-    frames.save(tables.load(spark, data_dir, table).repartition(batches * tasks), inbox)
-    stream = arrivals(spark, inbox, table, files_per_batch=tasks)
+    rows = tables.load(spark, data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        data_dir = new_folder(spark, "inbox")
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / tasks))
+        writer.parquet(tables.table_path(data_dir, table))
+        rows = tables.load(spark, data_dir, table)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    stream = arrivals(spark, tables.table_path(data_dir, table), table, files_per_batch)
     job = make_job(stream, new_folder(spark, "backfill"), *arguments)
+    # A stream copies the session's settings when it starts.
     usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, tasks)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(tasks, parallelism(spark)))
     try:
-        return job.catch_up()
+        query = job.start(availableNow=True)
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
+    return job.read()

@@ -1,6 +1,7 @@
 """Generation jobs. The questions and the models' replies in these tests are made up."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -107,3 +108,12 @@ def test_without_an_index_a_routed_question_gets_no_context(spark, tmp_path):
     answers = answering.answer_questions(questions, None, tmp_path, "P", saying("{nonsense}"))
     prompt = "<|system|>P\n<|user|>A SWOT, please\n<|assistant|>"
     assert tuples(answers) == [(1, True, prompt, "ERROR: 'nonsense'")]
+
+
+def test_tables_without_passages_are_answered_without_context(spark, sample_dir, tmp_path, caplog):
+    for table in ("questions.parquet", "phrases.parquet"):
+        shutil.copyfile(f"{sample_dir}/{table}", tmp_path / table)
+    answers = assistant.answer_questions(spark, tmp_path).collect()
+    assert len(answers) == len(plain.asked_questions(sample_dir))
+    assert not any("[Source: " in row.prompt for row in answers)
+    assert "no passage index" in caplog.text

@@ -39,11 +39,20 @@ def test_a_stored_and_a_fresh_index_give_the_same_answers(spark, run, tmp_path):
     assert run(f"build-index {documents} --output @index") == 0
     assert run("answer --questions @questions --index @index --output @stored") == 0
     assert run(f"answer-from-documents {documents} --questions @questions --output @fresh") == 0
-    stored, fresh = (
+    assert run("stream answers --inbox @questions --index @index --output @streamed") == 0
+    stored, fresh, streamed = (
         tuples(spark.read.parquet(f"{tmp_path}/{name}"), "question_id", "response")
-        for name in ("stored/batch-*", "fresh")
+        for name in ("stored/batch-*", "fresh/answers", "streamed/batch-*")
     )
-    assert stored == fresh and stored[0] == (1, fact)
+    assert stored == fresh == streamed and stored[0] == (1, fact)
+
+
+def test_a_stream_of_raw_files_resumes_with_the_new_ones(run, tmp_path, capsys):
+    line = json.dumps({"text": "Fair price", "rating": 5})
+    for lines, expected in [([line], 1), ([line, "{cut", line], 3)]:
+        write_files(tmp_path, {f"raw/A B/{expected}.jsonl": lines})
+        assert run("stream review-profile --inbox @raw --output @profile") == 0
+        assert f"|AB|Pricing|positive|{expected}|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_named_query_keeps_its_result_and_what_it_wrote(spark, run, tmp_path, sample_dir):

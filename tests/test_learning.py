@@ -37,9 +37,9 @@ def plain_kmeans_cost(points, k, seed):
     return gaps(points, centers).min(axis=1).sum()
 
 
-def assert_settled(spark, points, rows, means_path):
+def assert_settled(spark, points, rows, output):
     cluster, distance = np.array([row[1] for row in rows]), [row[2] for row in rows]
-    stored = tuples(spark.read.parquet(str(means_path)))
+    stored = tuples(spark.read.parquet(str(output / "means")))
     assert [row[:2] for row in stored] == sorted(Counter(cluster).items())
     means = {number: mean for number, _, mean in stored}
     assert all(np.allclose(mean, points[cluster == n].mean(axis=0)) for n, mean in means.items())

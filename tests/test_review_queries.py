@@ -60,7 +60,7 @@ def test_shards_are_even_and_keep_every_column(spark, data_dir, tmp_path):
     )
     n = sizes.total()
     assert all(abs(sizes[shard] - n / 16) <= 2 * math.sqrt(n) + 2 for shard in range(16))
-    original, stored = load(spark, data_dir, "reviews"), spark.read.parquet(str(tmp_path))
+    original, stored = load(spark, data_dir, "reviews"), spark.read.parquet(f"{tmp_path}/shards")
     assert n == original.count() and original.exceptAll(stored.drop("shard")).isEmpty()
 
 

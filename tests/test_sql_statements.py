@@ -47,3 +47,10 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
 def test_query_fails_clearly_when_no_category_loads(spark, empty_dir, name):
     with pytest.raises(NoInputError):
         QUERIES[name](spark, empty_dir)
+
+
+def test_the_report_on_runs_writes_their_curves(spark, awkward_dir, tmp_path):
+    QUERIES["report_training_runs"](spark, awkward_dir, tmp_path)
+    curves = spark.read.parquet(str(tmp_path / "curves"))
+    in_order = curves.select("run_id", "series", "point_no", "step", "value")
+    assert_matches_statement(in_order, "loss_series", awkward_dir)

@@ -13,7 +13,7 @@ from briefsmith.plans import streams
 from briefsmith.sources.catalog import Catalog, load_catalog
 from briefsmith.sources.tables import load
 from briefsmith.streaming import assistant, reviews, training
-from briefsmith.streaming.runner import arrivals
+from briefsmith.streaming.runner import arrivals, backfill
 from tests.awkward import NAN
 from tests.helpers import NOON, arrow_table, frame, tuples
 
@@ -56,8 +56,22 @@ def test_streamed_corpus_equals_the_batch_corpus(spark, data_dir):
     assert tuples(streams.stream_build_corpus(spark, data_dir)) == tuples(batch)
 
 
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_backfill_sends_every_row_in_several_batches(spark, tmp_path, n_files):
+    table = frame(spark, "reviews", map(review, range(70)))
+    table.repartition(n_files).write.parquet(f"{tmp_path}/reviews.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def make_job(rows, _path):
+        return reviews.category_quota(rows, f"{tmp_path}/output")
+
+    assert tuples(backfill(spark, tmp_path, "reviews", make_job)) == [("A", 70, 70, 0)]
+    assert len(list(tmp_path.glob("output/admitted/batch-*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_corpus_gets_each_review_once(spark, stream):
-    deliver = stream("reviews", reviews.corpus, Catalog.built_in())
+    deliver = stream("reviews", reviews.corpus_examples, Catalog.built_in())
     rows = [review(0, text=None), *map(review, range(1, 40))]
     deliver(rows[:15])
     batch = synthesis.corpus_rows(frame(spark, "reviews", rows), Catalog.built_in())
@@ -65,7 +79,7 @@ def test_corpus_gets_each_review_once(spark, stream):
 
 
 def test_profile_passes_over_malformed_lines(stream):
-    deliver = stream("review_lines", reviews.profile)
+    deliver = stream("review_lines", reviews.review_profile)
     first = deliver([(1, "A", '{"text": "ab", "overall": "5"}'), (2, "A", "{cut")])
     assert first == [("A", "Quality", "positive", 1, 2.0, 2, 2)]
     second = deliver([(3, "A", '{"text": " ABCD ", "rating": 4}')])
