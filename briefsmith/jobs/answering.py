@@ -28,8 +28,6 @@ ANSWERS = "question_id bigint, routed boolean, prompt string, response string"
 # A wave of requests is stored as one batch, and is the most that a stop can lose.
 WAVE_ROWS_PER_CORE = 20_000
 
-_LEAST_ROWS_PER_TASK = 256
-
 
 def _fill_in(
     table: BatchTable,
@@ -38,17 +36,15 @@ def _fill_in(
     wave_rows: int | None = None,
 ) -> DataFrame:
     """Store what `respond` makes of the requests whose `question_id` the table lacks."""
-    cores = parallelism(table.spark)
     stored = table.history(requests.select("question_id"))
     pending = checkpoint(requests.join(stored.select("question_id"), "question_id", "left_anti"))
     n_pending = pending.count()
-    n_waves = math.ceil(n_pending / (wave_rows or cores * WAVE_ROWS_PER_CORE))
+    n_waves = math.ceil(n_pending / (wave_rows or parallelism(table.spark) * WAVE_ROWS_PER_CORE))
     pending = pending.withColumn("wave", random_index(max(n_waves, 1), "wave", ["question_id"]))
     if n_waves > 1:
         pending = partitioned_copy(pending, "wave")
     for wave in range(n_waves):
-        n_tasks = min(cores, math.ceil(n_pending / n_waves / _LEAST_ROWS_PER_TASK))
-        spread = pending.where(F.col("wave") == wave).repartition(n_tasks, "question_id")
+        spread = inference.spread_out(pending.where(F.col("wave") == wave), n_pending // n_waves)
         table.write(respond(spread).select(*stored.columns))
     return table.read()
 
@@ -136,7 +132,8 @@ def answer_from_documents(
     passages = checkpoint(knowledge.embedded_passages(documents, load_encoder))
     index = PassageIndex(passages, key=knowledge.PASSAGE_KEY)
     routed = retrieval.route(questions.select("question_id", "question"))
-    return _answer(routed, index, persona, load_model, load_encoder, settings)
+    spread = inference.spread_out(routed, questions.count())
+    return _answer(spread, index, persona, load_model, load_encoder, settings)
 
 
 def _answer(

@@ -131,8 +131,9 @@ def stored_corpus(spark: SparkSession, path: str) -> BatchTable:
 def extend_corpus(reviews: DataFrame, path: str, catalog: Catalog, seed: int = SEED) -> DataFrame:
     """Add an example for each usable review whose id the corpus lacks, and return the corpus.
 
-    `added_in` counts the finished runs from 1. Stored rows are never rewritten, and the comparison
-    shuffles only ids, so redelivering everything for the sake of a few new reviews is cheap.
+    `review_id` is unique within a delivery, and `added_in` counts the finished runs from 1. Stored
+    rows are never rewritten, and the comparison shuffles only ids, so redelivering everything for
+    the sake of a few new reviews is cheap.
     """
     corpus = stored_corpus(reviews.sparkSession, path)
     stored, batch = corpus.read(), corpus.next_batch()

@@ -40,14 +40,18 @@ def for_each_task(reviews: DataFrame, task_types: Sequence[str]) -> DataFrame:
     return reviews.withColumn("task_type", F.explode(F.lit(list(task_types)).cast("array<string>")))
 
 
+def _literal(wording: str) -> list[Column]:
+    return [F.lit(wording)] if wording else []
+
+
 def _fill(wording: str, values: Mapping[str, Column | str]) -> Column:
     """Concatenate wording with the values of its marks. Unknown marks are ordinary text."""
     parts, done = [], 0
     for mark in _MARK.finditer(wording):
         if mark[1] in values:
-            parts += [F.lit(wording[done : mark.start()]), values[mark[1]]]
+            parts += [*_literal(wording[done : mark.start()]), values[mark[1]]]
             done = mark.end()
-    return F.concat(*parts, F.lit(wording[done:])) if parts else F.lit(wording)
+    return F.concat(*parts, *_literal(wording[done:])) if parts else F.lit(wording)
 
 
 def instruction(catalog: Catalog) -> Column:

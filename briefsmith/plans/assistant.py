@@ -30,7 +30,7 @@ def _persona(spark: SparkSession, data_dir: str) -> str:
 
 
 def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions = load(spark, data_dir, "questions", spread=True)
+    questions = load(spark, data_dir, "questions")
     return retrieval.delivered_once(questions.select("question_id", "embedding"))
 
 
@@ -95,7 +95,7 @@ FROM asked LEFT JOIN cited USING (question_id) GROUP BY question_id"""
 
 def source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which indexed documents retrieval really uses, and which passages it never returns."""
-    questions = load(spark, data_dir, "questions", spread=True)
+    questions = load(spark, data_dir, "questions")
     return retrieval.usage_by_source(questions, load(spark, data_dir, "passages"))
 
 
@@ -109,7 +109,7 @@ FROM passages LEFT JOIN hits USING (passage_id) GROUP BY passages.source"""
 
 def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 routed questions that the index serves worst, to show what is not documented."""
-    questions = load(spark, data_dir, "questions", spread=True)
+    questions = load(spark, data_dir, "questions")
     return retrieval.worst_served(questions, load(spark, data_dir, "passages"))
 
 
@@ -124,7 +124,7 @@ def prompt_token_budget(
     spark: SparkSession, data_dir: str, vocabulary: tokens.Vocabulary | None = None
 ) -> DataFrame:
     """Check that each question's prompt would leave room for the reply if it were given context."""
-    asked = retrieval.route(load(spark, data_dir, "questions", spread=True))
+    asked = retrieval.route(load(spark, data_dir, "questions"))
     index, persona = stored_index(spark, data_dir), _persona(spark, data_dir)
     prompted = retrieval.with_prompt(asked.withColumn("routed", F.lit(True)), index, persona)
     counted = tokens.with_budget(prompted, vocabulary or tokens.default_vocabulary())
@@ -156,7 +156,7 @@ def answer_from_documents(
     """Go from raw documents and raw questions to answers in one run, with one encoder for both."""
     return answering.answer_from_documents(
         load(spark, data_dir, "knowledge_files"),
-        load(spark, data_dir, "questions", spread=True),
+        load(spark, data_dir, "questions"),
         _persona(spark, data_dir),
         load_encoder,
         load_model,

@@ -13,6 +13,8 @@ from briefsmith.runtime.scratch import checkpoint
 MAX_ROWS, MAX_BYTES = 100_000, 128 << 20
 MAX_JOIN_ROWS, MAX_JOIN_BYTES = 1_000_000, 64 << 20
 
+_MOST_HEAVY_KEYS = 250_000
+
 
 def _size(value: Column, data_type: DataType) -> Column:
     """The bytes of a value in memory, for scalars, arrays of numbers and structs of those."""
@@ -71,8 +73,9 @@ def look_up(
     table = checkpoint(table)
     if _fits_broadcast(table, max_rows):
         return rows.join(F.broadcast(table), key)
-    # At most `max_rows` keys can each hold more than that fraction of the total weight.
-    is_heavy = F.col(weight) > table.agg(F.sum(weight)).first()[0] / max_rows
+    # Fewer than n keys can each hold more than an nth of the total weight.
+    total_weight = table.agg(F.sum(weight)).first()[0]
+    is_heavy = F.col(weight) > total_weight / min(max_rows, _MOST_HEAVY_KEYS)
     heavy = broadcast_if_small(table.where(is_heavy), max_rows)
     light_rows = rows.join(heavy.select(*key), key, "left_anti")
     return rows.join(heavy, key).unionByName(light_rows.join(table.where(~is_heavy), key))

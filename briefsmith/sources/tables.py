@@ -51,8 +51,9 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table.
 
-    Queries that do much work per row ask to `spread` it. A table so small that its scan would
-    leave most cores idle is then dealt out to them; a larger one is never shuffled.
+    Queries that do much work per row may ask to `spread` a table whose first column is unique. If
+    it is so small that its scan would leave most cores idle, it is dealt out to them; a larger one
+    is never shuffled.
     """
     path = filesystem.literal(table_path(data_dir, name))
     table = spark.read.schema(SCHEMAS[name]).parquet(path)

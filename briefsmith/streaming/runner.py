@@ -16,6 +16,9 @@ from briefsmith.sources.store import BatchTable
 
 BACKFILL_BATCHES = 3
 
+# By default Spark ignores an arriving file that is dated a week before the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Every partition costs several file commits per batch, so small ones do not pay.
 _LEAST_PARTITION_BYTES = 512 << 10
 
@@ -59,7 +62,7 @@ def arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The stream of Parquet files that arrive in `folder` with the schema of the named table."""
-    reader = spark.readStream.schema(tables.SCHEMAS[table])
+    reader = spark.readStream.options(**_ANY_FILE_AGE).schema(tables.SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(filesystem.literal(folder))
@@ -67,7 +70,8 @@ def arrivals(
 
 def arriving_lines(spark: SparkSession, root: str) -> DataFrame:
     """The stream of `category` and `line` from text files that arrive in `<root>/<category>/`."""
-    scan = spark.readStream.text(filesystem.join(filesystem.literal(root), "*"))
+    folders = filesystem.join(filesystem.literal(root), "*")
+    scan = spark.readStream.options(**_ANY_FILE_AGE).text(folders)
     return text_files.located(scan).select(F.col("folder").alias("category"), "line")
 
 

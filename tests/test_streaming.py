@@ -3,6 +3,7 @@
 The reviews, questions, replies and broken lines in these tests are made up.
 """
 
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -35,6 +36,8 @@ def stream(spark, tmp_path):
         def deliver(rows):
             number = len(list(inbox.iterdir()))
             pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
+            # Each file is dated well before the previous one, like a late copy from an archive.
+            os.utime(inbox / f"{number}.parquet", (0, (NOON - timedelta(60 * number)).timestamp()))
             stored = catch_up()
             # Without its commit, the batch looks as if the job had died right after storing it.
             for name in (f"{number}", f".{number}.crc"):
