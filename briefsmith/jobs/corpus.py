@@ -1,6 +1,7 @@
 """Building, extending and profiling a corpus of instruction examples."""
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import broadcast_if_small, collect_few
 from briefsmith.runtime.frames import save, save_all
 from briefsmith.runtime.scratch import checkpoint, partitioned_copy
+from briefsmith.runtime.session import concurrently
 from briefsmith.sources import corpus_files, raw_reviews, text_files
 from briefsmith.sources.catalog import Catalog
 from briefsmith.sources.store import BatchTable
@@ -90,6 +92,18 @@ def _statuses(leading: DataFrame, root: str, categories: Sequence[str], quota: i
     return list(statuses.values())
 
 
+def _write_corpus(examples: DataFrame, output: str) -> BuiltCorpus:
+    def write_splits() -> None:
+        corpus_files.write_examples(examples.withColumnRenamed("example", "text"), output)
+
+    def write_profile() -> DataFrame:
+        profile = review_reports.split_profile(examples.withColumnRenamed("review_text", "text"))
+        return save(profile, filesystem.join(output, PROFILE_FOLDER))
+
+    _, profile = concurrently(examples.sparkSession, operator.call, [write_splits, write_profile])
+    return BuiltCorpus(examples, profile)
+
+
 def build_corpus(
     spark: SparkSession,
     input_root: str,
@@ -116,11 +130,7 @@ def build_corpus(
     score = F.when(category.isin(rated), F.col("rating")).otherwise(F.col("overall"))
     reviews = leading.where(category.isin(list(score_fields)) & (F.col("line_no") <= quota))
     rows = synthesis.corpus_rows(reviews, catalog, ["category", "line_no"], score, seed)
-    examples = partitioned_copy(rows.drop("line_no"), "split")
-
-    corpus_files.write_examples(examples.withColumnRenamed("example", "text"), output)
-    profile = review_reports.split_profile(examples.withColumnRenamed("review_text", "text"))
-    return BuiltCorpus(examples, save(profile, filesystem.join(output, PROFILE_FOLDER)))
+    return _write_corpus(partitioned_copy(rows.drop("line_no"), "split"), output)
 
 
 def stored_corpus(spark: SparkSession, path: str) -> BatchTable:

@@ -15,7 +15,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", SETTINGS)
+    """A local session that, like a cluster, gives a failed task another attempt."""
+    session = get_session("local[*, 2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

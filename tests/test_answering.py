@@ -1,10 +1,12 @@
 """Generation jobs. The questions and the models' replies in these tests are made up."""
 
+import os
 import re
 import shutil
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from briefsmith.jobs import answering
@@ -94,6 +96,17 @@ def test_a_stopped_job_resumes_after_its_last_stored_wave(spark, tmp_path):
     assert tuples(answering.generate_responses(requests, tmp_path, saying("third run"))) == stored
 
 
+def test_a_worker_that_dies_halfway_loses_and_doubles_no_response(spark, tmp_path):
+    def model(prompt, settings):
+        if prompt.endswith("77") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return prompt
+
+    requests = frame(spark, REQUESTS, [(n, str(n)) for n in range(400)])
+    stored = answering.generate_responses(requests, tmp_path, lambda: model)
+    assert tuples(stored) == [(n, str(n), False) for n in range(400)]
+
+
 def test_base_replies_wait_for_the_tuned_model(spark, tmp_path):
     questions = frame(spark, "question_id bigint, question string", [(7, "Why?")])
     model = saying("echo ### Response: {max_new_tokens} at {temperature} ")
