@@ -22,8 +22,18 @@ def long_array(values: Iterable[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>")
 
 
-def other_columns(frame: DataFrame, replaced: Iterable[str], alias: str = "") -> list[Column]:
-    """The columns of a frame, perhaps known by an `alias` in a join, that no result replaces."""
+def other_columns(frame: DataFrame, replaced: Iterable[str]) -> list[Column]:
+    """The columns of a frame that no result replaces."""
     taken = {name.lower() for name in replaced}
     quoted = (name.replace("`", "``") for name in frame.columns if name.lower() not in taken)
-    return [F.col(f"{alias}.`{name}`" if alias else f"`{name}`") for name in quoted]
+    return [F.col(f"`{name}`") for name in quoted]
+
+
+def wrap(docs: DataFrame, *exposed: str) -> DataFrame:
+    """Put all columns but `text` into one, where no result of an operator can replace them."""
+    return docs.select(*exposed, "text", F.struct(*other_columns(docs, ["text"])).alias("wrapped"))
+
+
+def unwrap(frame: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo `wrap`: return the columns that `like` has, in its order."""
+    return frame.select("wrapped.*", "text").select(*other_columns(like, []))

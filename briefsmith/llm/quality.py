@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.llm import batches
-from briefsmith.llm.columns import other_columns, utf8
+from briefsmith.llm.columns import other_columns, unwrap, utf8, wrap
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -166,3 +166,8 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
             "kept": reason.isNull(),
         }
     )
+
+
+def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Keep the documents that `judge` keeps, with their own columns."""
+    return unwrap(judge(wrap(docs), rules).where("kept"), like=docs)

@@ -11,7 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from briefsmith.llm import bpe, quality, sharding, token_counts, token_store, url_filter, warc
+from briefsmith.llm import (
+    bpe,
+    decontamination,
+    near_duplicates,
+    quality,
+    repeats,
+    sharding,
+    token_counts,
+    token_store,
+    url_filter,
+    warc,
+)
 from briefsmith.llm.columns import utf8
 from briefsmith.llm.url_filter import ALLOW, BLOCK, Rule
 from briefsmith.llm.vocabulary import Vocabulary
@@ -22,6 +33,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 END_ID = 1
+NEAR_COPY_PERCENT = 85
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -52,6 +64,18 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, and which one it comes nearest."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, load(spark, data_dir, "benchmark")).drop("text")
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document in its group of near copies, of which the one with the least id is kept."""
+    similarity = near_duplicates.Similarity(percent=NEAR_COPY_PERCENT)
+    return near_duplicates.group_near_duplicates(load(spark, data_dir, "documents"), similarity)
+
+
 def shard_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents in shards of limited size, and tell from the files where each went."""
     output = output or scratch.new_folder(spark, "shards")
@@ -110,6 +134,19 @@ def store_token_ids(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every long string that the corpus has twice, and account for each document's bytes."""
+    found = repeats.find_repeats(load(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(utf8()).cast("bigint")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that are long enough and compress like prose."""
     judged = quality.judge(load(spark, data_dir, "documents").select("doc_id", "text"))
