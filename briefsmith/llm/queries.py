@@ -76,6 +76,31 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(load(spark, data_dir, "documents"), similarity)
 
 
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
+        lambda first: array_to_string(words[first:first + 4], ' '))) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY a, b),
+links AS (
+    SELECT a, b FROM shared JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
+    WHERE 100 * n >= 85 * (one.n_shingles + other.n_shingles - n)),
+reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON member = a)
+SELECT doc_id, n_shingles, min(member) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def shard_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents in shards of limited size, and tell from the files where each went."""
     output = output or scratch.new_folder(spark, "shards")
