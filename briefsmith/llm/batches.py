@@ -29,6 +29,12 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The same as raw bytes, which Spark moves far faster than lists."""
+    parts = [None, pa.array(offsets * values.itemsize, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, parts)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

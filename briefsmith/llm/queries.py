@@ -4,11 +4,7 @@ Each query takes a session and that folder. Those that write files also take an
 without one they write to a shared folder that lasts as long as the application.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.llm import (
@@ -134,18 +130,6 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _crc32_of_ids(name: str) -> Column:
-    """The checksum of a list of ids, taken as little-endian 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def checksums(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_pylist()
-        lists = (ids[start:end].astype("<u4") for start, end in pairwise(offsets))
-        return pa.array(map(zlib.crc32, lists), pa.int64())
-
-    return checksums(name)
-
-
 def store_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ids of all documents as a keyed binary store, and fetch each back by its key."""
     docs = load(spark, data_dir, "documents")
@@ -154,8 +138,8 @@ def store_token_ids(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.fetch(docs).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _crc32_of_ids("token_ids").alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

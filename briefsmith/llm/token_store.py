@@ -60,8 +60,7 @@ def _payloads(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_bytes: i
         for piece in batches.pieces(rows, "content", PIECE_BYTES):
             ids, offsets = vocabulary.encode(piece["content"])
             closed = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)
-            bounds = pairwise(offsets + np.arange(len(offsets)))
-            payloads = pa.array([closed[start:end].tobytes() for start, end in bounds])
+            payloads = batches.packed(closed, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": piece["doc_id"], "payload": payloads})
 
     return texts.mapInArrow(run, "doc_id bigint, payload binary")
@@ -164,7 +163,7 @@ class TokenStore:
             )
         if len(data) != (ends - starts).sum():
             raise OSError(f"{self._shards[shard][0]} is shorter than the index says")
-        return np.frombuffer(data, self._id_type).astype(np.int32)
+        return np.frombuffer(data, self._id_type).astype("<u4")
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """The ids of one document without a Spark job; None if it is not stored."""
@@ -191,15 +190,16 @@ class TokenStore:
                     {
                         "doc_id": run["doc_id"][first:last],
                         "start": self._shards[shard][1] + offsets,
-                        "token_ids": batches.lists(ids, batches.offsets_of(sizes)),
+                        "token_ids": batches.packed(ids, batches.offsets_of(sizes)),
                     }
                 )
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Look up a table's `doc_id`s through the index, and read their ids from the shards.
 
-        Each distinct id that is stored gives one row: `doc_id`, `token_ids` and `start`, the number
-        of ids of all documents before it. Null and unknown ids give none.
+        Each distinct id that is stored gives one row: `doc_id`, `start`, the number of ids of all
+        documents before it, and `token_ids`, the bytes of little-endian unsigned 32-bit integers.
+        Null and unknown ids give none.
         """
         return (
             keys.select(long_id())
@@ -211,7 +211,7 @@ class TokenStore:
             .mapInArrow(self._locate, _PLACE)
             .repartitionById(max(self._shards, default=0) + 1, "shard")
             .sortWithinPartitions("shard", "offset")
-            .mapInArrow(self._load, "doc_id bigint, start bigint, token_ids array<int>")
+            .mapInArrow(self._load, "doc_id bigint, start bigint, token_ids binary")
         )
 
 

@@ -8,8 +8,11 @@ each distinct word is encoded once per worker. The ids are those of the whole te
 import hashlib
 import json
 import os
+import re
 import string
 from array import array
+from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -34,10 +37,12 @@ _WORD_NORMALIZERS = (
 # The bytes with which a white-space or control character can begin in UTF-8.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _STOPS = ".,;:!?"
+# One run of Latin letters, which no normalizer composes and no splitting pattern divides.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-_MOST_CACHED_WORDS = 750_000
+_BYTE_LEVEL, _WORD_LEVEL = "bytes", "words"
+_MOST_CACHED_WORDS = 300_000
 _LONGEST_CACHED_WORD = 64
-_TEXTS_PER_CALL = 2048
 
 
 def _steps(stage: dict | None, key: str) -> list[dict]:
@@ -45,9 +50,10 @@ def _steps(stage: dict | None, key: str) -> list[dict]:
 
 
 def _has_plain_additions(config: dict) -> bool:
-    """Whether added tokens match as they are written and hold no place where words are cut."""
+    """Whether added tokens match as they are written, begin no word and hold no cut."""
     return not any(
         any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        or token["content"][0].isalpha()
         or set(token["content"]) & set(" \n" + _STOPS)
         for token in config["added_tokens"]
     )
@@ -74,14 +80,21 @@ def _splits_words(config: dict) -> bool:
     )
 
 
+def _kind_of(config: dict) -> str | None:
+    """Which of the two known ways of splitting words a tokenizer has, if any."""
+    if not _has_plain_additions(config):
+        return None
+    return _BYTE_LEVEL if _splits_bytes(config) else _WORD_LEVEL if _splits_words(config) else None
+
+
 def _cut_tables(config: dict) -> tuple[bytes, bytes]:
-    """Two tables of byte classes. A text may be cut between two bytes whose classes share a bit.
+    """Classes for the first and for the second of two bytes, which share a bit where a cut is safe.
 
-    That is before the last white space ahead of a word, which `_word_offsets` also checks, and
-    between a letter or digit and a stop. A tokenizer of any other kind gets no cuts.
+    Bit 1 cuts ahead of the last white space before a word, and bit 2 between a letter or digit and
+    a stop. A tokenizer of unknown kind gets no cuts.
     """
     before, after = np.zeros((2, 256), np.uint8)
-    if _has_plain_additions(config) and (_splits_bytes(config) or _splits_words(config)):
+    if _kind_of(config):
         added_leads = [token["content"].encode()[0] for token in config["added_tokens"]]
         before[list(b" \n")] = 1
         before[list((string.ascii_letters + string.digits).encode())] = 2
@@ -91,11 +104,11 @@ def _cut_tables(config: dict) -> tuple[bytes, bytes]:
     return before.tobytes(), after.tobytes()
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """From the characters in which byte-level vocabularies are written to the bytes they mean."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(0x100)) - set(printable))
-    return {0x100 + rank: byte for rank, byte in enumerate(others)}
+def _byte_alphabet() -> str:
+    """The character in which byte-level vocabularies write each byte."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spares = count(0x100)
+    return "".join(chr(byte if byte in printable else next(spares)) for byte in range(0x100))
 
 
 class Vocabulary:
@@ -116,9 +129,9 @@ class Vocabulary:
         self.longest_addition = max(
             (len(token["content"].encode()) for token in config["added_tokens"]), default=0
         )
+        self._kind = _kind_of(config)
         self.is_byte_level = (
-            _splits_bytes(config)
-            and _has_plain_additions(config)
+            self._kind == _BYTE_LEVEL
             and config["model"].get("type") == "BPE"
             and (config["decoder"] or {}).get("type") == "ByteLevel"
         )
@@ -145,12 +158,14 @@ class Vocabulary:
         return self._once_per_worker("tokenizer", self._load)
 
     def _spell_tokens(self) -> pa.BinaryArray:
-        alphabet = _byte_alphabet()
+        alphabet = {ord(character): byte for byte, character in enumerate(_byte_alphabet())}
         added = self._tokenizer.get_added_tokens_decoder()
 
         def spell(token_id: int) -> bytes:
             token = self._tokenizer.id_to_token(token_id) or ""
-            return token.encode() if token_id in added else token.translate(alphabet).encode("latin-1")
+            if token_id in added:
+                return token.encode()
+            return token.translate(alphabet).encode("latin-1")
 
         return pa.array([*map(spell, range(self.size)), b""], pa.binary())
 
@@ -171,20 +186,31 @@ class Vocabulary:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
+    def _word_encoder(self) -> Callable[[bytes], list[int]]:
+        tokenizer, drops_case_and_space = self._tokenizer, self._kind == _WORD_LEVEL
+        merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
+
+        def ids_of(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            if not (self._kind and _PLAIN_WORD.fullmatch(text)):
+                return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            # There is nothing left to split, so the word goes straight to the library's merges.
+            piece = text.lstrip().lower().encode() if drops_case_and_space else word
+            return [token.id for token in merge(piece.decode("latin-1").translate(alphabet))]
+
+        return ids_of
+
     def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
-        cache = self._shared.value["words"]
-        if len(cache) > _MOST_CACHED_WORDS:
-            cache.clear()
+        cache, ids_of = self._shared.value["words"], self._word_encoder()
+        # The words that came first are mostly the frequent ones, so the latest make room.
+        while len(cache) > _MOST_CACHED_WORDS:
+            cache.popitem()
         packed = list(map(cache.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _TEXTS_PER_CALL):
-            some = missing[start : start + _TEXTS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(some, encodings):
-                packed[index] = array("i", encoding.ids).tobytes()
-                if len(words[index]) <= _LONGEST_CACHED_WORD:
-                    cache[words[index]] = packed[index]
+        for index in [index for index, ids in enumerate(packed) if ids is None]:
+            word = words[index]
+            packed[index] = array("i", ids_of(word)).tobytes()
+            if len(word) <= _LONGEST_CACHED_WORD:
+                cache[word] = packed[index]
         return pa.array(packed, pa.large_binary())
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

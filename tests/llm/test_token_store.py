@@ -50,7 +50,8 @@ def test_shards_hold_bare_ids_in_order_and_keys_find_them(
     assert all(store.get(doc_id).tolist() == ids for doc_id, _, ids in expected)
     assert all(store.get(101 + 7 * n) is None for n in range(300))
     asked = [(doc_id,) for doc_id, *_ in expected[::3]] * 2 + [(None,), (101,)]
-    assert tuples(store.fetch(frame(spark, "doc_id bigint", asked))) == expected[::3]
+    fetched = tuples(store.fetch(frame(spark, "doc_id bigint", asked)))
+    assert [(*row[:2], np.frombuffer(row[2], "<u4").tolist()) for row in fetched] == expected[::3]
 
 
 def test_an_empty_table_gives_a_store_without_documents(spark, tmp_path, word_vocabulary):

@@ -21,7 +21,7 @@ from tests.llm.cases import documents, odd_rows, prose, sample_documents
 
 PARTS = [
     *(" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\x00"),
-    *("a", "the", "ing", "Z", "7", "42", "é", "e\u0301", "İ", "Σ", "盒", "😀", "'", "'s", "'ll"),
+    *("a", "the", "ing", "Z", "7", "42", "Éß", "e\u0301", "İ", "Σ", "盒", "😀", "'", "'s", "'ll"),
     *(".", ",", "!?", "...", "<", "|", "<|endoftext|>", "<|startoftext|>"),
 ]
 short_texts = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
