@@ -13,6 +13,11 @@ PIECE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 
+def is_inside_character(byte):
+    """Whether a byte of UTF-8, or each of an array, continues a character."""
+    return byte & 0xC0 == 0x80
+
+
 def buffers(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets of the values in them."""
     _, offset_buffer, data_buffer = values.buffers()

@@ -11,7 +11,6 @@ and side agree over more than that reach, every pair of the spliced run stems fr
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +25,13 @@ LEAF_BYTES = 32 << 10
 
 # How far the splitting of words looks: five characters of up to four bytes.
 _SPLIT_REACH = 20
-_ENCODED = "doc_id bigint, token_ids array<int>"
 _LEAVES = "tree bigint, doc_id bigint, leaf_no int, content binary"
 
 
-def _is_inside_character(byte):
-    return byte & 0xC0 == 0x80
-
-
 def halve(text: bytes, leaf_bytes: int) -> list[bytes]:
     """Cut UTF-8 between the characters nearest its middle, until no part exceeds `leaf_bytes`."""
     middle = len(text) // 2
-    while middle and _is_inside_character(text[middle]):
+    while middle and batches.is_inside_character(text[middle]):
         middle -= 1
     if len(text) <= leaf_bytes or not middle:
         return [text]
@@ -49,7 +43,7 @@ def _splice(ids: np.ndarray, cut: int, reach: int, vocabulary: Vocabulary) -> np
     first, last = max(cut - reach, 0), min(cut + reach, len(ids))
     data, offsets = batches.buffers(vocabulary.spellings(ids[first:last]))
     # Tokens may end inside a character, but the window must not.
-    edges = first + np.flatnonzero(~_is_inside_character(data[offsets[:-1]]))
+    edges = first + np.flatnonzero(~batches.is_inside_character(data[offsets[:-1]]))
     start, end = edges[0], last if last == len(ids) else edges[-1]
     text = data[offsets[start - first] : offsets[end - first]].tobytes()
     window, _ = vocabulary.encode(pa.array([text]))
@@ -72,67 +66,76 @@ def concatenate(leaves: list[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:
     return joined
 
 
-def _encode_whole(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in batches.pieces(rows, "content", PIECE_BYTES):
-            token_ids = batches.lists(*vocabulary.encode(piece["content"]))
-            yield pa.record_batch({"doc_id": piece["doc_id"], "token_ids": token_ids})
+class _Encoder:
+    """The steps that tasks run. Whole texts and joined trees end in rows of the same `schema`."""
+
+    def __init__(self, vocabulary: Vocabulary, leaf_bytes: int, decodes: bool):
+        self._vocabulary, self._leaf_bytes, self._decodes = vocabulary, leaf_bytes, decodes
+        self.schema = "doc_id bigint, token_ids array<int>" + ", decoded string" * decodes
 
-    return texts.mapInArrow(run, _ENCODED)
+    def _result(self, doc_ids: pa.Array, token_ids: pa.ListArray) -> pa.RecordBatch:
+        decoded = {"decoded": self._vocabulary.decode(token_ids)} if self._decodes else {}
+        return pa.record_batch({"doc_id": doc_ids, "token_ids": token_ids} | decoded)
 
+    def whole_texts(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batches.pieces(rows, "content", PIECE_BYTES):
+            token_ids = batches.lists(*self._vocabulary.encode(piece["content"]))
+            yield self._result(piece["doc_id"], token_ids)
 
-def _encode_as_trees(texts: DataFrame, vocabulary: Vocabulary, leaf_bytes: int) -> DataFrame:
-    def split(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batches.pieces(rows, "content"):
-            leaves = pa.array([halve(text, leaf_bytes) for text in piece["content"].to_pylist()])
+            leaves = pa.array([halve(text.as_py(), self._leaf_bytes) for text in piece["content"]])
             offsets = leaves.offsets.to_numpy()
             owner = batches.owners(offsets)
             numbers = pa.array(np.arange(len(owner)) - offsets[owner], pa.int32())
             keys = piece.select(["tree", "doc_id"]).take(owner)
             yield keys.append_column("leaf_no", numbers).append_column("content", leaves.values)
 
-    def encode_leaves(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leaves(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batches.pieces(rows, "content", PIECE_BYTES):
-            ids, offsets = vocabulary.encode(piece["content"])
-            packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)])
-            yield piece.drop_columns("content").append_column("content", packed)
+            ids = batches.packed(*self._vocabulary.encode(piece["content"]))
+            yield piece.drop_columns("content").append_column("content", ids)
 
-    def join(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batches.whole_groups(rows, "tree", "content", PIECE_BYTES):
             trees, roots = {}, []
-            for tree, doc_id, leaf_no, packed in zip(*piece.to_pydict().values()):
-                trees.setdefault((tree, doc_id), {})[leaf_no] = np.frombuffer(packed, np.int32)
+            for tree, doc_id, leaf_no, ids in zip(*piece.to_pydict().values()):
+                trees.setdefault((tree, doc_id), {})[leaf_no] = np.frombuffer(ids, np.int32)
                 # A repeated row has sent every leaf again, and is due a result of its own.
                 if leaf_no == 0:
                     roots.append((tree, doc_id))
-            joined = [concatenate(list(trees[root].values()), vocabulary) for root in roots]
+            joined = [concatenate(list(trees[root].values()), self._vocabulary) for root in roots]
             doc_ids = pa.array([doc_id for _, doc_id in roots], pa.int64())
-            yield pa.record_batch({"doc_id": doc_ids, "token_ids": pa.array(joined)})
-
-    return (
-        texts.withColumn("tree", F.xxhash64("doc_id", "content"))
-        .mapInArrow(split, _LEAVES)
-        .repartition("tree", "leaf_no")
-        .mapInArrow(encode_leaves, _LEAVES)
-        .repartition("tree")
-        .sortWithinPartitions("tree", "leaf_no")
-        .mapInArrow(join, _ENCODED)
-    )
+            yield self._result(doc_ids, pa.array(joined))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, and_decode: bool = False
+) -> DataFrame:
     """Return `doc_id` and `token_ids` per row: the ids that the whole text has under the library.
 
-    A text of at most `leaf_bytes` is a tree of one leaf, and is encoded where it is read. A null
-    or empty text has no ids. Repeated rows and rows without an id each get their result. Other
-    columns are ignored, and an empty table gives an empty one.
+    A text of at most `leaf_bytes` is a tree of one leaf, and is encoded where it is read. With
+    `and_decode`, the same tasks also add what `decode` would, which spares the ids a second trip.
+
+    A null or empty text has no ids. Repeated rows and rows without an id each get their result.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     if not vocabulary.is_byte_level:
         raise ValueError("Joining halves needs byte-level BPE, whose ids spell out the text")
+    encoder = _Encoder(vocabulary, leaf_bytes, and_decode)
     texts = docs.select(long_id(), utf8().alias("content"))
     is_leaf = F.octet_length("content") <= leaf_bytes
-    trees = _encode_as_trees(texts.where(~is_leaf), vocabulary, leaf_bytes)
-    return _encode_whole(texts.where(is_leaf), vocabulary).unionByName(trees)
+    trees = (
+        texts.where(~is_leaf)
+        .withColumn("tree", F.xxhash64("doc_id", "content"))
+        .mapInArrow(encoder.split, _LEAVES)
+        .repartition("tree", "leaf_no")
+        .mapInArrow(encoder.leaves, _LEAVES)
+        .repartition("tree")
+        .sortWithinPartitions("tree", "leaf_no")
+        .mapInArrow(encoder.join, encoder.schema)
+    )
+    return texts.where(is_leaf).mapInArrow(encoder.whole_texts, encoder.schema).union(trees)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

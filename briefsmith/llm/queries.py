@@ -120,9 +120,9 @@ def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every document into ids and back into text, and give a digest of both."""
     vocabulary = Vocabulary(spark, BYTE_VOCABULARY)
-    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary)
+    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary, and_decode=True)
     decimal_ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

@@ -14,6 +14,7 @@ Hashes only decide what meets. Whatever is removed has been compared byte by byt
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from briefsmith.functions.barrier import own_step
 from briefsmith.llm import anchors, batches
+from briefsmith.llm.batches import is_inside_character
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
 from briefsmith.llm.groups import with_group_values
 from briefsmith.runtime.scratch import checkpoint
@@ -189,28 +191,35 @@ def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     return reduce(DataFrame.union, (some.select("doc", "start", "end") for some in spans))
 
 
-def _without_spans(text: bytes | None, spans: list[dict] | None) -> dict | None:
+def _without_spans(text: bytes, spans: list[dict], whole_characters: bool) -> dict:
     """Merge sorted spans that touch, and join the bytes between them."""
-    if spans is None:
-        return None
-    merged = spans[:1]
-    for span in spans:
-        if span["start"] > merged[-1]["end"]:
-            merged.append(span)
-        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-    edges = [0, *(edge for span in merged for edge in span.values()), len(text)]
-    kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return {"spans": merged, "kept": kept}
+    edges = [0]
+    for start, end in map(dict.values, spans):
+        while whole_characters and start and is_inside_character(text[start]):
+            start -= 1
+        while whole_characters and end < len(text) and is_inside_character(text[end]):
+            end += 1
+        if len(edges) > 1 and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    edges.append(len(text))
+    kept = b"".join(text[start:end] for start, end in batched(edges, 2))
+    return {"spans": list(batched(edges[1:-1], 2)), "kept": kept}
 
 
 def find_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, group_stretches: int = GROUP_STRETCHES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    group_stretches: int = GROUP_STRETCHES,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`, the UTF-8 text without them.
 
     A byte is removed if it lies in a string of `window` bytes that also starts anywhere else in the
     input, in the same document or another; no occurrence is spared. Spans are maximal runs of such
-    bytes, as `start` and exclusive `end`. No task sorts more than `group_stretches` as one group.
+    bytes, as `start` and exclusive `end`; with `whole_characters` they are widened so as to cut no
+    character in two. No task sorts more than `group_stretches` as one group.
 
     A null text counts as empty. Every row is a document of its own whatever its id, so repeated
     rows repeat each other, and rows without an id take part. An empty table gives an empty one.
@@ -218,8 +227,9 @@ def find_repeats(
 
     @F.arrow_udf("spans array<struct<start: bigint, end: bigint>>, kept binary")
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = map(_without_spans, texts.to_pylist(), spans.to_pylist())
-        return pa.array(list(rows), pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        rows = [own and _without_spans(text, own, whole_characters) for text, own in pairs]
+        return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
 
     texts = docs.select(_doc_key().alias("doc"), utf8().alias("content"))
     spans = _repeated_spans(texts.where(F.octet_length("content") >= window), window, group_stretches)
@@ -242,13 +252,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     A character of which only some bytes are repeated goes whole. Texts without repeats, null ones
     included, stay as they are, and so do all other columns.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([data and data.decode(errors="ignore") for data in kept.to_pylist()], "string")
-
+    found = find_repeats(wrap(docs, "doc_id"), window, whole_characters=True)
     is_cut = F.size("removed_spans") > 0
-    rest = whole_characters(F.when(is_cut, F.col("kept_bytes")))
-    found = find_repeats(wrap(docs, "doc_id"), window)
-    left = found.where(~is_cut | (F.octet_length("kept_bytes") > 0))
-    return unwrap(left.withColumn("text", F.coalesce(rest, "text")), like=docs)
+    text = F.when(is_cut, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
+    return unwrap(found.withColumn("text", text).where(~is_cut | (F.col("text") != "")), like=docs)

@@ -67,8 +67,8 @@ def test_joined_halves_equal_the_whole(byte_vocabulary, byte_tokenizer, text, le
 
 
 def test_odd_rows_survive_the_round_trip_through_trees(spark, byte_vocabulary, byte_tokenizer):
-    encoded = bpe.encode(documents(spark, odd_rows()), byte_vocabulary, leaf_bytes=600)
-    assert tuples(bpe.decode(encoded, byte_vocabulary)) == in_order(
+    encoded = bpe.encode(documents(spark, odd_rows()), byte_vocabulary, 600, and_decode=True)
+    assert tuples(encoded) == in_order(
         (doc_id, ids_of(byte_tokenizer, text), text or "") for doc_id, text in odd_rows()
     )
     assert bpe.decode(bpe.encode(documents(spark, []), byte_vocabulary), byte_vocabulary).isEmpty()
