@@ -14,7 +14,8 @@ Both passes cover every passage. What is collected has the size of terms by rank
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from briefsmith.llm.hashing import mix
 from briefsmith.llm.words import Words, words_of
 from briefsmith.runtime.session import parallelism
 
-_SIGNS_PER_PASSAGE = 2
+_SIGNS_PER_PASSAGE = 4
 _PASSAGES_PER_STEP = 256
 _NUMBERS_PER_PART = 1 << 16
 _TASKS_PER_CORE = 2
@@ -66,13 +67,15 @@ class Space(NamedTuple):
 
 
 def passages_of(words: Words, shape: Shape) -> Passages:
-    """Cut each text into consecutive passages. Only its last can be short."""
+    """Cut each text into consecutive passages, in which a term counts once so that none dominates."""
     n_words = np.diff(words.offsets)
     n_passages = -(-n_words // shape.passage_words)
-    terms = ((words.hashes >> np.uint64(32)) * np.uint64(shape.n_terms) >> np.uint64(32))
+    terms = (words.hashes >> np.uint64(32)) * np.uint64(shape.n_terms) >> np.uint64(32)
     gaps = np.repeat(words.offsets[1:], n_passages * shape.passage_words - n_words)
     filled = np.insert(terms.astype(np.int32), gaps, shape.n_terms)
-    return Passages(filled.reshape(-1, shape.passage_words), batches.offsets_of(n_passages))
+    rows = np.sort(filled.reshape(-1, shape.passage_words), axis=1)
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = shape.n_terms
+    return Passages(rows, batches.offsets_of(n_passages))
 
 
 def project(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
@@ -114,43 +117,41 @@ def _sum_over_passages(
     # Every task ships a whole total, so tasks are made to follow the cores rather than the files.
     schema = "part bigint, values binary"
     n_tasks = _TASKS_PER_CORE * parallelism(texts.sparkSession)
-    partial = texts.select("content").coalesce(n_tasks).mapInArrow(gather, schema)
-    parts = partial.repartition("part").sortWithinPartitions("part").mapInArrow(combine, schema)
+    sums = texts.select("content").coalesce(n_tasks).mapInArrow(gather, schema)
+    parts = sums.repartition("part").sortWithinPartitions("part").mapInArrow(combine, schema)
     for start, values in zip(*parts.toArrow().columns):
         total.reshape(-1)[start.as_py() :][:_NUMBERS_PER_PART] = unpacked(values)
     return total
 
 
 class _Sketch(NamedTuple):
-    """Per term: its passages, the sum of its squared counts in them, and its row of A'G."""
+    """The number of passages, and per term those that have it and its row of A'G."""
 
     n_passages: int
     frequencies: np.ndarray
-    squares: np.ndarray
     rows: np.ndarray
 
 
 def _sketch(texts: DataFrame, shape: Shape) -> _Sketch:
-    width = shape.n_sketched + 2
+    """Column 0 of the total counts passages, and the other columns are the sketch."""
+    width = shape.n_sketched + 1
+    # Each sign of a passage has columns of its own, so that no two can cancel.
+    edges = np.linspace(1, width, _SIGNS_PER_PASSAGE + 1).astype(int)
 
     def add(total: np.ndarray, terms: np.ndarray) -> None:
-        ordered = np.sort(terms, axis=1).astype(np.int64)
-        tagged = (ordered + (np.arange(len(terms)) << 32)[:, None]).reshape(-1)
-        runs = batches.run_offsets(tagged)
-        distinct = ordered.reshape(-1)[runs[:-1]]
-        for column, weights in enumerate([None, np.diff(runs) ** 2]):
-            total[:-1, column] += np.bincount(distinct, weights, len(total))[:-1].astype(np.int64)
+        total[:-1, 0] += np.bincount(terms.reshape(-1), minlength=len(total))[:-1]
         total[-1, 0] += len(terms)
         # A passage draws its row of G from its own terms, so partitioning makes no difference.
-        seeds = mix(ordered.view(np.uint64)).sum(axis=1)
-        for draw in range(_SIGNS_PER_PASSAGE):
+        seeds, origins = mix(terms.astype(np.uint64)).sum(axis=1), terms * np.int64(width)
+        for draw, (first, end) in enumerate(pairwise(edges)):
             bits = (mix(seeds, draw) >> np.uint64(1)).astype(np.int64)
-            cells = ordered * width + (2 + (bits >> 1) % shape.n_sketched)[:, None]
+            cells = origins + (first + (bits >> 1) % (end - first))[:, None]
             signs = np.repeat(2 * (bits & 1) - 1, shape.passage_words)
             np.add.at(total.reshape(-1), cells.reshape(-1), signs)
 
-    total = _sum_over_passages(texts, shape, lambda: np.zeros((shape.n_terms + 1, width), np.int64), add)
-    return _Sketch(total[-1, 0], total[:-1, 0], total[:-1, 1], total[:-1, 2:])
+    zeros = partial(np.zeros, (shape.n_terms + 1, width), np.int64)
+    total = _sum_over_passages(texts, shape, zeros, add)
+    return _Sketch(total[-1, 0], total[:-1, 0], total[:-1, 1:])
 
 
 def _gram(texts: DataFrame, shape: Shape, term_vectors: np.ndarray) -> np.ndarray:
@@ -179,9 +180,8 @@ def fit_space(collections: Sequence[tuple[DataFrame, float]], shape: Shape = Sha
     sketches = [_sketch(texts, shape) for texts, _ in collections]
     n_passages = sum(sketch.n_passages for sketch in sketches)
     idf = np.log((n_passages + 2) / (sum(sketch.frequencies for sketch in sketches) + 1))
-    weights = [
-        share / max(sketch.squares @ idf**2, 1e-12) for sketch, (_, share) in zip(sketches, collections)
-    ]
+    masses = [max(sketch.frequencies @ idf**2, 1e-12) for sketch in sketches]
+    weights = [share / mass for (_, share), mass in zip(collections, masses)]
     sketched = sum(np.sqrt(weight) * sketch.rows for weight, sketch in zip(weights, sketches))
     del sketches
     basis = np.linalg.qr((idf[:, None] * sketched).astype(np.float32)).Q

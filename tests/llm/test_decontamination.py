@@ -53,7 +53,7 @@ def test_the_svd_equals_an_exact_one_however_rows_are_partitioned(spark):
     table = frame(spark, "content binary", [(text,) for text in texts])
     one, other = (latent.fit_space([(table.repartition(n), 1.0)], shape) for n in (1, 5))
     terms = latent.passages_of(words_of(pa.array(texts, pa.binary())), shape).terms
-    counts = np.array([np.bincount(row, minlength=512) for row in terms])
+    counts = np.array([np.bincount(row, minlength=512)[:512] for row in terms])
     matrix = counts * np.log(302 / ((counts > 0).sum(axis=0) + 1))
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix), compute_uv=False)[:24]
     assert np.allclose([one.singular_values, other.singular_values], exact, atol=1e-3)
