@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,18 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.errors import BriefsmithError
-from briefsmith.functions.draws import SEED
+from briefsmith.functions import labels
+from briefsmith.functions.draws import SEED, SPLIT_WEIGHTS
+from briefsmith.functions.text import PASSAGE_LENGTH
 from briefsmith.jobs import answering, corpus, intake, knowledge, models, training
-from briefsmith.learning import language_model, trainer
+from briefsmith.learning import language_model
+from briefsmith.learning.generation import generator, load_model
 from briefsmith.operators import reviews, training_log
-from briefsmith.operators.inference import ModelLoader
-from briefsmith.operators.neighbors import PassageIndex
+from briefsmith.operators.inference import SERVING, ModelLoader, Tagged
+from briefsmith.operators.neighbors import TOP_K, PassageIndex
+from briefsmith.operators.synthesis import Labelling
 from briefsmith.operators.tokens import Vocabulary, default_vocabulary
 from briefsmith.plans import named_queries
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.frames import save
-from briefsmith.runtime.session import get_session, parallelism
+from briefsmith.runtime.scratch import checkpoint
+from briefsmith.runtime.session import get_session
 from briefsmith.sources.catalog import Catalog
+from briefsmith.sources.corpus_files import read_examples
 from briefsmith.sources.documents import read_documents
 from briefsmith.streaming.assistant import answers, knowledge_uploads
 from briefsmith.streaming.reviews import (
@@ -40,6 +47,7 @@ logger = logging.getLogger(__name__)
 Options = argparse.Namespace
 
 _ROWS_SHOWN = 60
+_TAG_HELP = "version of the loader's weights; stored replies under another tag are renewed"
 
 # Each streaming job with the table whose rows it expects.
 _STREAMS = {
@@ -69,19 +77,30 @@ def _vocabulary(options: Options) -> Vocabulary:
 
 
 def _listed(spark: SparkSession, options: Options) -> DataFrame:
-    names = spark.createDataFrame(pa.table({"source": sorted(set(options.files))}))
-    return names.repartition(min(len(options.files), parallelism(spark)))
+    return spark.createDataFrame(pa.table({"source": sorted(set(options.files))}))
 
 
 def _index(spark: SparkSession, options: Options) -> PassageIndex | None:
-    if options.index is None:
-        return None
-    passages = spark.read.parquet(filesystem.join(options.index, "passages"))
-    return PassageIndex(passages, key=knowledge.PASSAGE_KEY)
+    return options.index and knowledge.open_index(spark, options.index, options.passages)
+
+
+def _tagged(load_model: ModelLoader, tag: str | None) -> ModelLoader:
+    return Tagged(load_model, tag) if tag else load_model
+
+
+def _serving(options: Options) -> dict:
+    settings = replace(SERVING, timeout_seconds=options.time_limit)
+    return {"settings": settings, "keywords": options.keywords}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=")
+    return name, value
 
 
 def build_corpus(spark: SparkSession, options: Options) -> None:
     """Turn raw review files into train, val and test folders of examples."""
+    weights = {name: float(weight) for name, weight in options.split_weights}
     built = corpus.build_corpus(
         spark,
         options.input_root,
@@ -90,6 +109,7 @@ def build_corpus(spark: SparkSession, options: Options) -> None:
         _catalog(options),
         options.quota,
         options.seed,
+        Labelling(options.topics, split_weights=weights),
     )
     _show(built.profile.orderBy("dimension", "label", "split"))
 
@@ -97,17 +117,20 @@ def build_corpus(spark: SparkSession, options: Options) -> None:
 def profile_corpus(spark: SparkSession, options: Options) -> None:
     """Report a written split's size, balance and lengths, and show one example."""
     profile = corpus.profile_corpus(
-        spark, options.corpus, options.output, options.split, options.strict
+        spark,
+        options.corpus,
+        options.output,
+        options.split,
+        options.strict,
+        categories=options.categories,
     )
     _show(profile.summary.orderBy("dimension", "label"))
 
 
 def prepare_training_set(spark: SparkSession, options: Options) -> None:
     """Tokenize the first examples of a training split and hold a tenth of them out."""
-    lines = training.training_lines(spark, options.corpus)
-    training.prepare_training_set(
-        lines, options.output, _vocabulary(options), options.size, strict=options.strict
-    )
+    lines = training.training_lines(spark, options.corpus, options.size, options.strict)
+    training.prepare_training_set(lines, options.output, _vocabulary(options), options.size)
 
 
 def finetune(spark: SparkSession, options: Options) -> None:
@@ -116,43 +139,54 @@ def finetune(spark: SparkSession, options: Options) -> None:
     examples = spark.read.parquet(filesystem.join(options.training_set, "examples"))
     train, held_out = (examples.where(F.col("subset") == name) for name in ("train", "eval"))
     if options.base:
-        base = language_model.load_model(spark, options.base)
+        base = load_model(spark, options.base)
     else:
         with_text = train.withColumn("text", vocabulary.decode("token_ids"))
-        base = models.pretrain_base(with_text, "line_id", vocabulary)
-        save(language_model.model_table(spark, base), filesystem.join(options.output, "base"))
-    schedule = trainer.Schedule(steps=options.steps, learning_rate=options.learning_rate)
-    tuned = models.finetune(train, held_out, "line_id", base, options.output, schedule)
-    _show(training_log.run_summary(tuned.log))
+        base = models.pretrain_base(with_text, vocabulary, filesystem.join(options.output, "base"))
+    log = models.finetune(
+        train, held_out, base, vocabulary, options.output, options.rank, options.passes
+    )
+    _show(training_log.run_summary(log))
+
+
+def score(spark: SparkSession, options: Options) -> None:
+    """Compute an exported model's loss on the validation and test splits of a corpus."""
+    held_out = read_examples(spark, options.corpus, options.splits)
+    _show(models.holdout_losses(held_out, load_model(spark, options.export), _vocabulary(options)))
 
 
 def evaluate(spark: SparkSession, options: Options) -> None:
     """Put questions to a base and a tuned model, now or one at a time, and pair the replies."""
 
-    def loader(name: str | None) -> ModelLoader | None:
+    def loader(name: str | None, tag: str | None) -> ModelLoader | None:
         if name and "/" in name:
-            exported = language_model.load_model(spark, name)
-            return language_model.generator(exported, _vocabulary(options))
-        return name and pkgutil.resolve_name(name)
+            return generator(spark, name, _vocabulary(options))
+        return name and _tagged(pkgutil.resolve_name(name), tag)
 
     questions = spark.read.parquet(options.questions)
-    base, tuned = loader(options.base), loader(options.tuned)
+    base, tuned = loader(options.base, options.base_tag), loader(options.tuned, options.tuned_tag)
     _show(answering.evaluate_models(questions, options.output, base, tuned).orderBy("example_no"))
 
 
 def build_index(spark: SparkSession, options: Options) -> None:
     """Cut the listed documents into passages, embed them and store them."""
     listed = _listed(spark, options)
-    built = knowledge.build_index(listed, options.documents, options.output, options.encoder)
+    built = knowledge.build_index(
+        listed, options.documents, options.output, options.encoder, options.passage_length
+    )
     _show(built.report.orderBy("source"))
 
 
 def answer(spark: SparkSession, options: Options) -> None:
-    """Answer questions against a stored index, skipping those already answered."""
-    questions = spark.read.parquet(options.questions).select("question_id", "question")
-    persona = _catalog(options).persona("serving")
+    """Answer questions against a stored index, renewing only outdated and failed answers."""
     stored = answering.answer_questions(
-        questions, _index(spark, options), options.output, persona, options.model, options.encoder
+        spark.read.parquet(options.questions).select("question_id", "question"),
+        _index(spark, options),
+        options.output,
+        _catalog(options).persona("serving"),
+        _tagged(options.model, options.model_tag),
+        options.encoder,
+        **_serving(options),
     )
     _show(stored.drop("prompt"))
 
@@ -160,11 +194,14 @@ def answer(spark: SparkSession, options: Options) -> None:
 def answer_from_documents(spark: SparkSession, options: Options) -> None:
     """Index the listed documents and answer questions in one run."""
     answered = answering.answer_from_documents(
-        read_documents(_listed(spark, options), options.documents),
+        checkpoint(read_documents(_listed(spark, options), options.documents)),
         spark.read.parquet(options.questions),
         _catalog(options).persona("serving"),
         options.encoder,
         options.model,
+        passage_length=options.passage_length,
+        k=options.passages,
+        **_serving(options),
     )
     stored = save(answered, filesystem.join(options.output, "answers"))
     _show(stored.select("question_id", "routed", "response"))
@@ -181,13 +218,14 @@ def stream(spark: SparkSession, options: Options) -> None:
         job = make_job(rows, options.output, _catalog(options))
     elif make_job is answers:
         index, persona = _index(spark, options), _catalog(options).persona("serving")
-        job = make_job(rows, options.output, index, persona, options.model, options.encoder)
+        loaders = (options.model, options.encoder)
+        job = make_job(rows, options.output, index, persona, *loaders, options.keywords)
     else:
         job = make_job(rows, options.output)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
-        _show(job.catch_up())
+        _show(job.catch_up(spark))
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -212,6 +250,14 @@ _SHARED_OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on lines that are not JSON objects"},
     "--wording": {"help": "JSON file of templates, phrases and personas"},
     "--vocabulary": {"help": "SentencePiece model file"},
+    "--keywords": {
+        "nargs": "+",
+        "default": labels.RETRIEVAL_KEYWORDS,
+        "help": "a question that contains one of these is given context",
+    },
+    "--passages": {"type": int, "default": TOP_K, "help": "passages to retrieve per question"},
+    "--passage-length": {"type": int, "default": PASSAGE_LENGTH, "help": "characters per passage"},
+    "--time-limit": {"type": float, "default": SERVING.timeout_seconds, "help": "seconds per call"},
     "--encoder": {
         "type": pkgutil.resolve_name,
         "default": "briefsmith.standins:HashingEncoder",
@@ -248,9 +294,13 @@ def parser() -> argparse.ArgumentParser:
     option("--categories", nargs="+", default=intake.DEFAULT_CATEGORIES)
     option("--quota", type=int, default=reviews.QUOTA, help="lines to take per category")
     option("--seed", type=int, default=SEED)
+    pairs = {"nargs": "+", "type": _assignment}
+    option("--topics", default=labels.TOPIC_RULES, metavar="KEYWORD=TOPIC", **pairs)
+    option("--split-weights", default=SPLIT_WEIGHTS.items(), metavar="SPLIT=WEIGHT", **pairs)
 
     option = command(profile_corpus, "--corpus", "--output", "--strict")
     option("--split", default="train")
+    option("--categories", nargs="+", default=labels.CATEGORIES, help="names to look for")
 
     option = command(prepare_training_set, "--corpus", "--output", "--vocabulary", "--strict")
     option("--size", type=int, default=training.TRAINING_EXAMPLES, help="examples to take")
@@ -258,20 +308,28 @@ def parser() -> argparse.ArgumentParser:
     option = command(finetune, "--output", "--vocabulary")
     option("--training-set", required=True, help="output of prepare-training-set")
     option("--base", help="exported model to start from (default: one trained on the prompts)")
-    option("--steps", type=int, default=trainer.Schedule.steps)
-    option("--learning-rate", type=float, default=trainer.Schedule.learning_rate)
+    option("--rank", type=int, default=language_model.RANK, help="rank of the adapters")
+    option("--passes", type=int, default=language_model.PASSES)
+
+    option = command(score, "--corpus", "--vocabulary")
+    option("--export", required=True, help="path of an exported model")
+    option("--splits", nargs="+", default=["val", "test"])
 
     option = command(evaluate, "--questions", "--output", "--vocabulary")
     for flag in ("--base", "--tuned"):
         option(flag, help="module:name of a model loader, or the path of an exported model")
+        option(f"{flag}-tag", help=_TAG_HELP)
 
-    command(build_index, "--documents", "--files", "--output", "--encoder")
+    command(build_index, "--documents", "--files", "--output", "--encoder", "--passage-length")
 
     answer_options = ("--questions", "--output", "--wording", "--encoder", "--model")
-    command(answer, "--index", *answer_options)
-    command(answer_from_documents, "--documents", "--files", *answer_options)
+    answer_options += ("--keywords", "--passages", "--time-limit")
+    option = command(answer, "--index", *answer_options)
+    option("--model-tag", help=_TAG_HELP)
+    command(answer_from_documents, "--documents", "--files", "--passage-length", *answer_options)
 
-    option = command(stream, "--output", "--wording", "--index", "--encoder", "--model")
+    shared = ("--output", "--wording", "--index", "--encoder", "--model")
+    option = command(stream, *shared, "--keywords", "--passages")
     option("job", choices=_STREAMS)
     option("--inbox", required=True, help="folder of Parquet files, or of raw lines by category")
     option("--every", help="keep running at this interval, such as '1 minute'")

@@ -17,7 +17,11 @@ TOPICS = (*(name for _, name in TOPIC_RULES), DEFAULT_TOPIC)
 
 RATING_SENTIMENTS = ("positive", "negative", "neutral")
 KEYWORD_SENTIMENTS = ("Positive", "Negative", "Neutral")
+
+# What an example says of a record that has no rating, category or topic.
 DEFAULT_RATING = 3
+DEFAULT_CATEGORY = "General"
+UNKNOWN_TOPIC = "Unknown"
 
 # Word stems that count for and against a text in the keyword sentiment.
 POSITIVE_STEMS = ("strength", "opportunit", "positive", "excellent", "5-star")

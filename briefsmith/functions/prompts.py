@@ -80,9 +80,9 @@ def response_section(text: Column | str) -> Column:
     return F.substring_index(text, RESPONSE_HEADER, -1)
 
 
-def prompt_section(text: Column | str) -> Column:
-    """The text up to and including its last response header; empty if it has none."""
-    return F.left(text, F.length(text) - F.length(response_section(text)))
+def lead(text: Column | str) -> Column:
+    """What precedes the first response header, or the whole text if it has none."""
+    return F.substring_index(text, RESPONSE_HEADER, 1)
 
 
 def reply(decoded: Column | str) -> Column:

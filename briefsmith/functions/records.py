@@ -11,18 +11,42 @@ from briefsmith.functions.barrier import own_step
 
 # A JSON number, or a plain decimal in quotes.
 _NUMBER = r'\A(?:-?[0-9][0-9.eE+-]*|"[+-]?[0-9]+(?:\.[0-9]+)?")\z'
+_STRING_BRACE_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[{}]|[^"{}]++'
+
+
+def _without_inner_objects(line: Column) -> Column:
+    """The line with every object emptied that lies inside the outermost one."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + (token == "{").cast("int") - (token == "}").cast("int")
+        kept = F.when(F.least(depth, state["depth"]) < 2, token).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(state["text"], kept).alias("text"))
+
+    tokens = F.regexp_extract_all(line, F.lit(_STRING_BRACE_OR_REST), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(tokens, start, step)["text"]
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add `record`, for the functions below; null unless the whole `line` is one JSON object."""
+    """Add `record`, for the functions below.
+
+    It is null unless the whole `line` is one JSON object that has no top-level key twice.
+    """
     # The parser stops after the first value and would overlook what trails it. So the line is
     # parsed as the first item of a list, whose second item must come out as the line's checksum.
-    checksum = F.xxhash64("line")
-    listed = F.concat(F.lit("["), "line", F.lit(","), checksum.cast("string"), F.lit("]"))
-    opens_object = F.ltrim("line", F.lit(" \t")).startswith("{")
+    line, checksum = F.col("line"), F.xxhash64("line")
+
+    def parsed(text: Column) -> Column:
+        listed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+        return F.try_parse_json(listed)
+
+    # The parser also refuses a key that is repeated deeper down, where nothing is ever read.
+    second_try = F.when(F.json_object_keys(line).isNotNull(), parsed(_without_inner_objects(line)))
+    opens_object = F.ltrim(line, F.lit(" \t")).startswith("{")
+    listed = own_step(F.when(opens_object, F.coalesce(parsed(line), second_try)))
     is_whole = F.try_variant_get("_listed", "$[1]", "bigint") == checksum
     return (
-        lines.withColumn("_listed", own_step(F.when(opens_object, F.try_parse_json(listed))))
+        lines.withColumn("_listed", listed)
         .withColumn("record", F.when(is_whole, F.col("_listed")))
         .drop("_listed")
     )
@@ -35,7 +59,11 @@ def members() -> Column:
 
 def field(key: str, data_type: str = "string") -> Column:
     """The value under a top-level key; null if it is absent, null or not of `data_type`."""
-    return F.try_variant_get("record", f"$[0].{key}", data_type)
+    value = F.try_variant_get("record", f"$[0].{key}", data_type)
+    if data_type not in ("string", "bigint"):
+        return value
+    # Spark would turn an object into a string, and a boolean or a fraction into an integer.
+    return F.when(F.schema_of_variant(field(key, "variant")) == data_type.upper(), value)
 
 
 def has_key(key: str) -> Column:

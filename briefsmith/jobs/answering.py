@@ -1,43 +1,68 @@
 """Putting tables of prompts and questions to a caller's model.
 
-Generating is by far the dearest step, so responses are stored as they are made, and a job that is
-run again on the same path asks only for those that are missing.
+Generating is by far the dearest step, so responses are stored as they are made, each with a tag of
+its model and settings and a hash of its prompt. A job that is run again on the same path asks only
+for those that are missing or outdated, and returns only what it was asked this time.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.functions import prompts
 from briefsmith.functions.draws import random_index
+from briefsmith.functions.labels import RETRIEVAL_KEYWORDS
+from briefsmith.functions.text import PASSAGE_LENGTH, strip
 from briefsmith.jobs import knowledge
 from briefsmith.operators import inference, responses, retrieval
 from briefsmith.operators.inference import SERVING, EncoderLoader, ModelLoader, Settings
-from briefsmith.operators.neighbors import PassageIndex
+from briefsmith.operators.neighbors import TOP_K, PassageIndex
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.frames import save
 from briefsmith.runtime.scratch import checkpoint, partitioned_copy
 from briefsmith.runtime.session import parallelism
 from briefsmith.sources.store import BatchTable
 
-RESPONSES = "question_id bigint, response string, failed boolean"
-ANSWERS = "question_id bigint, routed boolean, prompt string, response string"
+ANSWER_COLUMNS = ("question_id", "routed", "prompt", "response")
 
 # A wave of requests is stored as one batch, and is the most that a stop can lose.
 WAVE_ROWS_PER_CORE = 20_000
 
+_RESPONSES = "question_id bigint, response string, failed boolean, model string, prompt_hash bigint"
+
+
+def _stored_responses(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, _RESPONSES, key=["question_id"])
+
+
+def stored_answers(spark: SparkSession, path: str) -> BatchTable:
+    """The table that `answer_questions` keeps at `path`."""
+    return BatchTable(spark, path, f"{_RESPONSES}, routed boolean, prompt string", ["question_id"])
+
+
+def _prepared(requests: DataFrame) -> DataFrame:
+    """Compute the prompts once, with their hashes."""
+    keys = {"question_id": F.col("question_id").cast("bigint"), "prompt_hash": F.xxhash64("prompt")}
+    return checkpoint(requests.withColumns(keys))
+
 
 def _fill_in(
     table: BatchTable,
     requests: DataFrame,
-    respond: Callable[[DataFrame], DataFrame],
+    load_model: ModelLoader,
+    settings: Settings,
+    retry_failed: bool,
+    extract: Callable[[Column], Column] = strip,
     wave_rows: int | None = None,
-) -> DataFrame:
-    """Store what `respond` makes of the requests whose `question_id` the table lacks."""
-    stored = table.history(requests.select("question_id"))
-    pending = checkpoint(requests.join(stored.select("question_id"), "question_id", "left_anti"))
+) -> None:
+    """Store a response for each prepared request that has none from this model and prompt."""
+    pending = requests.withColumn("model", F.lit(inference.model_tag(load_model, settings)))
+    stored = table.look_up(requests)
+    if table.next_batch():
+        valid = stored.where("NOT failed") if retry_failed else stored
+        pending = checkpoint(pending.join(valid, ["question_id", "model", "prompt_hash"], "anti"))
     n_pending = pending.count()
     n_waves = math.ceil(n_pending / (wave_rows or parallelism(table.spark) * WAVE_ROWS_PER_CORE))
     pending = pending.withColumn("wave", random_index(max(n_waves, 1), "wave", ["question_id"]))
@@ -45,8 +70,8 @@ def _fill_in(
         pending = partitioned_copy(pending, "wave")
     for wave in range(n_waves):
         spread = inference.spread_out(pending.where(F.col("wave") == wave), n_pending // n_waves)
-        table.write(respond(spread).select(*stored.columns))
-    return table.read()
+        answered = inference.with_response(spread, load_model, settings, extract)
+        table.write(answered.select(*stored.columns))
 
 
 def generate_responses(
@@ -55,47 +80,83 @@ def generate_responses(
     load_model: ModelLoader,
     settings: Settings = SERVING,
     wave_rows: int | None = None,
+    retry_failed: bool = False,
+    extract: Callable[[Column], Column] = strip,
 ) -> DataFrame:
-    """Complete the `prompt` of each distinct `question_id`, and return all stored responses."""
-
-    def respond(wave: DataFrame) -> DataFrame:
-        return inference.with_response(wave, load_model, settings)
-
-    table = BatchTable(requests.sparkSession, path, RESPONSES)
-    return _fill_in(table, requests, respond, wave_rows)
+    """Complete the `prompt` of each distinct `question_id`; return `response` and `failed`."""
+    table, requests = _stored_responses(requests.sparkSession, path), _prepared(requests)
+    _fill_in(table, requests, load_model, settings, retry_failed, extract, wave_rows)
+    return table.look_up(requests).select("question_id", "response", "failed")
 
 
 def evaluate_models(
-    questions: DataFrame, output: str, load_base: ModelLoader | None, load_tuned: ModelLoader | None
+    questions: DataFrame,
+    output: str,
+    load_base: ModelLoader | None,
+    load_tuned: ModelLoader | None,
+    retry_failed: bool = True,
+    settings: Sequence[Settings] = (inference.BASE_EVALUATION, inference.TUNED_EVALUATION),
 ) -> DataFrame:
     """Put each question to both models and write their replies side by side.
 
     Pass None for a model that is not at hand. The base model can thus be asked before tuning, and
-    its stored replies are paired with the tuned model's by a later run on the same `output`.
+    its stored replies are paired with the tuned model's by a later run on the same `output`. A run
+    with a retrained model renews that model's replies alone.
     """
+    numbered = responses.side_by_side(questions)
     prompt = prompts.evaluation_prompt("question").alias("prompt")
-    requests = responses.evaluation_questions(questions).select("question_id", prompt)
+    paired = requests = _prepared(numbered.select("question_id", "example_no", prompt))
+    same_request = ["question_id", "prompt_hash"]
+    for name, load_model, own in zip(responses.MODELS, (load_base, load_tuned), settings):
+        table = _stored_responses(questions.sparkSession, filesystem.join(output, name))
+        if load_model:
+            _fill_in(table, requests, load_model, own, retry_failed, prompts.reply)
+        replies = table.read().select(*same_request, F.col("response").alias(f"{name}_response"))
+        paired = paired.join(replies, same_request, "left")
+    return save(paired.drop("prompt_hash"), filesystem.join(output, "side_by_side"))
 
-    def replies(name: str, load_model: ModelLoader | None, settings: Settings) -> DataFrame:
-        def respond(wave: DataFrame) -> DataFrame:
-            return inference.with_response(wave, load_model, settings, extract=prompts.reply)
 
-        table = BatchTable(questions.sparkSession, filesystem.join(output, name), RESPONSES)
-        stored = _fill_in(table, requests, respond) if load_model else table.read()
-        return stored.select("question_id", F.col("response").alias(f"{name}_response"))
+def grade_replies(examples: DataFrame, output: str, load_model: ModelLoader) -> DataFrame:
+    """Have a model respond to the examples' own prompts, and score it against their responses.
 
-    paired = responses.side_by_side(
-        questions,
-        replies("base", load_base, inference.BASE_EVALUATION),
-        replies("tuned", load_tuned, inference.TUNED_EVALUATION),
+    Examples without a response header are left out. Writes `graded`, and each split's `mean_score`.
+    """
+    cases = examples.where(F.col("text").contains(prompts.RESPONSE_HEADER))
+    prompt = F.concat(prompts.lead("text"), F.lit(f"{prompts.RESPONSE_HEADER}\n"))
+    replies = generate_responses(
+        cases.select(F.col("example_id").alias("question_id"), prompt.alias("prompt")),
+        filesystem.join(output, "replies"),
+        load_model,
+        inference.TUNED_EVALUATION,
+        retry_failed=True,
+        extract=prompts.reply,
+    )
+    paired = cases.join(replies, F.col("example_id") == F.col("question_id")).select(
+        "example_id", "split", "response", prompts.response_section("text").alias("expected")
     )
-    columns = ("question_id", "example_no", prompt, "base_response", "tuned_response")
-    return save(paired.select(*columns), filesystem.join(output, "side_by_side"))
+    graded = save(responses.with_word_overlap(paired), filesystem.join(output, "graded"))
+    means = graded.groupBy("split").agg(
+        F.count("*").alias("n_examples"), F.avg("score").alias("mean_score")
+    )
+    save(means, filesystem.join(output, "mean_score"))
+    return graded
 
 
-def stored_answers(spark: SparkSession, path: str) -> BatchTable:
-    """The table that `answer_questions` keeps at `path`."""
-    return BatchTable(spark, path, ANSWERS)
+def store_answers(
+    routed: DataFrame,
+    index: PassageIndex | None,
+    table: BatchTable,
+    persona: str,
+    load_model: ModelLoader,
+    load_encoder: EncoderLoader | None = None,
+    settings: Settings = SERVING,
+    retry_failed: bool = True,
+) -> DataFrame:
+    """Bring the stored answers to routed questions up to date, and return their prompts."""
+    prompted = _with_prompt(routed, index, persona, load_encoder)
+    requests = _prepared(prompted.select("question_id", "routed", "prompt"))
+    _fill_in(table, requests, load_model, settings, retry_failed)
+    return requests
 
 
 def answer_questions(
@@ -106,18 +167,21 @@ def answer_questions(
     load_model: ModelLoader,
     load_encoder: EncoderLoader | None = None,
     settings: Settings = SERVING,
+    keywords: Sequence[str] = RETRIEVAL_KEYWORDS,
+    retry_failed: bool = True,
 ) -> DataFrame:
-    """Route, retrieve for and answer each question not yet answered, and return all answers.
+    """Route, retrieve for and answer the questions, and return their stored answers.
 
-    Questions bring their own `embedding` unless there is an encoder. Without an index, all are
-    answered without context.
+    The model is called where the answer at `path` is absent, failed, or made by another model or
+    from another prompt, as after a change to the index. Questions bring their own `embedding`
+    unless there is an encoder. Without an index, all are answered without context.
     """
-
-    def respond(wave: DataFrame) -> DataFrame:
-        return _answer(wave, index, persona, load_model, load_encoder, settings)
-
     table = stored_answers(questions.sparkSession, path)
-    return _fill_in(table, retrieval.route(questions), respond)
+    routed = retrieval.route(questions, keywords)
+    asked = store_answers(
+        routed, index, table, persona, load_model, load_encoder, settings, retry_failed
+    )
+    return table.look_up(asked).select(*ANSWER_COLUMNS)
 
 
 def answer_from_documents(
@@ -127,25 +191,23 @@ def answer_from_documents(
     load_encoder: EncoderLoader,
     load_model: ModelLoader,
     settings: Settings = SERVING,
+    keywords: Sequence[str] = RETRIEVAL_KEYWORDS,
+    passage_length: int = PASSAGE_LENGTH,
+    k: int = TOP_K,
 ) -> DataFrame:
     """Index the documents afresh and answer the questions, encoding both sides alike."""
-    passages = checkpoint(knowledge.embedded_passages(documents, load_encoder))
-    index = PassageIndex(passages, key=knowledge.PASSAGE_KEY)
-    routed = retrieval.route(questions.select("question_id", "question"))
-    spread = inference.spread_out(routed, questions.count())
-    return _answer(spread, index, persona, load_model, load_encoder, settings)
+    passages = checkpoint(knowledge.embedded_passages(documents, load_encoder, passage_length))
+    index = PassageIndex(passages, knowledge.PASSAGE_KEY, k)
+    routed = retrieval.route(questions.select("question_id", "question"), keywords)
+    prompted = _with_prompt(routed, index, persona, load_encoder)
+    return inference.with_response(prompted, load_model, settings)
 
 
-def _answer(
-    routed: DataFrame,
-    index: PassageIndex | None,
-    persona: str,
-    load_model: ModelLoader,
-    load_encoder: EncoderLoader | None,
-    settings: Settings,
+def _with_prompt(
+    routed: DataFrame, index: PassageIndex | None, persona: str, load_encoder: EncoderLoader | None
 ) -> DataFrame:
+    routed = inference.spread_out(routed, routed.count())
     if load_encoder is not None:
         to_search = F.when(F.col("routed"), F.col("question"))
         routed = routed.withColumn("embedding", inference.embed(to_search, load_encoder))
-    prompted = retrieval.with_prompt(routed, index, persona)
-    return inference.with_response(prompted, load_model, settings)
+    return retrieval.with_prompt(routed, index, persona)

@@ -2,20 +2,22 @@
 
 import logging
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from briefsmith.functions.draws import SEED
-from briefsmith.functions.text import is_blank
+from briefsmith.functions import labels, records
+from briefsmith.functions.draws import SEED, SPLITS
+from briefsmith.functions.text import is_blank, or_empty
 from briefsmith.jobs.intake import loadable_sources
 from briefsmith.operators import corpus_reports, distributions, ingest, review_reports, synthesis
 from briefsmith.operators.reviews import QUOTA, usable
+from briefsmith.operators.synthesis import Labelling
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import broadcast_if_small, collect_few
-from briefsmith.runtime.frames import save, save_all
+from briefsmith.runtime.frames import constant, save, save_all
 from briefsmith.runtime.scratch import checkpoint, partitioned_copy
 from briefsmith.runtime.session import concurrently
 from briefsmith.sources import corpus_files, raw_reviews, text_files
@@ -35,10 +37,14 @@ _PREVIEW_CANDIDATES = 64
 
 @dataclass(frozen=True)
 class BuiltCorpus:
-    """The written examples with the labels of their reviews, and the profile of those reviews."""
+    """The written examples with the labels of their reviews, and the profile of those reviews.
+
+    `skipped` gives the reason for every requested category that is not in the corpus.
+    """
 
     examples: DataFrame
     profile: DataFrame
+    skipped: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -58,11 +64,10 @@ def _filled_lines(spark: SparkSession, root: str, categories: Sequence[str]) ->
 
 def _leading_reviews(spark: SparkSession, root: str, present: Sequence[str], quota: int):
     """Parse and number at least the first `quota` lines of each folder, and few others."""
-    lines = _filled_lines(spark, root, present)
-    folders = [filesystem.child(root, category) for category in present]
-    if filesystem.size_in_bytes(spark, folders) > SMALL_INPUT_BYTES:
+    lines, n_bytes = text_files.read_leading_files(spark, root, present, quota, ~is_blank("line"))
+    if n_bytes > SMALL_INPUT_BYTES:
         lines = text_files.leading_splits(lines, quota)
-    parsed = ingest.parse(lines).select(
+    parsed = ingest.parse(lines.withColumn("category", F.col("folder"))).select(
         *("folder", "file_name", "split_start", "category"),
         *("text", "rating", "overall", "has_text", "has_rating", "has_overall"),
     )
@@ -92,12 +97,16 @@ def _statuses(leading: DataFrame, root: str, categories: Sequence[str], quota: i
     return list(statuses.values())
 
 
-def _write_corpus(examples: DataFrame, output: str) -> BuiltCorpus:
+def _write_corpus(rows: DataFrame, output: str, labelling: Labelling) -> BuiltCorpus:
+    examples = partitioned_copy(rows, "split")
+    splits = list(dict.fromkeys([*SPLITS, *labelling.split_weights]))
+
     def write_splits() -> None:
-        corpus_files.write_examples(examples.withColumnRenamed("example", "text"), output)
+        corpus_files.write_examples(examples.withColumnRenamed("example", "text"), output, splits)
 
     def write_profile() -> DataFrame:
-        profile = review_reports.split_profile(examples.withColumnRenamed("review_text", "text"))
+        reviews = examples.withColumnRenamed("review_text", "text")
+        profile = review_reports.split_profile(reviews, splits)
         return save(profile, filesystem.join(output, PROFILE_FOLDER))
 
     _, profile = concurrently(examples.sparkSession, operator.call, [write_splits, write_profile])
@@ -112,6 +121,7 @@ def build_corpus(
     catalog: Catalog,
     quota: int = QUOTA,
     seed: int = SEED,
+    labelling: Labelling = Labelling(),
 ) -> BuiltCorpus:
     """Turn the raw files in `<input_root>/<category>/` into the three split folders of `output`.
 
@@ -123,14 +133,73 @@ def build_corpus(
         raise ValueError("The quota per category must be at least 1")
     present = raw_reviews.present_categories(spark, input_root, categories)
     leading = _leading_reviews(spark, input_root, present, quota)
-    score_fields = loadable_sources(_statuses(leading, input_root, categories, quota))
+    statuses = _statuses(leading, input_root, categories, quota)
+    score_fields = loadable_sources(statuses)
+    skipped = {row.category: row.status for row in statuses if row.category not in score_fields}
 
     category = F.col("category")
     rated = [name for name, score_field in score_fields.items() if score_field == "rating"]
     score = F.when(category.isin(rated), F.col("rating")).otherwise(F.col("overall"))
     reviews = leading.where(category.isin(list(score_fields)) & (F.col("line_no") <= quota))
-    rows = synthesis.corpus_rows(reviews, catalog, ["category", "line_no"], score, seed)
-    return _write_corpus(partitioned_copy(rows.drop("line_no"), "split"), output)
+    rows = synthesis.corpus_rows(reviews, catalog, ["category", "line_no"], score, seed, labelling)
+    return replace(_write_corpus(rows.drop("line_no"), output, labelling), skipped=skipped)
+
+
+def land_and_build(
+    lines: DataFrame,
+    requested: Sequence[str],
+    output: str,
+    catalog: Catalog,
+    quota: int = QUOTA,
+    labelling: Labelling = Labelling(),
+) -> BuiltCorpus:
+    """Land delivered lines in `raw_input`, and build `corpus` from them and `requested` folders.
+
+    A category that could not be landed is left out, even if an older folder of it is there. All
+    categories that are left out are returned with their reasons, and written as `skipped`.
+    """
+    spark, raw_root = lines.sparkSession, filesystem.join(output, raw_reviews.RAW_FOLDER)
+    outcomes = raw_reviews.land(lines, raw_root)
+    failures = {name: f"not landed: {reason}" for name, reason in outcomes.items() if reason}
+    categories = [name for name in [*outcomes, *requested] if name not in failures]
+    root = filesystem.join(output, "corpus")
+    built = build_corpus(spark, raw_root, categories, root, catalog, quota, labelling=labelling)
+    skipped = built.skipped | failures
+    names = F.lit(list(skipped)).cast("array<string>")
+    reasons = F.lit(list(skipped.values())).cast("array<string>")
+    report = constant(spark, F.inline(F.arrays_zip(names, reasons))).toDF("category", "reason")
+    save(report, filesystem.join(output, "skipped"))
+    return replace(built, skipped=skipped)
+
+
+def import_feedback(
+    lines: DataFrame,
+    output: str,
+    catalog: Catalog,
+    labelling: Labelling,
+    categories: Sequence[str],
+    seed: int = SEED,
+) -> BuiltCorpus:
+    """Turn each `line` that is a JSON object into an example, whatever fields it lacks.
+
+    Records name their own category, if any. Beside the splits and their profile this writes
+    `_categories`: how many examples of each split are `profiled_as` each of `categories`.
+    """
+    objects = records.with_record(lines).where(F.col("record").isNotNull())
+    feedback = objects.select(
+        "line_id",
+        records.field("category").alias("category"),
+        or_empty(records.field("text")).alias("text"),
+        *(records.number_field(name).alias(name) for name in ("rating", "overall")),
+    )
+    rows = synthesis.corpus_rows(
+        feedback, catalog, ["line_id"], seed=seed, labelling=labelling, extra=["rating_int"]
+    )
+    profiled = rows.withColumn("profiled_as", labels.named_category("example", categories))
+    built = _write_corpus(profiled, output, labelling)
+    counts = built.examples.groupBy("split", "profiled_as").agg(F.count("*").alias("n_examples"))
+    save(counts, filesystem.join(output, "_categories"))
+    return built
 
 
 def stored_corpus(spark: SparkSession, path: str) -> BatchTable:
@@ -142,7 +211,7 @@ def extend_corpus(reviews: DataFrame, path: str, catalog: Catalog, seed: int = S
     """Add an example for each usable review whose id the corpus lacks, and return the corpus.
 
     `review_id` is unique within a delivery, and `added_in` counts the finished runs from 1. Stored
-    rows are never rewritten, and the comparison shuffles only ids, so redelivering everything for
+    rows never change, and the comparison shuffles only ids, so redelivering everything for
     the sake of a few new reviews is cheap.
     """
     corpus = stored_corpus(reviews.sparkSession, path)
@@ -174,14 +243,15 @@ def profile_corpus(
     split: str = "train",
     strict: bool = False,
     seed: int = SEED,
+    categories: Sequence[str] = labels.CATEGORIES,
 ) -> CorpusProfile:
     """Write a split's summary, length histogram and box plot figures under `output`.
 
     One pass reduces the files to counts by sentiment, category and length; every figure is exact
-    and comes from those counts.
+    and comes from those counts. An example that names none of `categories` counts as Other.
     """
     lines = corpus_files.data_lines(spark, corpus_root, [corpus_files.folder_name(split)])
-    features = corpus_reports.with_features(corpus_files.parse(lines))
+    features = corpus_reports.with_features(corpus_files.parse(lines), categories)
     tallies = checkpoint(
         distributions.length_counts(features, ["sentiment", "category"], F.length("text"))
     )

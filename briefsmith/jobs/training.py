@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
 from briefsmith.operators import sampling, tokens, training_log
-from briefsmith.operators.running import first_rows
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import broadcast_if_small
 from briefsmith.runtime.frames import save
+from briefsmith.runtime.running import first_rows
 from briefsmith.runtime.scratch import checkpoint
 from briefsmith.sources import corpus_files, text_files
 
@@ -29,10 +29,24 @@ class TrainingSet:
     n_eval: int
 
 
-def training_lines(spark: SparkSession, corpus_root: str) -> DataFrame:
-    """Each `line` of a written training split, with a `line_id` that follows the files' order."""
+def training_lines(
+    spark: SparkSession, corpus_root: str, size: int = TRAINING_EXAMPLES, strict: bool = False
+) -> DataFrame:
+    """At least the first `size` examples of a written training split, as `line_id` and `line`.
+
+    One aggregation counts the examples and reports the bad lines of all files. Only the leading
+    splits are then read again, numbered and stored.
+    """
     lines = corpus_files.data_lines(spark, corpus_root, [corpus_files.folder_name("train")])
-    return text_files.with_line_numbers(lines).select(F.col("line_no").alias("line_id"), "line")
+    is_example = F.col("text").isNotNull()
+    n_bad = F.count_if(~is_example).alias("n_bad")
+    tallies = checkpoint(
+        text_files.split_tallies(corpus_files.parse(lines), n_bad, counts=is_example)
+    )
+    corpus_files.report_bad_lines(tallies.agg(F.sum("n_bad")).first()[0], strict)
+    leading = corpus_files.parse(text_files.leading_splits(lines, size, tallies))
+    numbered = text_files.with_line_numbers(leading.where(is_example).drop("text"))
+    return numbered.select(F.col("line_no").alias("line_id"), "line")
 
 
 def prepare_training_set(

@@ -1,202 +1,158 @@
-"""A small feed-forward language model (Bengio et al., 2003) that trains on ordinary executors.
+"""A language model that is a table: how often each token follows each context.
 
-It predicts a token from the two before it. The softmax covers a shortlist of frequent tokens and
-one class for all others, whose probability they share equally, so losses are true cross-entropies
-over the whole vocabulary. The shortlist bounds the weights to a size that is safe to broadcast.
+A token's contexts are the last three tokens, the last two, the last one and none. At the opening of
+a response there is one more for each distinct token of the prompt, a cue, paired with the last two
+tokens; that is how the question steers which report is begun. The prediction is a weighted mean
+over those contexts that the table knows, with a small floor for every id of the vocabulary.
+
+Training is an aggregation and scoring a join, so both cover all tokens and give the same figures on
+any cluster. The model needs no GPU, and is good for checking and comparing corpora.
 """
 
-import math
-import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from briefsmith.errors import TooManyRowsError
 from briefsmith.functions.draws import SEED
-from briefsmith.learning.terms import frequent_terms
-from briefsmith.operators.inference import Model, ModelLoader, Settings
+from briefsmith.functions.prompts import RESPONSE_HEADER
 from briefsmith.operators.tokens import Vocabulary
-from briefsmith.runtime import filesystem
-from briefsmith.runtime.bounded import is_small
+from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.scratch import checkpoint
 
-SHORTLIST_SIZE = 1024
-HIDDEN_WIDTH = 48
+COUNTS = "context bigint, token int, n double"
+RANK = 16
+PASSES = 4
 
-Weights = dict[str, np.ndarray]
+# A context is its kind and three token ids, each plus one, packed into a long.
+TOKEN_BITS, KIND_SHIFT = 20, 60
+CUE_KIND, CUE_SPAN = 4, 6
 
-_STORED_ARRAYS = "name string, shape array<bigint>, values array<float>"
-_SEQUENCES_AT_ONCE = 1024
-_CONTEXTS_AT_ONCE = 512
+# The weight of a context by its kind: 0 to 3 tokens of history, and a cue. The floor weighs 1.
+KIND_WEIGHTS = (8.0, 64.0, 512.0, 4096.0, 4096.0)
 
+# Most cues tell nothing, so a cue's weight is cut by this power of its likeliest token's share.
+CUE_SHARPNESS = 8
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """`classes` maps a token id to its place in the shortlist, or to the last class if it has none.
+_FLOOR, _ANY_TOKEN = -1, -1
+_PAIRS_PER_BLOCK = 2_000_000
 
-    `weights` holds 'input', with a row per class and context position, 'output' and 'bias'.
-    """
 
-    classes: np.ndarray
-    weights: Weights
-
-    @classmethod
-    def untrained(
-        cls,
-        examples: DataFrame,
-        vocabulary_size: int,
-        shortlist_size: int = SHORTLIST_SIZE,
-        width: int = HIDDEN_WIDTH,
-        seed: int = SEED,
-    ) -> "LanguageModel":
-        """Random weights over the most frequent of the examples' `token_ids`."""
-        size = min(shortlist_size, vocabulary_size - 1)
-        shortlist = list(frequent_terms(examples, F.col("token_ids"), size))
-        n_classes, random = len(shortlist) + 1, np.random.default_rng(seed)
-        classes = np.full(vocabulary_size, n_classes - 1)
-        classes[shortlist] = np.arange(len(shortlist))
-        weights = {
-            "input": 0.3 * random.standard_normal((2 * n_classes, width), np.float32),
-            "output": np.zeros((width, n_classes), np.float32),
-            "bias": np.zeros(n_classes, np.float32),
-        }
-        return cls(classes, weights)
-
-    @property
-    def n_classes(self) -> int:
-        """The length of the shortlist, plus one."""
-        return len(self.weights["bias"])
-
-    def with_weights(self, weights: Weights) -> "LanguageModel":
-        """The same model with some weights exchanged."""
-        return replace(self, weights=self.weights | weights)
-
-    def forward(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the logits, less their maximum, that follow pairs of classes."""
-        embeddings = self.weights["input"]
-        hidden = np.tanh(embeddings[last] + embeddings[self.n_classes + before])
-        logits = hidden @ self.weights["output"]
-        logits += self.weights["bias"]
-        logits -= logits.max(axis=-1, keepdims=True)
-        return hidden, logits
-
-    def losses(self, sequences: pa.ListArray, gradient: Weights | None = None) -> np.ndarray:
-        """Each sequence's summed loss on all tokens but its first; adds to `gradient` if given."""
-        starts = range(0, len(sequences), _SEQUENCES_AT_ONCE)
-        batches = (sequences.slice(start, _SEQUENCES_AT_ONCE) for start in starts)
-        return np.concatenate([[], *(self._batch_losses(batch, gradient) for batch in batches)])
-
-    def _batch_losses(self, sequences: pa.ListArray, gradient: Weights | None) -> np.ndarray:
-        """A context that occurs many times in the batch goes through the network only once."""
-        tokens = self.classes[sequences.flatten().to_numpy()]
-        owner = np.repeat(np.arange(len(sequences)), np.diff(sequences.offsets))
-        at = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-        has_two_before = (at >= 2) & (owner[at - 2] == owner[at])
-        codes = tokens[at - 1 - has_two_before] * self.n_classes + tokens[at - 1]
-        order = np.argsort(codes)
-        contexts, context_of = np.unique(codes[order], return_inverse=True)
-        targets, rare = tokens[at[order]], self.n_classes - 1
-        losses = (targets == rare) * math.log(np.count_nonzero(self.classes == rare))
-        for start in range(0, len(contexts), _CONTEXTS_AT_ONCE):
-            before, last = np.divmod(contexts[start : start + _CONTEXTS_AT_ONCE], self.n_classes)
-            part = slice(*np.searchsorted(context_of, [start, start + _CONTEXTS_AT_ONCE]))
-            observed = context_of[part] - start, targets[part]
-            hidden, logits = self.forward(before, last)
-            odds = np.exp(logits)
-            totals = odds.sum(axis=1)
-            losses[part] += np.log(totals)[observed[0]] - logits[observed]
-            if gradient is not None:
-                odds *= (np.bincount(observed[0]) / totals).astype(odds.dtype)[:, None]
-                np.subtract.at(odds, observed, 1)
-                input_rows = np.concatenate([last, self.n_classes + before])
-                self._backward(gradient, odds, hidden, input_rows)
-        return np.bincount(owner[at[order]], losses, len(sequences))
-
-    def _backward(
-        self, gradient: Weights, errors: np.ndarray, hidden: np.ndarray, input_rows: np.ndarray
-    ) -> None:
-        gradient["bias"] += errors.sum(axis=0)
-        gradient["output"] += hidden.T @ errors
-        into_hidden = (errors @ self.weights["output"].T) * (1 - hidden**2)
-        cells = input_rows[:, None] * hidden.shape[1] + np.arange(hidden.shape[1])
-        np.add.at(gradient["input"].reshape(-1), cells.ravel(), np.tile(into_hidden.ravel(), 2))
-
-
-def with_loss(examples: DataFrame, model: LanguageModel, name: str = "loss") -> DataFrame:
-    """Add the summed next-token loss of `token_ids`, and `n_predicted`, the tokens it covers."""
-
-    @F.arrow_udf("double")
-    def summed_loss(sequences: pa.Array) -> pa.Array:
-        return pa.array(model.losses(sequences), pa.float64())
-
-    n_predicted = F.greatest(F.array_size("token_ids") - 1, F.lit(0))
-    return examples.withColumns({name: summed_loss("token_ids"), "n_predicted": n_predicted})
-
-
-def mean_loss(examples: DataFrame, model: LanguageModel) -> float | None:
-    """The mean next-token cross-entropy over all examples, in nats; None if there is no token."""
-    scored = with_loss(examples, model)
-    return scored.agg(F.try_divide(F.sum("loss"), F.sum("n_predicted"))).first()[0]
-
-
-def array_table(spark: SparkSession, arrays: Weights) -> DataFrame:
-    """Named arrays as a table with one row each."""
-    flat = [array.astype(np.float32).ravel() for array in arrays.values()]
-    table = pa.table(
-        {"name": list(arrays), "shape": [array.shape for array in arrays.values()], "values": flat}
-    )
-    return spark.createDataFrame(table, _STORED_ARRAYS)
+def response_marker(vocabulary: Vocabulary) -> int:
+    """The token that announces a response: the last but one of its header."""
+    if vocabulary.size >= 1 << TOKEN_BITS:
+        raise ValueError("The vocabulary has too many ids to be packed into contexts")
+    return vocabulary.processor().encode(f"\n{RESPONSE_HEADER}")[-2]
 
 
-def model_table(spark: SparkSession, model: LanguageModel) -> DataFrame:
-    """The table that a model is exported as."""
-    return array_table(spark, {"classes": model.classes, **model.weights})
+def _predictions(marker: int) -> Column:
+    """One row per token of `token_ids` but the first: the `token` and its `contexts`."""
+    ids = F.col("token_ids")
 
+    def packed(kind: int, *tokens: Column) -> Column:
+        fields = (F.zeroifnull(token.cast("bigint") + 1) for token in tokens)
+        shifted = (F.shiftleft(field, TOKEN_BITS * place) for place, field in enumerate(fields))
+        return sum(shifted, F.lit(kind << KIND_SHIFT).cast("bigint"))
 
-def load_model(spark: SparkSession, path: str) -> LanguageModel:
-    """Read an exported model."""
-    stored = spark.read.schema(_STORED_ARRAYS).parquet(filesystem.literal(path))
-    if not is_small(stored):
-        raise TooManyRowsError("The model is too large to be sent to every task")
-    arrays = {
-        name.as_py(): values.values.to_numpy().reshape(shape.as_py())
-        for name, shape, values in zip(*stored.toArrow().columns)
-    }
-    return LanguageModel(arrays.pop("classes").astype(np.int64), arrays)
+    def prediction(token: Column, place: Column) -> Column:
+        last = [F.get(ids, place - back) for back in range(CUE_SPAN)]
+        histories = F.array(*(packed(kind, *last[:kind]) for kind in range(CUE_KIND)))
+        prompt = F.array_distinct(F.slice(ids, F.lit(1), place + 1))
+        cues = F.transform(prompt, lambda cue: packed(CUE_KIND, *last[:2], cue))
+        contexts = F.when(F.lit(marker).isin(*last), F.concat(histories, cues)).otherwise(histories)
+        return F.struct(token.alias("token"), contexts.alias("contexts"))
 
+    return F.inline(F.transform(F.slice(ids, F.lit(2), F.array_size(ids)), prediction))
 
-def _sample(model: LanguageModel, ids: list[int], settings: Settings, seed: int) -> Iterator[int]:
-    """Draw classes of the shortlist that continue `ids`."""
-    before, last = model.classes[[ids[0], *ids][-2:]]
-    for lot in np.random.default_rng(seed).random(settings.max_new_tokens):
-        logits = model.forward(before, last)[1][:-1]
-        odds = np.exp((logits - logits.max()) / max(settings.temperature, 1e-6))
-        if settings.top_p is not None:
-            falling = np.sort(odds)[::-1]
-            nucleus = falling[np.cumsum(falling) - falling <= settings.top_p * odds.sum()]
-            odds[odds < nucleus[-1]] = 0
-        upto = np.cumsum(odds, dtype=np.float64)
-        before, last = last, np.searchsorted(upto, lot * upto[-1], side="right")
-        yield last
 
+def events(examples: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:
+    """How often each `token` occurs with each list of `contexts` in `token_ids`, as `n`."""
+    predictions = examples.select(*by, _predictions(response_marker(vocabulary)))
+    return predictions.groupBy(*by, "token", "contexts").agg(F.count("*").alias("n"))
 
-def generator(model: LanguageModel, vocabulary: Vocabulary) -> ModelLoader:
-    """The model for the generation jobs. Equal prompts get equal continuations."""
-    serialized, start_id = vocabulary.serialized, vocabulary.start_id
 
-    def load() -> Model:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=serialized)
-        shortlist = np.argsort(model.classes, kind="stable")
+def fit(counted_events: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """The model of the events, or a `base` model trained further on them."""
+    counts = counted_events.select(F.explode("contexts").alias("context"), "token", "n")
+    both = counts if base is None else counts.unionByName(base)
+    return both.groupBy("context", "token").agg(F.sum("n").cast("double").alias("n"))
 
-        def complete(prompt: str, settings: Settings) -> str:
-            ids = [start_id, *processor.encode(prompt)]
-            drawn = list(_sample(model, ids, settings, zlib.crc32(prompt.encode())))
-            return processor.decode(shortlist[drawn].tolist())
 
-        return complete
+def adapt(
+    base: DataFrame,
+    counted_events: DataFrame,
+    rank: int = RANK,
+    passes: int = PASSES,
+    seed: int = SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Tune a frozen `base` by low-rank adapters; return the adapters and the merged model.
 
-    return load
+    Training further would raise the logarithm of each count. That change, a matrix of contexts by
+    tokens, is fitted by a product of two thin ones, by alternating least squares in MLlib.
+    """
+    pair = ["context", "token"]
+    before = F.log1p(F.zeroifnull("n"))
+    changes = checkpoint(
+        fit(counted_events)
+        .withColumnRenamed("n", "n_new")
+        .join(base, pair, "left")
+        .select(
+            *pair,
+            F.hash("context").alias("row"),
+            before.alias("before"),
+            (F.log1p(F.zeroifnull("n") + F.col("n_new")) - before).alias("change"),
+        )
+    )
+    n_pairs = changes.count()
+    if not n_pairs:
+        no_factors = F.array().cast("array<float>").alias("features")
+        return changes.select(F.lit("").alias("side"), F.col("row").alias("id"), no_factors), base
+    # The blocks seed the factors, so their number follows the data and not the cluster.
+    n_blocks = n_pairs // _PAIRS_PER_BLOCK + 2
+    columns = {"userCol": "row", "itemCol": "token", "ratingCol": "change"}
+    factorization = ALS(rank=rank, maxIter=passes, regParam=0.01, seed=seed, **columns)
+    factors = factorization.setNumBlocks(n_blocks).fit(changes)
+    sides = {"context": factors.userFactors, "token": factors.itemFactors}
+    left, right = (table.select(F.lit(name).alias("side"), "*") for name, table in sides.items())
+
+    merged_count = F.expm1(F.col("before") + F.greatest("prediction", F.lit(0.01)))
+    tuned = factors.transform(changes).select(*pair, merged_count.alias("n"))
+    return left.union(right), tuned.union(base.join(changes, pair, "left_anti"))
+
+
+def _masses(model: DataFrame) -> DataFrame:
+    """Each token's `mass` in each context, and under `_ANY_TOKEN` that of the whole context."""
+    kind = F.shiftright("context", KIND_SHIFT).cast("int")
+    trust = F.when(kind == CUE_KIND, (F.max("n") / F.sum("n")) ** CUE_SHARPNESS).otherwise(1)
+    weight = (F.get(F.lit(list(KIND_WEIGHTS)), kind) * trust).alias("weight")
+    totals = checkpoint(model.groupBy("context").agg(weight, F.sum("n").alias("total")))
+    # The floor is asked for with every token, so it counts as the most frequent context.
+    floor = totals.agg(F.lit(_FLOOR), F.lit(1.0), F.coalesce(F.max("total"), F.lit(1.0)))
+    wholes = totals.union(floor).select("context", F.lit(_ANY_TOKEN), "weight", "total")
+    mass = (F.col("weight") * F.col("n") / F.col("total")).alias("mass")
+    pairs = look_up(model, totals, ["context"], weight="total")
+    return pairs.select("context", "token", mass, "n").union(wholes)
+
+
+def losses(
+    counted_events: DataFrame, model: DataFrame, vocabulary: Vocabulary, by: str
+) -> DataFrame:
+    """Per value of `by`, the predicted `n_tokens` and their summed cross-entropy `nats`."""
+    asked = counted_events.select(
+        by,
+        F.xxhash64("token", "contexts").alias("event"),
+        F.col("n").alias("n_tokens"),
+        F.array("token", F.lit(_ANY_TOKEN)).alias("token"),
+        F.explode(F.array_append("contexts", F.lit(_FLOOR))).alias("context"),
+    ).withColumn("token", F.explode("token"))
+    is_whole = F.col("token") == _ANY_TOKEN
+    own = F.zeroifnull(F.sum(F.when(~is_whole, F.col("mass")))) + 1 / vocabulary.size
+    surprise = F.log(F.sum(F.when(is_whole, F.col("mass"))) / own)
+    return (
+        look_up(asked, _masses(model), ["context", "token"], weight="n")
+        .groupBy(by, "event", "n_tokens")
+        .agg((F.col("n_tokens") * surprise).alias("nats"))
+        .groupBy(by)
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("nats").alias("nats"))
+    )

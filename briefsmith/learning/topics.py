@@ -1,4 +1,8 @@
-"""Topics learned from review texts by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Topics learned from review texts by variational latent Dirichlet allocation, in MLlib.
+
+Words of any script are hashed into a fixed number of features, so the model has a bounded size
+and yet no word is left out. Every update is computed from all reviews.
+"""
 
 from dataclasses import dataclass
 
@@ -10,25 +14,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
-from briefsmith.functions.text import words
-from briefsmith.learning.terms import frequent_terms
+from briefsmith.functions.text import or_empty
 
 TOPICS = 12
-VOCABULARY_SIZE = 10_000
+FEATURES = 1 << 15
 
+# Ideographs are written without spaces, so each is a word.
+_WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"
 _TERMS_PER_NAME = 6
-_MOST_REVIEWS_WITH_A_TERM = 0.5
 _UPDATES = 10
-_LEAST_REVIEWS_PER_UPDATE = 1000
 
 
 def _terms() -> Column:
-    return words("text", min_letters=3)
+    """A review's words, less the English stop words, which belong to no topic."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
+    return F.filter(words, lambda word: ~word.isin(stop_words))
+
+
+def _feature(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(FEATURES)).cast("string")
+
+
+def _features() -> Column:
+    return F.transform(_terms(), _feature).alias("_features")
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The fitted stages, and each topic's heaviest terms as its name; none if no term qualified."""
+    """The fitted stages, and each topic's heaviest terms as its name; none if there was no word."""
 
     stages: PipelineModel | None
     names: list[str]
@@ -36,12 +50,12 @@ class TopicModel:
     def assign(self, reviews: DataFrame) -> DataFrame:
         """Add each review's main `learned_topic`, its `weight` in the review and its `terms`.
 
-        All three are null for a review that has no term of the vocabulary.
+        All three are null for a review that has no word that the model knows.
         """
         if self.stages is None:
             mixed = reviews.withColumn("_shares", F.array().cast("array<double>"))
         else:
-            mixed = self.stages.transform(reviews.withColumn("_terms", _terms()))
+            mixed = self.stages.transform(reviews.select("*", _features()))
             mixed = mixed.withColumn("_shares", vector_to_array(F.col("_mixture")))
         weight = F.nullif(F.array_max("_shares"), F.lit(0.0))
         topic = (F.array_position("_shares", weight) - 1).cast("int")
@@ -53,35 +67,24 @@ class TopicModel:
         )
 
 
-def fit(
-    reviews: DataFrame,
-    n_topics: int = TOPICS,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    seed: int = SEED,
-) -> TopicModel:
-    """Learn topics from `text`, in random batches that add up to no less than all reviews."""
-    n_reviews = reviews.count()
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    counts = frequent_terms(
-        reviews,
-        F.array_distinct(_terms()),
-        vocabulary_size + len(stop_words),
-        min_count=2,
-        max_count=_MOST_REVIEWS_WITH_A_TERM * n_reviews,
-    )
-    vocabulary = [term for term in counts if term not in stop_words][:vocabulary_size]
-    if not vocabulary:
+def fit(reviews: DataFrame, n_topics: int = TOPICS, seed: int = SEED) -> TopicModel:
+    """Learn topics from `text`."""
+    # At most one row per feature, with the most frequent of the words that are hashed to it.
+    words = reviews.select(F.explode(_terms()).alias("term")).groupBy(_feature(F.col("term")))
+    spellings = dict(sorted(words.agg(F.mode("term", deterministic=True)).collect()))
+    if not spellings:
         return TopicModel(None, [])
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_counts")
+    counter = CountVectorizerModel.from_vocabulary(list(spellings), "_features", "_counts")
     allocation = LDA(
         featuresCol="_counts",
         topicDistributionCol="_mixture",
         k=n_topics,
         maxIter=_UPDATES,
-        subsamplingRate=min(max(1 / _UPDATES, _LEAST_REVIEWS_PER_UPDATE / n_reviews), 1.0),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         seed=seed,
-    ).fit(counter.transform(reviews.select(_terms().alias("_terms"))))
+    ).fit(counter.transform(reviews.select(_features())))
+    terms = list(spellings.values())
     described = sorted(allocation.describeTopics(_TERMS_PER_NAME).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    names = [" ".join(terms[index] for index in topic.termIndices) for topic in described]
     return TopicModel(PipelineModel([counter, allocation]), names)

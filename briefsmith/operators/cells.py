@@ -1,159 +1,113 @@
-"""A vector table divided into cells around k-means centers, for joins of two large sides.
+"""Skipping groups of vectors that cannot hold a near neighbor, inside a task.
 
-Queries are sent only to the cells that can matter to them. A cell may be of any size and any
-popularity: its entries are dealt into blocks and its queries into lanes, and one group of work is
-a single block and a single lane. Embeddings travel packed, in the binary column `vector`.
+Take the line from an origin near the query to the center of a cell. The cell's points all lie
+beyond a known margin on it. If the query is further from that margin, along the line, than from the
+neighbors it already has, it is further from every point of the cell too.
+
+A neighbor seldom lies straight along that line, so in many dimensions a fraction of the distance,
+the `reach`, already finds nearly all of them. A reach of 1 is exact.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+import math
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from briefsmith.functions.draws import random_bits
-from briefsmith.operators import clusters, vectors
-from briefsmith.runtime.scratch import checkpoint
-from briefsmith.runtime.session import parallelism
 
-MAX_CELLS = 2048
-TILE_ROWS = 16_384
+from briefsmith.operators import vectors
 
 _ARITHMETIC_SLACK = 1e-9
-_MOST_TASKS_PER_CORE = 16
+_REFINEMENTS = 3
 
 
-def _placed(table: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Replace `embedding` by `vector` and the `cell` of the nearest center."""
+class Found(NamedTuple):
+    """Row numbers of queries and of their hits, the squared distances, and the pairs compared."""
 
-    @F.arrow_udf("vector binary, cell int")
-    def place(embeddings: pa.Array) -> pa.Array:
-        points = vectors.to_matrix(embeddings)
-        cell = clusters.assign(points, centers).astype(np.int32)
-        return pa.StructArray.from_arrays([vectors.to_packed(points), cell], ["vector", "cell"])
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+    n_pairs: int
 
-    others = table.drop("embedding").columns
-    return table.withColumn("_place", place("embedding")).select(*others, "_place.*")
 
+def margins(
+    points: np.ndarray, cell: np.ndarray, origins: np.ndarray, centers: np.ndarray
+) -> np.ndarray:
+    """At [i, j], the least of d(p, origin i)**2 - d(p, center j)**2 for the points p of cell j."""
+    own = vectors.squared_norms(points - centers[cell])
+    differences = vectors.squared_distances(points, origins) - own[:, None]
+    least = np.full((len(origins), len(centers)), np.inf)
+    for members in _members(cell):
+        least[:, cell[members[0]]] = differences[members].min(axis=0)
+    return least
 
-class CellIndex:
-    """The `entries` of a non-empty table, each in the `cell` of its nearest center.
 
-    Of rows with equal vectors only the first `k` by `key` are kept, since no other copy can be
-    among a query's `k` nearest.
-    """
+class Partition(NamedTuple):
+    """The centers of some cells, and their `margins` as seen from some origins."""
+
+    origins: np.ndarray
+    centers: np.ndarray
+    margins: np.ndarray
+
+    def within(self, queries: np.ndarray, bounds: np.ndarray, reach: float = 1.0) -> np.ndarray:
+        """Which cells may hold a point within each query's bound on the squared distance."""
+        to_origins = vectors.squared_distances(queries, self.origins)
+        to_centers = vectors.squared_distances(queries, self.centers)
+        origin = to_origins.argmin(axis=1)
+        largest = max(vectors.squared_norms(side).max() for side in (self.origins, self.centers))
+        slack = _ARITHMETIC_SLACK * (vectors.squared_norms(queries)[:, None] + largest + 1e-300)
+        gaps = self.margins[origin] + to_centers - to_origins.min(axis=1, keepdims=True)
+        used, place = np.unique(origin, return_inverse=True)
+        spans = vectors.squared_distances(self.origins[used], self.centers)[place] + slack
+        return gaps <= 2 * reach * np.sqrt(spans * bounds[:, None]) + slack
+
+
+def _members(cell: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(cell, kind="stable")
+    edges = [0, *(np.flatnonzero(np.diff(cell[order])) + 1), len(cell)]
+    return [order[start:end] for start, end in pairwise(edges)]
 
-    def __init__(self, table: DataFrame, key: Sequence[str], k: int, n_rows: int, n_cells: int):
-        self.key, self.k = list(key), k
-        self.centers = clusters.seed_centers(table, key, min(max(n_cells, 1), MAX_CELLS), n_rows)
-        # Spark applies the limit on the rank ahead of the shuffle, which disarms a hot vector.
-        copies = Window.partitionBy("vector").orderBy(*key)
-        numbered = _placed(table, self.centers).withColumn("_copy", F.row_number().over(copies))
-        self.entries = checkpoint(numbered.where(F.col("_copy") <= k).drop("_copy"))
-        self.sizes = self._count_by_cell(self.entries)
-
-    def _count_by_cell(self, frame: DataFrame) -> np.ndarray:
-        counts = np.zeros(len(self.centers), np.int64)
-        for cell, count in frame.groupBy("cell").count().collect():
-            counts[cell] = count
-        return counts
-
-    @cached_property
-    def _margins(self) -> np.ndarray:
-        """At [i, j], the least of d(p, center i)**2 - d(p, center j)**2 for p in cell j."""
-        centers = self.centers
-        shape = (len(centers), len(centers))
-
-        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[vectors.Arrays]:
-            least = np.full(shape, np.inf)
-            for batch in batches:
-                cell = batch["cell"].to_numpy()
-                distances = vectors.squared_distances(vectors.to_matrix(batch["vector"]), centers)
-                np.minimum.at(least, cell, distances - distances[np.arange(len(cell)), cell, None])
-            yield {"margins": least}
-
-        entries = self.entries.select("cell", "vector")
-        totals = vectors.reduce_arrays(entries, summarize, {"margins": shape}, np.minimum)
-        return totals["margins"].T
-
-    def nearest_cells(self, queries: DataFrame, n_probes: int) -> DataFrame:
-        """Each `query` with its `vector` and nearest `cells`: `n_probes`, or enough to hold `k`."""
-        centers, sizes, k = self.centers, self.sizes, self.k
-
-        @F.arrow_udf("vector binary, cells array<int>")
-        def nearest(embeddings: pa.Array) -> pa.Array:
-            points = vectors.to_matrix(embeddings)
-            order = vectors.squared_distances(points, centers).argsort(axis=1)
-            held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            is_taken = (np.arange(len(centers)) < n_probes) | (held_before < k)
-            cells = vectors.to_lists(order[is_taken].astype(np.int32), is_taken.sum(axis=1))
-            packed = vectors.to_packed(points)
-            return pa.StructArray.from_arrays([packed, cells], ["vector", "cells"])
-
-        return queries.withColumn("probe", nearest("embedding")).select("query", "probe.*")
-
-    def cells_within(self, bound: Column, visited: Column) -> Column:
-        """The cells not yet `visited` that may hold an entry within the squared distance `bound`.
-
-        Take the line from the query's first visited center to another cell's center. That cell's
-        entries all lie beyond a known point on it, and if the query is further than the bound
-        from that point along the line, it is further than the bound from all of them.
-        """
-        centers, margins, is_filled = self.centers, self._margins, self.sizes > 0
-
-        @F.arrow_udf("array<int>")
-        def within(packed: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
-            queries, n_seen = vectors.to_matrix(packed), np.diff(seen.offsets)
-            seen_cells, rows = seen.flatten().to_numpy(), np.arange(len(queries))
-            home = seen_cells[np.cumsum(n_seen) - n_seen]
-            distances = vectors.squared_distances(queries, centers)
-            scale = vectors.squared_norms(queries)[:, None] + vectors.squared_norms(centers).max()
-            slack = _ARITHMETIC_SLACK * scale
-            gaps = margins[home] + distances - distances[rows, home, None]
-            spans = vectors.squared_distances(centers, centers)[home] + slack
-            # A missing bound arrives as NaN, which rules out nothing.
-            reach = 2 * np.sqrt(spans * bounds.to_numpy(zero_copy_only=False)[:, None])
-            is_probed = is_filled & ~(gaps > reach + slack)
-            is_probed[np.repeat(rows, n_seen), seen_cells] = False
-            return vectors.to_lists(is_probed.nonzero()[1].astype(np.int32), is_probed.sum(axis=1))
-
-        return within("vector", bound, visited)
-
-    def join(
-        self,
-        probes: DataFrame,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType | str,
-        tile_rows: int = TILE_ROWS,
-    ) -> DataFrame:
-        """Call `compare` on tiles of queries and entries, so that each query meets its cells once.
-
-        `probes` has `query`, `vector` and the array `cells`; it is read twice. Cells that no query
-        asks for are not shuffled.
-        """
-        spark = probes.sparkSession
-        visits = probes.withColumn("cell", F.explode("cells")).drop("cells")
-        demand = self._count_by_cell(visits)
-        blocks, lanes = -(-self.sizes // tile_rows), -(-demand // tile_rows)
-        busy = np.flatnonzero(blocks * lanes).astype(np.int32)
-        # One row per cell, so no more than MAX_CELLS rows are broadcast.
-        layout = pa.table({"cell": busy, "blocks": blocks[busy], "lanes": lanes[busy]})
-        n_moved = int(demand @ blocks + self.sizes @ lanes)
-        cores = parallelism(spark)
-        n_tasks = min(max(n_moved // tile_rows, cores), _MOST_TASKS_PER_CORE * cores)
-
-        def tiles(side: DataFrame, key: Sequence[str], dealt: str, repeated: str) -> GroupedData:
-            return (
-                side.join(F.broadcast(spark.createDataFrame(layout)), "cell")
-                .withColumn(dealt, F.pmod(random_bits(dealt, key), F.col(f"{dealt}s")))
-                .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(f"{repeated}s") - 1)))
-                .repartition(n_tasks, "cell", "block", "lane")
-                .groupBy("cell", "block", "lane")
-            )
-
-        queries = tiles(visits, ["query"], dealt="lane", repeated="block")
-        entries = tiles(self.entries, self.key, dealt="block", repeated="lane")
-        return queries.cogroup(entries).applyInArrow(compare, schema)
+
+def _centers(points: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return np.array([points[members].mean(axis=0, dtype=float) for members in _members(cell)])
+
+
+def divide(points: np.ndarray) -> np.ndarray:
+    """Number n points by compact cells, of which there are about twice the root of n."""
+    centers = points[:: max(math.isqrt(len(points)) // 2, 1)]
+    for _ in range(_REFINEMENTS):
+        nearest = vectors.squared_distances(points, centers).argmin(axis=1)
+        cell = np.unique(nearest, return_inverse=True)[1]
+        centers = _centers(points, cell)
+    return cell
+
+
+def search(
+    queries: np.ndarray, bounds: np.ndarray, points: np.ndarray, cell: np.ndarray, k: int
+) -> Found:
+    """Each query's `k` nearest points of a divided block, but none beyond its bound.
+
+    The queries are divided too, so that each has an origin close by. A query looks into its nearest
+    cell first, which tightens its bound for the others. Ties go to the earlier point.
+    """
+    centers, cell_members = _centers(points, cell), _members(cell)
+    origins, bounds = _centers(queries, divide(queries)), bounds.copy()
+    partition = Partition(origins, centers, margins(points, cell, origins, centers))
+    home = vectors.squared_distances(queries, centers).argmin(axis=1)
+    is_home = home[:, None] == np.arange(len(centers))
+    hits, n_pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for is_due in (is_home, ~is_home):
+        is_visited = is_due & partition.within(queries, bounds)
+        for members, visits in zip(cell_members, is_visited.T):
+            rows, own = np.flatnonzero(visits), points[members]
+            n_pairs += len(rows) * len(members)
+            rows = rows[vectors.may_reach(queries[rows], own, bounds[rows])]
+            found, distances = vectors.nearest_rows(queries[rows], own, k)
+            hits.append((rows.repeat(found.shape[1]), members[found].ravel(), distances.ravel()))
+            if len(members) >= k:
+                bounds[rows] = np.minimum(bounds[rows], distances[:, -1])
+
+    query, point, distance = map(np.concatenate, zip(*hits))
+    order = np.lexsort((point, distance, query))
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    best = order[(rank < k) & (distance <= bounds[query])[order]]
+    return Found(query[best], point[best], distance[best], n_pairs)

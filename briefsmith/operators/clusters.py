@@ -1,162 +1,49 @@
-"""K-means clustering of the column `embedding`.
+"""K-means clustering of the column `embedding`, seeded and settled on all rows by MLlib."""
 
-Centers are seeded on a sample of bounded size by greedy k-means++ (Arthur and Vassilvitskii, 2007)
-and then settled by Lloyd's passes over all rows. A pass sends back one sum per cluster.
-"""
-
-import logging
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
-from briefsmith.operators import vectors
-from briefsmith.operators.sampling import sample_rows
-
-logger = logging.getLogger(__name__)
+from briefsmith.runtime.session import concurrently
 
 CLUSTERS = 16
 
-_SAMPLE_ROWS = (2048, 32_768)
-_SAMPLE_ROWS_PER_CENTER = 32
-_SAMPLE_PASSES = 12
-_MOST_CENTERS_SPREAD_OUT = 256
-
-
-class Clustering(NamedTuple):
-    """A row belongs to the nearest of `centers`; `means` and `sizes` describe those clusters."""
-
-    centers: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
-
-
-def assign(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest center."""
-    return vectors.nearest_rows(points, centers.astype(np.float32), 1)[0][:, 0]
-
-
-def _cluster_sums(points: np.ndarray, cluster: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    sums, sizes = np.zeros((k, points.shape[1])), np.bincount(cluster, minlength=k)
-    grouped = np.split(points[np.argsort(cluster, kind="stable")], np.cumsum(sizes)[:-1])
-    for number in np.flatnonzero(sizes):
-        sums[number] = grouped[number].sum(axis=0, dtype=np.float64)
-    return sums, sizes
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """The mean of each cluster; an empty cluster keeps its center."""
-    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
 
-
-def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Pick `k` points one by one, each the best of a few draws that favor the far-off ones."""
-    norms = vectors.squared_norms(points)
-    chosen, gaps, candidates = [], np.inf, random.integers(len(points), size=1)
-    while len(chosen) < k:
-        distances = norms[candidates, None] + norms - 2 * points[candidates] @ points.T
-        outcomes = np.clip(distances.astype(np.float64), 1e-30, gaps)
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        gaps = outcomes[best]
-        candidates = random.choice(len(points), size=2 + int(np.log(k)), p=gaps / gaps.sum())
-    return points[chosen]
-
-
-def seed_centers(
-    frame: DataFrame, key: Sequence[str], k: int, n_rows: int, tries: int = 1, seed: int = SEED
-) -> np.ndarray:
-    """Up to `k` centers that fit a sample of the `n_rows` rows: the best of several tries."""
-    size = int(np.clip(_SAMPLE_ROWS_PER_CENTER * k, *_SAMPLE_ROWS))
-    sample = sample_rows(frame, key, size, n_rows, seed).select("embedding").toArrow()
-    points = vectors.to_matrix(sample["embedding"])
-    distinct = points[vectors.first_copies(points, 1)]
-    if len(distinct) <= k:
-        return distinct.astype(np.float64)
-    random = np.random.default_rng(seed)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        if k <= _MOST_CENTERS_SPREAD_OUT:
-            centers = _spread_out(points, k, random)
-        else:
-            centers = random.choice(distinct, size=k, replace=False)
-        for _ in range(_SAMPLE_PASSES):
-            rough = centers.astype(np.float32)
-            scores = vectors.squared_norms(rough) - points @ (2 * rough.T)
-            centers = _means(*_cluster_sums(points, scores.argmin(axis=1), k), centers)
-        return scores.min(axis=1).sum(dtype=np.float64), centers
-
-    return min((attempt() for _ in range(tries)), key=lambda outcome: outcome[0])[1]
-
-
-def _lloyd_pass(frame: DataFrame, previous: np.ndarray, centers: np.ndarray):
-    """The clustering around `centers`, and how many rows `previous` placed differently."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[vectors.Arrays]:
-        for batch in batches:
-            points = vectors.to_matrix(batch["embedding"])
-            cluster = assign(points, centers)
-            sums, sizes = _cluster_sums(points, cluster, len(centers))
-            moved = np.count_nonzero(cluster != assign(points, previous))
-            yield {"sums": sums, "sizes": sizes, "moved": np.array([moved])}
-
-    shapes = {"sums": centers.shape, "sizes": (len(centers),), "moved": (1,)}
-    totals = vectors.reduce_arrays(frame.select("embedding"), summarize, shapes)
-    means = _means(totals["sums"], totals["sizes"], centers)
-    return Clustering(centers, means, totals["sizes"].astype(np.int64)), totals["moved"][0]
+def _with_features(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("_features", array_to_vector(F.col("embedding")))
 
 
 def fit(
-    frame: DataFrame,
-    key: Sequence[str],
-    k: int = CLUSTERS,
-    tolerance: float = 0.01,
-    max_passes: int = 100,
-    seed: int = SEED,
-) -> Clustering:
-    """Cluster until at most a share of `tolerance` of the rows lie nearer to another mean."""
-    n_rows = frame.count()
-    if n_rows == 0:
-        return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64))
-    seeds = seed_centers(frame, key, k, n_rows, tries=4, seed=seed)
-    current, _ = _lloyd_pass(frame, seeds, seeds)
-    for _ in range(max_passes):
-        following, moved = _lloyd_pass(frame, current.centers, current.means)
-        if moved <= tolerance * n_rows:
-            return current
-        current = following
-    logger.warning("The clusters had not settled after %d passes", max_passes)
-    return current
+    frame: DataFrame, k: int = CLUSTERS, max_passes: int = 100, tries: int = 3, seed: int = SEED
+) -> KMeansModel:
+    """The tightest of several clusterings of a non-empty table into at most `k` clusters."""
+    features = _with_features(frame).select("_features")
 
+    def attempt(number: int) -> KMeansModel:
+        # The block solver fails where there are fewer distinct rows than clusters.
+        settings = {"k": k, "maxIter": max_passes, "seed": seed + number, "solver": "row"}
+        return KMeans(featuresCol="_features", predictionCol="cluster", **settings).fit(features)
 
-def membership(centers: np.ndarray, means: np.ndarray | None = None) -> Column:
-    """A struct of the row's `cluster` and its squared `distance` to that cluster's mean."""
-    means = centers if means is None else means
+    models = concurrently(frame.sparkSession, attempt, range(tries))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
-    @F.arrow_udf("cluster int, distance double")
-    def place(embeddings: pa.Array) -> pa.Array:
-        points = vectors.to_matrix(embeddings)
-        cluster = assign(points, centers)
-        distance = np.square(points - means[cluster]).sum(axis=1)
-        return pa.StructArray.from_arrays(
-            [cluster.astype(np.int32), distance], ["cluster", "distance"]
-        )
 
-    return place("embedding")
+def assign(frame: DataFrame, model: KMeansModel) -> DataFrame:
+    """Add the `cluster` of the nearest center."""
+    return model.transform(_with_features(frame)).drop("_features")
 
 
-def mean_table(clustering: Clustering) -> pa.Table:
+def means(assigned: DataFrame) -> DataFrame:
     """One row per cluster that has members: `cluster`, `size` and `mean`."""
-    filled = np.flatnonzero(clustering.sizes)
-    means = clustering.means[filled]
-    return pa.table(
-        {
-            "cluster": filled.astype(np.int32),
-            "size": clustering.sizes[filled],
-            "mean": vectors.to_lists(means.ravel(), np.full(len(filled), means.shape[1])),
-        }
-    )
+    mean = vector_to_array(Summarizer.mean(F.col("_features"))).alias("mean")
+    return _with_features(assigned).groupBy("cluster").agg(F.count("*").alias("size"), mean)
+
+
+def with_distance(assigned: DataFrame, cluster_means: DataFrame) -> DataFrame:
+    """Add the squared `distance` to the mean of the row's cluster. There are at most k means."""
+    gaps = F.zip_with("embedding", "mean", lambda own, mean: own - mean)
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    return assigned.join(F.broadcast(cluster_means), "cluster").withColumn("distance", distance)

@@ -4,10 +4,11 @@ The exact search measures both sides and takes one of three routes, which give t
 
 - A small index is broadcast, and the questions are answered where they lie.
 - A few questions are broadcast, and the index is scanned where it lies.
-- Otherwise both sides meet in k-means cells. A question first visits its nearest cell, which
-  bounds its distances, and then only those cells that could hold something nearer.
+- Otherwise both sides meet in k-means regions. A question first visits its nearest region, which
+  bounds its distances, and then only those regions and cells that could hold something nearer.
 
 Distances are computed on matrices inside tasks, which emit no more than `k` rows per question.
+Unless the index is broadcast, only keys and vectors move until the winners are known.
 """
 
 import logging
@@ -21,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from briefsmith.operators import vectors
-from briefsmith.operators.cells import TILE_ROWS, CellIndex
+from briefsmith.operators import cells, vectors
+from briefsmith.operators.regions import TILE_ROWS, RegionIndex
 from briefsmith.operators.sampling import sample_rows
-from briefsmith.runtime.bounded import MAX_ROWS, is_small
-from briefsmith.runtime.scratch import checkpoint
+from briefsmith.runtime.bounded import MAX_ROWS, is_small, look_up
+from briefsmith.runtime.scratch import checkpoint, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ TOP_K = 3
 RECALL = 0.97
 
 _MOST_QUESTIONS_BROADCAST = 20_000
-_CALIBRATION_QUESTIONS = 1000
+_RECALL_QUESTIONS = 1000
+_REACHES = (0.125, 0.25, 0.35, 0.5, 1.0)
 
 
 def _prepare(entries: pa.Table, key: Sequence[str], k: int) -> tuple[pa.Table, np.ndarray]:
@@ -69,14 +71,10 @@ def _hit_schema(entries: DataFrame) -> StructType:
     return StructType().add("query", "long").add("hit", _hit_type(entries))
 
 
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    """Gather each query's `k` best hits. The limit on the rank applies ahead of the shuffle too."""
-    return (
-        hits.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("hit")))
-        .where(F.col("rank") <= k)
-        .groupBy("query")
-        .agg(F.sort_array(F.collect_list("hit")).alias("neighbors"))
-    )
+def _top(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best hits. The limit on the rank applies ahead of the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("hit"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "hit.*")
 
 
 def _scan(entries: DataFrame, key: Sequence[str], k: int, queries: pa.Table) -> DataFrame:
@@ -101,9 +99,11 @@ class PassageIndex:
     """Passages with an `embedding`, prepared once for any number of searches.
 
     A search replaces the questions' `embedding` by `neighbors`: an array, nearest first, of structs
-    with the `distance` and every other column of the passage. Carrying those columns along avoids
-    a join on the passage, which a popular one would skew. Ties go to the smaller unique `key`, and
-    a question without an embedding gets an empty array.
+    with the `distance` and every other column of the passage. Ties go to the smaller unique `key`,
+    and a question without an embedding gets an empty array.
+
+    With a `cells_path`, the regions and cells that large searches need are kept for later runs.
+    `pairs_compared` counts the distances that those searches compute.
     """
 
     def __init__(
@@ -113,11 +113,15 @@ class PassageIndex:
         k: int = TOP_K,
         max_broadcast_rows: int = MAX_ROWS,
         tile_rows: int = TILE_ROWS,
+        cells_path: str | None = None,
     ):
         others = [column for column in passages.columns if column not in (*key, "embedding")]
         self.passages = passages.select(*key, *others, "embedding")
-        self.key, self.k = list(key), k
+        self.key, self.k, self.cells_path = list(key), k, cells_path
         self.max_broadcast_rows, self.tile_rows = max_broadcast_rows, tile_rows
+        self.pairs_compared = passages.sparkSession.sparkContext.accumulator(0)
+        self.measured_recall: float | None = None
+        self._vectors = passages.select(*key, "embedding")
 
     def search(self, questions: DataFrame, id_column: str = "question_id") -> DataFrame:
         """Find each question's exact nearest passages. `id_column` is a unique integer."""
@@ -126,47 +130,46 @@ class PassageIndex:
         questions = checkpoint(questions)
         queries = self._queries(questions, id_column)
         if is_small(queries, min(self.max_broadcast_rows, _MOST_QUESTIONS_BROADCAST)):
-            few = queries.toArrow()
-            hits = _scan(self.passages.where(F.lit(len(few) > 0)), self.key, self.k, few)
+            best = self._scan_for(queries.toArrow())
         else:
-            hits = self._bounded_probes(queries)
-        return self._attach(questions, id_column, hits)
+            best = self._probe_further(self._probe_nearest(queries), reach=1.0)
+        return self._attach(questions, id_column, checkpoint(best))
 
     def search_approximately(
         self, questions: DataFrame, id_column: str = "question_id", recall: float = RECALL
     ) -> DataFrame:
-        """Find about a share of `recall` of the nearest passages, visiting only a few cells.
+        """Find at least about a share of `recall` of the nearest passages, in far fewer regions.
 
-        How many cells that takes is measured by an exact search for a sample of the questions.
+        Each question decides by its own distances where to look. How far it reaches is raised
+        until some of them have that recall against an exact search, which is logged and left in
+        `measured_recall`.
         """
-        if self._n_passages == 0:
+        if self.passages.isEmpty():
             return self.search(questions, id_column)
         questions = checkpoint(questions)
         queries = self._queries(questions, id_column)
-        cells = self._fine_cells
-        n_probes = self._probes_needed(cells, queries, recall)
-        logger.info("Each question visits %d of %d cells", n_probes, len(cells.centers))
-        probes = checkpoint(cells.nearest_cells(queries, n_probes))
-        return self._attach(questions, id_column, self._probe(cells, probes))
+        sample = sample_rows(queries, ["query"], _RECALL_QUESTIONS, queries.count()).toArrow()
+        exact = self._scan_for(sample).groupBy("query").agg(F.max("distance").alias("limit"))
+        limits = F.broadcast(checkpoint(exact))
+        started = self._probe_nearest(queries)
+        tried = checkpoint(started.join(limits, "query", "left_semi"))
+        is_true = (F.col("distance") <= F.col("limit")).cast("int")
+        for reach in _REACHES:
+            found = self._probe_further(tried, reach).join(limits, "query")
+            self.measured_recall = found.agg(F.avg(is_true)).first()[0]
+            if self.measured_recall is None or self.measured_recall >= recall:
+                break
+        logger.info("The search reaches %.2f, for a recall of %s", reach, self.measured_recall)
+        return self._attach(questions, id_column, checkpoint(self._probe_further(started, reach)))
 
     @cached_property
     def _is_small(self) -> bool:
         return is_small(self.passages, self.max_broadcast_rows)
 
     @cached_property
-    def _n_passages(self) -> int:
-        return self.passages.count()
-
-    @cached_property
-    def _coarse_cells(self) -> CellIndex:
-        # An exact search visits many cells, so each must be worth a question's trip to it.
-        n_cells = math.ceil(2 * self._n_passages / self.tile_rows)
-        return CellIndex(self.passages, self.key, self.k, self._n_passages, n_cells)
-
-    @cached_property
-    def _fine_cells(self) -> CellIndex:
-        n_cells = math.isqrt(self._n_passages)
-        return CellIndex(self.passages, self.key, self.k, self._n_passages, n_cells)
+    def _regions(self) -> RegionIndex:
+        path = self.cells_path or new_folder(self.passages.sparkSession, "cells")
+        return RegionIndex(self._vectors, self.key, self.k, path, self.tile_rows)
 
     def _no_neighbors(self) -> Column:
         return F.array().cast(ArrayType(_hit_type(self.passages)))
@@ -194,53 +197,54 @@ class PassageIndex:
         embedded = questions.where(F.col("embedding").isNotNull())
         return embedded.select(F.col(id_column).cast("bigint").alias("query"), "embedding")
 
-    def _attach(self, questions: DataFrame, id_column: str, hits: DataFrame) -> DataFrame:
-        found = _best(hits, self.k).withColumnRenamed("query", id_column)
+    def _scan_for(self, few: pa.Table) -> DataFrame:
+        return _top(_scan(self._vectors.where(F.lit(len(few) > 0)), self.key, self.k, few), self.k)
+
+    def _attach(self, questions: DataFrame, id_column: str, best: DataFrame) -> DataFrame:
+        """Fetch the other columns for the winners alone, of which one may be very popular."""
+        details = self.passages.drop("embedding")
+        if details.columns != self.key:
+            winners = best.groupBy(*self.key).agg(F.count("*").alias("_wins"))
+            best = look_up(best, details.join(winners, self.key), self.key, weight="_wins")
+        neighbors = F.sort_array(F.collect_list(F.struct("distance", *details.columns)))
+        found = best.groupBy(F.col("query").alias(id_column)).agg(neighbors.alias("neighbors"))
         joined = questions.drop("embedding").join(found, id_column, "left")
         return joined.withColumn("neighbors", F.coalesce("neighbors", self._no_neighbors()))
 
-    def _probe(self, cells: CellIndex, probes: DataFrame) -> DataFrame:
-        """The hits in each query's `cells`, but none beyond its `bound` if it has one."""
-        columns, key, k = cells.entries.drop("cell").columns, self.key, self.k
+    def _probe(self, probes: DataFrame) -> DataFrame:
+        """The hits in each query's `regions`, but none beyond its `bound`."""
+        key, k, pairs_compared = self.key, self.k, self.pairs_compared
 
         def compare(queries: pa.Table, entries: pa.Table) -> pa.Table:
             if len(queries) == 0 or len(entries) == 0:
                 return pa.table({})
-            details, points = _prepare(entries.select(columns), key, k)
-            ids, matrix = queries["query"].to_numpy(), vectors.to_matrix(queries["vector"])
-            bounds = np.full(len(ids), np.inf)
-            if "bound" in queries.column_names:
-                bounds = queries["bound"].fill_null(np.inf).to_numpy()
-                hopeful = vectors.may_reach(matrix, points, bounds)
-                ids, matrix, bounds = ids[hopeful], matrix[hopeful], bounds[hopeful]
-            found, distances = vectors.nearest_rows_of_distinct(matrix, points, k)
-            return pa.table(_hits_within(bounds, ids, details, found, distances))
-
-        return cells.join(probes, compare, _hit_schema(self.passages), self.tile_rows)
-
-    def _bounded_probes(self, queries: DataFrame) -> DataFrame:
-        cells = self._coarse_cells
-        first = checkpoint(cells.nearest_cells(queries, 1))
-        second = checkpoint(
-            first.join(_best(self._probe(cells, first), self.k), "query")
-            .withColumn("bound", F.get("neighbors", self.k - 1)["distance"])
-            .withColumn("cells", cells.cells_within(F.col("bound"), visited=F.col("cells")))
+            entries = entries.sort_by([(name, "ascending") for name in key])
+            asked, points = (vectors.to_matrix(side["vector"]) for side in (queries, entries))
+            bounds, cell = queries["bound"].to_numpy(), entries["cell"].to_numpy()
+            found = cells.search(asked, bounds, points, cell, k)
+            pairs_compared.add(found.n_pairs)
+            hits = _hits(entries.select(key), found.point, found.distance)
+            return pa.table({"query": queries["query"].take(found.query), "hit": hits})
+
+        needed = probes.select("query", "vector", "bound", "regions")
+        return self._regions.join(needed, compare, _hit_schema(self._vectors))
+
+    def _probe_nearest(self, queries: DataFrame) -> DataFrame:
+        """Each query with its nearest `regions`, its `hits` there and the `bound` that they set."""
+        unbounded = F.lit(math.inf)
+        first = checkpoint(self._regions.nearest_regions(queries))
+        best = _top(self._probe(first.withColumn("bound", unbounded)), self.k)
+        found = best.groupBy("query").agg(
+            F.collect_list(F.struct("distance", *self.key)).alias("hits"),
+            F.when(F.count("*") == self.k, F.max("distance")).otherwise(unbounded).alias("bound"),
         )
-        so_far = second.select("query", F.explode("neighbors").alias("hit"))
-        return so_far.union(self._probe(cells, second))
-
-    def _probes_needed(self, cells: CellIndex, queries: DataFrame, recall: float) -> int:
-        sample = sample_rows(queries, ["query"], _CALIBRATION_QUESTIONS, queries.count()).toArrow()
-        if len(sample) == 0:
-            return 1
-        sample = sample.set_column(0, "query", pa.array(np.arange(len(sample))))
-        entries = cells.entries.select(*self.key, "cell", "vector")
-        exact = _best(_scan(entries, self.key, self.k, sample), self.k)
-        wanted = exact.select("query", F.explode("neighbors.cell").alias("cell")).toArrow()
-        distances = vectors.squared_distances(vectors.to_matrix(sample["embedding"]), cells.centers)
-        places = distances.argsort(axis=1).argsort(axis=1)
-        needed = places[wanted["query"].to_numpy(), wanted["cell"].to_numpy()] + 1
-        return int(np.quantile(needed, recall, method="higher"))
+        return checkpoint(first.join(found, "query"))
+
+    def _probe_further(self, started: DataFrame, reach: float) -> DataFrame:
+        further = self._regions.regions_within(F.col("bound"), F.col("regions"), reach)
+        probes = checkpoint(started.drop("hits").withColumn("regions", further))
+        so_far = started.select("query", F.explode("hits").alias("hit"))
+        return _top(so_far.union(self._probe(probes)), self.k)
 
 
 def ranked(found: DataFrame) -> DataFrame:

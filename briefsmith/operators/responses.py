@@ -4,13 +4,17 @@
 `question_id`, `model` and the raw text `decoded`.
 """
 
+from collections import defaultdict
+from itertools import starmap
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions import prompts
 from briefsmith.functions.text import occurrences
 from briefsmith.operators.retrieval import delivered_once
-from briefsmith.operators.running import id_shifts, with_position
+from briefsmith.runtime.running import id_shifts, with_position
 
 MODELS = ("base", "tuned")
 
@@ -62,6 +66,39 @@ def side_by_side(questions: DataFrame, *replies: DataFrame) -> DataFrame:
     return table
 
 
+def _common_subsequence(words: list[str], others: list[str]) -> int:
+    """The length of the longest common subsequence, with a row of its table in one integer."""
+    places = defaultdict(int)
+    for place, word in enumerate(words):
+        places[word] |= 1 << place
+    row = everything = (1 << len(words)) - 1
+    for word in others:
+        matches = row & places[word]
+        row = (row + matches | row - matches) & everything
+    return len(words) - row.bit_count()
+
+
+def with_word_overlap(replies: DataFrame) -> DataFrame:
+    """Replace `expected` by how well `response` matches it: word counts and the ROUGE-L `score`."""
+
+    @F.arrow_udf("int")
+    def n_common(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = ((one.as_py(), other.as_py()) for one, other in zip(left, right))
+        return pa.array(starmap(_common_subsequence, pairs), pa.int32())
+
+    said, expected = (
+        F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+        for name in ("response", "expected")
+    )
+    counts = {
+        "n_expected": F.array_size(expected),
+        "n_response": F.array_size(said),
+        "n_common": n_common(said, expected),
+    }
+    score = F.try_divide(2 * F.col("n_common"), F.col("n_expected") + F.col("n_response"))
+    return replies.withColumns(counts).withColumn("score", F.zeroifnull(score)).drop("expected")
+
+
 def _names_every_section(lowered: Column) -> Column:
     return F.least(*(lowered.contains(section) for section in SWOT_SECTIONS))
 

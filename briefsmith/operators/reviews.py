@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions import draws, labels, text
-from briefsmith.operators.running import first_rows
+from briefsmith.runtime.running import first_rows
 
 KEY = ("review_id",)
 QUOTA = 10_000
@@ -22,6 +22,7 @@ def label(
     reviews: DataFrame,
     score: Column | None = None,
     topic_rules: Sequence[tuple[str, str]] = labels.TOPIC_RULES,
+    default_topic: str = labels.DEFAULT_TOPIC,
 ) -> DataFrame:
     """Clean the `text` of usable reviews and add `topic`, `score` and `sentiment`.
 
@@ -33,7 +34,7 @@ def label(
         .withColumns({"text": text.clean("text"), "score": stars})
         .withColumns(
             {
-                "topic": labels.topic("text", topic_rules),
+                "topic": labels.topic("text", topic_rules, default_topic),
                 "sentiment": labels.rating_sentiment(F.col("score")),
             }
         )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED, random_bits
-from briefsmith.operators.running import hash_shifts, with_position
 from briefsmith.runtime.bounded import broadcast_if_small
+from briefsmith.runtime.running import hash_shifts, with_position
 
 EVAL_SHARE = 0.1
 

@@ -7,6 +7,7 @@ braces, percent signs and backslashes in a review can never be mistaken for mark
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +24,29 @@ _MARK = re.compile(r"\{(\w+)\}")
 _REVIEW_VALUES = ("category", "topic", "snippet")
 
 
+@dataclass(frozen=True)
+class Labelling:
+    """How reviews get their topics, by keyword and name, and their splits, by weight."""
+
+    topic_rules: Sequence[tuple[str, str]] = labels.TOPIC_RULES
+    default_topic: str = labels.DEFAULT_TOPIC
+    split_weights: Mapping[str, float] = field(default_factory=draws.SPLIT_WEIGHTS.copy)
+
+
 def with_inputs(reviews: DataFrame) -> DataFrame:
-    """Add what the wording draws on: `rating_int`, `excerpt` and `snippet`. None is ever null."""
+    """Add what the wording draws on: `rating_int`, `excerpt` and `snippet`. None is ever null.
+
+    Nor are `category` and `topic`, which get a default where they are null or absent.
+    """
+
+    def or_default(name: str, default: str) -> Column:
+        return F.coalesce(name, F.lit(default)) if name in reviews.columns else F.lit(default)
+
     review = text.or_empty("text")
     return reviews.withColumns(
         {
+            "category": or_default("category", labels.DEFAULT_CATEGORY),
+            "topic": or_default("topic", labels.UNKNOWN_TOPIC),
             "rating_int": labels.whole_rating(),
             "excerpt": text.excerpt(review),
             "snippet": text.snippet(review),
@@ -128,13 +147,16 @@ def corpus_rows(
     key: Sequence[str] = KEY,
     score: Column | None = None,
     seed: int = draws.SEED,
+    labelling: Labelling = Labelling(),
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Clean, label and split raw reviews and write one example for each; for streams as well.
 
     Every value depends on the review and its `key` alone, so a review gives the same row whether
-    it comes with the first load, a later delivery or a stream.
+    it comes with the first load, a later delivery or a stream. `extra` names more columns to keep.
     """
-    labelled = review_ops.split(review_ops.label(reviews, score), key, seed=seed)
+    labelled = review_ops.label(reviews, score, labelling.topic_rules, labelling.default_topic)
+    labelled = review_ops.split(labelled, key, labelling.split_weights, seed)
     return with_examples(labelled, catalog, key, seed).select(
         *(column for column in key if column != "category"),
         "category",
@@ -143,4 +165,5 @@ def corpus_rows(
         "sentiment",
         "split",
         "example",
+        *extra,
     )

@@ -4,11 +4,15 @@ In `log`, `entry_id` rises in the order in which a run wrote its entries, and ro
 are repeated deliveries. Steps do not give that order, because a resumed run repeats some.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.functions.labels import finite
-from briefsmith.operators import running
+from briefsmith.runtime import running
 
 
 def _entries(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -87,13 +91,21 @@ def evaluation_gaps(log: DataFrame) -> DataFrame:
     )
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["entry_id"], return_index=True)[1])
+
+
 def run_status(log: DataFrame) -> DataFrame:
     """Per run: progress, latest and best loss, divergence and completion; for streams as well."""
     loss, eval_loss = F.col("loss"), F.col("eval_loss")
     # NaN ranks above infinity in Spark, so this comparison catches both.
     is_broken = F.greatest(F.abs(loss), F.abs(eval_loss)) >= float("inf")
+    needed = log.select("entry_id", "run_id", "step", "loss", "eval_loss", "train_runtime")
+    # A stream drops repeats only after its shuffle, which would send them all to one task.
     return (
-        log.dropDuplicates(["entry_id"])
+        needed.mapInArrow(_first_copies, needed.schema)
+        .dropDuplicates(["entry_id"])
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_entries"),

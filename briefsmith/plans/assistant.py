@@ -1,18 +1,23 @@
 """Queries that route questions, retrieve passages for them and answer them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.jobs import answering
-from briefsmith.jobs.knowledge import stored_index
+from briefsmith.jobs.knowledge import PASSAGE_KEY, spread_passages, stored_index
 from briefsmith.operators import retrieval, tokens
-from briefsmith.operators.inference import EncoderLoader, ModelLoader
+from briefsmith.operators.inference import SERVING, EncoderLoader, ModelLoader, Tagged
 from briefsmith.operators.neighbors import PassageIndex, ranked
 from briefsmith.plans import sql
-from briefsmith.runtime.scratch import new_folder
+from briefsmith.runtime.scratch import checkpoint, new_folder
 from briefsmith.sources.catalog import load_catalog
 from briefsmith.sources.tables import load
-from briefsmith.standins import HashingEncoder, QuotingModel
+from briefsmith.standins import HashingEncoder, QuotingModel, StallingModel
+
+_IMPATIENT = replace(SERVING, timeout_seconds=1, concurrency=4)
+_LONGEST_ANSWERED_PROMPT = 4096
 
 _HITS = """asked AS (SELECT DISTINCT question_id, question, embedding FROM questions),
 hits AS (
@@ -147,6 +152,36 @@ def answer_questions(
     )
 
 
+def refresh_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rehearse a change of index: answer, add passages, and renew the outdated and failed answers.
+
+    The first run searches the documents' passages that have a stored vector, with a model that
+    hangs on long prompts. The second also searches the table `passages`. Each reply tells its run.
+    """
+    output, persona = output or new_folder(spark, "answers"), _persona(spark, data_dir)
+    questions = load(spark, data_dir, "questions")
+    cut = spread_passages(load(spark, data_dir, "knowledge_files"))
+    own = load(spark, data_dir, "knowledge_vectors").join(cut, list(PASSAGE_KEY))
+    sides = [own.withColumnRenamed("vector_id", "passage_id"), load(spark, data_dir, "passages")]
+    first, second = (
+        side.select(F.lit(origin).alias("origin"), "passage_id", "source", "chunk", "embedding")
+        for origin, side in enumerate(sides)
+    )
+    first = checkpoint(first)
+
+    def run(entries: DataFrame, model: StallingModel) -> DataFrame:
+        index = PassageIndex(entries, key=["origin", "passage_id"])
+        load_model = Tagged(lambda: model, "stalling stand-in")
+        return answering.answer_questions(
+            questions, index, output, persona, load_model, settings=_IMPATIENT
+        )
+
+    before = run(first, StallingModel(1, _LONGEST_ANSWERED_PROMPT))
+    after = run(first.union(second), StallingModel(2))
+    earlier = before.select("question_id", F.col("response").alias("first_response"))
+    return earlier.join(after.drop("routed"), "question_id")
+
+
 def answer_from_documents(
     spark: SparkSession,
     data_dir: str,

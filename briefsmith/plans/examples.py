@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from briefsmith.functions import labels
 from briefsmith.jobs import corpus
 from briefsmith.jobs.intake import DEFAULT_CATEGORIES
 from briefsmith.operators import reviews, synthesis
 from briefsmith.plans import sql
-from briefsmith.runtime import filesystem
 from briefsmith.runtime.scratch import new_folder
-from briefsmith.sources import raw_reviews
 from briefsmith.sources.catalog import Catalog, load_catalog
 from briefsmith.sources.tables import load
 
@@ -19,6 +18,13 @@ FULL_RUN_QUOTA = 50_000
 FIRST_DELIVERY_END = "2024-07-01"
 RATING_FREE_TASKS = ("full_swot", "swot_strengths", "competitor_compare")
 
+FEEDBACK_LABELLING = synthesis.Labelling(
+    topic_rules=(("refund", "Returns"), ("support", "Service"), *labels.TOPIC_RULES),
+    default_topic=labels.UNKNOWN_TOPIC,
+    split_weights={"train": 0.6, "val": 0.2, "test": 0.2},
+)
+FEEDBACK_CATEGORIES = (labels.DEFAULT_CATEGORY, "Clearance", "Home_Improvement")
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthesis.with_inputs(reviews.label(load(spark, data_dir, "reviews", spread=True)))
@@ -46,19 +52,36 @@ def build_corpus(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Every delivered category is requested along with the default ones, at 50,000 lines each.
     """
-    output = output or new_folder(spark, "corpus")
-    raw_root = filesystem.join(output, raw_reviews.RAW_FOLDER)
-    delivered = raw_reviews.land(load(spark, data_dir, "review_lines"), raw_root)
-    return corpus.build_corpus(
-        spark,
-        raw_root,
-        [*delivered, *DEFAULT_CATEGORIES],
-        filesystem.join(output, "corpus"),
+    return corpus.land_and_build(
+        load(spark, data_dir, "review_lines"),
+        DEFAULT_CATEGORIES,
+        output or new_folder(spark, "corpus"),
         load_catalog(spark, data_dir),
         FULL_RUN_QUOTA,
     ).examples
 
 
+def import_feedback_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    labelling: synthesis.Labelling = FEEDBACK_LABELLING,
+    categories: Sequence[str] = FEEDBACK_CATEGORIES,
+) -> DataFrame:
+    """Make a profiled corpus of loose feedback records, under a caller's own topics and splits.
+
+    The raw lines count as one delivery, so the folders that they came in play no part.
+    """
+    lines = load(spark, data_dir, "review_lines", spread=True).drop("category")
+    output = output or new_folder(spark, "feedback-corpus")
+    built = corpus.import_feedback(
+        lines, output, load_catalog(spark, data_dir), labelling, categories
+    )
+    return built.examples.select(
+        "line_id", "category", "topic", "rating_int", "split", "example", "profiled_as"
+    )
+
+
 def extend_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow a stored corpus from the first half-year's reviews to all, without doubling any.
 

@@ -8,7 +8,7 @@ from briefsmith.operators.inference import ModelLoader
 from briefsmith.plans import sql
 from briefsmith.runtime.scratch import new_folder
 from briefsmith.sources.tables import load
-from briefsmith.standins import HeadEchoModel, RepeatingModel, TailEchoModel
+from briefsmith.standins import HeadEchoModel, LeadEchoModel, RepeatingModel, TailEchoModel
 
 _NUMBERED = """numbered AS (
     SELECT question_id, row_number() OVER (ORDER BY question_id) AS example_no, question
@@ -20,12 +20,13 @@ def batch_generate(
     data_dir: str,
     output: str | None = None,
     load_model: ModelLoader = RepeatingModel,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Complete every question as a prompt, resumably, with a failed prompt becoming a value."""
     asked = responses.evaluation_questions(load(spark, data_dir, "questions"))
     requests = asked.withColumnRenamed("question", "prompt")
     output = output or new_folder(spark, "replies")
-    return answering.generate_responses(requests, output, load_model)
+    return answering.generate_responses(requests, output, load_model, retry_failed=retry_failed)
 
 
 BATCH_GENERATE_SQL = f"""
@@ -58,6 +59,17 @@ SELECT question_id, example_no, '### Instruction:\n' || question || '\n\n### Res
 FROM numbered"""
 
 
+def grade_heldout_replies(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_model: ModelLoader = LeadEchoModel,
+) -> DataFrame:
+    """Score a model's reply to every validation and test example against the corpus's response."""
+    held_out = load(spark, data_dir, "examples").where("split IN ('val', 'test')")
+    return answering.grade_replies(held_out, output or new_folder(spark, "grades"), load_model)
+
+
 def extract_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the model's reply out of each raw decoded output, dropping the echoed prompt."""
     return responses.extract(load(spark, data_dir, "model_outputs"))

@@ -1,4 +1,7 @@
-"""Backfills: each query sends a whole table through a streaming job, in several batches."""
+"""Backfills: each query sends a whole table through a streaming job, in several batches.
+
+With an `output` path, a query that was stopped resumes there when it is called again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +14,17 @@ from briefsmith.streaming import assistant, reviews, training
 from briefsmith.streaming.runner import backfill
 
 
-def stream_build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_build_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn reviews into examples as they arrive, appending each to the corpus exactly once."""
     catalog = load_catalog(spark, data_dir)
-    return backfill(spark, data_dir, "reviews", reviews.corpus_examples, catalog)
+    return backfill(spark, data_dir, "reviews", reviews.corpus_examples, catalog, output=output)
 
 
-def stream_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep counts and lengths by category, topic and sentiment current while raw lines arrive."""
-    return backfill(spark, data_dir, "review_lines", reviews.review_profile)
+    return backfill(spark, data_dir, "review_lines", reviews.review_profile, output=output)
 
 
 STREAM_REVIEW_PROFILE_SQL = f"""
@@ -31,9 +36,11 @@ FROM (SELECT *, lower(trim(text, ' ')) AS cleaned FROM parsed WHERE text IS NOT
 GROUP BY ALL"""
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain daily sentiment counts per category, correcting past days for late reviews."""
-    return backfill(spark, data_dir, "reviews", reviews.daily_sentiment)
+    return backfill(spark, data_dir, "reviews", reviews.daily_sentiment, output=output)
 
 
 STREAM_DAILY_SENTIMENT_SQL = f"""
@@ -44,9 +51,11 @@ SELECT category, reviewed_at::date AS day,
 FROM labelled WHERE reviewed_at IS NOT NULL GROUP BY category, day"""
 
 
-def stream_category_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_quota(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Admit arriving reviews until their category has 10,000, and count those turned away."""
-    return backfill(spark, data_dir, "reviews", reviews.category_quota)
+    return backfill(spark, data_dir, "reviews", reviews.category_quota, output=output)
 
 
 STREAM_CATEGORY_QUOTA_SQL = """
@@ -56,25 +65,32 @@ FROM reviews GROUP BY category"""
 
 
 def stream_answer_questions(
-    spark: SparkSession, data_dir: str, load_model: ModelLoader = QuotingModel
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_model: ModelLoader = QuotingModel,
 ) -> DataFrame:
     """Answer questions as they arrive, once each even if they are delivered twice."""
     index = stored_index(spark, data_dir)
     persona = load_catalog(spark, data_dir, templates=False).persona("serving")
-    return backfill(spark, data_dir, "questions", assistant.answers, index, persona, load_model)
+    job = (assistant.answers, index, persona, load_model)
+    return backfill(spark, data_dir, "questions", *job, output=output)
 
 
-def stream_knowledge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_knowledge_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a passage table in step with uploads and removals that arrive out of order."""
-    return backfill(spark, data_dir, "knowledge_uploads", assistant.knowledge_uploads)
+    job = assistant.knowledge_uploads
+    return backfill(spark, data_dir, "knowledge_uploads", job, output=output)
 
 
 STREAM_KNOWLEDGE_UPLOADS_SQL = f"WITH {sql.LATEST_UPLOADS} {sql.passages_of('latest')}"
 
 
-def stream_loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loss_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow fine-tuning runs live: progress, latest and best loss, divergence and completion."""
-    return backfill(spark, data_dir, "trainer_log", training.loss_monitor)
+    return backfill(spark, data_dir, "trainer_log", training.loss_monitor, output=output)
 
 
 STREAM_LOSS_MONITOR_SQL = """
@@ -86,9 +102,11 @@ SELECT run_id, count(DISTINCT entry_id) AS n_entries, arg_max(step, entry_id) AS
 FROM trainer_log GROUP BY run_id"""
 
 
-def stream_pair_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pair base and tuned replies as soon as both have arrived, and update the pair on a retry."""
-    return backfill(spark, data_dir, "model_outputs", training.response_pairs)
+    return backfill(spark, data_dir, "model_outputs", training.response_pairs, output=output)
 
 
 STREAM_PAIR_RESPONSES_SQL = f"""

@@ -43,6 +43,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` has been completed."""
+    return exists(spark, join(folder, SUCCESS_MARKER))
+
+
 def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below `folder` that fit a glob pattern."""
     system, location = _locate(spark, join(literal(folder), pattern))
@@ -55,6 +60,13 @@ def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [path.rsplit("/", 1)[1] for path in matches(spark, folder, pattern)]
 
 
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The path and size of each file that Spark would read in a folder, in name order."""
+    system, location = _locate(spark, join(literal(folder), "[^_.]*"))
+    files = (status for status in system.globStatus(location) or () if status.isFile())
+    return sorted((status.getPath().toString(), status.getLen()) for status in files)
+
+
 def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """The stored size of files and folders."""
     located = (_locate(spark, path) for path in paths)

@@ -10,6 +10,11 @@ from briefsmith.runtime import filesystem
 from briefsmith.runtime.session import concurrently
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def constant(spark: SparkSession, *columns: Column) -> DataFrame:
     """The rows that literal columns, exploded or not, make on their own."""
     return spark.range(0, 1, numPartitions=1).select(*columns)
@@ -27,7 +32,7 @@ def save(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(str(path))
     stored = frame.sparkSession.read.schema(frame.schema).parquet(filesystem.literal(path))
-    return stored.select(*frame.columns) if partition_by else stored
+    return stored.select(*map(named, frame.columns)) if partition_by else stored
 
 
 def save_all(

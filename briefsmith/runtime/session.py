@@ -36,6 +36,14 @@ def get_session(
     return builder.getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which other jobs in it do not notice."""
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

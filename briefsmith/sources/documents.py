@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime.session import tasks_for
+
+# What opening and reading one file is taken to cost when the list is dealt out to tasks.
+_TYPICAL_BYTES = 64 << 10
 
 
 def _read(system: fs.FileSystem, folder: str, name: str) -> str | None:
@@ -33,7 +37,9 @@ def read_documents(listed: DataFrame, folder: str) -> DataFrame:
                 text = pa.array([_read(system, base, name)], pa.string())
                 yield pa.record_batch({"source": [name], "text": text})
 
-    return listed.select("source").mapInArrow(read, "source string, text string")
+    names = listed.select("source")
+    n_tasks = tasks_for(listed.sparkSession, names.count() * _TYPICAL_BYTES)
+    return names.repartition(n_tasks).mapInArrow(read, "source string, text string")
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:

@@ -31,14 +31,17 @@ def land(lines: DataFrame, root: str, file_bytes: int = FILE_BYTES) -> dict[str,
     is a job of its own, so that one can fail alone. The result maps each category to the reason
     why it failed, or to None.
     """
-    lines = lines.select("line_id", "category", "line")
-    sized = lines.groupBy("category").agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+    # Large deliveries are staged by a hash of the category, since its name may be unwritable.
+    lines = lines.select("line_id", "category", "line", F.hash("category").alias("bucket"))
+    n_bytes = F.sum(F.octet_length("line") + 1).alias("n_bytes")
+    sized = lines.groupBy("category", "bucket").agg(n_bytes)
     folders = collect_few(sized, "category folders")
     if sum(folder.n_bytes for folder in folders) > file_bytes:
-        lines = partitioned_copy(lines, "category")
+        lines = partitioned_copy(lines, "bucket")
 
     def write(folder: Row) -> tuple[str, str | None]:
-        own = lines.where(F.col("category") == folder.category)
+        staged = lines.where(F.col("bucket") == folder.bucket)
+        own = staged.where(F.col("category") == folder.category)
         n_files = min(math.ceil(folder.n_bytes / file_bytes), _MOST_FILES)
         ranges = own.repartitionByRange(n_files, "line_id") if n_files > 1 else own.coalesce(1)
         writer = ranges.sortWithinPartitions("line_id").select("line").write.mode("overwrite")

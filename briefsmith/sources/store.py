@@ -2,14 +2,19 @@
 
 Each write is a numbered subfolder, and counts only once Spark has marked it finished. A job that
 stops halfway therefore leaves the table as it was, and repeating a numbered write does nothing.
-A write costs as much as the rows it changes, whatever the size of the table. One job at a time
-may write to a table.
+One job at a time may write to a table.
+
+The cost of a batch does not follow the age of the table. Every 16 batches are folded into a
+snapshot, every 16 of those into a larger one, and so on, so a row is rewritten a logarithmic number
+of times. Which folders are live follows from the number of batches, so none are ever listed. Large
+snapshots are divided by a hash of the key, and a lookup opens only the buckets of its own keys.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,8 +23,8 @@ from briefsmith.runtime.bounded import broadcast_if_small
 
 SMALL_TABLE_BYTES = 64 << 20
 
-_BATCH = "batch"
-_SNAPSHOT = "snapshot"
+_MOST_BUCKETS = 1 << 16
+_LAST_BATCH_IN_PATH = r"-([0-9]+)/(?:n_buckets=[0-9]+/key_bucket=[0-9]+/)?[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -27,84 +32,127 @@ class BatchTable:
     """A table at `path`.
 
     Without a `key`, batches are appended. With one, the rows that a batch holds for a key replace
-    all earlier rows of that key, and `compact_after` batches are folded into a snapshot. Key
-    columns must not be null.
+    all earlier rows of that key; key columns must not be null. Folders that a snapshot supersedes
+    are left in place, and their `_SUCCESS` markers must stay.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     key: Sequence[str] = ()
-    compact_after: int = 64
+    compact_after: int = 16
+    bucket_bytes: int = 8 << 20
 
     def next_batch(self) -> int:
-        """The number of the next write, counted from 0."""
-        return max((number for number, _ in self._finished()), default=-1) + 1
+        """The number of the next write, counted from 0. Batches have no gaps, so it is bisected."""
+
+        def is_missing(number: int) -> bool:
+            return not self._is_finished(self._folder(number, number + 1))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Store rows as the next batch or as number `batch`; false if that was already stored."""
         next_batch = self.next_batch()
-        if batch is not None and batch < next_batch:
-            return False
-        self._write(rows, next_batch if batch is None else batch, _BATCH)
-        if self.key and len(self._live_folders()) > self.compact_after:
-            self.compact()
-        return True
+        batch = next_batch if batch is None else batch
+        for number in range(next_batch, batch + 1):
+            own = rows if number == batch else rows.limit(0)
+            self._write(own, self._folder(number, number + 1))
+            self._compact(number + 1)
+        return batch >= next_batch
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before batch number `before`."""
-        folders = self._live_folders(before)
-        if not self.key or len(folders) < 2:
-            return self._scan(folders)
-        # The oldest folder holds the bulk. It is only filtered, by the keys that changed later.
-        key = list(self.key)
-        bulk = self._scan(folders[:1])
-        number = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/[^/]*\z", 1)
-        changes = self._scan(folders[1:]).withColumn("_batch", number)
-        latest = changes.groupBy(*key).agg(F.max("_batch").alias("_batch"))
-        changed = changes.join(latest, [*key, "_batch"], "left_semi").select(*bulk.columns)
-        return bulk.join(latest, key, "left_anti").select(*bulk.columns).union(changed)
+        end = self.next_batch() if before is None else min(before, self.next_batch())
+        return self._latest([[folder] for folder in self._live_folders(0, end)])
 
-    def history(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that match `keys`, along with those they replaced since the snapshot.
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `keys`.
 
         A large table is narrowed down in its scan, so that a small update does not shuffle it.
         """
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        if not folders or filesystem.size_in_bytes(self.spark, [self.path]) <= SMALL_TABLE_BYTES:
-            return rows
-        return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
-
-    def compact(self) -> None:
-        """Fold all batches into one snapshot. Older folders are left, but no longer read."""
-        if len(self._live_folders()) > 1:
-            self._write(self.read(), self.next_batch() - 1, _SNAPSHOT)
+        keys = keys.select(*self.key).to(self._scan([]).select(*self.key).schema)
+        paths = self._paths_for(keys, self._live_folders(0, self.next_batch()))
+        if filesystem.size_in_bytes(self.spark, sum(paths, [])) > SMALL_TABLE_BYTES:
+            keys = broadcast_if_small(keys.distinct())
+        return self._latest(paths, keys)
 
-    def _folder(self, number: int, kind: str) -> str:
-        return filesystem.join(self.path, f"{kind}-{number:010d}")
+    def _folder(self, start: int, end: int) -> str:
+        kind = "batch" if end - start == 1 else f"snapshot-{start:010d}"
+        return filesystem.join(self.path, f"{kind}-{end - 1:010d}")
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").options(**filesystem.MARK_SUCCESS)
-        writer.parquet(self._folder(number, kind))
+    def _is_finished(self, folder: str) -> bool:
+        return filesystem.is_finished(self.spark, folder)
 
-    def _finished(self) -> list[tuple[int, str]]:
-        pattern = f"{{{_BATCH},{_SNAPSHOT}}}-*/{filesystem.SUCCESS_MARKER}"
-        markers = filesystem.matches(self.spark, self.path, pattern)
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return sorted((int(number), kind) for kind, number in names)
+    def _snapshot_sizes(self, end: int) -> list[int]:
+        """How many batches a snapshot that ends there may hold, largest first."""
+        sizes = (self.compact_after**level for level in range(end.bit_length(), 0, -1))
+        return [size for size in sizes if end % size == 0]
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
+    def _live_folders(self, start: int, end: int) -> list[str]:
         folders = []
-        for number, kind in self._finished():
-            if before is not None and number >= before:
-                break
-            if kind == _SNAPSHOT:
-                folders = []
-            folders.append(self._folder(number, kind))
+        while end > start:
+            sizes = self._snapshot_sizes(end)
+            size = next((n for n in sizes if self._is_finished(self._folder(end - n, end))), 1)
+            folders.insert(0, self._folder(end - size, end))
+            end -= size
         return folders
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+
+    def _paths_for(self, keys: DataFrame, folders: list[str]) -> list[list[str]]:
+        """For each folder, the parts of it that can hold the keys."""
+        layouts = [filesystem.names(self.spark, folder, "n_buckets=*") for folder in folders]
+        hashes = keys.select(self._bucket(_MOST_BUCKETS)).distinct()
+        wanted = hashes.collect() if any(layouts) else []
+
+        def buckets(folder: str, layout: str) -> list[str]:
+            numbers = sorted({number % int(layout.partition("=")[2]) for (number,) in wanted})
+            paths = (filesystem.join(folder, layout, f"key_bucket={number}") for number in numbers)
+            return [path for path in paths if filesystem.exists(self.spark, path)]
+
+        return [buckets(one, *layout) if layout else [one] for one, layout in zip(folders, layouts)]
+
+    def _compact(self, end: int) -> None:
+        if not (sizes := self._snapshot_sizes(end)):
+            return
+        folders, target = self._live_folders(end - sizes[0], end), self._folder(end - sizes[0], end)
+        rows = self._latest([[folder] for folder in folders])
+        n_filled = filesystem.size_in_bytes(self.spark, folders) // self.bucket_bytes
+        if not (self.key and n_filled):
+            self._write(rows.hint("rebalance"), target)
+            return
+        n_buckets = min(1 << n_filled.bit_length(), _MOST_BUCKETS)
+        layout = {"n_buckets": F.lit(n_buckets), "key_bucket": self._bucket(n_buckets)}
+        self._write(rows.withColumns(layout).hint("rebalance", "key_bucket"), target, *layout)
+
+    @staticmethod
+    def _write(rows: DataFrame, folder: str, *partition_by: str) -> None:
+        writer = rows.write.mode("overwrite").options(**filesystem.MARK_SUCCESS)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+
+    def _latest(self, paths: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        """The rows that count, given the paths to read of each folder from the oldest on."""
+        key, later = list(self.key), sum(paths[1:], [])
+        if not key or not later:
+            return self._scan(sum(paths, []), keys)
+        # The oldest folder holds the bulk. It is only filtered, by the keys that changed later.
+        bulk = self._scan(paths[0], keys)
+        number = F.regexp_extract("_metadata.file_path", _LAST_BATCH_IN_PATH, 1).alias("_batch")
+        changes = self._scan(later, keys, number)
+        latest = changes.groupBy(*key).agg(F.max("_batch").alias("_batch"))
+        changed = changes.join(latest, [*key, "_batch"], "left_semi").select(*bulk.columns)
+        return bulk.join(latest, key, "left_anti").select(*bulk.columns).union(changed)
+
+    def _scan(self, paths: list[str], keys: DataFrame | None = None, *extra: Column) -> DataFrame:
+        if not paths:
             return frames.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, folders))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(filesystem.literal, paths)).select("*", *extra)
+        if keys is None:
+            return rows
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)

@@ -22,6 +22,10 @@ SCHEMAS = {
     "passages": (
         "passage_id bigint, source string, chunk_no int, chunk string, embedding array<float>"
     ),
+    "knowledge_vectors": "vector_id bigint, source string, chunk_no int, embedding array<float>",
+    "judged_questions": (
+        "judged_id bigint, question string, sources array<string>, embedding array<float>"
+    ),
     "questions": (
         "question_id bigint, asked_at timestamp_ntz, question string, embedding array<float>"
     ),

@@ -4,8 +4,10 @@ The lines of a folder are ordered by file name and then by place in the file. Sp
 splits; counting the lines of each split gives every line its number without shuffling any.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 
 from briefsmith.runtime import filesystem, frames
 from briefsmith.runtime.bounded import broadcast_if_small, collect_few
+from briefsmith.runtime.running import with_position
 from briefsmith.runtime.scratch import checkpoint
 from briefsmith.runtime.session import parallelism
 
 _LEAST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 1 << 14, 1 << 18
+_MOST_GROWTH = 4
 _SCHEMA = "folder string, file_name string, file_size bigint, split_start bigint, line string"
 _FILE = ["folder", "file_name"]
 _SPLIT = [*_FILE, "split_start"]
@@ -52,20 +56,52 @@ def located(scan: DataFrame) -> DataFrame:
     )
 
 
-def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per split, with the number of its folder's lines that come `_before` it."""
+def read_leading_files(
+    spark: SparkSession, root: str, folders: Sequence[str], n_lines: int, counts: Column
+) -> tuple[DataFrame, int]:
+    """The lines that `counts` in the files with each folder's first `n_lines`, and their bytes.
+
+    Files are opened in name order: one at first, and then as many as the lines seen so far suggest,
+    but never more than a few times what has been read. The other files are not opened at all.
+    """
+
+    def lines_of(files: Iterable[tuple[str, int]]) -> DataFrame:
+        paths = [filesystem.literal(path) for path, _ in files]
+        return located(spark.read.text(paths)) if paths else frames.empty(spark, _SCHEMA)
+
+    waiting = {name: filesystem.data_files(spark, filesystem.child(root, name)) for name in folders}
+    taken, n_found, n_bytes = [], Counter(), Counter()
+    while waiting:
+        batches = {}
+        for name, files in waiting.items():
+            growth = min((n_lines - n_found[name]) / max(n_found[name], 1), _MOST_GROWTH)
+            ends = list(accumulate(size for _, size in files))
+            batches[name] = files[: max(bisect_right(ends, growth * n_bytes[name]), 1)]
+            n_bytes[name] += sum(size for _, size in batches[name])
+            taken += batches[name]
+        rests = {name: files[len(batches[name]) :] for name, files in waiting.items()}
+        # A folder's last files need no count, as nothing depends on it.
+        if to_count := [file for name in batches if rests[name] for file in batches[name]]:
+            tallies = lines_of(to_count).where(counts).groupBy("folder").count()
+            n_found.update(dict(tallies.collect()))
+        waiting = {name: rest for name, rest in rests.items() if rest and n_found[name] < n_lines}
+    return lines_of(taken).where(counts), n_bytes.total()
+
+
+def split_tallies(lines: DataFrame, *aggregates: Column, counts: Column | None = None) -> DataFrame:
+    """One row per split, with the number of its folder's counted lines that come `_before` it."""
     in_order = Window.partitionBy("folder").orderBy("file_name", "split_start")
     return (
         lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("_lines"), *aggregates)
+        .agg((F.count("*") if counts is None else F.count_if(counts)).alias("_lines"), *aggregates)
         .withColumn("_before", F.sum("_lines").over(in_order) - F.col("_lines"))
         .drop("_lines")
     )
 
 
-def leading_splits(lines: DataFrame, n_lines: int) -> DataFrame:
-    """Drop the splits that begin after the first `n_lines` lines of their folder."""
-    surplus = _splits(lines).where(F.col("_before") >= n_lines)
+def leading_splits(lines: DataFrame, n_lines: int, tallies: DataFrame | None = None) -> DataFrame:
+    """Drop the splits that begin after the first `n_lines` lines, going by `split_tallies`."""
+    surplus = (tallies or split_tallies(lines)).where(F.col("_before") >= n_lines)
     ends = surplus.groupBy("folder").agg(F.min(F.struct("file_name", "split_start")))
     by_folder = [
         value
@@ -89,7 +125,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     scans of the same files need not cut them into the same splits.
     """
     stored = checkpoint(lines.withColumn("_row", F.monotonically_increasing_id()))
-    splits = broadcast_if_small(_splits(stored, F.min("_row").alias("_first")))
+    splits = broadcast_if_small(split_tallies(stored, F.min("_row").alias("_first")))
     return (
         stored.join(splits, _SPLIT)
         .withColumn("line_no", F.col("_row") - F.col("_first") + F.col("_before") + 1)
@@ -103,15 +139,13 @@ def original_name(file_name: Column | str) -> Column:
 
 
 def _with_continuations(lines: DataFrame, limit: int) -> DataFrame:
-    long_files = (
-        lines.groupBy(*_FILE)
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_id"))
-        .where(F.col("n_lines") > limit)
-    )
-    part = F.call_function("div", F.col("line_id") - F.col("first_id"), F.lit(limit))
+    sizes = lines.groupBy(*_FILE).count()
+    long_files = broadcast_if_small(sizes.where(F.col("count") > limit).drop("count"))
+    numbered = with_position(lines.join(long_files, _FILE, "left_semi"), _FILE, "line_id")
+    part = F.call_function("div", F.col("position") - 1, F.lit(limit))
     suffix = F.when(part > 0, F.format_string(f"{_CONTINUATION}%020d", part)).otherwise("")
-    marked = lines.join(broadcast_if_small(long_files), _FILE, "left")
-    return marked.withColumn("file_name", F.concat("file_name", suffix))
+    continued = numbered.withColumn("file_name", F.concat("file_name", suffix)).drop("position")
+    return lines.join(long_files, _FILE, "left_anti").unionByName(continued)
 
 
 def write_lines(lines: DataFrame, root: str, lines_per_file: int | None = None) -> None:

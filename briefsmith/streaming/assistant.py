@@ -1,11 +1,15 @@
 """Streams around the assistant: questions to answer, and documents to keep indexed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from briefsmith.jobs.answering import answer_questions, stored_answers
+from pyspark.sql import DataFrame, SparkSession
+
+from briefsmith.functions.labels import RETRIEVAL_KEYWORDS
+from briefsmith.jobs.answering import ANSWER_COLUMNS, store_answers, stored_answers
 from briefsmith.jobs.knowledge import PassageTable
 from briefsmith.operators.inference import EncoderLoader, ModelLoader
 from briefsmith.operators.neighbors import PassageIndex
+from briefsmith.operators.retrieval import route
 from briefsmith.streaming.runner import StreamJob
 
 
@@ -16,18 +20,23 @@ def answers(
     persona: str,
     load_model: ModelLoader,
     load_encoder: EncoderLoader | None = None,
+    keywords: Sequence[str] = RETRIEVAL_KEYWORDS,
 ) -> StreamJob:
     """Append one answer per question.
 
     The stored answers are the only state. A question that is delivered again, however late, or a
     batch that is repeated after a stop, finds its id there and never reaches the model.
     """
+    table = stored_answers(questions.sparkSession, path)
 
     def answer(batch: DataFrame, _number: int) -> None:
-        answer_questions(batch, index, path, persona, load_model, load_encoder)
+        new = route(batch, keywords).join(table.look_up(batch), "question_id", "left_anti")
+        store_answers(new, index, table, persona, load_model, load_encoder)
 
-    table = stored_answers(questions.sparkSession, path)
-    return StreamJob(questions.writeStream.foreachBatch(answer), path, table.read)
+    def read(spark: SparkSession) -> DataFrame:
+        return stored_answers(spark, path).read().select(*ANSWER_COLUMNS)
+
+    return StreamJob(questions.writeStream.foreachBatch(answer), path, read)
 
 
 def knowledge_uploads(
@@ -36,4 +45,4 @@ def knowledge_uploads(
     """Keep a passage table in step with uploads and removals; repeated batches change nothing."""
     table = PassageTable(uploads.sparkSession, path, load_encoder)
     writer = uploads.writeStream.foreachBatch(lambda batch, _number: table.merge(batch))
-    return StreamJob(writer, path, table.read)
+    return StreamJob(writer, path, lambda spark: PassageTable(spark, path, load_encoder).read())

@@ -1,14 +1,16 @@
 """Streams of reviews: into the corpus, into running reports, and through the category quota."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from briefsmith.operators import ingest, review_reports, synthesis
 from briefsmith.operators.reviews import QUOTA, label
-from briefsmith.operators.running import first_rows
 from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import look_up
+from briefsmith.runtime.running import first_rows
 from briefsmith.runtime.scratch import checkpoint
 from briefsmith.sources.catalog import Catalog
 from briefsmith.sources.store import BatchTable
@@ -23,8 +25,8 @@ def corpus_examples(reviews: DataFrame, path: str, catalog: Catalog) -> StreamJo
     """
     rows = synthesis.corpus_rows(reviews, catalog)
 
-    def read() -> DataFrame:
-        return reviews.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    def read(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     writer = rows.writeStream.format("parquet").partitionBy("split").option("path", path)
     return StreamJob(writer, path, read)
@@ -88,11 +90,12 @@ def category_quota(reviews: DataFrame, path: str, quota: int = QUOTA) -> StreamJ
         )
         tallies.write(updated, number)
 
-    def read() -> DataFrame:
+    def read(session: SparkSession) -> DataFrame:
         finished = tallies.next_batch()
-        written = admitted.read(before=finished).groupBy("category").count()
+        written = replace(admitted, spark=session).read(finished).groupBy("category").count()
         return (
-            tallies.read(before=finished)
+            replace(tallies, spark=session)
+            .read(finished)
             .join(written, "category", "left")
             .select("category", "n_seen", F.zeroifnull("count").alias("n_admitted"))
             .withColumn("n_refused", F.col("n_seen") - F.col("n_admitted"))

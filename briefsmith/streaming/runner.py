@@ -1,8 +1,10 @@
 """Starting streams, storing their batches exactly once, and feeding them from tables."""
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from briefsmith.runtime import filesystem, frames
 from briefsmith.runtime.scratch import new_folder
-from briefsmith.runtime.session import SHUFFLE_PARTITIONS, parallelism, tasks_for
+from briefsmith.runtime.session import SHUFFLE_PARTITIONS, parallelism, tasks_for, with_settings
 from briefsmith.sources import tables, text_files
 from briefsmith.sources.store import BatchTable
 
 BACKFILL_BATCHES = 3
 
+# No row is ever too late here, so state only grows. It is kept on disk and off the JVM's heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # By default Spark ignores an arriving file that is dated a week before the newest it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -25,24 +35,24 @@ _LEAST_PARTITION_BYTES = 512 << 10
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a way to `read` what it has stored at `path`.
+    """A stream that is ready to start, and a way for a session to `read` what it has stored.
 
     Progress and state lie inside `path`, so starting the same job on it again resumes the stream.
     """
 
     writer: DataStreamWriter
     path: str
-    read: Callable[[], DataFrame]
+    read: Callable[[SparkSession], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background. `trigger` is passed to `DataStreamWriter.trigger`."""
         writer = self.writer.option("checkpointLocation", filesystem.join(self.path, "_progress"))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, spark: SparkSession | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
-        return self.read()
+        return self.read(spark or SparkSession.active())
 
 
 def upserts(aggregates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
@@ -55,57 +65,67 @@ def upserts(aggregates: DataFrame, path: str, key: Sequence[str]) -> StreamJob:
             frames.run_for_effect(changed)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(writer, path, table.read)
+    return StreamJob(writer, path, lambda spark: replace(table, spark=spark).read())
+
+
+def _parquet_stream(spark: SparkSession, pattern: str, table: str, files_per_batch: int | None):
+    reader = with_settings(spark, STATE_SETTINGS).readStream.options(**_ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(tables.SCHEMAS[table]).parquet(pattern)
 
 
 def arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The stream of Parquet files that arrive in `folder` with the schema of the named table."""
-    reader = spark.readStream.options(**_ANY_FILE_AGE).schema(tables.SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(filesystem.literal(folder))
+    return _parquet_stream(spark, filesystem.literal(folder), table, files_per_batch)
 
 
 def arriving_lines(spark: SparkSession, root: str) -> DataFrame:
     """The stream of `category` and `line` from text files that arrive in `<root>/<category>/`."""
     folders = filesystem.join(filesystem.literal(root), "*")
-    scan = spark.readStream.options(**_ANY_FILE_AGE).text(folders)
+    scan = with_settings(spark, STATE_SETTINGS).readStream.options(**_ANY_FILE_AGE).text(folders)
     return text_files.located(scan).select(F.col("folder").alias("category"), "line")
 
 
+def _cut_up(spark: SparkSession, file: str, inbox: str, n_parts: int) -> None:
+    """Copy a file into the inbox as several, unless an earlier run has."""
+    name = hashlib.sha256(file.rpartition("/")[2].encode()).hexdigest()[:16]
+    if not filesystem.is_finished(spark, filesystem.join(inbox, name)):
+        rows = spark.read.parquet(filesystem.literal(unquote(file)))
+        writer = rows.write.mode("overwrite").options(**filesystem.MARK_SUCCESS)
+        writer = writer.option("maxRecordsPerFile", math.ceil(rows.count() / n_parts))
+        writer.parquet(filesystem.join(inbox, name))
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
     table: str,
     make_job: Callable[..., StreamJob],
     *arguments,
+    output: str | None = None,
     batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Send a whole stored table through a streaming job, and return what the job stores.
 
-    `make_job` gets the stream, a fresh output path and `arguments`. A table of many files is read
-    where it lies; one of too few is first copied into more. The stream's state gets as many
-    partitions as the size of a batch calls for.
+    `make_job` gets the stream, the `output` path and `arguments`. A second call with the same
+    `output` goes on where the first stopped, and takes up files that the table has gained. A table
+    of many files is read where it lies; one of too few is first copied into more. The stream's
+    state gets as many partitions as the size of a batch calls for.
     """
+    output = str(output or new_folder(spark, "backfill"))
     batch_bytes = tables.table_bytes(spark, data_dir, table) // batches
     tasks = tasks_for(spark, batch_bytes, _LEAST_PARTITION_BYTES)
-    rows = tables.load(spark, data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        data_dir = new_folder(spark, "inbox")
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / tasks))
-        writer.parquet(tables.table_path(data_dir, table))
-        rows = tables.load(spark, data_dir, table)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    stream = arrivals(spark, tables.table_path(data_dir, table), table, files_per_batch)
-    job = make_job(stream, new_folder(spark, "backfill"), *arguments)
-    # A stream copies the session's settings when it starts.
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(tasks, parallelism(spark)))
-    try:
-        query = job.start(availableNow=True)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
-    query.awaitTermination()
-    return job.read()
+    files = tables.load(spark, data_dir, table).inputFiles()
+    source = filesystem.literal(tables.table_path(data_dir, table))
+    inbox = filesystem.join(output, "_inbox")
+    if files and (len(files) < batches or filesystem.exists(spark, inbox)):
+        for file in files:
+            _cut_up(spark, file, inbox, batches * tasks)
+        files = list(filesystem.matches(spark, inbox, "*/part-*"))
+        source = filesystem.join(filesystem.literal(inbox), "*")
+    own = with_settings(spark, {SHUFFLE_PARTITIONS: str(min(tasks, parallelism(spark)))})
+    stream = _parquet_stream(own, source, table, math.ceil(len(files) / batches))
+    return make_job(stream, output, *arguments).catch_up(spark)

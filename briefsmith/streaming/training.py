@@ -1,7 +1,7 @@
 """Streams that come out of fine-tuning: trainer logs and model replies.
 
-Their state grows with the entries and the questions seen, so on a cluster they should run with
-Spark's RocksDB state store.
+Their state grows with the entries and the questions seen. Streams opened by `runner` keep it in
+RocksDB, and store only its changes with each batch.
 """
 
 from pyspark.sql import DataFrame

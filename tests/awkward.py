@@ -146,6 +146,14 @@ def tables():
                 for n in _ids(draw, 300)
             ],
         ),
+        "knowledge_vectors": [
+            (n, pick(sources), pick([0, 0, 1, 9]), _vector(draw)) for n in _ids(draw, 50)
+        ],
+        "judged_questions": [
+            (n, pick(TEXTS), pick([None, [], [None], draw.choices(sources, k=9), sources[:12]]))
+            + (pick([None, _vector(draw), _vector(draw)]),)
+            for n in _ids(draw, 60)
+        ],
     }
 
 

@@ -3,6 +3,7 @@
 import os
 import re
 import shutil
+import threading
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.errors import PythonException
 from briefsmith.jobs import answering
 from briefsmith.operators import inference
 from briefsmith.plans import assistant, streams
+from briefsmith.plans import replies as reply_queries
 from tests import plain
 from tests.helpers import frame, stored_rows, tuples
 
@@ -86,14 +88,87 @@ def test_a_stopped_job_resumes_after_its_last_stored_wave(spark, tmp_path):
             raise RuntimeError("out of memory")
         return lambda prompt, settings: "first run"
 
+    def run(load_model):
+        same_model = inference.Tagged(load_model, "version 1")
+        return tuples(answering.generate_responses(requests, tmp_path, same_model, wave_rows=30))
+
     with pytest.raises(PythonException, match="out of memory"):
-        answering.generate_responses(
-            requests, tmp_path, load_until_two_waves_are_stored, wave_rows=30
-        )
-    stored = tuples(answering.generate_responses(requests, tmp_path, saying("second run")))
+        run(load_until_two_waves_are_stored)
+    stored = run(saying("second run"))
     assert [row[0] for row in stored] == list(range(90))
     assert 45 < Counter(row[1] for row in stored)["first run"] < 75
-    assert tuples(answering.generate_responses(requests, tmp_path, saying("third run"))) == stored
+    assert run(saying("third run")) == stored
+
+
+def test_only_changed_prompts_and_on_request_failed_ones_are_asked_again(spark, tmp_path):
+    def run(reply, prompts, **options):
+        model = inference.Tagged(lambda: lambda prompt, _: reply[prompt], "version 1")
+        requests = frame(spark, REQUESTS, prompts.items())
+        stored = answering.generate_responses(requests, tmp_path, model, **options)
+        return dict(tuples(stored, "question_id", "response"))
+
+    healthy = {"a": "new a", "b": "new b"}
+    first = run({"a": "old a"}, {1: "a", 2: "a", 3: "b"})
+    assert first == {1: "old a", 2: "old a", 3: "ERROR: 'b'"}
+    assert run(healthy, {2: "b", 3: "b"}) == {2: "new b", 3: "ERROR: 'b'"}
+    again = run(healthy, {1: "a", 2: "a", 3: "b"}, retry_failed=True)
+    assert again == {1: "old a", 2: "new a", 3: "new b"}
+
+
+def test_a_call_that_hangs_is_cut_off_and_affects_no_other(spark):
+    def load_model():
+        busy = threading.Lock()
+
+        def model(prompt, settings):
+            with busy:
+                while prompt == "spin":
+                    pass
+                return threading.Event().wait() if prompt == "block" else prompt
+
+        return model
+
+    prompts = frame(spark, REQUESTS, enumerate(["one", "block", "two", "spin", "three"]))
+    settings = inference.Settings(10, 0.0, timeout_seconds=1)
+    replies = inference.with_response(prompts.coalesce(1), load_model, settings)
+    late = "ERROR: timed out"
+    assert [row[2] for row in tuples(replies)] == ["one", late, "two", late, "three"]
+
+
+def test_a_changed_index_renews_just_the_answers_whose_prompts_change(spark, data_dir):
+    chunks, persona = plain.passages(data_dir), plain.Wording(data_dir).persona("serving")
+    first = [
+        row | {"passage_id": (0, row["vector_id"]), "chunk": chunks[row["source"], row["chunk_no"]]}
+        for row in stored_rows(data_dir, "knowledge_vectors")
+        if (row["source"], row["chunk_no"]) in chunks
+    ]
+    added = [r | {"passage_id": (1, r["passage_id"])} for r in stored_rows(data_dir, "passages")]
+    expected = []
+    for question_id, row in sorted(plain.asked_questions(data_dir).items()):
+        embedding = row["embedding"] if row["routed"] else None
+        old, new = (
+            plain.serving_prompt(persona, row["question"], plain.context(embedding, index))
+            for index in (first, first + added)
+        )
+        reply = "ERROR: timed out" if len(old) > 4096 else f"1:{len(old)}"
+        is_kept = old == new and len(old) <= 4096
+        expected.append((question_id, reply, new, reply if is_kept else f"2:{len(new)}"))
+    assert tuples(assistant.refresh_answers(spark, data_dir)) == expected
+
+
+def test_replies_are_graded_by_their_common_subsequence(spark, tmp_path):
+    rows = [
+        (1, "val", "Rain, THEN sun_7 ### Response:skipped### Response: sun rain then 7 é"),
+        (2, "test", "### Response:?"),
+        *((3, "val", "no header"), (4, "test", None), (5, "train", "a### Response:a")),
+    ]
+    frame(spark, "examples", rows).write.parquet(f"{tmp_path}/examples.parquet")
+    graded = reply_queries.grade_heldout_replies(spark, tmp_path, tmp_path)
+    assert tuples(graded) == [
+        (1, "val", "Rain, THEN sun_7", 5, 4, 3, 2 / 3),
+        (2, "test", "", 0, 0, 0, 0),
+    ]
+    means = tuples(spark.read.parquet(f"{tmp_path}/mean_score"))
+    assert means == [("test", 1, 0), ("val", 1, 2 / 3)]
 
 
 def test_a_worker_that_dies_halfway_loses_and_doubles_no_response(spark, tmp_path):
@@ -114,6 +189,9 @@ def test_base_replies_wait_for_the_tuned_model(spark, tmp_path):
     after = tuples(answering.evaluate_models(questions, tmp_path, None, model))
     assert before == [(7, 1, "### Instruction:\nWhy?\n\n### Response:\n", "150 at 0.7", None)]
     assert after == [(*before[0][:4], "200 at 0.1")]
+    retrained = tuples(answering.evaluate_models(questions, tmp_path, model, saying("better")))
+    assert retrained == [(*before[0][:4], "better")]
+    assert len(list(tmp_path.glob("base/batch-*"))) == 1
 
 
 def test_without_an_index_a_routed_question_gets_no_context(spark, tmp_path):

@@ -20,10 +20,11 @@ def test_from_raw_reviews_to_a_compared_model(spark, run, tmp_path):
     lines = [json.dumps({"text": f"Kettle number {n} works", "rating": n % 6}) for n in range(150)]
     write_files(tmp_path, {"raw/Electronics/reviews.jsonl": lines})
     commands = [
-        "build-corpus --input-root @raw --output @corpus --quota 120",
+        "build-corpus --input-root @raw --output @corpus --quota 120 --topics kettle=Kitchen",
         "profile-corpus --corpus @corpus --output @profile --strict",
         "prepare-training-set --corpus @corpus --output @set --size 80",
-        "finetune --training-set @set --output @tuned --steps 20",
+        "finetune --training-set @set --output @tuned --passes 2",
+        "score --corpus @corpus --export @tuned/model",
         "evaluate --questions @questions --output @compared --base @tuned/base",
         "evaluate --questions @questions --output @compared --tuned @tuned/model",
     ]

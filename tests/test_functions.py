@@ -92,7 +92,7 @@ def test_routing_matches_substrings_in_any_case(spark):
 def test_sections_divide_at_the_last_response_header(spark):
     doubled = "a### Response:b### Response: c\xa0"
     check(spark, prompts.reply(X), {doubled: "c", " abc ": "abc", "### Response:": "", None: None})
-    check(spark, prompts.prompt_section(X), {doubled: "a### Response:b### Response:", "abc": ""})
+    check(spark, prompts.lead(X), {doubled: "a", "abc": "abc"})
 
 
 def test_instruction_marks_are_replaced_in_order(spark):

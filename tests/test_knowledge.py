@@ -8,8 +8,11 @@ from pyspark.errors import PythonException
 from briefsmith.jobs import knowledge
 from briefsmith.operators.inference import embed
 from briefsmith.plans import knowledge as queries
+from briefsmith.plans.models import retrieval_accuracy
 from briefsmith.sources import store
+from briefsmith.sources.documents import read_documents
 from briefsmith.standins import HashingEncoder
+from tests import plain
 from tests.helpers import NOON, evaluate, frame, stored_rows, tuples, write_files
 
 
@@ -38,11 +41,41 @@ def test_index_uses_the_callers_encoder_and_replaces_an_earlier_one(spark, tmp_p
         )
         return tuples(built.passages)
 
-    assert build("a.md", "gone.md") == [("a.md", 0, "abc\n", [4.0])]
-    assert "gone.md" in caplog.text
+    assert build("a.md", "gone.md", "lost.md") == [("a.md", 0, "abc\n", [4.0])]
+    assert "gone.md" in caplog.text and "lost.md" in caplog.text
     assert build("b.md") == [("b.md", 0, "z\n", [2.0])]
 
 
+def test_a_list_of_names_is_read_by_many_tasks(spark, tmp_path):
+    names = spark.range(0, 50_000, numPartitions=1).selectExpr("string(id) AS source")
+    assert read_documents(names, tmp_path).rdd.getNumPartitions() > 20
+
+
+def test_encoders_are_compared_on_the_judged_questions(spark, data_dir, tmp_path):
+    chunks = plain.passages(data_dir)
+    outside = [
+        row | {"passage_id": (row["source"], row["vector_id"])}
+        for row in stored_rows(data_dir, "knowledge_vectors")
+        if (row["source"], row["chunk_no"]) in chunks
+    ]
+    judged = {
+        row["judged_id"]: row
+        for row in stored_rows(data_dir, "judged_questions")
+        if row["question"] is not None and row["embedding"] and row["sources"]
+    }
+    rows = retrieval_accuracy(spark, data_dir, tmp_path).collect()
+    assert {row.judged_id: row.outside_sources for row in rows} == {
+        key: [passage["source"] for _, passage in plain.nearest(row["embedding"], outside)]
+        for key, row in judged.items()
+    }
+    report = tuples(spark.read.parquet(f"{tmp_path}/accuracy"))
+    assert [row[0] for row in report] == ["hashing", "learned", "outside"]
+    for name, n_questions, n_hits, accuracy in report:
+        hits = [set(row[f"{name}_sources"]) & set(judged[row.judged_id]["sources"]) for row in rows]
+        assert (n_questions, n_hits) == (len(judged), sum(map(bool, hits)))
+        assert rows[0][f"{name}_accuracy"] == accuracy == n_hits / n_questions > 0.2
+
+
 def test_embedding_keeps_nulls_and_refuses_a_broken_encoder(spark):
     first, missing, empty = evaluate(spark, embed("x", HashingEncoder), ["a b", None, ""])
     assert missing is None and np.allclose(np.linalg.norm([first, empty], axis=1), 1)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -60,7 +61,7 @@ def test_clusters_are_settled_and_as_tight_as_plain_kmeans(spark, data_dir, tmp_
 
 
 @pytest.mark.parametrize("n_distinct", [1, 5, 9000])
-def test_clustering_few_vectors_and_many_more_than_the_sample(spark, tmp_path, n_distinct):
+def test_clustering_fewer_vectors_than_clusters_and_many_more(spark, tmp_path, n_distinct):
     distinct = np.random.default_rng(0).normal(size=(n_distinct, 4)).astype(np.float32)
     points = np.vstack([distinct, distinct]).astype(float)
     passages = frame(spark, "passage_id bigint, embedding array<float>", enumerate(points.tolist()))
@@ -69,6 +70,14 @@ def test_clustering_few_vectors_and_many_more_than_the_sample(spark, tmp_path, n
     assert_settled(spark, points, rows, tmp_path)
 
 
+def test_a_very_rare_theme_gets_a_cluster_of_its_own(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(12_000, 2))
+    points[:2] += 1000
+    passages = frame(spark, "passage_id bigint, embedding array<float>", enumerate(points.tolist()))
+    cluster = [row[1] for row in tuples(models.cluster_passages(passages, tmp_path, k=3))]
+    assert cluster[0] == cluster[1] not in cluster[2:]
+
+
 def test_predictions_are_those_of_plain_naive_bayes(spark, data_dir, tmp_path):
     known, counts = plain.labelled_reviews(data_dir), defaultdict(Counter)
     rows = tuples(queries.learn_review_sentiment(spark, data_dir, tmp_path))
@@ -106,12 +115,25 @@ def test_topics_separate_the_themes_of_unseen_reviews(spark):
     draw = random.Random(0)
     rows = [(n % 3, "the " + " ".join(draw.choices(THEMES[n % 3], k=8))) for n in range(900)]
     model = topics.fit(frame(spark, "theme int, text string", rows[:600]), n_topics=6)
-    unseen = frame(spark, "theme int, text string", [(-1, "盒子"), *rows[600:]])
+    unseen = frame(spark, "theme int, text string", [(-1, "the 5 ..."), *rows[600:]])
     wordless, *assigned = tuples(model.assign(unseen), "theme", "learned_topic", "weight", "terms")
     assert wordless == (-1, None, None, None)
     assert np.mean([terms.split()[0] in THEMES[theme] for theme, _, _, terms in assigned]) > 0.95
 
 
+def test_a_theme_of_rare_words_in_another_script_counts_among_many_commoner_ones(spark, tmp_path):
+    draw, rare = random.Random(0), "посылка курьер склад 快 递 παράδοση".split()
+    common = ["".join(letters) for letters in islice(product("bcdfghjklmnpqrst", repeat=4), 34_000)]
+    texts = [" ".join(common[start::200]) for start in range(200)] * 5
+    texts += [" ".join(draw.sample(rare, 6) * 7) for _ in range(4)]
+    reviews = frame(spark, "knowledge_files", [(str(n), text) for n, text in enumerate(texts)])
+    assigned = topics.fit(reviews).assign(reviews.where("int(source) >= 1000")).collect()
+    assert len({row.learned_topic for row in assigned}) == 1
+    assert all(set(row.terms.split()) & set(rare) for row in assigned)
+    one, other, unrelated = models.learn_encoder(reviews, tmp_path, width=8)()([*rare[:2], "bcdf"])
+    assert not np.allclose(one, other) and one @ other > one @ unrelated
+
+
 def test_topics_break_up_the_catch_all_label(spark, data_dir):
     rows = queries.discover_review_topics(spark, data_dir).collect()
     assert sorted(row.review_id for row in rows) == sorted(plain.labelled_reviews(data_dir))
@@ -124,9 +146,10 @@ def test_encoder_relates_words_that_keep_the_same_company(spark, tmp_path):
     texts = [" ".join(draw.sample(THEMES[n % 3], 3)) for n in range(700)]
     documents = frame(spark, "knowledge_files", [(f"{n}.md", text) for n, text in enumerate(texts)])
     encode = models.learn_encoder(documents, tmp_path, width=4)()
-    questions = encode([theme[0].upper() + "?" for theme in THEMES] + ["unheard of"])
+    questions = encode([theme[0].upper() + "?" for theme in THEMES] + ["?!"])
     answers = encode([" ".join(theme[1:]) for theme in THEMES] + [""])
     assert np.allclose(questions @ answers.T, np.eye(4), atol=0.01)
+    assert not np.allclose(*encode(["unheard", "unseen"]))
 
 
 def test_encoder_finds_held_out_passages_from_their_second_half(spark, sample_dir, tmp_path):

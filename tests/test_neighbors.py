@@ -9,15 +9,16 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from briefsmith.operators import vectors
-from briefsmith.operators.cells import CellIndex
 from briefsmith.operators.neighbors import PassageIndex, ranked
+from briefsmith.operators.regions import RegionIndex
 from briefsmith.plans import assistant
+from briefsmith.sources.tables import load
 from tests import plain
-from tests.helpers import assert_same_rows, frame, physical_plan, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 
 PASSAGES = "passage_id bigint, chunk string, embedding array<float>"
 QUESTIONS = "question_id bigint, embedding array<float>"
-ROUTES = {"ArrowEvalPython": 1000, "MapInArrow": 100, "FlatMapCoGroupsInArrow": 0}
+ROUTES = {"broadcast index": 1000, "broadcast questions": 100, "regions": 0}
 
 
 def clustered(n, seed, n_clusters=8):
@@ -83,16 +84,16 @@ def test_arrays_are_summed_over_all_tasks(spark, length):
 
 
 @pytest.mark.parametrize("make_points", [clustered, on_a_grid, far_from_the_origin])
-@pytest.mark.parametrize("step", ROUTES)
-def test_every_route_is_exact_with_hot_vectors_and_ties(spark, step, make_points):
+@pytest.mark.parametrize("route", ROUTES)
+def test_every_route_is_exact_with_hot_vectors_and_ties(spark, route, make_points):
     points, queries = make_points(450, seed=1), make_points(90, seed=2)
     points[::3] = queries[::3] = points[0]
     passages, questions = passage_rows(points), [*enumerate(queries.tolist()), (-1, None)]
     index = PassageIndex(
-        frame(spark, PASSAGES, passages), max_broadcast_rows=ROUTES[step], tile_rows=25
+        frame(spark, PASSAGES, passages), max_broadcast_rows=ROUTES[route], tile_rows=25
     )
     found = index.search(frame(spark, QUESTIONS, questions))
-    assert step in physical_plan(found)
+    assert (index.pairs_compared.value > 0) == (route == "regions")
     assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
     assert tuples(found.where("question_id = -1")) == [(-1, [])]
 
@@ -108,19 +109,39 @@ def test_searches_return_what_little_there_is(spark, max_broadcast_rows, n_passa
         assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
 
 
-def test_bounds_rule_out_most_cells_and_tiles_stay_small(spark):
+def test_tiles_stay_small_when_all_queries_want_one_region(spark, tmp_path):
     passages = frame(spark, PASSAGES, passage_rows(clustered(1600, seed=1)))
-    cells = CellIndex(passages, ["passage_id"], k=3, n_rows=1600, n_cells=8)
-    all_alike = enumerate(clustered(400, seed=2, n_clusters=1).tolist())
-    probes = cells.nearest_cells(frame(spark, "query bigint, embedding array<float>", all_alike), 1)
-    further = F.array_size(cells.cells_within(F.lit(2.0), F.col("cells")))
-    assert probes.agg(F.max(further)).first()[0] == 0
+    regions = RegionIndex(passages, ["passage_id"], 3, tmp_path, tile_rows=50)
+    all_alike = enumerate(clustered(1, seed=2).tolist() * 400)
+    queries = frame(spark, "query bigint, embedding array<float>", all_alike)
+    probes = regions.nearest_regions(queries)
+    further = F.array_size(regions.regions_within(F.lit(2.0), F.col("regions"), reach=1.0))
+    assert probes.agg(F.max(further)).first()[0] < len(regions.sizes) / 4
 
     def sizes(queries, entries):
+        assert "chunk" not in entries.column_names
         return pa.table({"queries": [len(queries)], "entries": [len(entries)]})
 
-    tiles = cells.join(probes, sizes, "queries bigint, entries bigint", tile_rows=50).collect()
-    assert len(tiles) >= 32 and max(map(max, tiles)) <= 75
+    tiles = regions.join(probes, sizes, "queries bigint, entries bigint").collect()
+    assert len(tiles) >= 8 and max(map(max, tiles)) <= 75
+
+
+def test_stored_cells_spare_most_pairs_and_serve_only_their_own_table(spark, data_root, tmp_path):
+    passages = load(spark, data_root / "sf0.1", "passages")
+    asked = load(spark, data_root / "sf0.1", "questions").select("question_id", "embedding")
+    questions = asked.dropna().dropDuplicates(["question_id"])
+
+    def search(table):
+        index = PassageIndex(table, max_broadcast_rows=0, cells_path=tmp_path)
+        return tuples(ranked(index.search(questions))), index.pairs_compared.value
+
+    hits, n_pairs = search(passages)
+    assert hits == tuples(ranked(PassageIndex(passages).search(questions)))
+    assert 0 < n_pairs < 0.15 * passages.count() * questions.count()
+    files = set(tmp_path.rglob("part-*"))
+    RegionIndex(passages.repartition(3), ["passage_id"], 3, tmp_path)
+    assert set(tmp_path.rglob("part-*")) == files
+    assert RegionIndex(passages.limit(2), ["passage_id"], 3, tmp_path).entries.count() == 2
 
 
 def recall(approximate, exact):
@@ -143,4 +164,5 @@ def test_approximate_search_visits_more_cells_when_there_are_no_clusters(spark):
     index = PassageIndex(frame(spark, PASSAGES, passage_rows(noise[:2000])))
     questions = frame(spark, QUESTIONS, enumerate(noise[2000:].tolist()))
     approximate, exact = index.search_approximately(questions), index.search(questions)
-    assert 0.93 <= recall(tuples(ranked(approximate)), tuples(ranked(exact))) < 1
+    reached = recall(tuples(ranked(approximate)), tuples(ranked(exact)))
+    assert 0.93 <= reached < 1 and index.measured_recall == pytest.approx(reached, abs=0.02)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from briefsmith.errors import TooManyRowsError
-from briefsmith.operators import distributions, running, sampling
-from briefsmith.runtime import bounded
+from briefsmith.operators import distributions, sampling
+from briefsmith.runtime import bounded, running
 from tests.helpers import assert_same_rows, assert_uniform, frame, physical_plan, tuples
 
 ID_PATTERNS = {

@@ -36,6 +36,25 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, compact_after):
     assert any(tmp_path.glob("snapshot-*")) == (compact_after == 2)
 
 
+def test_appends_are_folded_and_a_gap_in_the_numbers_is_filled(spark, tmp_path):
+    table = BatchTable(spark, tmp_path, SCHEMA, compact_after=2)
+    for batch in (0, 1, 4):
+        table.write(frame(spark, SCHEMA, [("a", batch)]), batch)
+    assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 4)] and table.next_batch() == 5
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot-0000000000-0000000003", "batch-0000000004"}
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = BatchTable(spark, tmp_path, SCHEMA, ["key"], compact_after=2, bucket_bytes=400)
+    for value, n_keys in enumerate([300, 200, 100, 50, 20, 10]):
+        table.write(frame(spark, SCHEMA, [(str(n), value) for n in range(n_keys)]).coalesce(1))
+    found = table.look_up(frame(spark, "key string", [("15",), ("250",), ("absent",)]))
+    assert tuples(found) == [("15", 4), ("250", 0)]
+    assert len(found.inputFiles()) <= 6 and len(table.read().inputFiles()) >= 16
+    assert table.read().count() == 300
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = BatchTable(spark, tmp_path, SCHEMA, ["key"])
     rows = frame(spark, SCHEMA, [("a", 1), ("b", 0)])

@@ -73,6 +73,17 @@ def test_a_backfill_sends_every_row_in_several_batches(spark, tmp_path, n_files)
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_named_stream_resumes_on_rocksdb_and_takes_up_new_files(spark, tmp_path):
+    output = tmp_path / "output"
+    for n_reviews in (1, 2):
+        delivery = frame(spark, "reviews", [review(n_reviews, reviewed_at=NOON, rating=5)])
+        delivery.coalesce(1).write.mode("append").parquet(f"{tmp_path}/reviews.parquet")
+        stored = streams.stream_daily_sentiment(spark, tmp_path, output)
+        assert tuples(stored) == [("A", NOON.date(), n_reviews, 0, 0, 5.0)]
+    assert stored.sparkSession is spark and any(output.glob("_progress/state/0/*/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_corpus_gets_each_review_once(spark, stream):
     deliver = stream("reviews", reviews.corpus_examples, Catalog.built_in())
     rows = [review(0, text=None), *map(review, range(1, 40))]
