@@ -7,7 +7,7 @@ the same offset. Neighboring windows mostly share their anchor, and together the
     |<-- lead -->|<-- core -->|         |
     start        anchor                 end of the last window
 
-Two windows are equal if their stretches agree far enough to the right and to the left of the anchor.
+Two windows are equal if their stretches agree far enough on both sides of the anchor.
 """
 
 from collections.abc import Iterator
@@ -55,7 +55,8 @@ class Anchoring:
         lowest = cores & ~_POSITION | np.arange(len(cores), dtype=np.uint64)
         for level in range(self.n_offsets.bit_length() - 1):
             lowest = np.minimum(lowest[: -(1 << level)], lowest[1 << level :])
-        bounds = np.union1d(batches.run_offsets(lowest), breaks[(breaks > 0) & (breaks < len(lowest))])
+        inner_breaks = breaks[(breaks > 0) & (breaks < len(lowest))]
+        bounds = np.union1d(batches.run_offsets(lowest), inner_breaks)
         anchors = (lowest[bounds[:-1]] & _POSITION).astype(np.int64)
         return bounds[:-1], bounds[1:] + self.window - 1, anchors, cores[anchors].view(np.int64)
 

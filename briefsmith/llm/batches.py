@@ -36,7 +36,8 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The same as raw bytes, which Spark moves far faster than lists."""
-    parts = [None, pa.array(offsets * values.itemsize, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    parts = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, parts)
 
 

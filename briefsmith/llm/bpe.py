@@ -50,7 +50,9 @@ def _splice(ids: np.ndarray, cut: int, reach: int, vocabulary: Vocabulary) -> np
     proof = reach // 2
     left_agrees = start == 0 or np.array_equal(window[:proof], ids[start : start + proof])
     right_agrees = end == len(ids) or np.array_equal(window[-proof:], ids[end - proof : end])
-    return np.concatenate([ids[:start], window, ids[end:]]) if left_agrees and right_agrees else None
+    if not (left_agrees and right_agrees):
+        return None
+    return np.concatenate([ids[:start], window, ids[end:]])
 
 
 def concatenate(leaves: list[np.ndarray], vocabulary: Vocabulary) -> np.ndarray:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from briefsmith.runtime.frames import named
+
 
 def utf8(name: str = "text") -> Column:
     """A text as its UTF-8 bytes. Null counts as empty."""
@@ -25,8 +27,7 @@ def long_array(values: Iterable[int]) -> Column:
 def other_columns(frame: DataFrame, replaced: Iterable[str]) -> list[Column]:
     """The columns of a frame that no result replaces."""
     taken = {name.lower() for name in replaced}
-    quoted = (name.replace("`", "``") for name in frame.columns if name.lower() not in taken)
-    return [F.col(f"`{name}`") for name in quoted]
+    return [named(name) for name in frame.columns if name.lower() not in taken]
 
 
 def wrap(docs: DataFrame, *exposed: str) -> DataFrame:

@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node without edges. Direction, repeats, loops and edges with a null end make no difference.
     """
     high, low = F.greatest(*edges.columns), F.least(*edges.columns)
-    edges = stored(edges.select(high.alias("high"), low.alias("low")).where("high > low").distinct())
+    ordered = edges.select(high.alias("high"), low.alias("low"))
+    edges = stored(ordered.where("high > low").distinct())
     while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges).distinct()).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from briefsmith.llm import batches, latent
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
@@ -34,7 +35,6 @@ _MATCH = pa.struct(
         "cosine": pa.float64(),
     }
 )
-_MATCH_DDL = "contaminated boolean, overlap double, answer_found boolean, item_id bigint, cosine double"
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,10 @@ class Criteria:
 
     `least_cosine` holds for a full window of an item, and falls with the root of its length, as the
     cosine of a true match does. A leak has a common subsequence with the item, within `span_factor`
-    times its length, of `sure_overlap` of its words, or of `answered_overlap` if the answer is there
-    too. Either takes `least_matched_words`, or all of a shorter item. So many `excerpt_words` in a
-    row are a leak as well. Items under `least_item_words` are too short to be evidence.
+    times its length, of `sure_overlap` of its words, or of `answered_overlap` if the answer is
+    there too. Either takes `least_matched_words`, or all of a shorter item. So many `excerpt_words`
+    in a row are a leak as well. Items under `least_item_words` are too short to be evidence. The
+    items make up `benchmark_share` of the matrix whose SVD gives the space.
     """
 
     least_cosine: float = 0.6
@@ -118,7 +119,8 @@ class _Searcher:
                     cosines = found.vectors[first : first + step] @ vectors.T
                     rows, columns = np.divmod(np.flatnonzero(cosines >= limits), len(vectors))
                     origin = found.start[first + rows] - item_start[columns]
-                    hits = found.text_no[first + rows], item_no[columns], origin, cosines[rows, columns]
+                    texts, items = found.text_no[first + rows], item_no[columns]
+                    hits = texts, items, origin, cosines[rows, columns]
                     yield from zip(*(column.tolist() for column in hits))
 
     def _regions(self, words: Words) -> Iterator[list]:
@@ -135,7 +137,7 @@ class _Searcher:
             yield region
 
     def _check(self, text: np.ndarray, item_no: int, first: int, last: int) -> tuple | None:
-        """Whether the item is leaked, the overlap and whether the answer is there; None if far off."""
+        """Whether the item is leaked, the overlap, and if the answer is there; None if far off."""
         criteria = self._criteria
         if item_no not in self._patterns:
             self._patterns[item_no] = Pattern(self._texts.of(item_no).tolist())
@@ -188,11 +190,11 @@ def find_leaks(
 ) -> DataFrame:
     """Add `contaminated`, and `overlap`, `answer_found`, `item_id` and `cosine` of the best match.
 
-    `benchmark` has `item_id` and `text`, and its column `answer`, if one is named, holds each item's
-    answer. An item without one is read as a completion task, whose answer is its closing words.
-    `overlap` is the share of the item's words in the common subsequence. The best match is the
-    greatest in the order of these columns, so a tie goes to the greater `item_id`. All four are null
-    if no item comes near. Documents are scanned three times and never shuffled.
+    `benchmark` has `item_id` and `text`, and the column named by `answer`, if any, holds answers.
+    An item without one is read as a completion task, whose answer is its closing words. `overlap`
+    is the share of the item's words in the common subsequence. The best match is the greatest in
+    the order of these columns, so a tie goes to the greater `item_id`. All four are null if no item
+    comes near. Documents are scanned three times and never shuffled.
 
     A null or empty text matches nothing, on either side. Every document row is judged on its own
     text, whatever its id. Repeated items count once, and an item without an id is still found.
@@ -209,7 +211,7 @@ def find_leaks(
     def best_match(block: pa.Table) -> Column:
         prepared = context.broadcast(_prepare(block, space, criteria))
 
-        @F.arrow_udf(_MATCH_DDL)
+        @F.arrow_udf(from_arrow_type(_MATCH))
         def search(texts: pa.Array) -> pa.Array:
             searcher = _Searcher(prepared.value, term_vectors.value, criteria)
             return pa.concat_arrays([searcher.best_matches(some) for some in batches.slices(texts)])

@@ -9,7 +9,7 @@ SVD follows Halko, Martinsson and Tropp, "Finding Structure with Randomness" (20
 2. An orthonormal basis Q of the sketch nearly spans the leading right singular vectors.
 3. A second pass sums (AQ)'(AQ), whose eigenvectors turn Q into those singular vectors.
 
-Both passes cover every passage. What is collected has the size of terms by rank, whatever the input.
+Both passes cover every passage. What is collected is a matrix of terms by rank, whatever the input.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -31,7 +31,7 @@ from briefsmith.runtime.session import parallelism
 
 _SIGNS_PER_PASSAGE = 4
 _PASSAGES_PER_STEP = 256
-_NUMBERS_PER_PART = 1 << 16
+_NUMBERS_PER_PART = 1 << 13
 _TASKS_PER_CORE = 2
 
 
@@ -58,7 +58,7 @@ class Passages(NamedTuple):
 
 
 class Space(NamedTuple):
-    """`term_vectors` has a row per term, IDF weight included, and a last row of zeros for blanks."""
+    """`term_vectors` has a row per term, IDF included, and a last row of zeros for blanks."""
 
     shape: Shape
     idf: np.ndarray
@@ -67,7 +67,7 @@ class Space(NamedTuple):
 
 
 def passages_of(words: Words, shape: Shape) -> Passages:
-    """Cut each text into consecutive passages, in which a term counts once so that none dominates."""
+    """Cut each text into consecutive passages, in which a term counts once lest it dominate."""
     n_words = np.diff(words.offsets)
     n_passages = -(-n_words // shape.passage_words)
     terms = (words.hashes >> np.uint64(32)) * np.uint64(shape.n_terms) >> np.uint64(32)

@@ -48,7 +48,7 @@ class Similarity:
 
 
 def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node of each node's group, given links. All links are united at once, repeatedly."""
+    """The least node of each node's group. All links are united at once, until none is left."""
     parents = np.arange(n_nodes)
     while len(left):
         np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
@@ -110,7 +110,7 @@ def _block(key: str, draw: int = 0) -> Column:
 
 
 def _verified_links(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the nodes of each `tile`, and link every `label` to the least that it reaches there."""
+    """Compare the nodes of each `tile`, and link every `label` to the least that it reaches."""
 
     def roots(labels: np.ndarray, sets: shingles.Sets) -> np.ndarray:
         shared = np.triu(shingles.overlaps(sets), 1)
@@ -150,18 +150,21 @@ def _labelled(nodes: DataFrame, components: DataFrame, similarity: Similarity) -
     weighed = with_group_values(labelled, "label", "node", [F.sum("weight").alias("label_weight")])
     is_heavy = 4 * F.col("label_weight") > similarity.block_shingles
     family = F.when(is_heavy, F.xxhash64("label", F.lit("label"))).otherwise(F.xxhash64("home"))
-    counted = _with_block_count(checkpoint(weighed.withColumn("family", family)), "family", similarity)
-    return counted.select("node", "label", "label_weight", "first_tile", _block("family").alias("block"))
+    families = checkpoint(weighed.withColumn("family", family))
+    return _with_block_count(families, "family", similarity).select(
+        "node", "label", "label_weight", "first_tile", _block("family").alias("block")
+    )
 
 
 def _remaining_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Tiles in which every two candidates meet that are in different components and have not met."""
+    """Tiles for every two candidates that are in different components and have not met."""
     is_open = (F.min("label") < F.max("label")) & (F.min("first_tile") < F.max("first_tile"))
+    heaviest = F.max(F.struct("label_weight", "label"))
     in_open_buckets = with_group_values(
         checkpoint(members.select("bucket", "node").join(labelled, "node")),
         "bucket",
         spread_by="node",
-        aggregates=[is_open.alias("is_open"), F.max(F.struct("label_weight", "label")).alias("top")],
+        aggregates=[is_open.alias("is_open"), heaviest.alias("top")],
         then=lambda buckets: buckets.where("is_open"),
     )
     is_stray = (F.col("label") != F.col("top.label")).alias("is_stray")
@@ -228,8 +231,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     )
     stands_alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     component = F.when(stands_alone, F.col("doc_id")).otherwise(F.coalesce("component", "node"))
-    kept = F.coalesce(F.col("doc_id") == component, F.lit(False))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -8,7 +8,6 @@ repetitive part and a noisy part can add up to an ordinary ratio for the whole.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -143,9 +142,9 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_measure(some, rules) for some in batches.slices(texts)])
 
-    band = F.lit(list(rules.bands[-1][1:]))
-    for shorter, longer in reversed(list(pairwise(rules.bands))):
-        band = F.when(F.col("n_bytes") < longer.from_bytes, F.lit(list(shorter[1:]))).otherwise(band)
+    band = F.lit(None)
+    for from_bytes, *limits in rules.bands:
+        band = F.when(F.col("n_bytes") >= from_bytes, F.lit(limits)).otherwise(band)
     ratio = F.try_divide("compressed_bytes", "n_bytes")
     is_short = F.col("n_words") < rules.least_words
     repeats_words = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")

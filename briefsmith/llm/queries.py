@@ -67,7 +67,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every document in its group of near copies, of which the one with the least id is kept."""
+    """Put every document in its group of near copies, of which the least id is kept."""
     similarity = near_duplicates.Similarity(percent=NEAR_COPY_PERCENT)
     return near_duplicates.group_near_duplicates(load(spark, data_dir, "documents"), similarity)
 
@@ -89,7 +89,8 @@ shared AS (
     SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
     FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY a, b),
 links AS (
-    SELECT a, b FROM shared JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
+    SELECT a, b FROM shared
+    JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
     WHERE 100 * n >= 85 * (one.n_shingles + other.n_shingles - n)),
 reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON member = a)
@@ -106,7 +107,9 @@ def shard_documents(spark: SparkSession, data_dir: str, output: str | None = Non
     return placed.join(listed, "shard").select(*placed.columns, *listed.columns[1:])
 
 
-def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+def count_document_tokens(
+    spark: SparkSession, data_dir: str, cache: str | None = None
+) -> DataFrame:
     """Count every document's tokens, encoding only texts that the `cache` has not seen."""
     counts = token_counts.count_tokens(
         load(spark, data_dir, "documents"),

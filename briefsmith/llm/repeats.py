@@ -7,7 +7,7 @@ are sorted here, about one per third of a window, and `anchors` explains why tha
 2. The other stretches are cut out and grouped by core. Each group is sorted by hash comparisons,
    to the right and to the left of the anchor, and neighbors in those orders show the repeats.
 3. A core that is too frequent for one task is split. Equal stretches are repeats outright and leave
-   one copy; the rest are cut into fewer windows each, which have longer cores, and are counted again.
+   one copy. The rest are cut into fewer windows each, which have longer cores, and counted again.
 
 Hashes only decide what meets. Whatever is removed has been compared byte by byte.
 """
@@ -16,10 +16,10 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from briefsmith.functions.barrier import own_step
 from briefsmith.llm import anchors, batches
@@ -38,6 +38,7 @@ _DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
     {
+        "doc": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
         "start": pa.int64(),
         "end": pa.int64(),
         "lead": pa.int64(),
@@ -65,7 +66,8 @@ def _core_counts(texts: DataFrame, window: int) -> DataFrame:
                 .aggregate([([], "count_all")])
                 for found in anchoring.stretches(piece["content"])
             ]
-            for counts in pa.concat_tables(blocks).sort_by("text_no").to_batches() if blocks else ():
+            merged = pa.concat_tables(blocks).sort_by("text_no").to_batches() if blocks else ()
+            for counts in merged:
                 text_no = counts["text_no"].to_numpy()
                 offsets = batches.run_offsets(text_no)
                 yield pa.record_batch(
@@ -87,44 +89,55 @@ def _with_shared_core(rows: DataFrame, count: Column, limit: int) -> DataFrame:
     return shared.withColumn("is_hot", F.col("total") > limit).drop("salt", "total")
 
 
-def _cut(texts: DataFrame, window: int) -> DataFrame:
-    """Cut out the stretches with the `cores` listed for each text.
+class _Cutter:
+    """Cuts out the stretches that have one of the `cores` listed for their text, within a task.
 
-    A stretch that this task has met before is a repeat as it stands, like that earlier one. Both
+    A stretch that the task has met before is a repeat as it stands, like that earlier one. Both
     come out as spans, which are rows without content, so copies mostly skip the shuffle.
     """
 
-    def rows_of(piece: pa.RecordBatch, anchoring: anchors.Anchoring, seen: dict) -> Iterator[tuple]:
+    def __init__(self, window: int):
+        self._anchoring = anchors.Anchoring(window)
+        self._unreported: dict[bytes, dict | None] = {}
+
+    def _wanted(self, piece: pa.RecordBatch) -> Iterator[tuple[dict, dict]]:
         docs, contents = piece["doc"].to_pylist(), piece["content"].to_pylist()
-        cores, is_hot = (part.to_numpy(False) for part in piece["cores"].flatten().flatten())
-        heat, last_span = dict(zip(cores.tolist(), is_hot.tolist())), None
-        for found in anchoring.stretches(piece["content"]):
+        cores, flags = piece["cores"].flatten().flatten()
+        is_hot = dict(zip(cores.to_pylist(), flags.to_pylist()))
+        for found in self._anchoring.stretches(piece["content"]):
             for text_no, start, end, lead, core in zip(*(column.tolist() for column in found)):
-                if core not in heat:
-                    continue
-                span, content = [docs[text_no], start, end], contents[text_no][start:end]
-                if content not in seen:
-                    seen[content] = span
-                    yield span, (lead, core, heat[core], content)
-                    continue
-                if seen[content]:
-                    yield seen[content], (None,) * 4
-                    seen[content] = None
-                if last_span and last_span[0] is span[0] and start <= last_span[2]:
-                    last_span[2] = end
-                else:
-                    yield (last_span := span), (None,) * 4
+                if core in is_hot:
+                    content = contents[text_no][start:end]
+                    yield (
+                        {"doc": docs[text_no], "start": start, "end": end},
+                        {"lead": lead, "core": core, "is_hot": is_hot[core], "content": content},
+                    )
+
+    def cut(self, piece: pa.RecordBatch) -> pa.RecordBatch:
+        """The new stretches and the spans of some texts."""
+        if len(self._unreported) > _MOST_REMEMBERED:
+            self._unreported.clear()
+        rows, spans = [], []
+        for span, stretch in self._wanted(piece):
+            earlier = self._unreported.setdefault(stretch["content"], span)
+            if earlier is span:
+                rows.append(span | stretch)
+                continue
+            if earlier:
+                rows.append(earlier)
+                self._unreported[stretch["content"]] = None
+            if spans and spans[-1]["doc"] is span["doc"] and span["start"] <= spans[-1]["end"]:
+                spans[-1]["end"] = span["end"]
+            else:
+                spans.append(span)
+        return pa.RecordBatch.from_pylist(rows + spans, _CUT)
+
 
+def _cut(texts: DataFrame, window: int) -> DataFrame:
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchoring, seen = anchors.Anchoring(window), {}
-        for piece in batches.pieces(rows, "content"):
-            if len(seen) > _MOST_REMEMBERED:
-                seen.clear()
-            found = [(*span, *rest) for span, rest in list(rows_of(piece, anchoring, seen))]
-            yield pa.record_batch(list(zip(*found)), _CUT.insert(0, piece.schema.field("doc")))
+        return map(_Cutter(window).cut, batches.pieces(rows, "content"))
 
-    schema = "start bigint, end bigint, lead bigint, core bigint, is_hot boolean, content binary"
-    return texts.mapInArrow(run, f"{_DOC}, {schema}")
+    return texts.mapInArrow(run, from_arrow_schema(_CUT))
 
 
 def _sorted_spans(stretches: DataFrame, window: int) -> DataFrame:
@@ -136,10 +149,8 @@ def _sorted_spans(stretches: DataFrame, window: int) -> DataFrame:
             numbers, starts, ends = anchors.repeated_parts(
                 piece["content"], piece["lead"].to_numpy(), group_offsets, window
             )
-            origins = piece["start"].to_numpy()[numbers]
-            yield pa.record_batch(
-                {"doc": piece["doc"].take(numbers), "start": origins + starts, "end": origins + ends}
-            )
+            docs, origins = piece["doc"].take(numbers), piece["start"].to_numpy()[numbers]
+            yield pa.record_batch({"doc": docs, "start": origins + starts, "end": origins + ends})
 
     grouped = stretches.select("doc", "start", "lead", "core", "content").repartition("core")
     return grouped.sortWithinPartitions("core").mapInArrow(run, f"{_DOC}, start bigint, end bigint")
@@ -170,7 +181,8 @@ def _split(stretches: DataFrame, n_offsets: int, window: int) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     """Spans `doc`, `start`, `end` that may overlap, and together cover the repeated windows."""
-    counts = checkpoint(_core_counts(texts, window)).select("doc", F.inline(F.arrays_zip("core", "n")))
+    per_doc = checkpoint(_core_counts(texts, window))
+    counts = per_doc.select("doc", F.inline(F.arrays_zip("core", "n")))
     shared = _with_shared_core(counts, F.sum("n"), limit)
     listed = shared.groupBy("doc").agg(F.collect_set(F.struct("core", "is_hot")).alias("cores"))
     stretches = checkpoint(_cut(texts.join(listed, "doc"), window))
@@ -232,7 +244,8 @@ def find_repeats(
         return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
 
     texts = docs.select(_doc_key().alias("doc"), utf8().alias("content"))
-    spans = _repeated_spans(texts.where(F.octet_length("content") >= window), window, group_stretches)
+    long_enough = texts.where(F.octet_length("content") >= window)
+    spans = _repeated_spans(long_enough, window, group_stretches)
     per_doc = spans.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )

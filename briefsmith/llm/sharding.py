@@ -8,7 +8,7 @@ The directory has pages, so that one deep bucket does not double all of it: a sl
 shard or a page that is indexed by the next bits. Sizes are summed per slot, one pass per level.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -54,6 +54,11 @@ def row_hash(key: str) -> Column:
     return of_key + F.shiftrightunsigned(F.xxhash64("doc_id", utf8()), 64 - text_bits)
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _slot_number(page: Column, hashed: Column, depth: int, bits: int) -> Column:
     own_bits = F.shiftright(hashed, _HASH_BITS - depth - bits).bitwiseAND((1 << bits) - 1)
     return F.shiftleft(page, bits) + own_bits
@@ -68,7 +73,7 @@ def _follow(levels: list[_Level], hashed: Column) -> Column:
             slot = _slot_number(F.bitwise_not(found), hashed, depth, level.bits).cast("int")
             return F.when(found >= 0, found).otherwise(F.get(long_array(level.slots), slot))
 
-        entry = F.transform(F.array(entry), step)[0]
+        entry = _with_value(entry, step)
         depth += level.bits
     return entry
 
@@ -83,8 +88,8 @@ class Directory:
 
     def shard(self) -> Column:
         """The number of a row's shard, found without a join."""
-        found = F.transform(F.array(row_hash(self.key)), lambda hashed: _follow(self.levels, hashed))
-        return found[0].cast("int")
+        found = _with_value(row_hash(self.key), lambda hashed: _follow(self.levels, hashed))
+        return found.cast("int")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per shard, empty ones included."""
@@ -107,7 +112,7 @@ class _Totals:
         np.cumsum(self._running, axis=0, out=self._running)
 
     def buckets(self, prefix: str, start: int, end: int) -> Iterator[tuple]:
-        """Halve a run while it is too large. Yields prefix, slots, rows, bytes and if it still is."""
+        """Halve a run while it is too large. Yields prefix, slots, rows, bytes, must_split."""
         n_rows, n_bytes, n_hashes = (self._running[end] - self._running[start]).tolist()
         must_split = n_bytes > self._limit and n_hashes > 1
         if must_split and end - start > 1:
@@ -138,9 +143,9 @@ def plan_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES, key: str = "doc
         n_slots = len(pages) << bits
         if n_slots + sum(len(level.slots) for level in levels) > MOST_SLOTS:
             raise TooManyRowsError(f"Shards of {shard_bytes:,} bytes would be too many")
-        undecided = rows.withColumn("page", F.bitwise_not(_follow(levels, F.col("hash"))))
+        paged = rows.withColumn("page", F.bitwise_not(_follow(levels, F.col("hash"))))
         slot = _slot_number(F.col("page"), F.col("hash"), depth, bits)
-        totals = _Totals(undecided.where("page >= 0").withColumn("slot", slot), n_slots, shard_bytes)
+        totals = _Totals(paged.where("page >= 0").withColumn("slot", slot), n_slots, shard_bytes)
         slots, deeper = np.empty(n_slots, np.int64), {}
         for page, root in enumerate(pages):
             buckets = totals.buckets(root, page << bits, (page + 1) << bits)
@@ -164,7 +169,8 @@ def write_shards(
     one task per shard. See `plan_shards` for nulls, repeats and texts over the limit.
     """
     directory = plan_shards(docs, shard_bytes, key)
-    dealt = docs.withColumn("shard", directory.shard()).repartitionById(len(directory.shards), "shard")
+    numbered = docs.withColumn("shard", directory.shard())
+    dealt = numbered.repartitionById(len(directory.shards), "shard")
     rows = frames.save(dealt, filesystem.join(path, "rows"), partition_by=["shard"])
     shards = frames.save(directory.table(docs.sparkSession), filesystem.join(path, "directory"))
     return rows, shards

@@ -43,8 +43,10 @@ class _Comparer:
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many leading bytes two suffixes share, unless hashes collide."""
         starts, lengths = self._suffixes.starts, self._suffixes.lengths
-        sides = [(starts[one], self._scales[other]) for one, other in ((left, right), (right, left))]
-        sides = [(start, self._sums[start], scale) for start, scale in sides]
+        sides = [
+            (starts[one], self._sums[starts[one]], self._scales[other])
+            for one, other in ((left, right), (right, left))
+        ]
         low, high = np.zeros(len(left), np.int64), np.minimum(lengths[left], lengths[right])
         for _ in range(int(high.max(initial=0)).bit_length()):
             tried = (low + high + 1) // 2
@@ -85,7 +87,9 @@ def _merge_sort(comparer: _Comparer, group_offsets: np.ndarray) -> np.ndarray:
     return order
 
 
-def _are_confirmed(suffixes: Suffixes, left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> bool:
+def _are_confirmed(
+    suffixes: Suffixes, left: np.ndarray, right: np.ndarray, shared: np.ndarray
+) -> bool:
     """Whether neighbors really share just so many bytes, and differ the right way after them."""
     after_left, after_right = suffixes.byte_at(left, shared), suffixes.byte_at(right, shared)
     data = suffixes.data.tobytes()

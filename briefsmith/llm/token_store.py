@@ -32,7 +32,9 @@ KEYS_PER_PART = 1 << 20
 
 _MOST_FILES = 500_000
 _PILOT = np.dtype("<i4")
-_ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i4")])
+_ENTRY = np.dtype(
+    [("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i4")]
+)
 _PLACE = "doc_id bigint, shard int, offset bigint, n_tokens int"
 _MANIFEST = "kind string, number int, file string, n_items bigint, item_bytes int"
 _PLACES_PER_BATCH = 1 << 16
@@ -117,7 +119,7 @@ def _write_index(places: DataFrame, folder_uri: str, n_parts: int) -> DataFrame:
     return written.withColumns({"kind": F.lit("index"), "item_bytes": F.lit(_ENTRY.itemsize)})
 
 
-def _read_items(file: pa.NativeFile, origin: int, kind: np.dtype, numbers: np.ndarray) -> np.ndarray:
+def _read_items(file: pa.NativeFile, origin: int, kind: np.dtype, numbers: np.ndarray):
     """Items of a stored array, by one read from the least to the greatest of their numbers."""
     least, greatest = int(numbers.min()), int(numbers.max())
     data = file.read_at((greatest - least + 1) * kind.itemsize, origin + least * kind.itemsize)

@@ -10,7 +10,7 @@ Everything here is built from DataFrame functions; no Python runs on the executo
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.llm import groups
@@ -38,55 +38,42 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     return frames.constant(spark, F.inline(typed))
 
 
-class _RuleIndex:
-    """Finds the longest rule for addresses by equality joins, however many rules a host has."""
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each distinct `url` that a rule fits, the longest such `rule` and whether it `allows`.
 
-    def __init__(self, rules: DataFrame):
-        host = lower_ascii(F.col("host"))
-        usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host != "")).select(
-            host.alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
-        )
-        # Sorted as structs, the winner comes last: the longest rule, then host, then an allow.
-        name = F.concat("suffix", "prefix")
-        ranked = F.struct(
-            F.length(name).alias("length"),
-            F.length("suffix").alias("host_length"),
-            (F.col("verdict") == ALLOW).alias("allows"),
-            name.alias("name"),
-            "prefix",
-        )
-        by_host = usable.groupBy("suffix").agg(F.collect_set(ranked).alias("rules"))
-        self._hosts = stored(by_host.withColumn("n_labels", F.size(F.split("suffix", r"\."))))
-        self._label_counts = self._hosts.agg(F.sort_array(F.collect_set("n_labels"))).first()[0]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add `host`, `path`, `rule` and `allows` for the column `url`."""
-        names = rows.columns
-        url = F.col("url")
-        rule_type = self._hosts.schema["rules"].dataType.elementType
-        rows = rows.withColumns(
-            {"host": host_of(url), "path": path_of(url), "best": F.lit(None).cast(rule_type)}
-        )
-        for n_labels in self._label_counts:
-            hosts = self._hosts.where(F.col("n_labels") == n_labels).drop("n_labels")
-            fitting = F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["prefix"]))
-            rows = (
-                rows.withColumn("suffix", F.substring_index("host", ".", -n_labels))
-                .join(hosts, "suffix", "left")
-                .withColumn("best", F.greatest("best", F.array_max(fitting)))
-                .drop("suffix", "rules")
-            )
-        return rows.select(*names, "host", "path", F.col("best.name").alias("rule"), "best.allows")
-
-
-def _blocked_aliases(links: DataFrame, pages: DataFrame, index: _RuleIndex) -> DataFrame:
+    Only those suffixes of a host are tried that have as many labels as some rule's, and only those
+    prefixes of a path that are as long as one of that suffix's rules. Both are equality joins.
+    """
+    host = lower_ascii(F.col("host"))
+    verdicts = stored(
+        rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (host != ""))
+        .groupBy(host.alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"))
+        .agg(F.bool_or(F.col("verdict") == ALLOW).alias("allows"))
+    )
+    label_counts = verdicts.agg(F.collect_set(F.size(F.split("suffix", r"\.")))).first()[0]
+    prefix_lengths = verdicts.select("suffix", F.length("prefix").alias("length")).distinct()
+
+    suffixes = F.array(*(F.substring_index("host", ".", -count) for count in label_counts))
+    name = F.concat("suffix", "prefix")
+    precedence = F.struct(F.length(name), F.length("suffix"), "allows", name.alias("rule"))
+    url = F.col("url")
+    return (
+        urls.select(url, host_of(url).alias("host"), path_of(url).alias("path"))
+        .withColumn("suffix", F.explode(suffixes.cast("array<string>")))
+        .join(prefix_lengths, "suffix")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(verdicts, ["suffix", "prefix"])
+        .groupBy(url)
+        .agg(F.max(precedence).alias("best"))
+        .select(url, "best.rule", "best.allows")
+    )
+
+
+def _blocked_aliases(links: DataFrame, ruled: DataFrame) -> DataFrame:
     """For each address in a component with a blocked member, the least such rule: `blocked_by`."""
-    ends = links.select(F.explode(F.array("source", "target")).alias("url"))
-    judged_ends = index.apply(ends.withColumn("address", address_key(F.col("url"))))
     blocked = (
-        pages.unionByName(judged_ends, allowMissingColumns=True)
-        .where(~F.col("allows"))
-        .groupBy(F.col("address").alias("node"))
+        ruled.where("NOT allows")
+        .groupBy(address_key(F.col("url")).alias("node"))
         .agg(F.min("rule").alias("rule"))
     )
     members = connected_components(
@@ -118,28 +105,28 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     path fits all paths. Repeated rows and rows without an id each get their result. Other columns
     are ignored, and any of the tables may be empty.
     """
-    index = _RuleIndex(rules)
-    url = F.col("url").cast("string")
-    scanned = pages.select(
-        long_id("page_id"),
-        url.alias("url"),
-        address_key(url).alias("address"),
-        declared_aliases(url, F.col("html").cast("string")).alias("aliases"),
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    scanned = stored(
+        pages.select(
+            long_id("page_id"),
+            url.alias("url"),
+            F.coalesce(address_key(url), F.lit("")).alias("address"),
+            declared_aliases(url, F.col("html").cast("string")).alias("aliases"),
+        )
     )
-    judged = stored(index.apply(scanned))
-
-    links = judged.select(F.col("url").alias("source"), F.explode("aliases").alias("target"))
+    links = scanned.select(url.alias("source"), F.explode("aliases").alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
-    blocked = _blocked_aliases(links, judged, index)
+    mentioned = scanned.select("url").union(links.select(F.explode(F.array("source", "target"))))
+    ruled = stored(_longest_rules(mentioned, rules))
 
-    addressed = judged.withColumn("address", F.coalesce("address", F.lit("")))
-    found = groups.look_up(addressed, blocked, "address", spread_by="page_id")
+    with_rule = groups.look_up(scanned.drop("aliases"), ruled, "url", spread_by="page_id")
+    found = groups.look_up(with_rule, _blocked_aliases(links, ruled), "address", "page_id")
     is_allowed = F.coalesce("allows", F.col("blocked_by").isNull())
     return found.select(
         "page_id",
-        "host",
-        "path",
+        host_of(url).alias("host"),
+        path_of(url).alias("path"),
         "rule",
         F.when(is_allowed, ALLOW).otherwise(BLOCK).alias("verdict"),
         F.when(~is_allowed, F.coalesce("rule", "blocked_by")).alias("blocked_by"),

@@ -36,7 +36,7 @@ def path_of(url: Column) -> Column:
 
 
 def address_key(url: Column) -> Column:
-    """One spelling for an address, whatever its scheme, fragment and tracking; null without host."""
+    """One spelling of an address, whatever its scheme, fragment and tracking; null if no host."""
     host = F.regexp_replace(host_of(url), r":(?:80|443)\z", "")
     path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
     query = F.regexp_replace(F.regexp_replace(_part(url, _QUERY), _TRACKING, ""), r"[?&]\z", "")

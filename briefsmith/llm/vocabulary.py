@@ -176,7 +176,7 @@ class Vocabulary:
 
     def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         raw = data.tobytes()
-        before, after = (np.frombuffer(raw.translate(table), np.uint8) for table in self._cut_tables)
+        before, after = (np.frombuffer(raw.translate(one), np.uint8) for one in self._cut_tables)
         shared = before[:-1] & after[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = shared == 1

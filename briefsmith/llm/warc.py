@@ -11,7 +11,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -39,7 +39,7 @@ _RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, refers_to bigint,"
     " payload_bytes bigint, payload_digest string, payload binary, file string"
 )
-_RECORDS_PER_BATCH = 256
+_HEADER_BYTES = 512
 
 
 def _originals(digests: DataFrame, least_bytes: int) -> DataFrame:
@@ -115,7 +115,8 @@ def write_archives(
         pieces = batches.pieces(sorted_rows, "payload")
         rows = chain.from_iterable(piece.to_pylist() for piece in pieces)
         for range_no, of_range in groupby(rows, itemgetter("range_no")):
-            files = _roll_files(_members(of_range, writer), folder_uri, range_no, writer, file_bytes)
+            members = _members(of_range, writer)
+            files = _roll_files(members, folder_uri, range_no, writer, file_bytes)
             yield pa.RecordBatch.from_pylist(list(files), manifest_schema)
 
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
@@ -124,7 +125,7 @@ def write_archives(
     digests = stored(captures.withColumn("n_bytes", F.octet_length("payload")).drop("payload"))
     starts = ranges.range_starts(digests, "page_id", F.col("n_bytes"), range_bytes)
 
-    # The notes are sorted in among the pages, which spares the payloads a second shuffle for a join.
+    # The notes are sorted in among the pages, which spares the payloads the shuffle of a join.
     notes = _originals(digests, least_revisit_bytes)
     both = captures.unionByName(notes, allowMissingColumns=True)
     ties = ("url", "digest", F.col("original").isNull())
@@ -145,6 +146,17 @@ def _read_file(folder_uri: str, name: str, n_records: int) -> Iterator[dict]:
         raise ArchiveError(f"{name} holds {n_read} records, but the manifest lists {n_records}")
 
 
+def _in_portions(records: Iterable[dict]) -> Iterator[list[dict]]:
+    portion, n_bytes = [], 0
+    for record in records:
+        portion.append(record)
+        n_bytes += len(record["payload"] or b"") + _HEADER_BYTES
+        if n_bytes >= batches.PIECE_BYTES:
+            yield portion
+            portion, n_bytes = [], 0
+    yield portion
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per response or revisit in the files that the manifest at `path` lists.
 
@@ -157,7 +169,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def read(listed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in listed):
             records = _read_file(folder_uri, row["file"], row["n_records"])
-            for some in batched(records, _RECORDS_PER_BATCH):
+            for some in _in_portions(records):
                 yield pa.RecordBatch.from_pylist(some, record_schema)
 
     listing = filesystem.literal(filesystem.join(path, "manifest"))

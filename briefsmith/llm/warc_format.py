@@ -76,6 +76,9 @@ class RecordWriter(NamedTuple):
         head = _head(_VERSION_LINE, {"WARC-Type": kind, "WARC-Date": self.date, **fields, **own})
         return gzip.compress(head + block + _BREAK, self.level, mtime=0)
 
+    def _id_of(self, capture: Capture, digest: str, copy: int) -> str:
+        return _record_id(self.date, capture.page_id, _target(capture), digest, copy)
+
     def opening(self, stem: str) -> bytes:
         """The `warcinfo` record with which a file begins."""
         fields = {
@@ -91,7 +94,7 @@ class RecordWriter(NamedTuple):
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
         http_head = _head("HTTP/1.1 200 OK", http)
         fields = {
-            "WARC-Record-ID": _record_id(self.date, capture.page_id, _target(capture), digest, copy),
+            "WARC-Record-ID": self._id_of(capture, digest, copy),
             "WARC-Target-URI": _target(capture),
             "WARC-Page-ID": capture.page_id,
             "WARC-Payload-Digest": digest,
@@ -101,7 +104,7 @@ class RecordWriter(NamedTuple):
             return self._member("response", fields, http_head + payload)
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(self.date, original.page_id, _target(original), digest, 0),
+            "WARC-Refers-To": self._id_of(original, digest, copy=0),
             "WARC-Refers-To-Target-URI": _target(original),
             "WARC-Refers-To-Date": self.date,
             "WARC-Refers-To-Page-ID": original.page_id,

@@ -1,4 +1,4 @@
-"""Texts as sequences of word hashes that ignore case and punctuation, and comparing such sequences."""
+"""Texts as sequences of word hashes that ignore case and punctuation, and comparing them."""
 
 import unicodedata
 from collections.abc import Sequence
@@ -36,7 +36,8 @@ class Words(NamedTuple):
 
 def words_of(texts: pa.BinaryArray) -> Words:
     """Split UTF-8 texts into runs of letters, marks and digits of the basic multilingual plane."""
-    wide = [(text + b" ").decode(errors="replace").encode("utf-16-le") for text in texts.to_pylist()]
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    wide = [f"{text} ".encode("utf-16-le") for text in decoded]
     units = _FOLDED.take(np.frombuffer(b"".join(wide), "<u2"))
     is_letter = units != 0
     is_spaced = is_letter & (units - np.uint16(_UNSPACED.start) >= len(_UNSPACED))
@@ -61,7 +62,7 @@ class Pattern:
         return len(self.words)
 
     def common_subsequence(self, others: Sequence[int]) -> int:
-        """The length of the longest common subsequence, with one bit per cell of the usual table."""
+        """The length of the longest common subsequence, with a bit per cell of the usual table."""
         row = everything = (1 << len(self)) - 1
         for places in filter(None, map(self._places.get, others)):
             matches = row & places

@@ -87,7 +87,8 @@ def test_a_loose_match_counts_only_with_its_answer(spark):
     loose = " ".join("other" if n % 3 == 0 else word for n, word in enumerate(words))
     items = frame(spark, f"{ITEMS}, solution string", [(7, " ".join(words), "Forty-two")])
     rows = [(1, inside_prose(1, f"{loose} forty two")), (2, inside_prose(2, f"{loose} forty one"))]
-    leaks = find_leaks(documents(spark, rows), items, SMALL, answer="solution")
+    rows += [(n, prose(n, 200)) for n in range(3, 100)]
+    leaks = find_leaks(documents(spark, rows), items, SMALL, answer="solution").where("overlap > 0")
     assert tuples(leaks, "doc_id", "contaminated", "overlap", "answer_found", "item_id") == [
         (1, True, 2 / 3, True, 7),
         (2, False, 2 / 3, False, 7),

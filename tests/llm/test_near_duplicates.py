@@ -65,7 +65,8 @@ def test_stopping_early_changes_no_signature():
 
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     pools = np.random.default_rng(0).integers(2**63, size=(600, 30), dtype=np.uint64)
-    left, right = (shingles.super_minhash(as_sets(part), 160) for part in (pools[:, :24], pools[:, 6:]))
+    halves = (pools[:, :24], pools[:, 6:])
+    left, right = (shingles.super_minhash(as_sets(half), 160) for half in halves)
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.6, abs=0.01)
     assert estimates.var() < 0.7 * 0.6 * 0.4 / 160

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -47,8 +49,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(run, byte_toke
     assert (texts[6], texts[20]) == (prose(6, 30_000), prose(20, 200))
     assert (texts[22], texts[23]) == (f"{prose(22, 100)}()", f"[]{prose(23, 100)}")
     assert stages[-1].where("n_chars <> length(text)").isEmpty()
-    ids = {n: byte_tokenizer.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
-    assert tuples(encoded) == [(doc_id, own, len(own)) for doc_id, own in ids.items()]
+    ids = {n: byte_tokenizer.encode(texts[n], add_special_tokens=False).ids for n in texts}
+    assert tuples(encoded) == [
+        (n, ids[n], len(ids[n]), hashlib.sha256(texts[n].encode()).hexdigest()) for n in texts
+    ]
 
 
 def test_every_stage_copes_with_an_empty_table(run):

@@ -41,14 +41,15 @@ def test_sample_counts_are_right_and_good_documents_stay(spark, sample_dir):
     result = queries.judge_quality(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)
     rows = tuples(result, *BASE, "kept")
-    assert [row[:-1] for row in rows] == [plain_counts(*r) for r in sorted(sample_documents(sample_dir))]
+    expected = [plain_counts(*row) for row in sorted(sample_documents(sample_dir))]
+    assert [row[:-1] for row in rows] == expected
     good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"]}
     verdicts = [row[-1] for row in rows if row[0] in good and not row[-2]]
     assert sum(verdicts) >= 0.99 * len(verdicts) > 0
 
 
 def test_each_rule_names_itself(spark):
-    numbered = " ".join(f"https://shop.example/catalog/item?colour=red&page={n}" for n in range(300))
+    numbered = " ".join(f"https://shop.test/catalog/item?colour=red&page={n}" for n in range(300))
     texts = {
         None: prose(1, 50),
         "too_few_words": prose(1, 49),

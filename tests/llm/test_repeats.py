@@ -16,7 +16,7 @@ from tests.llm.cases import documents, odd_rows, prose, sample_documents
 def plain_repeats(rows, window):
     """Count every window. Returns id, removed spans and kept bytes."""
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + window]) for at in range(len(text) - window + 1)] for text in texts]
+    windows = [[hash(t[at : at + window]) for at in range(len(t) - window + 1)] for t in texts]
     seen, results = Counter(one for own in windows for one in own), []
     for (doc_id, _), text, own in zip(rows, texts, windows):
         removed = bytearray(len(text))
@@ -31,7 +31,7 @@ def plain_repeats(rows, window):
 def found_repeats(spark, rows, *settings):
     found = find_repeats(documents(spark, rows), *settings)
     results = found.select("doc_id", "removed_spans", "kept_bytes").collect()
-    return in_order((doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in results)
+    return in_order((n, list(map(tuple, spans)), bytes(kept)) for n, spans, kept in results)
 
 
 @pytest.mark.parametrize("modulus", [MODULUS, 251])
@@ -39,7 +39,8 @@ def test_suffixes_are_sorted_even_when_hashes_collide(modulus):
     for seed in range(20):
         data = bytes(random.Random(seed).choices(b"\x00ab", [1, 8, 1], k=60))
         starts = np.arange(len(data) + 1)
-        suffixes = Suffixes(np.frombuffer(data, np.uint8), starts, np.minimum(len(data) - starts, 20))
+        lengths = np.minimum(len(data) - starts, 20)
+        suffixes = Suffixes(np.frombuffer(data, np.uint8), starts, lengths)
         order, shared = sort_suffixes(suffixes, np.array([0, 1, 24, 61]), modulus)
         texts = [data[start : start + 20] for start in order]
         assert sorted(order[1:24]) == list(range(1, 24)) and sorted(order) == list(starts)
@@ -85,8 +86,9 @@ def test_no_documents_have_no_repeats(spark):
 
 def test_sample_accounts_equal_a_count_of_all_windows(spark, sample_dir):
     rows = sorted(sample_documents(sample_dir))
+    sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
     expected = [
-        (n, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (n, text), (_, spans, kept) in zip(rows, plain_repeats(rows, 400))
+        (n, sizes[n], sizes[n] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for n, spans, kept in plain_repeats(rows, 400)
     ]
     assert tuples(queries.cut_repeated_strings(spark, sample_dir)) == expected

@@ -63,5 +63,5 @@ def test_an_empty_table_gives_a_store_without_documents(spark, tmp_path, word_vo
 def test_sample_checksums_are_those_of_the_librarys_ids(spark, sample_dir, word_tokenizer):
     expected = plain_store(word_tokenizer, sample_documents(sample_dir), end_id=1)
     assert tuples(queries.store_token_ids(spark, sample_dir)) == [
-        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, start, ids in expected
+        (n, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for n, start, ids in expected
     ]

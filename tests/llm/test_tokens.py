@@ -17,7 +17,7 @@ from briefsmith.llm import batches, bpe, queries
 from briefsmith.llm.token_counts import count_tokens
 from briefsmith.llm.vocabulary import Vocabulary
 from tests.helpers import frame, in_order, tuples
-from tests.llm.cases import documents, odd_rows, prose, sample_documents
+from tests.llm.cases import documents, odd_rows, sample_documents
 
 PARTS = [
     *(" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\x00"),
@@ -88,7 +88,8 @@ def test_a_vocabulary_that_loses_text_cannot_join_halves(spark, word_vocabulary)
 
 
 def test_sample_digests_and_counts_are_the_librarys(spark, sample_dir, byte_tokenizer):
-    rows = [(n, text, ids_of(byte_tokenizer, text)) for n, text in sorted(sample_documents(sample_dir))]
+    docs = sorted(sample_documents(sample_dir))
+    rows = [(n, text, ids_of(byte_tokenizer, text)) for n, text in docs]
     assert tuples(queries.encode_and_decode(spark, sample_dir)) == [
         (n, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for n, text, ids in rows
     ]

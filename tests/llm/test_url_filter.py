@@ -96,7 +96,7 @@ def test_tied_and_broken_rules_and_empty_tables(spark):
 
 def test_references_resolve_as_in_the_standard_library(spark):
     base = "https://a.test/b/c/d?q"
-    references = ["e", "./e/", "../e?x=/..", "../../../e", "/e/./f/..", "//b.test/e", "?r", "..", "x:y"]
+    references = "e ./e/ ../e?x=/.. ../../../e /e/./f/.. //b.test/e ?r .. x:y".split()
     resolved = evaluate(spark, urls.resolve(F.lit(base), F.col("x")), references)
     assert resolved == [urljoin(base, reference) for reference in references]
 

@@ -33,7 +33,7 @@ def test_odd_pages_come_back_unchanged(spark, tmp_path):
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\né"
     rows = [
         *((1, None, None), (2, "http://a.test/", ""), (3, "http://a.test/é x\r\nY: z", forged)),
-        *((4, "http://b.test/", "twice"), (4, "http://b.test/", "twice"), (4, "http://b.test/", "b")),
+        *((4, "http://b.test/", html) for html in ("twice", "twice", "once")),
         *((None, "http://c.test/", "twice"), (None, "", "alone"), (5, "x", prose(1, 200_000))),
     ]
     warc.write_archives(with_clashing_columns(frame(spark, PAGES, rows)), tmp_path)
@@ -61,7 +61,8 @@ def test_files_are_sorted_rolled_and_the_same_under_any_partitioning(spark, tmp_
         assert len(content) == n_bytes <= 8000 and hashlib.sha256(content).hexdigest() == sha256
     bounds = [page_id for row in manifest for page_id in row[-2:]]
     assert bounds == sorted(bounds)
-    assert tuples(warc.read_archives(spark, tmp_path / "one"), *LISTED) == plain_records(many_pages())
+    records = warc.read_archives(spark, tmp_path / "one")
+    assert tuples(records, *LISTED) == plain_records(many_pages())
 
 
 def test_only_listed_files_count_and_damage_is_noticed(spark, tmp_path):
