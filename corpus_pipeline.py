@@ -51,9 +51,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, `token_ids` and `n_tokens` for every row. A null text has no tokens."""
-    encoded = bpe.encode(docs, Vocabulary(spark, BYTE_VOCABULARY))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Return `doc_id`, `token_ids`, `n_tokens` and the SHA-256 of what the ids decode to.
+
+    Every row gets its result, whatever its id. A null or empty text has no tokens.
+    """
+    encoded = bpe.encode(docs, Vocabulary(spark, BYTE_VOCABULARY), and_decode=True)
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
