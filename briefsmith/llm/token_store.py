@@ -26,10 +26,12 @@ from briefsmith.llm.storage import DraftFile, open_file, stored
 from briefsmith.llm.vocabulary import PIECE_BYTES, Vocabulary
 from briefsmith.runtime import filesystem, frames
 from briefsmith.runtime.bounded import collect_few
+from briefsmith.runtime.session import parallelism
 
 SHARD_TEXT_BYTES = 64 << 20
 KEYS_PER_PART = 1 << 20
 
+_LEAST_KEYS_PER_PART = 128
 _MOST_FILES = 500_000
 _PILOT = np.dtype("<i4")
 _ENTRY = np.dtype(
@@ -241,8 +243,9 @@ def write_tokens(
     in_order = ranges.sort_into_ranges(payloads, "doc_id", starts, "payload")
     places = stored(_write_shards(in_order, filesystem.join(uri, "shards"), id_bytes))
 
-    # At least one part per shard, so that the index is built and read as widely as the shards.
-    n_parts = max(math.ceil(places.count() / keys_per_part), len(starts) + 1)
+    n_keys = places.count()
+    n_busy_tasks = min(parallelism(spark), n_keys // _LEAST_KEYS_PER_PART + 1)
+    n_parts = max(math.ceil(n_keys / keys_per_part), n_busy_tasks)
     index = _write_index(places.drop("file"), filesystem.join(uri, "index"), n_parts)
     shards = (
         places.groupBy(F.col("shard").alias("number"), "file")
