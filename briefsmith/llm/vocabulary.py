@@ -41,7 +41,7 @@ _STOPS = ".,;:!?"
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 _BYTE_LEVEL, _WORD_LEVEL = "bytes", "words"
-_MOST_CACHED_WORDS = 300_000
+_MOST_CACHED_WORDS = 200_000
 _LONGEST_CACHED_WORD = 64
 
 
@@ -221,6 +221,8 @@ class Vocabulary:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, parts).dictionary_encode()
         packed = self._encode_words(words.dictionary.to_pylist()).take(words.indices)
         id_bytes, word_offsets = batches.buffers(packed)
+        # Arrow would keep the freed hash tables, which an idle worker then holds on to.
+        pa.default_memory_pool().release_unused()
         return id_bytes.view(np.int32), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
     def _text_of(self, ids: np.ndarray) -> str:
