@@ -27,9 +27,11 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return constant(spark, *columns).limit(0)
 
 
-def save(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def save(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> DataFrame:
+    """Write a Parquet table, by default in place of an earlier one, and return it as stored."""
+    writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(str(path))
     stored = frame.sparkSession.read.schema(frame.schema).parquet(filesystem.literal(path))
     return stored.select(*map(named, frame.columns)) if partition_by else stored

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise BriefsmithError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="briefsmith-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
