@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from briefsmith.functions.barrier import own_step
 from briefsmith.llm import batches, latent
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
+from briefsmith.llm.storage import stored
 from briefsmith.llm.words import Pattern, Words, words_of
+from briefsmith.runtime.bounded import broadcast_if_small
 
 # Items are fetched and broadcast in blocks of about this many bytes of text.
 BLOCK_BYTES = 8 << 20
@@ -171,14 +174,27 @@ class _Searcher:
         return pa.array([row and (*row[:3], self._ids[row[3]], row[4]) for row in rows], _MATCH)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in order of id, in as many blocks as their measured size calls for."""
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, in as many blocks as their measured size calls for."""
     items = items.distinct()
     size = F.octet_length("content") + F.octet_length("answer") + _ITEM_BYTES
     n_blocks = items.agg(F.zeroifnull(F.sum(size))).first()[0] // block_bytes + 1
     block = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
-    for number in range(n_blocks):
-        yield items.where(block == number).toArrow().sort_by("item_id", null_placement="at_start")
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _best_match(block: DataFrame, space: latent.Space, criteria: Criteria) -> Column:
+    """The best match of the column `content` in one block of items, which is broadcast."""
+    items = block.toArrow().sort_by("item_id", null_placement="at_start")
+    prepared = _prepare(items, space, criteria)
+    shared = block.sparkSession.sparkContext.broadcast((prepared, space.term_vectors))
+
+    @F.arrow_udf(from_arrow_type(_MATCH))
+    def search(texts: pa.Array) -> pa.Array:
+        searcher = _Searcher(*shared.value, criteria)
+        return pa.concat_arrays([searcher.best_matches(some) for some in batches.slices(texts)])
+
+    return own_step(search("content")).alias("match")
 
 
 def find_leaks(
@@ -194,33 +210,32 @@ def find_leaks(
     An item without one is read as a completion task, whose answer is its closing words. `overlap`
     is the share of the item's words in the common subsequence. The best match is the greatest in
     the order of these columns, so a tie goes to the greater `item_id`. All four are null if no item
-    comes near. Documents are scanned three times and never shuffled.
+    comes near. Documents are scanned twice for the space, and once per block of items.
 
     A null or empty text matches nothing, on either side. Every document row is judged on its own
     text, whatever its id. Repeated items count once, and an item without an id is still found.
     With an empty benchmark nothing is contaminated, and no documents give an empty table.
     """
-    context = docs.sparkSession.sparkContext
     answers = utf8(answer) if answer else F.lit(b"")
     items = benchmark.select(long_id("item_id"), utf8().alias("content"), answers.alias("answer"))
     corpus = docs.select(utf8().alias("content"))
     shares = [(corpus, 1 - criteria.benchmark_share), (items, criteria.benchmark_share)]
     space = latent.fit_space(shares, criteria.shape)
-    term_vectors = context.broadcast(space.term_vectors)
-
-    def best_match(block: pa.Table) -> Column:
-        prepared = context.broadcast(_prepare(block, space, criteria))
-
-        @F.arrow_udf(from_arrow_type(_MATCH))
-        def search(texts: pa.Array) -> pa.Array:
-            searcher = _Searcher(prepared.value, term_vectors.value, criteria)
-            return pa.concat_arrays([searcher.best_matches(some) for some in batches.slices(texts)])
-
-        return search(utf8())
-
-    best = reduce(F.greatest, map(best_match, _blocks(items, block_bytes)))
-    matched = docs.select(*other_columns(docs, _MATCH.names), F.inline(F.array(best)))
-    return matched.withColumn("contaminated", F.coalesce("contaminated", F.lit(False)))
+    *earlier_blocks, last_block = _blocks(items, block_bytes)
+
+    row = F.struct(*other_columns(docs, _MATCH.names)).alias("row")
+    digest = F.sha2("content", 256).alias("digest")
+    texts = docs.select(row, utf8().alias("content"))
+    matched = texts.select("row", digest, _best_match(last_block, space, criteria))
+    if earlier_blocks:
+        # A worker holds one block at a time. Of the other blocks' scans, only the matches remain.
+        scans = (corpus.select(digest, _best_match(one, space, criteria)) for one in earlier_blocks)
+        found = reduce(DataFrame.union, (stored(scan.dropna()) for scan in scans))
+        best = broadcast_if_small(found.groupBy("digest").agg(F.max("match").alias("earlier")))
+        matched = matched.join(best, "digest", "left")
+        matched = matched.withColumn("match", F.greatest("match", "earlier"))
+    flat = matched.select("row.*", "match.*")
+    return flat.withColumn("contaminated", F.coalesce("contaminated", F.lit(False)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

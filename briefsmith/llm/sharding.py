@@ -166,11 +166,12 @@ def write_shards(
     """Write every row to `path/rows/shard=N` and the list of shards to `path/directory`.
 
     Returns both as stored. Rows keep all their columns and gain `shard`; they are shuffled once,
-    one task per shard. See `plan_shards` for nulls, repeats and texts over the limit.
+    one task per shard. Earlier shards at `path` fail the job. See `plan_shards` for nulls, repeated
+    rows, empty tables and texts over the limit.
     """
     directory = plan_shards(docs, shard_bytes, key)
     numbered = docs.withColumn("shard", directory.shard())
     dealt = numbered.repartitionById(len(directory.shards), "shard")
-    rows = frames.save(dealt, filesystem.join(path, "rows"), partition_by=["shard"])
-    shards = frames.save(directory.table(docs.sparkSession), filesystem.join(path, "directory"))
-    return rows, shards
+    rows = frames.save(dealt, filesystem.join(path, "rows"), ["shard"], mode="error")
+    shards = directory.table(docs.sparkSession)
+    return rows, frames.save(shards, filesystem.join(path, "directory"), mode="error")

@@ -5,8 +5,9 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from briefsmith.errors import NoInputError
 from briefsmith.runtime import filesystem, frames, scratch
 
 _BUFFER_BYTES = 1 << 20
@@ -17,6 +18,23 @@ def stored(frame: DataFrame) -> DataFrame:
     return frames.save(frame, scratch.new_folder(frame.sparkSession, "table"))
 
 
+def publish(manifest: DataFrame, path: str) -> DataFrame:
+    """Write the next numbered manifest of a folder. Until it is complete, the last one counts."""
+    spark = manifest.sparkSession
+    taken = (int(name.partition("-")[2]) for name in filesystem.names(spark, path, "manifest-*"))
+    folder = filesystem.join(path, f"manifest-{max(taken, default=0) + 1:06d}")
+    manifest.write.options(**filesystem.MARK_SUCCESS).parquet(folder)
+    return latest_manifest(spark, path)
+
+
+def latest_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The complete manifest with the greatest number."""
+    markers = list(filesystem.matches(spark, path, f"manifest-*/{filesystem.SUCCESS_MARKER}"))
+    if not markers:
+        raise NoInputError(f"{path} has no complete manifest")
+    return spark.read.parquet(filesystem.literal(max(markers).rpartition("/")[0]))
+
+
 class DraftFile:
     """A file under a temporary name, which `commit` replaces with a name made from its content.
 

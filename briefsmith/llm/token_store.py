@@ -2,7 +2,7 @@
 
     shards/tokens-N-*.bin   little-endian ids and nothing else, in ascending order of `doc_id`
     index/keys-N-*.mph      the pilots of a minimal perfect hash, then one entry per key
-    manifest/               a Parquet table of these files, which makes them count
+    manifest-N/             a Parquet table of these files; the last complete one counts
 
 Keys are dealt into index parts by a hash, so that each part is built by one task. An entry holds a
 key's fingerprint and where its ids lie, but not the key. Fetching a document takes three reads
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from briefsmith.llm import batches, perfect_hash, ranges
 from briefsmith.llm.columns import long_id, utf8
 from briefsmith.llm.hashing import mix
-from briefsmith.llm.storage import DraftFile, open_file, stored
+from briefsmith.llm.storage import DraftFile, latest_manifest, open_file, publish, stored
 from briefsmith.llm.vocabulary import PIECE_BYTES, Vocabulary
-from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime import filesystem
 from briefsmith.runtime.bounded import collect_few
 from briefsmith.runtime.session import parallelism
 
@@ -38,7 +38,7 @@ _ENTRY = np.dtype(
     [("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i4")]
 )
 _PLACE = "doc_id bigint, shard int, offset bigint, n_tokens int"
-_MANIFEST = "kind string, number int, file string, n_items bigint, item_bytes int"
+_MANIFEST = ("kind", "number", "file", "n_items", "item_bytes")
 _PLACES_PER_BATCH = 1 << 16
 
 
@@ -132,8 +132,7 @@ class TokenStore:
     """A written store. It holds only the names and sizes of its files, and can be pickled."""
 
     def __init__(self, spark: SparkSession, path: str):
-        listed = filesystem.literal(filesystem.join(path, "manifest"))
-        manifest = spark.read.schema(_MANIFEST).parquet(listed)
+        manifest = latest_manifest(spark, path).select(*_MANIFEST)
         files = sorted(collect_few(manifest, "files in a token store", _MOST_FILES))
         shards = [row for row in files if row.kind == "shard"]
         starts = batches.offsets_of([row.n_items for row in shards]).tolist()
@@ -252,5 +251,5 @@ def write_tokens(
         .agg(F.sum("n_tokens").alias("n_items"))
         .withColumns({"kind": F.lit("shard"), "item_bytes": F.lit(id_bytes)})
     )
-    frames.save(shards.unionByName(index), filesystem.join(path, "manifest"))
+    publish(shards.unionByName(index), path)
     return TokenStore(spark, path)

@@ -1,10 +1,10 @@
 """Writing pages as sharded WARC archives, and reading them back.
 
     archives/pages-RANGE-SEQUENCE-DIGEST.warc.gz   records in ascending order of `page_id`
-    manifest/                                      a Parquet table with one row per archive
+    manifest-N/                                    a Parquet table with one row per archive
 
 The same pages give the same files, byte for byte, on any cluster. A task writes each file under a
-temporary name and renames it when complete, and a file counts only once the manifest lists it.
+temporary name and renames it when complete, and a file counts only if the last manifest lists it.
 """
 
 import gzip
@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from briefsmith.llm import batches, groups, ranges
 from briefsmith.llm.columns import long_id, utf8
-from briefsmith.llm.storage import DraftFile, open_file, stored
+from briefsmith.llm.storage import DraftFile, latest_manifest, open_file, publish, stored
 from briefsmith.llm.warc_format import ArchiveError, Capture, RecordWriter, read_records
-from briefsmith.runtime import filesystem, frames
+from briefsmith.runtime import filesystem
 from briefsmith.runtime.session import tasks_for
 
 FILE_BYTES = 16 << 20
@@ -130,8 +130,7 @@ def write_archives(
     both = captures.unionByName(notes, allowMissingColumns=True)
     ties = ("url", "digest", F.col("original").isNull())
     written = ranges.sort_into_ranges(both, "page_id", starts, *ties).mapInArrow(write, _MANIFEST)
-    # An earlier manifest is replaced only after every file of the new one is in place.
-    return frames.save(stored(written), filesystem.join(path, "manifest"))
+    return publish(written, path)
 
 
 def _read_file(folder_uri: str, name: str, n_records: int) -> Iterator[dict]:
@@ -172,8 +171,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for some in _in_portions(records):
                 yield pa.RecordBatch.from_pylist(some, record_schema)
 
-    listing = filesystem.literal(filesystem.join(path, "manifest"))
-    manifest = spark.read.schema(_MANIFEST).parquet(listing)
+    manifest = latest_manifest(spark, path)
     n_files, n_bytes = manifest.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     n_tasks = min(tasks_for(spark, n_bytes), max(n_files, 1))
     return manifest.select("file", "n_records").repartition(n_tasks).mapInArrow(read, _RECORDS)

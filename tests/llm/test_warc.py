@@ -1,11 +1,14 @@
 import base64
 import gzip
 import hashlib
+import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from briefsmith.llm import queries, warc
+from briefsmith.llm.storage import DraftFile
 from tests.helpers import frame, in_order, stored_rows, tuples
 from tests.llm.cases import prose, with_clashing_columns
 
@@ -76,6 +79,19 @@ def test_only_listed_files_count_and_damage_is_noticed(spark, tmp_path):
         warc.read_archives(spark, tmp_path).collect()
 
 
+def test_a_task_that_dies_halfway_loses_and_doubles_no_record(spark, tmp_path, monkeypatch):
+    class DyingFile(DraftFile):
+        def write(self, data):
+            if self.n_bytes > 3000 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            super().write(data)
+
+    monkeypatch.setattr(warc, "DraftFile", DyingFile)
+    warc.write_archives(frame(spark, PAGES, many_pages()), tmp_path, **SMALL)
+    assert any(tmp_path.glob("archives/.draft-*"))
+    assert tuples(warc.read_archives(spark, tmp_path), *LISTED) == plain_records(many_pages())
+
+
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
     rows = [(n, "u", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     warc.write_archives(frame(spark, PAGES, rows), tmp_path, least_revisit_bytes=3)
