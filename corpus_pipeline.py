@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 input tables. All but the last return the columns of the documents, extra ones included.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from briefsmith.llm import bpe, decontamination, near_duplicates, quality, repea
 from briefsmith.llm.queries import BYTE_VOCABULARY, load
 from briefsmith.llm.vocabulary import Vocabulary
 from briefsmith.runtime import filesystem, frames, scratch
+from briefsmith.runtime.session import get_session
 
 # Fifty words take more bytes than this, even if they are short ones.
 REPEAT_BYTES = 250
@@ -76,11 +79,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the table `documents` through all stages, and return the last one's result.
 
-    Each stage is written as Parquet to the folder of its name under `output`, and read from there
+    Each stage is written as Parquet to a new folder of its name under `output`, and read from there
     by the next. Without `output`, that is a shared folder which lasts as long as the application.
     """
     output = output or scratch.new_folder(spark, "pipeline")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = frames.save(stage(spark, docs, sf_dir), filesystem.join(output, name))
+        docs = frames.save(stage(spark, docs, sf_dir), filesystem.join(output, name), mode="error")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that gets one table per stage")
+    options = parser.parse_args()
+    run(get_session(), options.tables, options.output)
