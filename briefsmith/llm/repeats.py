@@ -26,6 +26,7 @@ from briefsmith.llm import anchors, batches
 from briefsmith.llm.batches import is_inside_character
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
 from briefsmith.llm.groups import with_group_values
+from briefsmith.llm.storage import release_shuffles
 from briefsmith.runtime.scratch import checkpoint
 
 WINDOW_BYTES = 400
@@ -179,13 +180,19 @@ def _split(stretches: DataFrame, n_offsets: int, window: int) -> DataFrame:
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
-    """Spans `doc`, `start`, `end` that may overlap, and together cover the repeated windows."""
+def _candidates(texts: DataFrame, window: int, limit: int) -> DataFrame:
+    """The stretches whose core occurs more than once, and spans for the plain copies among them."""
     per_doc = checkpoint(_core_counts(texts, window))
     counts = per_doc.select("doc", F.inline(F.arrays_zip("core", "n")))
     shared = _with_shared_core(counts, F.sum("n"), limit)
     listed = shared.groupBy("doc").agg(F.collect_set(F.struct("core", "is_hot")).alias("cores"))
-    stretches = checkpoint(_cut(texts.join(listed, "doc"), window))
+    return _cut(texts.join(listed, "doc"), window)
+
+
+def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
+    """Spans `doc`, `start`, `end` that may overlap, and together cover the repeated windows."""
+    stretches = checkpoint(_candidates(texts, window, limit))
+    release_shuffles(texts.sparkSession)
 
     spans, to_sort = [stretches.where("is_hot IS NULL")], [stretches.where("NOT is_hot")]
     n_offsets = anchors.n_offsets_for(window)

@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, and files that tasks write and read themselves."""
 
+import gc
 import hashlib
 import uuid
 
@@ -18,6 +19,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return frames.save(frame, scratch.new_folder(frame.sparkSession, "table"))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle files that checkpoints have made needless.
+
+    Spark notices those only when its garbage is collected, by default every half hour. Until then
+    one shuffled copy of the corpus would lie beside the next.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def publish(manifest: DataFrame, path: str) -> DataFrame:
     """Write the next numbered manifest of a folder. Until it is complete, the last one counts."""
     spark = manifest.sparkSession
