@@ -18,6 +18,8 @@ from briefsmith.operators import vectors
 
 _ARITHMETIC_SLACK = 1e-9
 _REFINEMENTS = 3
+_FIRST_CELLS = 3
+_QUERIES_AT_ONCE = 2048
 
 
 class Found(NamedTuple):
@@ -71,11 +73,20 @@ def _centers(points: np.ndarray, cell: np.ndarray) -> np.ndarray:
     return np.array([points[members].mean(axis=0, dtype=float) for members in _members(cell)])
 
 
-def divide(points: np.ndarray) -> np.ndarray:
-    """Number n points by compact cells, of which there are about twice the root of n."""
-    centers = points[:: max(math.isqrt(len(points)) // 2, 1)]
+def _scores(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Ranks each point's centers in single precision, as a wrong choice costs only time."""
+    middle = centers.mean(axis=0)
+    spread = (centers - middle).astype(np.float32)
+    scores = (points - middle.astype(np.float32)) @ (-2 * spread.T)
+    scores += vectors.squared_norms(spread)
+    return scores
+
+
+def divide(points: np.ndarray, fineness: int = 4) -> np.ndarray:
+    """Number n points by compact cells, about `fineness` times the root of n of them."""
+    centers = points[:: max(math.isqrt(len(points)) // fineness, 1)]
     for _ in range(_REFINEMENTS):
-        nearest = vectors.squared_distances(points, centers).argmin(axis=1)
+        nearest = _scores(points, centers).argmin(axis=1)
         cell = np.unique(nearest, return_inverse=True)[1]
         centers = _centers(points, cell)
     return cell
@@ -86,25 +97,31 @@ def search(
 ) -> Found:
     """Each query's `k` nearest points of a divided block, but none beyond its bound.
 
-    The queries are divided too, so that each has an origin close by. A query looks into its nearest
-    cell first, which tightens its bound for the others. Ties go to the earlier point.
+    The queries are divided too, so that each has an origin close by. A query looks into its few
+    nearest cells first, which tightens its bound for the others. Ties go to the earlier point.
     """
     centers, cell_members = _centers(points, cell), _members(cell)
-    origins, bounds = _centers(queries, divide(queries)), bounds.copy()
-    partition = Partition(origins, centers, margins(points, cell, origins, centers))
-    home = vectors.squared_distances(queries, centers).argmin(axis=1)
-    is_home = home[:, None] == np.arange(len(centers))
-    hits, n_pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-    for is_due in (is_home, ~is_home):
-        is_visited = is_due & partition.within(queries, bounds)
-        for members, visits in zip(cell_members, is_visited.T):
+    nearest = np.repeat(bounds[:, None], k, axis=1)
+    bounds, hits = nearest[:, -1], []
+
+    def visit(is_visited: np.ndarray) -> int:
+        for members, visits in zip(cell_members, is_visited.T.copy()):
             rows, own = np.flatnonzero(visits), points[members]
-            n_pairs += len(rows) * len(members)
             rows = rows[vectors.may_reach(queries[rows], own, bounds[rows])]
             found, distances = vectors.nearest_rows(queries[rows], own, k)
             hits.append((rows.repeat(found.shape[1]), members[found].ravel(), distances.ravel()))
-            if len(members) >= k:
-                bounds[rows] = np.minimum(bounds[rows], distances[:, -1])
+            nearest[rows] = np.sort(np.hstack([nearest[rows], distances]), axis=1)[:, :k]
+        return int(is_visited.sum(axis=0) @ list(map(len, cell_members)))
+
+    scores, last = _scores(queries, centers), min(_FIRST_CELLS, len(centers)) - 1
+    is_first = scores <= np.partition(scores, last, axis=1)[:, last, None]
+    n_pairs = visit(is_first)
+
+    origins = _centers(queries, divide(queries, fineness=2))
+    partition = Partition(origins, centers, margins(points, cell, origins, centers))
+    runs = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
+    is_near = np.vstack([partition.within(queries[run], bounds[run]) for run in runs])
+    n_pairs += visit(is_near & ~is_first)
 
     query, point, distance = map(np.concatenate, zip(*hits))
     order = np.lexsort((point, distance, query))

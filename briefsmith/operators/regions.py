@@ -1,6 +1,6 @@
 """A stored, two-level division of a vector table, for joins of two large sides.
 
-K-means on all rows makes regions, about twice the cube root of the rows. A region is dealt into
+K-means on all rows makes regions, up to twice the cube root of the rows. A region is dealt into
 blocks of bounded size, and each block is divided into fine cells. A query travels only to regions
 that can matter to it, and is compared only with the cells that can. Popular regions get several
 lanes of queries, so that one group of work is a single block and a single lane. Only keys and
@@ -23,7 +23,7 @@ from briefsmith.runtime.frames import save
 from briefsmith.runtime.scratch import checkpoint
 from briefsmith.runtime.session import parallelism
 
-TILE_ROWS = 16_384
+TILE_ROWS = 32_768
 
 _CENTER_PASSES = 8
 _MOST_TASKS_PER_CORE = 16
@@ -78,7 +78,9 @@ def _build(
         numbers = cells.divide(vectors.to_matrix(block["vector"]))
         return block.append_column("cell", pa.array(numbers, pa.int32()))
 
-    model = clusters.fit(table, math.ceil(2 * math.cbrt(n_rows)), _CENTER_PASSES, tries=1)
+    # A region must be large enough to be worth a query's trip to it.
+    n_regions = math.ceil(min(n_rows / tile_rows, 2 * math.cbrt(n_rows))) + 1
+    model = clusters.fit(table, n_regions, _CENTER_PASSES, tries=1)
     centers = np.array(model.clusterCenters())
     placed = checkpoint(_placed(table, key, k, centers))
     sizes = _count_by_region(placed, len(centers))

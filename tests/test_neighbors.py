@@ -132,14 +132,15 @@ def test_stored_cells_spare_most_pairs_and_serve_only_their_own_table(spark, dat
     questions = asked.dropna().dropDuplicates(["question_id"])
 
     def search(table):
-        index = PassageIndex(table, max_broadcast_rows=0, cells_path=tmp_path)
+        # Small tiles give this table as many regions as a large one would have.
+        index = PassageIndex(table, max_broadcast_rows=0, tile_rows=400, cells_path=tmp_path)
         return tuples(ranked(index.search(questions))), index.pairs_compared.value
 
     hits, n_pairs = search(passages)
     assert hits == tuples(ranked(PassageIndex(passages).search(questions)))
     assert 0 < n_pairs < 0.15 * passages.count() * questions.count()
     files = set(tmp_path.rglob("part-*"))
-    RegionIndex(passages.repartition(3), ["passage_id"], 3, tmp_path)
+    RegionIndex(passages.repartition(3), ["passage_id"], 3, tmp_path, tile_rows=400)
     assert set(tmp_path.rglob("part-*")) == files
     assert RegionIndex(passages.limit(2), ["passage_id"], 3, tmp_path).entries.count() == 2
 
