@@ -32,7 +32,7 @@ class TrainingSet:
 def training_lines(
     spark: SparkSession, corpus_root: str, size: int = TRAINING_EXAMPLES, strict: bool = False
 ) -> DataFrame:
-    """At least the first `size` examples of a written training split, as `line_id` and `line`.
+    """The `line`s that hold a training split's first `size` examples, in order of `line_id`.
 
     One aggregation counts the examples and reports the bad lines of all files. Only the leading
     splits are then read again, numbered and stored.
@@ -44,8 +44,7 @@ def training_lines(
         text_files.split_tallies(corpus_files.parse(lines), n_bad, counts=is_example)
     )
     corpus_files.report_bad_lines(tallies.agg(F.sum("n_bad")).first()[0], strict)
-    leading = corpus_files.parse(text_files.leading_splits(lines, size, tallies))
-    numbered = text_files.with_line_numbers(leading.where(is_example).drop("text"))
+    numbered = text_files.with_line_numbers(text_files.leading_splits(lines, size, tallies))
     return numbered.select(F.col("line_no").alias("line_id"), "line")
 
 
