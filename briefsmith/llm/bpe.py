@@ -42,9 +42,11 @@ def _splice(ids: np.ndarray, cut: int, reach: int, vocabulary: Vocabulary) -> np
     """Encode `reach` tokens on each side of the cut anew; None if its effects go further."""
     first, last = max(cut - reach, 0), min(cut + reach, len(ids))
     data, offsets = batches.buffers(vocabulary.spellings(ids[first:last]))
-    # Tokens may end inside a character, but the window must not.
+    # Tokens may end inside a character, but the window must not, and may shrink only a little.
     edges = first + np.flatnonzero(~batches.is_inside_character(data[offsets[:-1]]))
     start, end = edges[0], last if last == len(ids) else edges[-1]
+    if max(start - first, last - end) > reach // 4:
+        return None
     text = data[offsets[start - first] : offsets[end - first]].tobytes()
     window, _ = vocabulary.encode(pa.array([text]))
     proof = reach // 2

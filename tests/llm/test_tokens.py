@@ -66,6 +66,15 @@ def test_joined_halves_equal_the_whole(byte_vocabulary, byte_tokenizer, text, le
     assert bpe.concatenate(encoded, byte_vocabulary).tolist() == ids_of(byte_tokenizer, text)
 
 
+def test_a_join_after_tokens_that_all_straddle_characters(byte_vocabulary, byte_tokenizer):
+    # The vocabulary merges the last byte of these characters with the first byte of the next.
+    for character in (bytes([0xE6, middle, 0xB6]).decode() for middle in range(0x80, 0xC0)):
+        halves = [character * 300, character + " and so on" * 100]
+        encoded = [np.array(ids, np.int32) for ids in encode_all(byte_vocabulary, halves)]
+        joined = bpe.concatenate(encoded, byte_vocabulary)
+        assert joined.tolist() == ids_of(byte_tokenizer, "".join(halves))
+
+
 def test_odd_rows_survive_the_round_trip_through_trees(spark, byte_vocabulary, byte_tokenizer):
     encoded = bpe.encode(documents(spark, odd_rows()), byte_vocabulary, 600, and_decode=True)
     assert tuples(encoded) == in_order(
