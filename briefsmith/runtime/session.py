@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -40,7 +42,9 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A copy of a session with some settings changed, which other jobs in it do not notice."""
     copy = spark.newSession()
     for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
-        copy.conf.set(name, value)
+        # Settings of the whole application cannot be set, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
     return copy
 
 
