@@ -26,7 +26,7 @@ from briefsmith.llm import batches, shingles
 from briefsmith.llm.columns import long_id, utf8
 from briefsmith.llm.components import connected_components
 from briefsmith.llm.groups import look_up, with_group_values
-from briefsmith.llm.storage import release_shuffles
+from briefsmith.llm.storage import checkpoint_and_release
 from briefsmith.runtime.scratch import checkpoint
 
 # A node weighs at least this share of a block, which bounds the nodes of a block as well.
@@ -193,14 +193,14 @@ def _distinct(name: str) -> Column:
 
 
 def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    members = checkpoint(_members(signed, similarity))
+    members = checkpoint_and_release(_members(signed, similarity))
     largest_bucket = F.min(F.struct(-F.col("n_members"), "pivot"))
     homes = members.groupBy("node").agg(
         F.max("weight").alias("weight"), largest_bucket["pivot"].alias("home")
     )
     nodes = checkpoint(_with_block_count(homes, "home", similarity))
-    texts = checkpoint(texts.toDF("node", "content").join(nodes, "node", "left_semi").distinct())
-    release_shuffles(texts.sparkSession)
+    of_nodes = texts.toDF("node", "content").join(nodes, "node", "left_semi")
+    texts = checkpoint_and_release(of_nodes.distinct())
 
     first = connected_components(_verified_links(_home_tiles(nodes), texts, similarity))
     tiles = _remaining_tiles(members, _labelled(nodes, first, similarity))

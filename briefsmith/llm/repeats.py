@@ -26,7 +26,7 @@ from briefsmith.llm import anchors, batches
 from briefsmith.llm.batches import is_inside_character
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
 from briefsmith.llm.groups import with_group_values
-from briefsmith.llm.storage import release_shuffles
+from briefsmith.llm.storage import checkpoint_and_release
 from briefsmith.runtime.scratch import checkpoint
 
 WINDOW_BYTES = 400
@@ -191,9 +191,7 @@ def _candidates(texts: DataFrame, window: int, limit: int) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     """Spans `doc`, `start`, `end` that may overlap, and together cover the repeated windows."""
-    stretches = checkpoint(_candidates(texts, window, limit))
-    release_shuffles(texts.sparkSession)
-
+    stretches = checkpoint_and_release(_candidates(texts, window, limit))
     spans, to_sort = [stretches.where("is_hot IS NULL")], [stretches.where("NOT is_hot")]
     n_offsets = anchors.n_offsets_for(window)
     while n_offsets and stretches.where("is_hot").count():

@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder, and files that tasks write and read themselves."""
 
-import gc
 import hashlib
 import uuid
 
@@ -19,14 +18,15 @@ def stored(frame: DataFrame) -> DataFrame:
     return frames.save(frame, scratch.new_folder(frame.sparkSession, "table"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let the executors drop the shuffle files that checkpoints have made needless.
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame, and drop the shuffle files that were written for it.
 
-    Spark notices those only when its garbage is collected, by default every half hour. Until then
-    one shuffled copy of the corpus would lie beside the next.
+    Spark drops those only when it collects its garbage, by default every half hour. Until then one
+    shuffled copy of the corpus would lie beside the next.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    kept = scratch.checkpoint(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
 
 
 def publish(manifest: DataFrame, path: str) -> DataFrame:
