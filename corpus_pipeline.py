@@ -15,9 +15,6 @@ from briefsmith.llm.vocabulary import Vocabulary
 from briefsmith.runtime import filesystem, frames, scratch
 from briefsmith.runtime.session import get_session
 
-# Fifty words take more bytes than this, even if they are short ones.
-REPEAT_BYTES = 250
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or noise; null and empty texts are short.
@@ -36,13 +33,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that still occurs twice, and count `n_chars` anew.
+    """Cut out every passage of over 50 words that still occurs twice, and count `n_chars` anew.
 
     A document of which nothing is left goes, as do long rows that are repeated. Null and empty
     texts stay.
     """
-    shortened = repeats.remove_repeats(docs, REPEAT_BYTES)
-    return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
+    return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
