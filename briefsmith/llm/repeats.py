@@ -12,9 +12,9 @@ are sorted here, about one per third of a window, and `anchors` explains why tha
 Hashes only decide what meets. Whatever is removed has been compared byte by byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ from briefsmith.llm.storage import checkpoint_and_release
 from briefsmith.runtime.scratch import checkpoint
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 51
 GROUP_STRETCHES = 2048
 
 _SPLIT_FACTOR = 16
@@ -208,21 +209,23 @@ def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     return reduce(DataFrame.union, (some.select("doc", "start", "end") for some in spans))
 
 
-def _without_spans(text: bytes, spans: list[dict], whole_characters: bool) -> dict:
-    """Merge sorted spans that touch, and join the bytes between them."""
-    edges = [0]
+def _without_spans(
+    text: bytes, spans: list[dict], whole_characters: bool, goes: Callable[[bytes], bool]
+) -> dict:
+    """Merge sorted spans that touch, and join the bytes between those of them that go."""
+    runs = []
     for start, end in map(dict.values, spans):
         while whole_characters and start and is_inside_character(text[start]):
             start -= 1
         while whole_characters and end < len(text) and is_inside_character(text[end]):
             end += 1
-        if len(edges) > 1 and start <= edges[-1]:
-            edges[-1] = max(edges[-1], end)
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
-            edges += [start, end]
-    edges.append(len(text))
-    kept = b"".join(text[start:end] for start, end in batched(edges, 2))
-    return {"spans": list(batched(edges[1:-1], 2)), "kept": kept}
+            runs.append([start, end])
+    removed = [(start, end) for start, end in runs if goes(text[start:end])]
+    edges = [0, *chain.from_iterable(removed), len(text)]
+    return {"spans": removed, "kept": b"".join(text[a:b] for a, b in batched(edges, 2))}
 
 
 def find_repeats(
@@ -230,13 +233,15 @@ def find_repeats(
     window: int = WINDOW_BYTES,
     group_stretches: int = GROUP_STRETCHES,
     whole_characters: bool = False,
+    goes: Callable[[bytes], bool] = lambda span: True,
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`, the UTF-8 text without them.
 
     A byte is removed if it lies in a string of `window` bytes that also starts anywhere else in the
     input, in the same document or another; no occurrence is spared. Spans are maximal runs of such
     bytes, as `start` and exclusive `end`; with `whole_characters` they are widened so as to cut no
-    character in two. No task sorts more than `group_stretches` as one group.
+    character in two. A span stays after all if `goes` is false for its bytes. No task sorts more
+    than `group_stretches` as one group.
 
     A null text counts as empty. Every row is a document of its own whatever its id, so repeated
     rows repeat each other, and rows without an id take part. An empty table gives an empty one.
@@ -245,7 +250,7 @@ def find_repeats(
     @F.arrow_udf("spans array<struct<start: bigint, end: bigint>>, kept binary")
     def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
-        rows = [own and _without_spans(text, own, whole_characters) for text, own in pairs]
+        rows = [own and _without_spans(text, own, whole_characters, goes) for text, own in pairs]
         return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
 
     texts = docs.select(_doc_key().alias("doc"), utf8().alias("content"))
@@ -264,13 +269,24 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """Cut the repeated strings out of `text`, and drop the documents that had nothing else.
+def remove_repeats(
+    docs: DataFrame, least_words: int = PASSAGE_WORDS, least_bytes: int = WINDOW_BYTES
+) -> DataFrame:
+    """Cut the repeated passages out of `text`, and drop the documents that had nothing else.
+
+    A passage is an unbroken run of repeated strings with `least_words` words or, for scripts
+    without spaces, `least_bytes` bytes. Strings are searched at the fewest bytes that such a run
+    can have, so short words hide none. Shorter runs, such as a license line, stay.
 
     A character of which only some bytes are repeated goes whole. Texts without repeats, null ones
     included, stay as they are, and so do all other columns.
     """
-    found = find_repeats(wrap(docs, "doc_id"), window, whole_characters=True)
+
+    def is_passage(span: bytes) -> bool:
+        return len(span) >= least_bytes or len(span.split()) >= least_words
+
+    window = min(2 * least_words - 1, least_bytes)
+    found = find_repeats(wrap(docs, "doc_id"), window, whole_characters=True, goes=is_passage)
     is_cut = F.size("removed_spans") > 0
     text = F.when(is_cut, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
     return unwrap(found.withColumn("text", text).where(~is_cut | (F.col("text") != "")), like=docs)

@@ -62,7 +62,7 @@ def test_odd_rows_and_repeats_of_just_enough_bytes(spark):
     assert found_repeats(spark, rows) == plain_repeats(rows, 400)
 
 
-@pytest.mark.parametrize("window, group_stretches", [(9, 1000), (30, 3), (400, 4)])
+@pytest.mark.parametrize("window, group_stretches", [(9, 1000), (30, 3), (101, 4), (400, 4)])
 def test_frequent_cores_are_split_without_losing_a_byte(spark, window, group_stretches):
     draw = random.Random(window)
     parts = ["".join(draw.choices("abé", k=draw.randint(1, window))) for _ in range(7)]
@@ -80,6 +80,18 @@ def test_removing_keeps_whole_characters_and_the_callers_columns(spark):
     assert tuples(shortened) == [(*row, *docs.columns[2:]) for row in expected]
 
 
+def test_a_passage_goes_by_its_words_however_short_they_are(spark):
+    draw = random.Random(0)
+    letters = " ".join(draw.choices("abcdefghij", k=51))
+    fifty_words = " ".join("".join(draw.choices("klmnop", k=6)) for _ in range(50))
+    unspaced = "".join(draw.choices("盒子山水火", k=134))
+    passages = enumerate([letters, fifty_words, unspaced])
+    rows = [(n, f"{a}{passage}{b}") for n, passage in passages for a, b in ("()", "[]")]
+    assert tuples(remove_repeats(documents(spark, rows)), "doc_id", "text") == [
+        (n, text if fifty_words in text else text[0] + text[-1]) for n, text in rows
+    ]
+
+
 def test_no_documents_have_no_repeats(spark):
     assert found_repeats(spark, []) == []
 
