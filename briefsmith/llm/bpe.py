@@ -11,6 +11,8 @@ and side agree over more than that reach, every pair of the spliced run stems fr
 """
 
 from collections.abc import Iterator
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,16 +103,16 @@ class _Encoder:
             yield piece.drop_columns("content").append_column("content", ids)
 
     def join(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in batches.whole_groups(rows, "tree", "content", PIECE_BYTES):
-            trees, roots = {}, []
-            for tree, doc_id, leaf_no, ids in zip(*piece.to_pydict().values()):
-                trees.setdefault((tree, doc_id), {})[leaf_no] = np.frombuffer(ids, np.int32)
-                # A repeated row has sent every leaf again, and is due a result of its own.
-                if leaf_no == 0:
-                    roots.append((tree, doc_id))
-            joined = [concatenate(list(trees[root].values()), self._vocabulary) for root in roots]
-            doc_ids = pa.array([doc_id for _, doc_id in roots], pa.int64())
-            yield self._result(doc_ids, pa.array(joined))
+        pieces = batches.pieces(rows, "content", PIECE_BYTES)
+        in_order = (leaf for piece in pieces for leaf in zip(*piece.to_pydict().values()))
+        for (_, doc_id), of_tree in groupby(in_order, itemgetter(0, 1)):
+            leaves, n_copies = {}, 0
+            # A repeated row has sent every leaf again, and is due a result of its own.
+            for *_, leaf_no, ids in of_tree:
+                leaves[leaf_no] = np.frombuffer(ids, np.int32)
+                n_copies += leaf_no == 0
+            joined = pa.array([concatenate(list(leaves.values()), self._vocabulary)])
+            yield from repeat(self._result(pa.array([doc_id], pa.int64()), joined), n_copies)
 
 
 def encode(
@@ -129,14 +131,15 @@ def encode(
     encoder = _Encoder(vocabulary, leaf_bytes, and_decode)
     texts = docs.select(long_id(), utf8().alias("content"))
     is_leaf = F.octet_length("content") <= leaf_bytes
+    # Equal rows share a tree only within a partition, so that no task gets all copies of one.
     trees = (
         texts.where(~is_leaf)
-        .withColumn("tree", F.xxhash64("doc_id", "content"))
+        .withColumn("tree", F.xxhash64("doc_id", "content", F.spark_partition_id()))
         .mapInArrow(encoder.split, _LEAVES)
         .repartition("tree", "leaf_no")
         .mapInArrow(encoder.leaves, _LEAVES)
         .repartition("tree")
-        .sortWithinPartitions("tree", "leaf_no")
+        .sortWithinPartitions("tree", "doc_id", "leaf_no")
         .mapInArrow(encoder.join, encoder.schema)
     )
     return texts.where(is_leaf).mapInArrow(encoder.whole_texts, encoder.schema).union(trees)

@@ -17,7 +17,7 @@ from briefsmith.llm import batches, bpe, queries
 from briefsmith.llm.token_counts import count_tokens
 from briefsmith.llm.vocabulary import Vocabulary
 from tests.helpers import frame, in_order, tuples
-from tests.llm.cases import documents, odd_rows, sample_documents
+from tests.llm.cases import documents, odd_rows, prose, sample_documents
 
 PARTS = [
     *(" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\x00"),
@@ -83,6 +83,18 @@ def test_odd_rows_survive_the_round_trip_through_trees(spark, byte_vocabulary, b
     assert bpe.decode(bpe.encode(documents(spark, []), byte_vocabulary), byte_vocabulary).isEmpty()
 
 
+def test_copies_of_a_long_row_are_joined_by_several_tasks(
+    spark, setting, byte_vocabulary, byte_tokenizer
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = prose(1, 400)
+    copies = documents(spark, [(None, text)] * 60).repartition(12)
+    encoded = bpe.encode(copies, byte_vocabulary, 600)
+    rows = encoded.select("token_ids", F.spark_partition_id()).collect()
+    assert [ids for ids, _ in rows] == [ids_of(byte_tokenizer, text)] * 60
+    assert len({task for _, task in rows}) > 2
+
+
 def test_any_ids_decode_as_in_the_library(spark, byte_vocabulary, byte_tokenizer):
     random = np.random.default_rng(0)
     lists = [*random.integers(256, size=(200, 6)).tolist(), list(range(50_300)), []]
