@@ -1,51 +1,66 @@
 """Sorting rows into id ranges that depend on the rows alone.
 
 Spark's own range partitioning draws a new sample on every run, so the files of a sorted write
-differ from run to run and from cluster to cluster. Here a hash of each id decides.
+differ from run to run and from cluster to cluster. Here a hash of each row decides.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from briefsmith.llm.columns import long_array
-
 # Each range is cut from this many marks, which evens the ranges out to about a fifth.
 _MARKS_PER_RANGE = 24
 _MOST_RANGES = 100_000
 _ROW_BYTES = 64
 
 
-def range_starts(rows: DataFrame, key: str, n_bytes: Column, range_bytes: int) -> list[int]:
-    """The first id of every range but the first, for ranges of about `range_bytes`.
+def position_of(key: str, *spread_by: str) -> Column:
+    """Where a row sorts: by its bigint id, nulls first, and then by a hash.
+
+    Rows of one id that differ in `spread_by` may fall into different ranges, so that a frequent id
+    does not make one range of its own size.
+    """
+    return F.struct(F.col(key).alias("id"), F.xxhash64(key, *spread_by).alias("hash"))
+
+
+def range_starts(
+    rows: DataFrame, position: Column, n_bytes: Column, range_bytes: int
+) -> list[dict]:
+    """The first position of every range but the first, for ranges of about `range_bytes`.
 
     A row leaves a mark with a chance in proportion to its size. Input that would need more than
     100,000 ranges gets larger ones instead, which bounds what is fetched here.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(position["hash"], 11) / float(1 << 53)
     marks = (
-        rows.select(key, (draw / (n_bytes + _ROW_BYTES)).alias("priority"))
-        .where(F.col(key).isNotNull() & (F.col("priority") < _MARKS_PER_RANGE / range_bytes))
-        .orderBy("priority", key)
+        rows.select(position.alias("position"), (draw / (n_bytes + _ROW_BYTES)).alias("priority"))
+        .where(F.col("priority") < _MARKS_PER_RANGE / range_bytes)
+        .orderBy("priority", "position")
         .limit(_MARKS_PER_RANGE * _MOST_RANGES)
     )
-    ids = sorted(marks.toArrow()[key].unique().to_pylist())
-    return ids[_MARKS_PER_RANGE::_MARKS_PER_RANGE]
+    distinct = marks.select("position.*").toArrow().group_by(["id", "hash"]).aggregate([])
+    rising = [(name, "ascending") for name in distinct.column_names]
+    in_order = distinct.sort_by(rising, null_placement="at_start")
+    return in_order[_MARKS_PER_RANGE::_MARKS_PER_RANGE].to_pylist()
 
 
-def _range_number(key: Column, starts: list[int]) -> Column:
-    """How many of the starts are at or below the key, by binary search; 0 for a null key."""
+def _range_number(position: Column, starts: list[dict]) -> Column:
+    """How many of the starts are at or below the position, by binary search."""
     steps = F.array(*(F.lit(1 << bit) for bit in range(len(starts).bit_length(), -1, -1)))
-    table = long_array(starts)
+    table = F.from_json(F.lit(json.dumps(starts)), "array<struct<id: bigint, hash: bigint>>")
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(table, found + step) <= key, found + step).otherwise(found)
+        is_reached = F.try_element_at(table, found + step) <= position
+        return F.when(is_reached, found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)
 
 
 def sort_into_ranges(
-    rows: DataFrame, key: str, starts: list[int], *ties: str | Column
+    rows: DataFrame, position: Column, starts: list[dict], *ties: str | Column
 ) -> DataFrame:
-    """Add `range_no`, give each range a partition, and sort it by the key and then by `ties`."""
-    numbered = rows.withColumn("range_no", _range_number(F.col(key), starts))
-    return numbered.repartitionById(len(starts) + 1, "range_no").sortWithinPartitions(key, *ties)
+    """Add `range_no`, give each range a partition, and sort it by position and then by `ties`."""
+    numbered = rows.withColumn("range_no", _range_number(position, starts))
+    dealt = numbered.repartitionById(len(starts) + 1, "range_no")
+    return dealt.sortWithinPartitions(position["id"], position["hash"], *ties)

@@ -10,7 +10,7 @@ whatever the size of the store: a pilot, an entry and the ids.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -25,7 +25,7 @@ from briefsmith.llm.hashing import mix
 from briefsmith.llm.storage import DraftFile, latest_manifest, open_file, publish, stored
 from briefsmith.llm.vocabulary import PIECE_BYTES, Vocabulary
 from briefsmith.runtime import filesystem
-from briefsmith.runtime.bounded import collect_few
+from briefsmith.runtime.bounded import broadcast_if_small, collect_few
 from briefsmith.runtime.session import parallelism
 
 SHARD_TEXT_BYTES = 64 << 20
@@ -70,21 +70,30 @@ def _payloads(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_bytes: i
     return texts.mapInArrow(run, "doc_id bigint, payload binary")
 
 
+def _one_per_id(texts: DataFrame, encode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The least payload of each id. Only rows whose id is repeated go through the aggregation."""
+    repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return encode(texts)
+    repeated = broadcast_if_small(repeated)
+    rivals = encode(texts.join(repeated, "doc_id", "left_semi"))
+    winners = rivals.groupBy("doc_id").agg(F.min("payload").alias("payload"))
+    return encode(texts.join(repeated, "doc_id", "left_anti")).union(winners)
+
+
 def _write_shards(payloads: DataFrame, folder_uri: str, id_bytes: int) -> DataFrame:
     """Write each sorted range as one file, and return the place and file of every document."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = batches.keyed_runs(batches.pieces(rows, "payload", PIECE_BYTES), "range_no")
         for shard, of_shard in groupby(runs, itemgetter(0)):
-            draft, doc_ids, sizes, last_id = DraftFile(folder_uri), [], [], None
+            draft, doc_ids, sizes = DraftFile(folder_uri), [], []
             for _, piece in of_shard:
-                keys = piece["doc_id"].to_numpy()
-                firsts = batches.run_offsets(keys)[int(keys[0] == last_id) : -1]
-                data, offsets = batches.buffers(piece["payload"].take(firsts))
+                data, offsets = batches.buffers(piece["payload"])
                 draft.write(data.tobytes())
-                doc_ids.append(keys[firsts])
+                # A view of the ids would keep the payloads of their whole batch in memory.
+                doc_ids.append(piece["doc_id"].to_numpy().copy())
                 sizes.append(np.diff(offsets) // id_bytes)
-                last_id = keys[-1]
             n_tokens = np.concatenate(sizes).astype(np.int32)
             places = {
                 "doc_id": np.concatenate(doc_ids),
@@ -237,9 +246,10 @@ def write_tokens(
     uri = filesystem.task_uri(spark, path)
     id_bytes = 2 if max(vocabulary.size - 1, end_id) < 1 << 16 else 4
     texts = docs.select(long_id(), utf8().alias("content")).dropna()
-    starts = ranges.range_starts(texts, "doc_id", F.octet_length("content"), shard_text_bytes)
-    payloads = _payloads(texts, vocabulary, end_id, id_bytes)
-    in_order = ranges.sort_into_ranges(payloads, "doc_id", starts, "payload")
+    position = ranges.position_of("doc_id")
+    starts = ranges.range_starts(texts, position, F.octet_length("content"), shard_text_bytes)
+    payloads = _one_per_id(texts, lambda some: _payloads(some, vocabulary, end_id, id_bytes))
+    in_order = ranges.sort_into_ranges(payloads, position, starts)
     places = stored(_write_shards(in_order, filesystem.join(uri, "shards"), id_bytes))
 
     n_keys = places.count()

@@ -48,7 +48,7 @@ def _originals(digests: DataFrame, least_bytes: int) -> DataFrame:
     shared = groups.with_group_values(
         digests.where(F.col("n_bytes") >= least_bytes),
         "digest",
-        spread_by="page_id",
+        spread_by=F.struct("page_id", "url"),
         aggregates=[F.count("*").alias("n_pages"), first.alias("original")],
         then=lambda payloads: payloads.where("n_pages > 1"),
     )
@@ -123,13 +123,14 @@ def write_archives(
     captures = pages.select(long_id("page_id"), url, utf8("html").alias("payload"))
     captures = captures.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     digests = stored(captures.withColumn("n_bytes", F.octet_length("payload")).drop("payload"))
-    starts = ranges.range_starts(digests, "page_id", F.col("n_bytes"), range_bytes)
+    position = ranges.position_of("page_id", "url", "digest")
+    starts = ranges.range_starts(digests, position, F.col("n_bytes"), range_bytes)
 
     # The notes are sorted in among the pages, which spares the payloads the shuffle of a join.
     notes = _originals(digests, least_revisit_bytes)
     both = captures.unionByName(notes, allowMissingColumns=True)
     ties = ("url", "digest", F.col("original").isNull())
-    written = ranges.sort_into_ranges(both, "page_id", starts, *ties).mapInArrow(write, _MANIFEST)
+    written = ranges.sort_into_ranges(both, position, starts, *ties).mapInArrow(write, _MANIFEST)
     return publish(written, path)
 
 

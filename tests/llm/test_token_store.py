@@ -4,7 +4,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from briefsmith.llm import perfect_hash, queries
+from briefsmith.llm import perfect_hash, queries, ranges
 from briefsmith.llm.token_store import TokenStore, write_tokens
 from tests.helpers import frame, tuples
 from tests.llm.cases import documents, odd_rows, prose, sample_documents
@@ -54,6 +54,22 @@ def test_shards_hold_bare_ids_in_order_and_keys_find_them(
     assert [(*row[:2], np.frombuffer(row[2], "<u4").tolist()) for row in fetched] == expected[::3]
 
 
+def test_a_frequent_id_reaches_the_sort_once(
+    spark, tmp_path, monkeypatch, word_vocabulary, word_tokenizer
+):
+    sort, n_sorted = ranges.sort_into_ranges, []
+
+    def counting_sort(payloads, *order):
+        n_sorted.append(payloads.count())
+        return sort(payloads, *order)
+
+    monkeypatch.setattr(ranges, "sort_into_ranges", counting_sort)
+    rows = [(1, "first"), *((2, prose(n, 20)) for n in range(300)), (3, "last")]
+    store = write_tokens(documents(spark, rows), word_vocabulary, tmp_path, end_id=1)
+    assert n_sorted == [3]
+    assert all(store.get(n).tolist() == ids for n, _, ids in plain_store(word_tokenizer, rows, 1))
+
+
 def test_an_empty_table_gives_a_store_without_documents(spark, tmp_path, word_vocabulary):
     store = write_tokens(documents(spark, []), word_vocabulary, tmp_path, end_id=1)
     assert store.n_tokens == 0 and store.get(1) is None

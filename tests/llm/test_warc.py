@@ -68,6 +68,17 @@ def test_files_are_sorted_rolled_and_the_same_under_any_partitioning(spark, tmp_
     assert tuples(records, *LISTED) == plain_records(many_pages())
 
 
+@pytest.mark.parametrize("frequent_id", [None, 450])
+def test_the_pages_of_a_frequent_id_are_written_by_several_tasks(spark, tmp_path, frequent_id):
+    frequent = [(frequent_id, f"http://b.test/{n}", prose(n % 250, 80)) for n in range(400)]
+    rows = [*many_pages(), *frequent]
+    manifest = tuples(warc.write_archives(frame(spark, PAGES, rows), tmp_path, **SMALL))
+    assert len({row[0].split("-")[1] for row in manifest if frequent_id in row[-2:]}) > 3
+    bounds = [(page_id,) for row in manifest for page_id in row[-2:]]
+    assert bounds == in_order(bounds)
+    assert tuples(warc.read_archives(spark, tmp_path), *LISTED) == plain_records(rows)
+
+
 def test_only_listed_files_count_and_damage_is_noticed(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, [(1, "u", "old")]), tmp_path)
     (listed,) = warc.write_archives(frame(spark, PAGES, [(2, "u", "new")]), tmp_path).collect()
