@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ WINDOW_BYTES = 400
 PASSAGE_WORDS = 51
 GROUP_STRETCHES = 2048
 
+# Whether some bytes are enough to be removed. If so, any string that holds them must be too.
+SpanTest = Callable[[bytes], bool]
+
 _SPLIT_FACTOR = 16
 _SORT_BYTES = 2 << 20
 _MOST_REMEMBERED = 50_000
@@ -96,19 +100,35 @@ class _Cutter:
 
     A stretch that the task has met before is a repeat as it stands, like that earlier one. Both
     come out as spans, which are rows without content, so copies mostly skip the shuffle.
+
+    Every occurrence of a repeated string lies within one unbroken run of such stretches. A run
+    that would be too short to go even if all of it were repeated is therefore passed over.
     """
 
-    def __init__(self, window: int):
-        self._anchoring = anchors.Anchoring(window)
+    def __init__(self, window: int, goes: SpanTest):
+        self._anchoring, self._goes = anchors.Anchoring(window), goes
         self._unreported: dict[bytes, dict | None] = {}
 
+    def _runs(self, texts: pa.BinaryArray, cores: np.ndarray) -> Iterator[list[anchors.Stretches]]:
+        run, next_window = [], None
+        for found in self._anchoring.stretches(texts):
+            is_listed = np.isin(found.core, cores)
+            for one in map(anchors.Stretches, *(column[is_listed].tolist() for column in found)):
+                if run and (one.text_no, one.start) != next_window:
+                    yield run
+                    run = []
+                run.append(one)
+                next_window = one.text_no, one.end - self._anchoring.window + 1
+        if run:
+            yield run
+
     def _wanted(self, piece: pa.RecordBatch) -> Iterator[tuple[dict, dict]]:
         docs, contents = piece["doc"].to_pylist(), piece["content"].to_pylist()
         cores, flags = piece["cores"].flatten().flatten()
         is_hot = dict(zip(cores.to_pylist(), flags.to_pylist()))
-        for found in self._anchoring.stretches(piece["content"]):
-            for text_no, start, end, lead, core in zip(*(column.tolist() for column in found)):
-                if core in is_hot:
+        for run in self._runs(piece["content"], cores.to_numpy()):
+            if self._goes(contents[run[0].text_no][run[0].start : run[-1].end]):
+                for text_no, start, end, lead, core in run:
                     content = contents[text_no][start:end]
                     yield (
                         {"doc": docs[text_no], "start": start, "end": end},
@@ -135,9 +155,9 @@ class _Cutter:
         return pa.RecordBatch.from_pylist(rows + spans, _CUT)
 
 
-def _cut(texts: DataFrame, window: int) -> DataFrame:
+def _cut(texts: DataFrame, window: int, goes: SpanTest) -> DataFrame:
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_Cutter(window).cut, batches.pieces(rows, "content"))
+        return map(_Cutter(window, goes).cut, batches.pieces(rows, "content"))
 
     return texts.mapInArrow(run, from_arrow_schema(_CUT))
 
@@ -181,18 +201,18 @@ def _split(stretches: DataFrame, n_offsets: int, window: int) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, window: int, limit: int) -> DataFrame:
+def _candidates(texts: DataFrame, window: int, limit: int, goes: SpanTest) -> DataFrame:
     """The stretches whose core occurs more than once, and spans for the plain copies among them."""
     per_doc = checkpoint(_core_counts(texts, window))
     counts = per_doc.select("doc", F.inline(F.arrays_zip("core", "n")))
     shared = _with_shared_core(counts, F.sum("n"), limit)
     listed = shared.groupBy("doc").agg(F.collect_set(F.struct("core", "is_hot")).alias("cores"))
-    return _cut(texts.join(listed, "doc"), window)
+    return _cut(texts.join(checkpoint_and_release(listed), "doc"), window, goes)
 
 
-def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, limit: int, goes: SpanTest) -> DataFrame:
     """Spans `doc`, `start`, `end` that may overlap, and together cover the repeated windows."""
-    stretches = checkpoint_and_release(_candidates(texts, window, limit))
+    stretches = checkpoint_and_release(_candidates(texts, window, limit, goes))
     spans, to_sort = [stretches.where("is_hot IS NULL")], [stretches.where("NOT is_hot")]
     n_offsets = anchors.n_offsets_for(window)
     while n_offsets and stretches.where("is_hot").count():
@@ -209,9 +229,7 @@ def _repeated_spans(texts: DataFrame, window: int, limit: int) -> DataFrame:
     return reduce(DataFrame.union, (some.select("doc", "start", "end") for some in spans))
 
 
-def _without_spans(
-    text: bytes, spans: list[dict], whole_characters: bool, goes: Callable[[bytes], bool]
-) -> dict:
+def _without_spans(text: bytes, spans: list[dict], whole_characters: bool, goes: SpanTest) -> dict:
     """Merge sorted spans that touch, and join the bytes between those of them that go."""
     runs = []
     for start, end in map(dict.values, spans):
@@ -233,15 +251,17 @@ def find_repeats(
     window: int = WINDOW_BYTES,
     group_stretches: int = GROUP_STRETCHES,
     whole_characters: bool = False,
-    goes: Callable[[bytes], bool] = lambda span: True,
+    goes: SpanTest = lambda span: True,
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`, the UTF-8 text without them.
 
     A byte is removed if it lies in a string of `window` bytes that also starts anywhere else in the
     input, in the same document or another; no occurrence is spared. Spans are maximal runs of such
     bytes, as `start` and exclusive `end`; with `whole_characters` they are widened so as to cut no
-    character in two. A span stays after all if `goes` is false for its bytes. No task sorts more
-    than `group_stretches` as one group.
+    character in two. No task sorts more than `group_stretches` as one group.
+
+    `goes` can ask for more than a window. Every repeated string that it accepts is still removed,
+    and no span that it refuses. A run pieced together from shorter repeats may then stay.
 
     A null text counts as empty. Every row is a document of its own whatever its id, so repeated
     rows repeat each other, and rows without an id take part. An empty table gives an empty one.
@@ -255,7 +275,7 @@ def find_repeats(
 
     texts = docs.select(_doc_key().alias("doc"), utf8().alias("content"))
     long_enough = texts.where(F.octet_length("content") >= window)
-    spans = _repeated_spans(long_enough, window, group_stretches)
+    spans = _repeated_spans(long_enough, window, group_stretches, goes)
     per_doc = spans.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
@@ -274,9 +294,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut the repeated passages out of `text`, and drop the documents that had nothing else.
 
-    A passage is an unbroken run of repeated strings with `least_words` words or, for scripts
-    without spaces, `least_bytes` bytes. Strings are searched at the fewest bytes that such a run
-    can have, so short words hide none. Shorter runs, such as a license line, stay.
+    A passage is a string of `least_words` words or, for scripts without spaces, of `least_bytes`
+    bytes. The search uses the fewest bytes that one can have, so short words hide none. Shorter
+    repeats, such as a license line, stay unless they adjoin and add up to a passage.
 
     A character of which only some bytes are repeated goes whole. Texts without repeats, null ones
     included, stay as they are, and so do all other columns.

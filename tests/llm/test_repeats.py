@@ -92,6 +92,17 @@ def test_a_passage_goes_by_its_words_however_short_they_are(spark):
     ]
 
 
+def test_passing_over_short_runs_loses_no_long_repeat(spark):
+    draw = random.Random(1)
+    parts = [prose(n, draw.randint(5, 60)) for n in range(60)]
+    rows = [(n, f" {prose(100 + n, 9)} ".join(draw.choices(parts, k=3))) for n in range(50)]
+    found = found_repeats(spark, rows, 101, 4, False, lambda span: len(span) >= 200)
+    assert any(spans for _, spans, _ in found)
+    for (_, spans, _), (_, needed, _) in zip(found, plain_repeats(rows, 200), strict=True):
+        assert all(end - start >= 200 for start, end in spans)
+        assert all(any(a <= start and end <= b for a, b in spans) for start, end in needed)
+
+
 def test_no_documents_have_no_repeats(spark):
     assert found_repeats(spark, []) == []
 
