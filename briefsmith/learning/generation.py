@@ -15,16 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
-from briefsmith.learning.language_model import (
-    COUNTS,
-    CUE_KIND,
-    CUE_SHARPNESS,
-    CUE_SPAN,
-    KIND_SHIFT,
-    KIND_WEIGHTS,
-    TOKEN_BITS,
-    response_marker,
-)
+from briefsmith.learning.language_model import COUNTS, CUE_SHARPNESS, KIND_WEIGHTS, response_marker
+from briefsmith.learning.tallies import CUE_KIND, CUE_SPAN, KIND_SHIFT, TOKEN_BITS
 from briefsmith.operators.inference import ModelLoader, Settings, Tagged
 from briefsmith.operators.tokens import Vocabulary
 from briefsmith.runtime import filesystem

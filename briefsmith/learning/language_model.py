@@ -9,14 +9,20 @@ Training is an aggregation and scoring a join, so both cover all tokens and give
 any cluster. The model needs no GPU, and is good for checking and comparing corpora.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from briefsmith.functions.draws import SEED
 from briefsmith.functions.prompts import RESPONSE_HEADER
+from briefsmith.learning import tallies
+from briefsmith.learning.tallies import CUE_KIND, KIND_SHIFT, TOKEN_BITS
 from briefsmith.operators.tokens import Vocabulary
 from briefsmith.runtime.bounded import look_up
 from briefsmith.runtime.scratch import checkpoint
@@ -25,10 +31,6 @@ COUNTS = "context bigint, token int, n double"
 RANK = 16
 PASSES = 4
 
-# A context is its kind and three token ids, each plus one, packed into a long.
-TOKEN_BITS, KIND_SHIFT = 20, 60
-CUE_KIND, CUE_SPAN = 4, 6
-
 # The weight of a context by its kind: 0 to 3 tokens of history, and a cue. The floor weighs 1.
 KIND_WEIGHTS = (8.0, 64.0, 512.0, 4096.0, 4096.0)
 
@@ -46,35 +48,51 @@ def response_marker(vocabulary: Vocabulary) -> int:
     return vocabulary.processor().encode(f"\n{RESPONSE_HEADER}")[-2]
 
 
-def _predictions(marker: int) -> Column:
-    """One row per token of `token_ids` but the first: the `token` and its `contexts`."""
-    ids = F.col("token_ids")
-
-    def packed(kind: int, *tokens: Column) -> Column:
-        fields = (F.zeroifnull(token.cast("bigint") + 1) for token in tokens)
-        shifted = (F.shiftleft(field, TOKEN_BITS * place) for place, field in enumerate(fields))
-        return sum(shifted, F.lit(kind << KIND_SHIFT).cast("bigint"))
+def _context(kind: int, n_tokens: int) -> Column:
+    """A context of the given kind that holds the last `n_tokens` of an event's `history`."""
+    return F.col("history") % (1 << TOKEN_BITS * n_tokens) + (kind << KIND_SHIFT)
 
-    def prediction(token: Column, place: Column) -> Column:
-        last = [F.get(ids, place - back) for back in range(CUE_SPAN)]
-        histories = F.array(*(packed(kind, *last[:kind]) for kind in range(CUE_KIND)))
-        prompt = F.array_distinct(F.slice(ids, F.lit(1), place + 1))
-        cues = F.transform(prompt, lambda cue: packed(CUE_KIND, *last[:2], cue))
-        contexts = F.when(F.lit(marker).isin(*last), F.concat(histories, cues)).otherwise(histories)
-        return F.struct(token.alias("token"), contexts.alias("contexts"))
 
-    return F.inline(F.transform(F.slice(ids, F.lit(2), F.array_size(ids)), prediction))
+def _in_contexts(counted_events: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per `context` of an event. `place` counts its cues from 0, and is negative before."""
+    kinds = F.lit(list(range(CUE_KIND)))
+    sources = F.concat(kinds, F.coalesce("cues", F.array().cast("array<int>")))
+    source, place = F.col("source").cast("bigint"), F.col("place") - CUE_KIND
+    context = F.when(place >= 0, _context(CUE_KIND, 2) + F.shiftleft(source + 1, 2 * TOKEN_BITS))
+    for kind in range(CUE_KIND):
+        context = context.when(source == kind, _context(kind, kind))
+    return (
+        counted_events.select("*", F.posexplode(sources).alias("place", "source"))
+        .withColumns({"context": context, "place": place})
+        .select("context", *columns)
+    )
 
 
 def events(examples: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:
-    """How often each `token` occurs with each list of `contexts` in `token_ids`, as `n`."""
-    predictions = examples.select(*by, _predictions(response_marker(vocabulary)))
-    return predictions.groupBy(*by, "token", "contexts").agg(F.count("*").alias("n"))
+    """How often each `token` follows each `history` in `token_ids`, as `n`, and with which `cues`.
+
+    Each batch is counted on its own, so an event may have several rows.
+    """
+    marker, by = response_marker(vocabulary), list(by)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = {name: batch[name] for name in by} | {"_batch": np.zeros(len(batch), bool)}
+            numbered = pa.table({**keys, "_row": np.arange(len(batch))})
+            groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
+            for number, rows in enumerate(groups["_row_list"]):
+                for part in tallies.tally(batch["token_ids"].take(rows.values), marker):
+                    labels = [pa.repeat(groups[name][number], len(part)) for name in by]
+                    yield pa.record_batch([*labels, *part.columns], [*by, *part.column_names])
+
+    schema = StructType([*examples.select(*by).schema, *from_arrow_schema(tallies.SCHEMA)])
+    return examples.select(*by, "token_ids").mapInArrow(count, schema.toNullable())
 
 
 def fit(counted_events: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """The model of the events, or a `base` model trained further on them."""
-    counts = counted_events.select(F.explode("contexts").alias("context"), "token", "n")
+    n = F.coalesce(F.get("cue_counts", F.col("place")), "n").alias("n")
+    counts = _in_contexts(counted_events, "token", n)
     both = counts if base is None else counts.unionByName(base)
     return both.groupBy("context", "token").agg(F.sum("n").cast("double").alias("n"))
 
@@ -135,24 +153,60 @@ def _masses(model: DataFrame) -> DataFrame:
     return pairs.select("context", "token", mass, "n").union(wholes)
 
 
+def _cued_nats(cued: pa.Array) -> pa.Array:
+    """The summed surprise of each row's predictions, which differ in their cues; null for null."""
+    nats = np.zeros(len(cued))
+    is_null = cued.is_null().to_numpy(zero_copy_only=False)
+    for number, row in zip(np.flatnonzero(~is_null), cued.drop_null()):
+        side, place, mass = (part.to_numpy() for part in row["cue_masses"].values.flatten())
+        masses = np.zeros((2, row["n_cues"].as_py()))
+        masses[side, place] = mass
+        members, n = row["members"].as_py(), row["n"].as_py()
+        own, whole = (tallies.sum_over_cues(members, n, values) for values in masses)
+        nats[number] = np.log((row["whole"].as_py() + whole) / (row["own"].as_py() + own)).sum()
+    return pa.array(nats, mask=is_null)
+
+
 def losses(
     counted_events: DataFrame, model: DataFrame, vocabulary: Vocabulary, by: str
 ) -> DataFrame:
-    """Per value of `by`, the predicted `n_tokens` and their summed cross-entropy `nats`."""
-    asked = counted_events.select(
-        by,
-        F.xxhash64("token", "contexts").alias("event"),
-        F.col("n").alias("n_tokens"),
-        F.array("token", F.lit(_ANY_TOKEN)).alias("token"),
-        F.explode(F.array_append("contexts", F.lit(_FLOOR))).alias("context"),
-    ).withColumn("token", F.explode("token"))
+    """Per value of `by`, the predicted `n_tokens` and their summed cross-entropy `nats`.
+
+    The events are read more than once, and must be stored so that their rows stay the same.
+    """
+    named = counted_events.withColumn("event", F.xxhash64("token", "history", "cues"))
+    distinct = named.select("event", "token", "history", "cues").distinct()
+    place, mass = F.col("place"), F.col("mass")
+    # The floor is asked for beside the empty history, which every event has once.
+    with_floor = F.when(place == -CUE_KIND, F.array("context", F.lit(_FLOOR)))
+    asked = (
+        _in_contexts(distinct, "event", "token", "place")
+        .withColumn("context", F.explode(with_floor.otherwise(F.array("context"))))
+        .withColumn("token", F.explode(F.array("token", F.lit(_ANY_TOKEN))))
+    )
     is_whole = F.col("token") == _ANY_TOKEN
-    own = F.zeroifnull(F.sum(F.when(~is_whole, F.col("mass")))) + 1 / vocabulary.size
-    surprise = F.log(F.sum(F.when(is_whole, F.col("mass"))) / own)
-    return (
+    own = F.zeroifnull(F.sum(F.when((place < 0) & ~is_whole, mass))) + 1 / vocabulary.size
+    cue_mass = F.struct(is_whole.cast("int").alias("side"), place, mass)
+    weighed = (
         look_up(asked, _masses(model), ["context", "token"], weight="n")
-        .groupBy(by, "event", "n_tokens")
-        .agg((F.col("n_tokens") * surprise).alias("nats"))
+        .groupBy("event")
+        .agg(
+            own.alias("own"),
+            F.sum(F.when((place < 0) & is_whole, mass)).alias("whole"),
+            F.collect_list(F.when(place >= 0, cue_mass)).alias("cue_masses"),
+        )
+    )
+
+    plain = named.where(F.col("cues").isNull()).groupBy(by, "event").agg(F.sum("n").alias("n"))
+    n_cues = F.array_size("cues").alias("n_cues")
+    cued = named.where(F.col("cues").isNotNull()).select(by, "event", "n", n_cues, "members")
+    details = F.struct("n", "n_cues", "members", "own", "whole", "cue_masses")
+    cued_nats = F.arrow_udf(_cued_nats, "double")(F.when(F.col("members").isNotNull(), details))
+    nats = F.coalesce(cued_nats, F.col("n") * F.log(F.col("whole") / F.col("own")))
+    return (
+        plain.unionByName(cued, allowMissingColumns=True)
+        .join(weighed, "event")
+        .select(by, "n", nats.alias("nats"))
         .groupBy(by)
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("nats").alias("nats"))
+        .agg(F.sum("n").alias("n_tokens"), F.sum("nats").alias("nats"))
     )
