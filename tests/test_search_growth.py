@@ -15,6 +15,7 @@ from tests.helpers import NOON, assert_same_rows, tuples
 N_ROWS, WIDTH = 320, 384
 SEARCHES = {
     "retrieval_accuracy": 3,
+    "refresh_answers": 2,
 }
 
 
