@@ -16,6 +16,7 @@ N_ROWS, WIDTH = 320, 384
 SEARCHES = {
     "retrieval_accuracy": 3,
     "refresh_answers": 2,
+    "learn_text_encoder": 1,
 }
 
 
