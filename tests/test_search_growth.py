@@ -17,6 +17,7 @@ SEARCHES = {
     "retrieval_accuracy": 3,
     "refresh_answers": 2,
     "learn_text_encoder": 1,
+    "answer_from_documents": 1,
 }
 
 
