@@ -9,6 +9,7 @@ the `reach`, already finds nearly all of them. A reach of 1 is exact.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +20,10 @@ from briefsmith.operators import vectors
 _ARITHMETIC_SLACK = 1e-9
 _REFINEMENTS = 3
 _FIRST_CELLS = 3
-_QUERIES_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
+
+# A query that needs more than this share of a block is compared with all of it, which is faster.
+_MOST_SHARE_BY_CELL = 0.3
 
 
 class Found(NamedTuple):
@@ -35,11 +39,13 @@ def margins(
     points: np.ndarray, cell: np.ndarray, origins: np.ndarray, centers: np.ndarray
 ) -> np.ndarray:
     """At [i, j], the least of d(p, origin i)**2 - d(p, center j)**2 for the points p of cell j."""
-    own = vectors.squared_norms(points - centers[cell])
-    differences = vectors.squared_distances(points, origins) - own[:, None]
     least = np.full((len(origins), len(centers)), np.inf)
     for members in _members(cell):
-        least[:, cell[members[0]]] = differences[members].min(axis=0)
+        number = cell[members[0]]
+        for run in runs(members):
+            own = vectors.squared_norms(points[run] - centers[number])
+            differences = vectors.squared_distances(points[run], origins) - own[:, None]
+            least[:, number] = np.minimum(least[:, number], differences.min(axis=0))
     return least
 
 
@@ -63,6 +69,11 @@ class Partition(NamedTuple):
         return gaps <= 2 * reach * np.sqrt(spans * bounds[:, None]) + slack
 
 
+def runs(rows: Sequence) -> Iterator[Sequence]:
+    """A few rows at a time, so that what is computed from them stays small."""
+    return (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
+
+
 def _members(cell: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(cell, kind="stable")
     edges = [0, *(np.flatnonzero(np.diff(cell[order])) + 1), len(cell)]
@@ -86,7 +97,7 @@ def divide(points: np.ndarray, fineness: int = 4) -> np.ndarray:
     """Number n points by compact cells, about `fineness` times the root of n of them."""
     centers = points[:: max(math.isqrt(len(points)) // fineness, 1)]
     for _ in range(_REFINEMENTS):
-        nearest = _scores(points, centers).argmin(axis=1)
+        nearest = np.concatenate([_scores(run, centers).argmin(axis=1) for run in runs(points)])
         cell = np.unique(nearest, return_inverse=True)[1]
         centers = _centers(points, cell)
     return cell
@@ -101,27 +112,42 @@ def search(
     nearest cells first, which tightens its bound for the others. Ties go to the earlier point.
     """
     centers, cell_members = _centers(points, cell), _members(cell)
+    everyone, sizes = np.arange(len(queries)), np.bincount(cell)
     nearest = np.repeat(bounds[:, None], k, axis=1)
-    bounds, hits = nearest[:, -1], []
-
-    def visit(is_visited: np.ndarray) -> int:
-        for members, visits in zip(cell_members, is_visited.T.copy()):
-            rows, own = np.flatnonzero(visits), points[members]
-            rows = rows[vectors.may_reach(queries[rows], own, bounds[rows])]
-            found, distances = vectors.nearest_rows(queries[rows], own, k)
-            hits.append((rows.repeat(found.shape[1]), members[found].ravel(), distances.ravel()))
-            nearest[rows] = np.sort(np.hstack([nearest[rows], distances]), axis=1)[:, :k]
-        return int(is_visited.sum(axis=0) @ list(map(len, cell_members)))
-
-    scores, last = _scores(queries, centers), min(_FIRST_CELLS, len(centers)) - 1
-    is_first = scores <= np.partition(scores, last, axis=1)[:, last, None]
-    n_pairs = visit(is_first)
+    bounds, hits = nearest[:, -1], [(everyone[:0], everyone[:0], np.empty(0))]
+
+    def compare(rows: np.ndarray, members: np.ndarray) -> int:
+        own = points[members]
+        for run in runs(rows):
+            run = run[vectors.may_reach(queries[run], own, bounds[run])]
+            found, distances = vectors.nearest_rows(queries[run], own, k)
+            nearest[run] = np.sort(np.hstack([nearest[run], distances]), axis=1)[:, :k]
+            is_good = distances <= bounds[run, None]
+            hits.append((run[is_good.nonzero()[0]], members[found[is_good]], distances[is_good]))
+        return len(rows) * len(members)
+
+    def visit() -> int:
+        return sum(map(compare, map(np.flatnonzero, is_visited), cell_members))
+
+    is_visited = np.empty((len(centers), len(queries)), bool)
+    for run in runs(everyone):
+        scores, last = _scores(queries[run], centers), min(_FIRST_CELLS, len(centers)) - 1
+        is_visited[:, run] = (scores <= np.partition(scores, last, axis=1)[:, last, None]).T
+    n_pairs = visit()
 
     origins = _centers(queries, divide(queries, fineness=2))
     partition = Partition(origins, centers, margins(points, cell, origins, centers))
-    runs = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
-    is_near = np.vstack([partition.within(queries[run], bounds[run]) for run in runs])
-    n_pairs += visit(is_near & ~is_first)
+    needs_all = np.empty(len(queries), bool)
+    for run in runs(everyone):
+        is_near = partition.within(queries[run], bounds[run]) & ~is_visited[:, run].T
+        needs_all[run] = is_near @ sizes > max(_MOST_SHARE_BY_CELL * len(points), _ROWS_AT_ONCE)
+        is_visited[:, run] = is_near.T & ~needs_all[run]
+    n_pairs += visit()
+
+    # These queries keep only their bound, as they will come upon their first hits again.
+    hits[:] = [tuple(part[~needs_all[found[0]]] for part in found) for found in hits]
+    nearest[needs_all] = bounds[needs_all, None]
+    n_pairs += sum(compare(everyone[needs_all], run) for run in runs(np.arange(len(points))))
 
     query, point, distance = map(np.concatenate, zip(*hits))
     order = np.lexsort((point, distance, query))

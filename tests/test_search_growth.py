@@ -1,5 +1,6 @@
 """Searches of two large sides move and hold little. All texts and vectors here are made up."""
 
+import tracemalloc
 from contextlib import suppress
 from functools import partialmethod
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from briefsmith.operators import cells, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
 from tests import awkward
@@ -68,3 +70,23 @@ def test_neither_side_is_copied_for_the_other(spark, unclustered_dir, monkeypatc
     assert_same_rows(tuples(query(spark, unclustered_dir)), broadcast)
     n_bytes = sum(size for path, size in written.items() if path not in earlier)
     assert 0 < n_bytes < 4 * SEARCHES[name] * noise(2 * N_ROWS, 0).nbytes
+
+
+def with_peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_a_block_is_searched_exactly_in_little_more_than_its_own_memory(k):
+    points = noise(16_000, 1)
+    queries = np.vstack([noise(1200, 2), points[:300]])
+    unbounded, cell = np.full(len(queries), np.inf), cells.divide(points)
+    found, peak = with_peak_bytes(cells.search, queries, unbounded, points, cell, k)
+    nearest, distances = vectors.nearest_rows(queries, points, k)
+    assert found.point.tolist() == nearest.ravel().tolist()
+    assert found.distance.tolist() == distances.ravel().tolist()
+    assert peak < 2 * points.nbytes
