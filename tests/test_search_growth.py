@@ -20,6 +20,7 @@ SEARCHES = {
     "refresh_answers": 2,
     "learn_text_encoder": 1,
     "answer_from_documents": 1,
+    "prompt_token_budget": 1,
 }
 
 
