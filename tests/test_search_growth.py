@@ -21,6 +21,7 @@ SEARCHES = {
     "learn_text_encoder": 1,
     "answer_from_documents": 1,
     "prompt_token_budget": 1,
+    "nearest_passages": 1,
 }
 
 
