@@ -22,6 +22,7 @@ SEARCHES = {
     "answer_from_documents": 1,
     "prompt_token_budget": 1,
     "nearest_passages": 1,
+    "assemble_context": 1,
 }
 
 
