@@ -23,6 +23,7 @@ SEARCHES = {
     "prompt_token_budget": 1,
     "nearest_passages": 1,
     "assemble_context": 1,
+    "source_usage": 1,
 }
 
 
