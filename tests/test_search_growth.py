@@ -24,6 +24,7 @@ SEARCHES = {
     "nearest_passages": 1,
     "assemble_context": 1,
     "source_usage": 1,
+    "stream_answer_questions": 1,
 }
 
 
