@@ -25,6 +25,7 @@ SEARCHES = {
     "assemble_context": 1,
     "source_usage": 1,
     "stream_answer_questions": 1,
+    "answer_questions": 1,
 }
 
 
