@@ -5,6 +5,8 @@ keeps the latest few, so a model of any size generates without being collected o
 """
 
 import zlib
+from array import array
+from bisect import bisect_left
 from functools import lru_cache, partial
 
 import numpy as np
@@ -27,6 +29,7 @@ PART_ROWS = 1_000_000
 
 _PARTS_KEPT = 16
 _CHOICES_KEPT = 8192
+_CONTEXTS_KEPT = 65_536
 
 
 def export_model(model: DataFrame, path: str, part_rows: int = PART_ROWS) -> DataFrame:
@@ -45,17 +48,16 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COUNTS).parquet(filesystem.literal(path), recursiveFileLookup=True)
 
 
-def _contexts(ids: list[int], marker: int) -> tuple[int, ...]:
-    """The contexts of the token that follows `ids`, packed as in the model's table."""
+def _contexts(history: tuple[int, ...], cues: tuple[int, ...]) -> list[int]:
+    """The contexts of the token after `history`, the empty one first, packed as in the model."""
 
     def packed(kind: int, tokens: list[int]) -> int:
         fields = (token + 1 << TOKEN_BITS * place for place, token in enumerate(tokens))
         return sum(fields, kind << KIND_SHIFT)
 
-    last = [*reversed(ids[-CUE_SPAN:]), -1]
-    prompt = sorted(set(ids)) if marker in last else []
-    cues = (packed(CUE_KIND, [*last[:2], cue]) for cue in prompt)
-    return *(packed(kind, last[:kind]) for kind in range(CUE_KIND)), *cues
+    last = [*reversed(history), -1]
+    cued = [packed(CUE_KIND, [*last[:2], cue]) for cue in cues]
+    return [packed(kind, last[:kind]) for kind in range(CUE_KIND)] + cued
 
 
 class _Generator:
@@ -66,6 +68,9 @@ class _Generator:
         self._n_parts, self._marker, self._seed = n_parts, marker, seed
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self._part = lru_cache(_PARTS_KEPT)(self._read_part)
+        self._masses = lru_cache(_CONTEXTS_KEPT)(self._weigh_context)
+        self._common = lru_cache(self._weigh_common)
+        self._leaders = lru_cache(_CONTEXTS_KEPT)(self._weigh_leaders)
         self._choices = lru_cache(_CHOICES_KEPT)(self._weigh_choices)
 
     def _read_part(self, number: int) -> list[np.ndarray]:
@@ -75,29 +80,62 @@ class _Generator:
         table = pq.read_table(path, filesystem=self._system, partitioning=None).sort_by("context")
         return [table[name].to_numpy() for name in ("context", "token", "n")]
 
-    def _weigh_choices(self, contexts: tuple[int, ...], settings: Settings) -> tuple:
+    def _weigh_context(self, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens seen after a context, and the mass that it gives to each."""
+        known, tokens, counts = self._part(context % self._n_parts)
+        own = slice(*known.searchsorted([context, context + 1]))
+        kind, shares = context >> KIND_SHIFT, counts[own] / counts[own].sum()
+        trust = shares.max(initial=0) ** CUE_SHARPNESS if kind == CUE_KIND else 1
+        return tokens[own].copy(), KIND_WEIGHTS[kind] * trust * shares
+
+    def _weigh_common(self, power: float) -> tuple[np.ndarray, float, float]:
+        """Each id's mass in the empty context, the greatest, and their summed odds against it."""
+        mass = np.bincount(*self._masses(0), minlength=self._processor.vocab_size())
+        return mass, mass.max(), ((mass[mass > 0] / mass.max()) ** power).sum()
+
+    def _weigh_leaders(self, history: tuple, cues: tuple, power: float) -> tuple:
+        """The first of the choices and the total odds of all, without a pass over the vocabulary.
+
+        Tokens that the longer contexts lift above the commonest one come before all others.
+        """
+        common, commonest, common_odds = self._common(power)
+        seen, weights = zip(*map(self._masses, _contexts(history, cues)[1:]))
+        tokens = np.unique(np.concatenate(seen))
+        places, shared = tokens.searchsorted(np.concatenate([tokens, *seen])), common[tokens]
+        mass = np.bincount(places, np.concatenate([shared, *weights]))
+        most = mass.max(initial=commonest)
+        odds, leaders = (mass / most) ** power, np.flatnonzero(mass > commonest)
+        others = common_odds * (commonest / most) ** power - ((shared / most) ** power).sum()
+        leaders = leaders[np.argsort(-mass[leaders], kind="stable")]
+        upto = array("f", odds[leaders].cumsum().astype(np.float32).tobytes())
+        return tokens[leaders], upto, np.float32(odds.sum() + others)
+
+    def _weigh_choices(self, history: tuple, cues: tuple, power: float, top_p: float) -> tuple:
         """The tokens that may come next, likeliest first, and their cumulated odds."""
-        seen, weights = [], []
-        for context in contexts:
-            known, tokens, counts = self._part(context % self._n_parts)
-            own = slice(*known.searchsorted([context, context + 1]))
-            kind, shares = context >> KIND_SHIFT, counts[own] / counts[own].sum()
-            trust = shares.max(initial=0) ** CUE_SHARPNESS if kind == CUE_KIND else 1
-            seen.append(tokens[own])
-            weights.append(KIND_WEIGHTS[kind] * trust * shares)
+        seen, weights = zip(*map(self._masses, _contexts(history, cues)))
         mass = np.bincount(np.concatenate(seen), np.concatenate(weights))
         tokens = np.flatnonzero(mass)
         tokens = tokens[np.argsort(-mass[tokens], kind="stable")]
-        upto = np.cumsum((mass[tokens] / mass.max()) ** (1 / max(settings.temperature, 1e-6)))
-        n_kept = upto.searchsorted((settings.top_p or 1.0) * upto[-1]) + 1
+        upto = np.cumsum((mass[tokens] / mass.max()) ** power)
+        n_kept = upto.searchsorted(top_p * upto[-1]) + 1
         return tokens[:n_kept].astype(np.int32), upto[:n_kept].astype(np.float32)
 
+    def _draw(self, ids: list[int], lot: np.float32, power: float, top_p: float) -> int:
+        history = tuple(ids[1 - CUE_KIND :])
+        cues = tuple(sorted(set(ids))) if self._marker in ids[-CUE_SPAN:] else ()
+        if top_p == 1:
+            tokens, upto, total = self._leaders(history, cues, power)
+            if (place := bisect_left(upto, float(lot * total))) < len(upto):
+                return int(tokens[place])
+        tokens, upto = self._choices(history, cues, power, top_p)
+        return int(tokens[upto.searchsorted(lot * upto[-1])])
+
     def __call__(self, prompt: str, settings: Settings) -> str:
         ids = [self._processor.bos_id(), *self._processor.encode(prompt)]
         n_given, random = len(ids), np.random.default_rng([self._seed, zlib.crc32(prompt.encode())])
-        for lot in random.random(settings.max_new_tokens if self._n_parts else 0):
-            tokens, upto = self._choices(_contexts(ids, self._marker), settings)
-            ids.append(int(tokens[upto.searchsorted(np.float32(lot) * upto[-1])]))
+        power, top_p = 1 / max(settings.temperature, 1e-6), settings.top_p or 1.0
+        for lot in np.float32(random.random(settings.max_new_tokens if self._n_parts else 0)):
+            ids.append(self._draw(ids, lot, power, top_p))
         return self._processor.decode(ids[n_given:])
 
 
