@@ -63,7 +63,8 @@ def _placed(table: DataFrame, key: list[str], k: int, centers: np.ndarray) -> Da
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = vectors.to_matrix(batch["embedding"])
-            region = vectors.squared_distances(points, centers).argmin(axis=1).astype(np.int32)
+            gaps = (vectors.squared_distances(run, centers) for run in cells.runs(points))
+            region = np.concatenate([own.argmin(axis=1) for own in gaps], dtype=np.int32)
             keys = {name: batch[name] for name in key}
             entries = pa.table({**keys, "vector": vectors.to_packed(points), "region": region})
             yield from _first_copies(entries, key, k).to_batches()
@@ -152,6 +153,7 @@ def _tiles(lane: pa.Table, uri: str) -> Tiles:
         for file in sorted(system.get_file_info(selector), key=lambda file: file.path):
             if file.is_file and not file.base_name.startswith(("_", ".")):
                 yield rows[regions == region], _read_block(system, file.path)
+                pa.default_memory_pool().release_unused()
 
 
 class RegionIndex:
@@ -185,8 +187,7 @@ class RegionIndex:
         """Each `query` with its `vector` and as many nearest `regions` as hold `k` entries."""
         partition, sizes, k = self._partition, self.sizes, self.k
 
-        @F.arrow_udf("vector binary, regions array<int>")
-        def nearest(embeddings: pa.Array) -> pa.Array:
+        def probe(embeddings: pa.Array) -> pa.Array:
             points = vectors.to_matrix(embeddings)
             order = vectors.squared_distances(points, partition.value[0]).argsort(axis=1)
             is_taken = (np.cumsum(sizes[order], axis=1) - sizes[order] < k) & (sizes[order] > 0)
@@ -194,19 +195,26 @@ class RegionIndex:
             packed = vectors.to_packed(points)
             return pa.StructArray.from_arrays([packed, regions], ["vector", "regions"])
 
+        @F.arrow_udf("vector binary, regions array<int>")
+        def nearest(embeddings: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(probe, cells.runs(embeddings))))
+
         return queries.withColumn("probe", nearest("embedding")).select("query", "probe.*")
 
     def regions_within(self, bound: Column, visited: Column, reach: float) -> Column:
         """The regions not yet `visited` that may hold an entry within the squared `bound`."""
         partition, is_filled = self._partition, self.sizes > 0
 
-        @F.arrow_udf("array<int>")
-        def within(packed: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
+        def further(packed: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
             queries, regions = vectors.to_matrix(packed), cells.Partition(*partition.value)
             is_probed = is_filled & regions.within(queries, bounds.to_numpy(), reach)
             is_probed[seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()] = False
             return vectors.to_lists(is_probed.nonzero()[1].astype(np.int32), is_probed.sum(axis=1))
 
+        @F.arrow_udf("array<int>")
+        def within(packed: pa.Array, bounds: pa.Array, seen: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(further, *map(cells.runs, (packed, bounds, seen)))))
+
         return within("vector", bound, visited)
 
     def in_lanes(self, probes: DataFrame, n_probes: int) -> DataFrame:

@@ -73,8 +73,12 @@ def first_copies(points: np.ndarray, copies: int) -> np.ndarray:
     """The ascending row numbers that remain if each distinct row may occur `copies` times."""
     as_bytes = _row_bytes(points)
     order = np.argsort(as_bytes, kind="stable")
-    is_surplus = as_bytes[order[copies:]] == as_bytes[order[:-copies]]
-    return np.delete(np.arange(len(points)), order[copies:][is_surplus])
+    later, earlier = order[copies:], order[:-copies]
+    is_surplus = np.empty(len(later), bool)
+    for at in range(0, len(later), _PAIRS_AT_ONCE):
+        part = slice(at, at + _PAIRS_AT_ONCE)
+        is_surplus[part] = as_bytes[later[part]] == as_bytes[earlier[part]]
+    return np.delete(np.arange(len(points)), later[is_surplus])
 
 
 def _rough_scores(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple]:

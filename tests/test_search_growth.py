@@ -96,3 +96,10 @@ def test_a_block_is_searched_exactly_in_little_more_than_its_own_memory(k):
     assert found.point.tolist() == nearest.ravel().tolist()
     assert found.distance.tolist() == distances.ravel().tolist()
     assert peak < 2 * points.nbytes
+
+
+def test_a_block_is_indexed_without_a_second_copy_of_it():
+    points = np.tile(noise(4000, 1), (4, 1))
+    kept, peak = with_peak_bytes(vectors.first_copies, points, 3)
+    assert kept.tolist() == list(range(12_000)) and peak < points.nbytes / 2
+    assert with_peak_bytes(cells.divide, points)[1] < points.nbytes / 2
