@@ -169,7 +169,23 @@ class PassageIndex:
         self.max_broadcast_rows, self.tile_rows = max_broadcast_rows, tile_rows
         self.pairs_compared = passages.sparkSession.sparkContext.accumulator(0)
         self.measured_recall: float | None = None
-        self._vectors = passages.select(*key, "embedding")
+        self._vectors = self._unplaced = passages.select(*key, "embedding")
+        self._parts: list[RegionIndex] = []
+
+    def extended(self, passages: DataFrame) -> "PassageIndex":
+        """An index that also has these passages. Vectors already stored in regions stay there."""
+        whole = PassageIndex(
+            self.passages.unionByName(passages),
+            self.key,
+            self.k,
+            max_broadcast_rows=self.max_broadcast_rows,
+            tile_rows=self.tile_rows,
+            cells_path=self.cells_path,
+        )
+        added = passages.select(*self.key, "embedding")
+        whole._unplaced = added if self._unplaced is None else self._unplaced.union(added)
+        whole._parts = list(self._parts)
+        return whole
 
     def search(self, questions: DataFrame, id_column: str = "question_id") -> DataFrame:
         """Find each question's exact nearest passages. `id_column` is a unique integer."""
@@ -217,8 +233,12 @@ class PassageIndex:
 
     @cached_property
     def _regions(self) -> RegionIndex:
-        path = self.cells_path or new_folder(self.passages.sparkSession, "cells")
-        return RegionIndex(self._vectors, self.key, self.k, path, self.tile_rows)
+        """The first of the `_parts`, which hold every vector from now on. Searches start in it."""
+        if not (self._parts and self._unplaced.isEmpty()):
+            path = self.cells_path or new_folder(self.passages.sparkSession, "cells")
+            self._parts.append(RegionIndex(self._unplaced, self.key, self.k, path, self.tile_rows))
+        self._unplaced = None
+        return self._parts[0]
 
     def _no_neighbors(self) -> Column:
         return F.array().cast(ArrayType(_hit_type(self.passages)))
@@ -260,26 +280,32 @@ class PassageIndex:
         joined = questions.drop("embedding").join(found, id_column, "left")
         return joined.withColumn("neighbors", F.coalesce("neighbors", self._no_neighbors()))
 
-    def _probe(self, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Some `columns` of the probes, after a look into each one's `regions`."""
+    def _probe(self, part: RegionIndex, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some `columns` of the probes, after a look into each one's `regions` of a `part`."""
         key, k, pairs_compared = self.key, self.k, self.pairs_compared
 
         def search(lane: pa.Table, tiles: Tiles) -> Iterator[pa.Table]:
             yield _search_lane(lane, tiles, key, k, pairs_compared).select(columns)
 
-        return self._regions.map_lanes(probes, search, probes.select(*columns).schema.toNullable())
+        return part.map_lanes(probes, search, probes.select(*columns).schema.toNullable())
 
     def _probe_nearest(self, queries: DataFrame) -> DataFrame:
         """Each query with its nearest `regions`, its `hits` there and the `bound` that they set."""
         lanes = self._regions.in_lanes(self._regions.nearest_regions(queries), queries.count())
         no_hits = F.array().cast(ArrayType(_hit_type(self._vectors)))
         probes = lanes.withColumns({"hits": no_hits, "bound": F.lit(math.inf)})
-        return checkpoint(self._probe(probes, _PROBE))
+        return checkpoint(self._probe(self._regions, probes, _PROBE))
 
     def _probe_further(self, started: DataFrame, reach: float) -> DataFrame:
-        further = self._regions.regions_within(F.col("bound"), F.col("regions"), reach)
-        found = self._probe(started.withColumn("regions", further), ["query", "hits"])
-        return found.select("query", F.inline("hits"))
+        def visit(part: RegionIndex, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
+            further = part.regions_within(F.col("bound"), F.col("regions"), reach)
+            return self._probe(part, probes.withColumn("regions", further), columns)
+
+        *earlier, last = self._parts
+        none_visited = F.array().cast("array<int>")
+        for part in earlier:
+            started = checkpoint(visit(part, started, _PROBE).withColumn("regions", none_visited))
+        return visit(last, started, ["query", "hits"]).select("query", F.inline("hits"))
 
 
 def ranked(found: DataFrame) -> DataFrame:

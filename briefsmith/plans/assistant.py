@@ -167,17 +167,16 @@ def refresh_answers(spark: SparkSession, data_dir: str, output: str | None = Non
         side.select(F.lit(origin).alias("origin"), "passage_id", "source", "chunk", "embedding")
         for origin, side in enumerate(sides)
     )
-    first = checkpoint(first)
+    first_index = PassageIndex(checkpoint(first), key=["origin", "passage_id"])
 
-    def run(entries: DataFrame, model: StallingModel) -> DataFrame:
-        index = PassageIndex(entries, key=["origin", "passage_id"])
+    def run(index: PassageIndex, model: StallingModel) -> DataFrame:
         load_model = Tagged(lambda: model, "stalling stand-in")
         return answering.answer_questions(
             questions, index, output, persona, load_model, settings=_IMPATIENT
         )
 
-    before = run(first, StallingModel(1, _LONGEST_ANSWERED_PROMPT))
-    after = run(first.union(second), StallingModel(2))
+    before = run(first_index, StallingModel(1, _LONGEST_ANSWERED_PROMPT))
+    after = run(first_index.extended(second), StallingModel(2))
     earlier = before.select("question_id", F.col("response").alias("first_response"))
     return earlier.join(after.drop("routed"), "question_id")
 

@@ -109,6 +109,23 @@ def test_searches_return_what_little_there_is(spark, max_broadcast_rows, n_passa
         assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
 
 
+@pytest.mark.parametrize("n_first, n_second", [(2, 100), (150, 150)])
+def test_an_extended_index_is_exact_across_its_parts(spark, n_first, n_second):
+    passages = passage_rows(on_a_grid(150, seed=1))
+    questions = list(enumerate(on_a_grid(30, seed=2).tolist()))
+
+    def assert_exact(index, rows):
+        found = index.search(frame(spark, QUESTIONS, questions))
+        assert_same_rows(tuples(ranked(found)), true_hits(questions, rows))
+
+    parts = passages[:n_first], passages[n_first:n_second], passages[n_second:]
+    first, second, third = (frame(spark, PASSAGES, rows) for rows in parts)
+    index = PassageIndex(first, max_broadcast_rows=0, tile_rows=50)
+    assert_exact(index, parts[0])
+    assert_exact(index.extended(second).extended(third), passages)
+    assert_exact(index, parts[0])
+
+
 def test_tiles_stay_small_when_all_queries_want_one_region(spark, tmp_path):
     passages = frame(spark, PASSAGES, passage_rows(clustered(1600, seed=1)))
     regions = RegionIndex(passages, ["passage_id"], 3, tmp_path, tile_rows=50)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from briefsmith.operators import cells, vectors
+from briefsmith.operators import cells, regions, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
 from tests import awkward
@@ -78,6 +78,24 @@ def test_neither_side_is_copied_for_the_other(spark, unclustered_dir, monkeypatc
     assert 0 < n_bytes < 4 * SEARCHES[name] * noise(2 * N_ROWS, 0).nbytes
 
 
+@pytest.fixture
+def large_indexes(monkeypatch):
+    as_if_large = partialmethod(PassageIndex.__init__, max_broadcast_rows=0)
+    monkeypatch.setattr(PassageIndex, "__init__", as_if_large)
+
+
+def test_a_refresh_stores_each_vector_once(spark, unclustered_dir, large_indexes, monkeypatch):
+    n_stored, build = [], regions._build
+
+    def counted(table, *arguments):
+        n_stored.append(table.count())
+        build(table, *arguments)
+
+    monkeypatch.setattr(regions, "_build", counted)
+    assert named_queries()["refresh_answers"](spark, unclustered_dir).count() == N_ROWS
+    assert n_stored == [N_ROWS, N_ROWS]
+
+
 def with_peak_bytes(function, *arguments):
     tracemalloc.start()
     try:
