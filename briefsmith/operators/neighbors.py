@@ -189,7 +189,7 @@ class PassageIndex:
 
     def search(self, questions: DataFrame, id_column: str = "question_id") -> DataFrame:
         """Find each question's exact nearest passages. `id_column` is a unique integer."""
-        if self._is_small:
+        if self.is_broadcast:
             return questions.withColumn("neighbors", self._broadcast_search).drop("embedding")
         questions = checkpoint(questions)
         queries = self._queries(questions, id_column)
@@ -228,7 +228,8 @@ class PassageIndex:
         return self._attach(questions, id_column, checkpoint(self._probe_further(started, reach)))
 
     @cached_property
-    def _is_small(self) -> bool:
+    def is_broadcast(self) -> bool:
+        """Whether questions are searched for where they lie. If not, a search deals them out."""
         return is_small(self.passages, self.max_broadcast_rows)
 
     @cached_property

@@ -12,18 +12,29 @@ from pyspark.sql import functions as F
 from briefsmith.functions import labels, prompts
 from briefsmith.functions.text import strip
 from briefsmith.operators.neighbors import PassageIndex, ranked
+from briefsmith.runtime.bounded import drop_repeats
 from briefsmith.runtime.frames import constant
 
 
-def delivered_once(questions: DataFrame) -> DataFrame:
-    """One row per `question_id`."""
-    return questions.dropDuplicates(["question_id"])
+def delivered_once(questions: DataFrame, index: PassageIndex | None = None) -> DataFrame:
+    """One row per `question_id`.
+
+    Vectors on their way to a large `index` stay in place, since its search shuffles them anyway.
+    """
+    if index is None or "embedding" not in questions.columns or index.is_broadcast:
+        return questions.dropDuplicates(["question_id"])
+    return drop_repeats(questions, "question_id")
 
 
-def route(questions: DataFrame, keywords: Sequence[str] = labels.RETRIEVAL_KEYWORDS) -> DataFrame:
+def route(
+    questions: DataFrame,
+    keywords: Sequence[str] = labels.RETRIEVAL_KEYWORDS,
+    index: PassageIndex | None = None,
+) -> DataFrame:
     """Strip questions, drop blank and repeated ones, and mark as `routed` those needing context."""
     asked = questions.withColumn("question", strip("question")).where(F.col("question") != "")
-    return delivered_once(asked).withColumn("routed", labels.needs_retrieval("question", keywords))
+    is_routed = labels.needs_retrieval("question", keywords)
+    return delivered_once(asked, index).withColumn("routed", is_routed)
 
 
 def with_context(questions: DataFrame, index: PassageIndex | None) -> DataFrame:

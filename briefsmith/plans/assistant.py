@@ -129,8 +129,8 @@ def prompt_token_budget(
     spark: SparkSession, data_dir: str, vocabulary: tokens.Vocabulary | None = None
 ) -> DataFrame:
     """Check that each question's prompt would leave room for the reply if it were given context."""
-    asked = retrieval.route(load(spark, data_dir, "questions"))
     index, persona = stored_index(spark, data_dir), _persona(spark, data_dir)
+    asked = retrieval.route(load(spark, data_dir, "questions"), index=index)
     prompted = retrieval.with_prompt(asked.withColumn("routed", F.lit(True)), index, persona)
     counted = tokens.with_budget(prompted, vocabulary or tokens.default_vocabulary())
     return counted.select("question_id", "n_tokens", "fits")

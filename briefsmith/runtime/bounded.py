@@ -57,6 +57,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_JOIN_ROWS) -> DataF
     return F.broadcast(frame) if _fits_broadcast(frame, max_rows) else frame
 
 
+def drop_repeats(rows: DataFrame, key: str, max_rows: int = MAX_JOIN_ROWS) -> DataFrame:
+    """One of the wide `rows` per `key`. If few keys repeat, only their rows are shuffled."""
+    counts = rows.groupBy(F.col(key).alias("_repeated")).count()
+    repeated = checkpoint(counts.where("count > 1").select("_repeated"))
+    if not _fits_broadcast(repeated, max_rows):
+        return rows.dropDuplicates([key])
+    repeated, is_repeated = F.broadcast(repeated), F.col(key).eqNullSafe(F.col("_repeated"))
+    firsts = rows.join(repeated, is_repeated, "left_semi").dropDuplicates([key])
+    return rows.join(repeated, is_repeated, "left_anti").union(firsts)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -11,8 +11,9 @@ import pytest
 from briefsmith.operators import cells, regions, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
+from briefsmith.runtime.bounded import drop_repeats
 from tests import awkward
-from tests.helpers import NOON, assert_same_rows, tuples
+from tests.helpers import NOON, assert_same_rows, frame, tuples
 
 N_ROWS, WIDTH = 320, 384
 SEARCHES = {
@@ -27,6 +28,9 @@ SEARCHES = {
     "stream_answer_questions": 1,
     "answer_questions": 1,
 }
+BY_STORED_VECTORS = [
+    "prompt_token_budget",
+]
 
 
 def noise(n_rows, seed):
@@ -96,6 +100,40 @@ def test_a_refresh_stores_each_vector_once(spark, unclustered_dir, large_indexes
     assert n_stored == [N_ROWS, N_ROWS]
 
 
+@pytest.fixture(scope="module")
+def many_questions_dir(spark, data_root, tmp_path_factory):
+    """Tables whose bytes are nearly all in the questions' vectors. Some questions come twice."""
+    stored, asked = (list(enumerate(noise(n, n).tolist())) for n in (5, N_ROWS))
+    tables = {
+        "passages": [(n, f"{n}.md", 0, f"w{n}", vector) for n, vector in stored],
+        "questions": [(n, NOON, f"swot w{n}", vector) for n, vector in asked + asked[:5]],
+    }
+    return awkward.write(tmp_path_factory.mktemp("questions"), tables, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", BY_STORED_VECTORS)
+def test_question_vectors_move_once(spark, many_questions_dir, large_indexes, monkeypatch, name):
+    earlier, written, attach = shuffle_files(spark), {}, PassageIndex._attach
+
+    def after_search(*arguments):
+        written.update(shuffle_files(spark))
+        return attach(*arguments)
+
+    monkeypatch.setattr(PassageIndex, "_attach", after_search)
+    rows = tuples(named_queries()[name](spark, many_questions_dir))
+    assert len(set(rows)) == len(rows) > 0
+    n_bytes = sum(size for path, size in written.items() if path not in earlier)
+    assert 0 < n_bytes < 1.7 * noise(N_ROWS, 0).nbytes
+
+
+@pytest.mark.parametrize("max_rows", [0, 10])
+def test_one_row_is_left_of_each_key_however_many_repeat(spark, max_rows):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e")]
+    kept = drop_repeats(frame(spark, "id int, text string", rows), "id", max_rows).collect()
+    assert len(kept) == 4 and {row.id for row in kept} == {1, 2, 3, None}
+    assert set(map(tuple, kept)) <= set(rows)
+
+
 def with_peak_bytes(function, *arguments):
     tracemalloc.start()
     try:
