@@ -34,9 +34,11 @@ def _persona(spark: SparkSession, data_dir: str) -> str:
     return load_catalog(spark, data_dir, templates=False).persona("serving")
 
 
-def _question_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _question_vectors(
+    spark: SparkSession, data_dir: str, index: PassageIndex | None = None
+) -> DataFrame:
     questions = load(spark, data_dir, "questions")
-    return retrieval.delivered_once(questions.select("question_id", "embedding"))
+    return retrieval.delivered_once(questions.select("question_id", "embedding"), index)
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ FROM matches GROUP BY keyword"""
 
 def nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact three nearest passages of every question, with their text and source."""
-    hits = ranked(stored_index(spark, data_dir).search(_question_vectors(spark, data_dir)))
+    index = stored_index(spark, data_dir)
+    hits = ranked(index.search(_question_vectors(spark, data_dir, index)))
     return hits.select("question_id", "rank", "passage_id", "distance", "source", "chunk")
 
 
@@ -79,7 +82,7 @@ WITH {_HITS} SELECT question_id, rank, passage_id, distance, source, chunk FROM
 def approx_nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the best three passages per question, far more cheaply than the exact ones."""
     index = PassageIndex(load(spark, data_dir, "passages").select("passage_id", "embedding"))
-    hits = ranked(index.search_approximately(_question_vectors(spark, data_dir)))
+    hits = ranked(index.search_approximately(_question_vectors(spark, data_dir, index)))
     return hits.select("question_id", "rank", "passage_id", "distance")
 
 

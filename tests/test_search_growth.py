@@ -30,6 +30,7 @@ SEARCHES = {
 }
 BY_STORED_VECTORS = [
     "prompt_token_budget",
+    "nearest_passages",
 ]
 
 
