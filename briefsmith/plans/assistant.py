@@ -34,9 +34,7 @@ def _persona(spark: SparkSession, data_dir: str) -> str:
     return load_catalog(spark, data_dir, templates=False).persona("serving")
 
 
-def _question_vectors(
-    spark: SparkSession, data_dir: str, index: PassageIndex | None = None
-) -> DataFrame:
+def _question_vectors(spark: SparkSession, data_dir: str, index: PassageIndex) -> DataFrame:
     questions = load(spark, data_dir, "questions")
     return retrieval.delivered_once(questions.select("question_id", "embedding"), index)
 
@@ -88,7 +86,8 @@ def approx_nearest_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each question's source-labelled context from its nearest passages, without repeats."""
-    return retrieval.with_context(_question_vectors(spark, data_dir), stored_index(spark, data_dir))
+    index = stored_index(spark, data_dir)
+    return retrieval.with_context(_question_vectors(spark, data_dir, index), index)
 
 
 ASSEMBLE_CONTEXT_SQL = f"""

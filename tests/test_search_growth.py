@@ -31,6 +31,7 @@ SEARCHES = {
 BY_STORED_VECTORS = [
     "prompt_token_budget",
     "nearest_passages",
+    "assemble_context",
 ]
 
 
