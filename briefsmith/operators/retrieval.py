@@ -90,7 +90,8 @@ def keyword_catch(
 def usage_by_source(questions: DataFrame, passages: DataFrame) -> DataFrame:
     """Per source: its passages, those never retrieved, and the hits and questions it serves."""
     index = PassageIndex(passages.select("passage_id", "source", "embedding"))
-    hits = ranked(index.search(delivered_once(questions.select("question_id", "embedding"))))
+    asked = delivered_once(questions.select("question_id", "embedding"), index)
+    hits = ranked(index.search(asked))
     used = hits.groupBy("source").agg(
         F.count_distinct("passage_id").alias("n_used"),
         F.count("*").alias("n_hits"),
@@ -116,7 +117,8 @@ def worst_served(questions: DataFrame, passages: DataFrame, top: int = 100) -> D
     """Rank the `top` routed questions that lie furthest from their nearest passage."""
     index = PassageIndex(passages.select("passage_id", "embedding"), k=1)
     routed = questions.where(labels.needs_retrieval("question") & F.col("embedding").isNotNull())
-    found = index.search(delivered_once(routed.select("question_id", "question", "embedding")))
+    asked = delivered_once(routed.select("question_id", "question", "embedding"), index)
+    found = index.search(asked)
     order = (F.desc("distance"), "question_id")
     # Every hit has rank 1, so the window is one group: the `top` rows that the limit leaves.
     return (

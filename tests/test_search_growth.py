@@ -32,6 +32,8 @@ BY_STORED_VECTORS = [
     "prompt_token_budget",
     "nearest_passages",
     "assemble_context",
+    "source_usage",
+    "knowledge_gaps",
 ]
 
 
