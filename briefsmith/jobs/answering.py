@@ -206,7 +206,9 @@ def answer_from_documents(
 def _with_prompt(
     routed: DataFrame, index: PassageIndex | None, persona: str, load_encoder: EncoderLoader | None
 ) -> DataFrame:
-    routed = inference.spread_out(routed, routed.count())
+    # The search of a large index deals out the questions' own vectors itself.
+    if load_encoder is not None or index is None or index.is_broadcast:
+        routed = inference.spread_out(routed, routed.count())
     if load_encoder is not None:
         to_search = F.when(F.col("routed"), F.col("question"))
         routed = routed.withColumn("embedding", inference.embed(to_search, load_encoder))

@@ -10,6 +10,7 @@ from briefsmith.jobs.knowledge import PassageTable
 from briefsmith.operators.inference import EncoderLoader, ModelLoader
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.operators.retrieval import route
+from briefsmith.runtime.bounded import broadcast_if_small
 from briefsmith.streaming.runner import StreamJob
 
 
@@ -30,7 +31,8 @@ def answers(
     table = stored_answers(questions.sparkSession, path)
 
     def answer(batch: DataFrame, _number: int) -> None:
-        new = route(batch, keywords).join(table.look_up(batch), "question_id", "left_anti")
+        answered = broadcast_if_small(table.look_up(batch).select("question_id"))
+        new = route(batch, keywords, index).join(answered, "question_id", "left_anti")
         store_answers(new, index, table, persona, load_model, load_encoder)
 
     def read(spark: SparkSession) -> DataFrame:

@@ -34,6 +34,7 @@ BY_STORED_VECTORS = [
     "assemble_context",
     "source_usage",
     "knowledge_gaps",
+    "stream_answer_questions",
 ]
 
 
