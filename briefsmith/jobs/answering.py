@@ -177,7 +177,7 @@ def answer_questions(
     unless there is an encoder. Without an index, all are answered without context.
     """
     table = stored_answers(questions.sparkSession, path)
-    routed = retrieval.route(questions, keywords)
+    routed = retrieval.route(questions, keywords, index)
     asked = store_answers(
         routed, index, table, persona, load_model, load_encoder, settings, retry_failed
     )

@@ -35,6 +35,7 @@ BY_STORED_VECTORS = [
     "source_usage",
     "knowledge_gaps",
     "stream_answer_questions",
+    "answer_questions",
 ]
 
 
