@@ -14,7 +14,7 @@ Hashes only decide what meets. Whatever is removed has been compared byte by byt
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from briefsmith.llm import anchors, batches
 from briefsmith.llm.batches import is_inside_character
 from briefsmith.llm.columns import long_id, other_columns, unwrap, utf8, wrap
 from briefsmith.llm.groups import with_group_values
+from briefsmith.llm.hashing import span_hashes
 from briefsmith.llm.storage import checkpoint_and_release
 from briefsmith.runtime.scratch import checkpoint
 
@@ -40,6 +41,7 @@ SpanTest = Callable[[bytes], bool]
 _SPLIT_FACTOR = 16
 _SORT_BYTES = 2 << 20
 _MOST_REMEMBERED = 50_000
+_WORD_CODE = np.dtype("<u4")
 _DOC = "doc struct<doc_id: bigint, text_hash: bigint>"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
@@ -229,6 +231,41 @@ def _repeated_spans(texts: DataFrame, window: int, limit: int, goes: SpanTest) -
     return reduce(DataFrame.union, (some.select("doc", "start", "end") for some in spans))
 
 
+def _word_codes(texts: DataFrame) -> DataFrame:
+    """The texts without their white space, and with a hash of fixed width for each word."""
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batches.pieces(rows, "content"):
+            contents = piece["content"].to_pylist()
+            data = np.frombuffer(b" ".join([b"", *contents, b""]), np.uint8)
+            is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+            starts, ends = (np.flatnonzero(np.diff(is_space)) + 1).reshape(-1, 2).T
+            codes = span_hashes(data, starts, ends).astype(_WORD_CODE)
+            offsets = starts.searchsorted(batches.offsets_of([len(text) + 1 for text in contents]))
+            coded = pa.array([codes[a:b].tobytes() for a, b in pairwise(offsets)], pa.binary())
+            yield pa.record_batch({"doc": piece["doc"], "content": coded})
+
+    return texts.mapInArrow(run, f"{_DOC}, content binary")
+
+
+def _passage_words(texts: DataFrame, least_words: int, limit: int) -> DataFrame:
+    """For each `doc` that has any, its `n_passage_words` in repeated runs of `least_words`."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        start, end = (F.greatest(so_far["end"], span[edge]) for edge in ("start", "end"))
+        return F.struct((so_far["n"] + end - start).alias("n"), end.alias("end"))
+
+    width = _WORD_CODE.itemsize
+    coded = _word_codes(texts).where(F.octet_length("content") >= least_words * width)
+    spans = _repeated_spans(coded, least_words * width, limit, lambda span: True)
+    whole_words = F.struct(
+        F.ceil(F.col("start") / width).alias("start"), F.floor(F.col("end") / width).alias("end")
+    )
+    nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("n", "end")))
+    covered = F.aggregate(F.sort_array(F.collect_set(whole_words)), nothing, add)
+    return checkpoint_and_release(spans.groupBy("doc").agg(covered["n"].alias("n_passage_words")))
+
+
 def _without_spans(text: bytes, spans: list[dict], whole_characters: bool, goes: SpanTest) -> dict:
     """Merge sorted spans that touch, and join the bytes between those of them that go."""
     runs = []
@@ -252,6 +289,7 @@ def find_repeats(
     group_stretches: int = GROUP_STRETCHES,
     whole_characters: bool = False,
     goes: SpanTest = lambda span: True,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes`, the UTF-8 text without them.
 
@@ -263,6 +301,10 @@ def find_repeats(
     `goes` can ask for more than a window. Every repeated string that it accepts is still removed,
     and no span that it refuses. A run pieced together from shorter repeats may then stay.
 
+    A passage of many short words can be less than a window, and stay. With `passage_words`, the
+    column `n_passage_words` counts the words that lie in a repeated run of that many, removed or
+    not. Words are parted by ASCII white space and compared by 32-bit hashes.
+
     A null text counts as empty. Every row is a document of its own whatever its id, so repeated
     rows repeat each other, and rows without an id take part. An empty table gives an empty one.
     """
@@ -274,18 +316,23 @@ def find_repeats(
         return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
 
     texts = docs.select(_doc_key().alias("doc"), utf8().alias("content"))
+    passages = _passage_words(texts, passage_words, group_stretches) if passage_words else None
+    counts = ["n_passage_words"] if passage_words else []
     long_enough = texts.where(F.octet_length("content") >= window)
     spans = _repeated_spans(long_enough, window, group_stretches, goes)
     per_doc = spans.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
-    row = F.struct(*other_columns(docs, ["removed_spans", "kept_bytes"]))
+    row = F.struct(*other_columns(docs, ["removed_spans", "kept_bytes", *counts]))
     rows = docs.select(_doc_key().alias("doc"), row.alias("row")).join(per_doc, "doc", "left")
+    if passage_words:
+        rows = rows.join(passages, "doc", "left")
     cut = without_spans(F.when(F.col("spans").isNotNull(), utf8("row.text")), "spans")
     return rows.withColumn("cut", own_step(cut)).select(
         "row.*",
         F.coalesce("cut.spans", F.array()).alias("removed_spans"),
         F.coalesce("cut.kept", utf8("row.text")).alias("kept_bytes"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
     )
 
 

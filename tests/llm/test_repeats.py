@@ -28,6 +28,17 @@ def plain_repeats(rows, window):
     return in_order(results)
 
 
+def plain_passage_words(rows, least=51):
+    """Count every run of words. Returns by id how many words lie in a repeated one."""
+    texts = [(text or "").encode().split() for _, text in rows]
+    runs = [[hash(tuple(t[at : at + least])) for at in range(len(t) - least + 1)] for t in texts]
+    seen, results = Counter(one for own in runs for one in own), {}
+    for (doc_id, _), own in zip(rows, runs):
+        starts = [at for at, one in enumerate(own) if seen[one] > 1]
+        results[doc_id] = len({at + step for at in starts for step in range(least)})
+    return results
+
+
 def found_repeats(spark, rows, *settings):
     found = find_repeats(documents(spark, rows), *settings)
     results = found.select("doc_id", "removed_spans", "kept_bytes").collect()
@@ -110,8 +121,21 @@ def test_no_documents_have_no_repeats(spark):
 def test_sample_accounts_equal_a_count_of_all_windows(spark, sample_dir):
     rows = sorted(sample_documents(sample_dir))
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
+    words = plain_passage_words(rows)
     expected = [
         (n, sizes[n], sizes[n] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (words[n], bool(spans or words[n]))
         for n, spans, kept in plain_repeats(rows, 400)
     ]
     assert tuples(queries.cut_repeated_strings(spark, sample_dir)) == expected
+
+
+def test_a_passage_of_short_words_is_reported_though_it_stays(spark, tmp_path):
+    # These texts are made up for the test.
+    passage, shorter = (" ".join(f"{c}{n}" for n in range(k)) for c, k in (("a", 51), ("b", 50)))
+    texts = [f"x {passage} y", f"z\n{passage}", f"x {shorter}", f"y {shorter}", None, "字" * 200]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.cut_repeated_strings(spark, str(tmp_path))
+    expected = [(0, 51, True)] * 2 + [(0, 0, False)] * 3 + [(600, 0, True)]
+    rows = tuples(found, "doc_id", "n_removed", "n_passage_words", "has_repeats")
+    assert rows == [(n, *row) for n, row in enumerate(expected)]
