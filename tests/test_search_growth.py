@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from briefsmith.operators import cells, regions, vectors
+from briefsmith.operators import cells, neighbors, regions, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
 from briefsmith.runtime.bounded import drop_repeats
@@ -70,6 +70,18 @@ def shuffle_files(spark):
     return sizes
 
 
+def record_at_checkpoints(spark, monkeypatch, written):
+    """Note the shuffle files behind each checkpoint, before a garbage collection can drop them."""
+    checkpoint = neighbors.checkpoint
+
+    def recorded(rows):
+        kept = checkpoint(rows)
+        written.update(shuffle_files(spark))
+        return kept
+
+    monkeypatch.setattr(neighbors, "checkpoint", recorded)
+
+
 @pytest.mark.parametrize("name", SEARCHES)
 def test_neither_side_is_copied_for_the_other(spark, unclustered_dir, monkeypatch, name):
     query = named_queries()[name]
@@ -83,6 +95,7 @@ def test_neither_side_is_copied_for_the_other(spark, unclustered_dir, monkeypatc
         return attach(*arguments)
 
     monkeypatch.setattr(PassageIndex, "_attach", after_search)
+    record_at_checkpoints(spark, monkeypatch, written)
     assert_same_rows(tuples(query(spark, unclustered_dir)), broadcast)
     n_bytes = sum(size for path, size in written.items() if path not in earlier)
     assert 0 < n_bytes < 4 * SEARCHES[name] * noise(2 * N_ROWS, 0).nbytes
@@ -126,6 +139,7 @@ def test_question_vectors_move_once(spark, many_questions_dir, large_indexes, mo
         return attach(*arguments)
 
     monkeypatch.setattr(PassageIndex, "_attach", after_search)
+    record_at_checkpoints(spark, monkeypatch, written)
     rows = tuples(named_queries()[name](spark, many_questions_dir))
     assert len(set(rows)) == len(rows) > 0
     n_bytes = sum(size for path, size in written.items() if path not in earlier)
