@@ -1,20 +1,28 @@
-"""Topics learned from review texts by variational latent Dirichlet allocation, in MLlib.
+"""Topics learned from review texts by online variational latent Dirichlet allocation.
 
 Words of any script are hashed into a fixed number of features, so the model has a bounded size
-and yet no word is left out. Every update is computed from all reviews.
+and yet no word is left out. Every update is a pass over all reviews, drawn with replacement to
+their full number: tasks infer the reviews' mixtures and Spark sums their expected word counts.
+
+For the same seed and partitions this is the model of MLlib's `LDA` with `subsamplingRate=1`, which
+is slower on large tables because it infers one review at a time.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from briefsmith.functions.draws import SEED
 from briefsmith.functions.text import or_empty
+from briefsmith.functions.text import words as ascii_words
+from briefsmith.learning.mixtures import Bags, expected_logs, pack_bags, trigamma
+from briefsmith.operators.vectors import Arrays, reduce_arrays
+from briefsmith.runtime.scratch import checkpoint
 
 TOPICS = 12
 FEATURES = 1 << 15
@@ -23,28 +31,60 @@ FEATURES = 1 << 15
 _WORD = r"\p{IsHan}|[\p{L}\p{M}&&[^\p{IsHan}]]+"
 _TERMS_PER_NAME = 6
 _UPDATES = 10
+_LEARNING_OFFSET = 1.0
+_LEARNING_DECAY = 0.51
+_GUESS_SHAPE = 100.0
+# MLlib's fitted models assign topics from this seed, whichever one they were fitted with.
+_ASSIGNMENT_SEED = 1_421_925_485
+_BYTES_AT_ONCE = 8 << 20
 
 
 def _terms() -> Column:
     """A review's words, less the English stop words, which belong to no topic."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
+    text = or_empty("text")
+    # Looking up the script of every letter doubles the time, and ASCII needs none of it.
+    words = F.when(F.length(text) == F.octet_length(text), ascii_words(text)).otherwise(
+        F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    )
     return F.filter(words, lambda word: ~word.isin(stop_words))
 
 
 def _feature(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(FEATURES)).cast("string")
+    return F.pmod(F.xxhash64(term), F.lit(FEATURES)).cast("int")
 
 
 def _features() -> Column:
-    return F.transform(_terms(), _feature).alias("_features")
+    return F.transform(_terms(), _feature)
+
+
+def _guesses(spark: SparkSession, seeds: Iterable[int], size: int) -> np.ndarray:
+    """A row of starting values near 1 per seed, from the generator that MLlib draws them with."""
+    commons = spark._jvm.org.apache.commons.math3.random
+    breeze = spark._jvm.breeze.stats.distributions
+    twister = commons.MersenneTwister()
+    generator = commons.RandomDataGenerator(twister)
+    gamma = breeze.Gamma(_GUESS_SHAPE, 1 / _GUESS_SHAPE, breeze.RandBasis(twister))
+    rows = []
+    for seed in seeds:
+        generator.reSeed(seed)
+        rows.append(gamma.sample(size).mkString(" ").split())
+    return np.array(rows, np.float64)
+
+
+def _weights(features: list[int], topics: np.ndarray) -> np.ndarray:
+    """Each feature's weight in each topic, which is zero for a feature that was never seen."""
+    weights = np.zeros((FEATURES, len(topics)))
+    weights[features] = np.exp(expected_logs(topics)).T
+    return weights
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The fitted stages, and each topic's heaviest terms as its name; none if there was no word."""
+    """The features' weights by topic, the topics' prior, and their heaviest terms as names."""
 
-    stages: PipelineModel | None
+    weights: np.ndarray
+    prior: np.ndarray
     names: list[str]
 
     def assign(self, reviews: DataFrame) -> DataFrame:
@@ -52,39 +92,105 @@ class TopicModel:
 
         All three are null for a review that has no word that the model knows.
         """
-        if self.stages is None:
-            mixed = reviews.withColumn("_shares", F.array().cast("array<double>"))
-        else:
-            mixed = self.stages.transform(reviews.select("*", _features()))
-            mixed = mixed.withColumn("_shares", vector_to_array(F.col("_mixture")))
-        weight = F.nullif(F.array_max("_shares"), F.lit(0.0))
-        topic = (F.array_position("_shares", weight) - 1).cast("int")
-        return mixed.select(
+        spark = reviews.sparkSession
+        guess = _guesses(spark, [_ASSIGNMENT_SEED], len(self.prior))
+        shared = spark.sparkContext.broadcast((self.weights, self.prior, guess))
+
+        @F.arrow_udf("topic int, weight double")
+        def main_topic(features: pa.Array) -> pa.Array:
+            weights, prior, start = shared.value
+            bags = Bags.unpack(pack_bags(features, known=weights.any(axis=1)))
+            mixtures, wordless = bags.mixtures(weights, prior, start), bags.lengths == 0
+            weight = mixtures.max(axis=1) / np.where(wordless, 1, mixtures.sum(axis=1))
+            columns = [mixtures.argmax(axis=1).astype(np.int32), weight]
+            return pa.StructArray.from_arrays(columns, ["topic", "weight"], mask=pa.array(wordless))
+
+        topic = F.col("_main.topic")
+        return reviews.withColumn("_main", main_topic(_features())).select(
             *reviews.columns,
             topic.alias("learned_topic"),
-            weight.alias("weight"),
+            "_main.weight",
             F.get(F.lit(self.names).cast("array<string>"), topic).alias("terms"),
         )
 
 
+def _packed(features: pa.Array) -> pa.Array:
+    return pack_bags(features)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, in which the few reviews that settle slowly still fill a block."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _expectations(
+    drawn: DataFrame, weights: np.ndarray, prior: np.ndarray, guesses: np.ndarray
+) -> Arrays:
+    """Sum the expected word counts and log shares of the drawn reviews that have words."""
+    shared = drawn.sparkSession.sparkContext.broadcast(weights)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        for batch in _joined(batches):
+            _, first, times = np.unique(batch["row"], return_index=True, return_counts=True)
+            once = batch.take(first)
+            bags = Bags.unpack(once["bag"])
+            mixtures = bags.mixtures(shared.value, prior, guesses[once["part"].to_numpy()])
+            worded = bags.lengths > 0
+            yield {
+                "counts": bags.topic_counts(shared.value, mixtures, times),
+                "logs": times[worded] @ expected_logs(mixtures[worded]),
+                "n_reviews": times[worded].sum(keepdims=True),
+            }
+
+    shapes = {"counts": weights.shape, "logs": prior.shape, "n_reviews": (1,)}
+    totals = reduce_arrays(drawn, summarize, shapes)
+    shared.destroy()
+    return totals
+
+
+def _next_prior(prior: np.ndarray, mean_logs: np.ndarray, rate: float) -> np.ndarray:
+    """A Newton step towards the prior that best explains the mixtures, if it stays positive."""
+    slope, curvature = mean_logs - expected_logs(prior), -trigamma(prior)
+    shift = (slope / curvature).sum() / (1 / trigamma(prior.sum()) + (1 / curvature).sum())
+    stepped = prior - rate * (slope - shift) / curvature
+    return stepped if (stepped > 0).all() else prior
+
+
 def fit(reviews: DataFrame, n_topics: int = TOPICS, seed: int = SEED) -> TopicModel:
     """Learn topics from `text`."""
+    spark = reviews.sparkSession
+    prior = np.full(n_topics, 1 / n_topics)
     # At most one row per feature, with the most frequent of the words that are hashed to it.
-    words = reviews.select(F.explode(_terms()).alias("term")).groupBy(_feature(F.col("term")))
-    spellings = dict(sorted(words.agg(F.mode("term", deterministic=True)).collect()))
+    words = reviews.select(F.explode(_terms()).alias("term")).groupBy("term").count()
+    commonest = F.min_by("term", F.struct(-F.col("count"), "term"))
+    spellings = dict(words.groupBy(_feature(F.col("term"))).agg(commonest).collect())
     if not spellings:
-        return TopicModel(None, [])
-    counter = CountVectorizerModel.from_vocabulary(list(spellings), "_features", "_counts")
-    allocation = LDA(
-        featuresCol="_counts",
-        topicDistributionCol="_mixture",
-        k=n_topics,
-        maxIter=_UPDATES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counter.transform(reviews.select(_features())))
-    terms = list(spellings.values())
-    described = sorted(allocation.describeTopics(_TERMS_PER_NAME).collect())
-    names = [" ".join(terms[index] for index in topic.termIndices) for topic in described]
-    return TopicModel(PipelineModel([counter, allocation]), names)
+        return TopicModel(np.zeros((FEATURES, n_topics)), prior, [])
+    features = sorted(spellings, key=str)
+    place = [F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")]
+    packed = reviews.select(F.arrow_udf(_packed, "binary")(_features()).alias("bag"))
+    bags = checkpoint(packed.select(*place, "bag"))
+    n_parts = bags.rdd.getNumPartitions()
+    next_seed = spark._jvm.java.util.Random(seed).nextLong
+    topics = _guesses(spark, [next_seed()], n_topics * len(features)).reshape(n_topics, -1)
+    for update in range(1, _UPDATES + 1):
+        drawn = bags.sample(withReplacement=True, fraction=1.0, seed=next_seed())
+        if drawn.isEmpty():
+            continue
+        first_seed = next_seed()
+        guesses = _guesses(spark, range(first_seed, first_seed + n_parts), n_topics)
+        found = _expectations(drawn, _weights(features, topics), prior, guesses)
+        if found["n_reviews"]:
+            rate = (_LEARNING_OFFSET + update) ** -_LEARNING_DECAY
+            topics = (1 - rate) * topics + rate * (found["counts"][features].T + 1 / n_topics)
+            prior = _next_prior(prior, found["logs"] / found["n_reviews"], rate)
+    heaviest = np.argsort(-topics, axis=1, kind="stable")[:, :_TERMS_PER_NAME]
+    names = [" ".join(spellings[features[index]] for index in topic) for topic in heaviest]
+    return TopicModel(_weights(features, topics), prior, names)
