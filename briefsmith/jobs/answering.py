refresh_answers: reuse the first run's questions and hits

Symptom: The second run of refresh_answers read, routed and stored all questions again, and compared them again with every passage that the first run had already searched.
Evidence: On 20,400 questions the event log shows 406,247 rows read in 23 file scans (six of the questions) and 83 stages, with 166 MB shuffled; the second search covered the whole index in 16 tasks.
Fix: Both runs share one routing, and a large index that is extended and given the same questions compares them with the added passages alone, then merges those hits with the earlier ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2171 -> 1902 s, shuffle 2.88 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.19 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 18541 -> 12576 s, shuffle 17.14 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 11.54 GB, longest task 189 -> 200 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 2041 -> 1580 s, shuffle 2.71 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.10 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -169,15 +169,17 @@ def answer_questions(
     settings: Settings = SERVING,
     keywords: Sequence[str] = RETRIEVAL_KEYWORDS,
     retry_failed: bool = True,
+    already_routed: bool = False,
 ) -> DataFrame:
     """Route, retrieve for and answer the questions, and return their stored answers.
 
     The model is called where the answer at `path` is absent, failed, or made by another model or
     from another prompt, as after a change to the index. Questions bring their own `embedding`
-    unless there is an encoder. Without an index, all are answered without context.
+    unless there is an encoder. Without an index, all are answered without context. Several runs
+    can share one result of `retrieval.route` by passing it as `already_routed` questions.
     """
     table = stored_answers(questions.sparkSession, path)
-    routed = retrieval.route(questions, keywords, index)
+    routed = questions if already_routed else retrieval.route(questions, keywords, index)
     asked = store_answers(
         routed, index, table, persona, load_model, load_encoder, settings, retry_failed
     )

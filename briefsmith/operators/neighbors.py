@@ -15,6 +15,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,14 @@ def _hit_schema(entries: DataFrame) -> StructType:
     return StructType().add("query", "long").add("hit", _hit_type(entries))
 
 
+def _no_regions() -> Column:
+    return F.array().cast("array<int>")
+
+
+def _as_hits(best: DataFrame) -> DataFrame:
+    return best.select("query", F.struct(*best.columns[1:]).alias("hit"))
+
+
 def _top(hits: DataFrame, k: int) -> DataFrame:
     """Each query's `k` best hits. The limit on the rank applies ahead of the shuffle too."""
     rank = F.row_number().over(Window.partitionBy("query").orderBy("hit"))
@@ -95,7 +104,7 @@ def _scan(entries: DataFrame, key: Sequence[str], k: int, queries: pa.Table) ->
             best = np.sort(np.hstack([best, distances]), axis=1)[:, :k]
             yield pa.record_batch(_hits_within(best[:, -1], ids, details, found, distances))
 
-    return entries.mapInArrow(scan, _hit_schema(entries))
+    return entries.where(F.lit(len(queries) > 0)).mapInArrow(scan, _hit_schema(entries))
 
 
 def _best(hits: pa.Table, k: int) -> pa.Table:
@@ -143,6 +152,25 @@ def _search_lane(
     return pa.table(columns, list(_PROBE))
 
 
+class _Search(NamedTuple):
+    """Questions as `asked` and as `stored`, their `lanes` if they are many, and their hits."""
+
+    asked: DataFrame
+    id_column: str
+    stored: DataFrame
+    lanes: DataFrame | None
+    best: DataFrame
+
+    def is_for(self, questions: DataFrame, id_column: str) -> bool:
+        # Two reads of a folder have the same plan even if its files changed between them.
+        return (
+            id_column == self.id_column
+            and questions.schema == self.asked.schema
+            and questions.sameSemantics(self.asked)
+            and set(questions.inputFiles()) == set(self.asked.inputFiles())
+        )
+
+
 class PassageIndex:
     """Passages with an `embedding`, prepared once for any number of searches.
 
@@ -171,9 +199,15 @@ class PassageIndex:
         self.measured_recall: float | None = None
         self._vectors = self._unplaced = passages.select(*key, "embedding")
         self._parts: list[RegionIndex] = []
+        self._last_search: _Search | None = None
+        self._extension: tuple[_Search, DataFrame] | None = None
 
     def extended(self, passages: DataFrame) -> "PassageIndex":
-        """An index that also has these passages. Vectors already stored in regions stay there."""
+        """An index that also has these passages. Vectors already stored in regions stay there.
+
+        If it gets the same questions that this large index got last, it takes over their hits and
+        compares them with the added passages alone.
+        """
         whole = PassageIndex(
             self.passages.unionByName(passages),
             self.key,
@@ -185,19 +219,20 @@ class PassageIndex:
         added = passages.select(*self.key, "embedding")
         whole._unplaced = added if self._unplaced is None else self._unplaced.union(added)
         whole._parts = list(self._parts)
+        if self._last_search:
+            whole.is_broadcast, whole._extension = False, (self._last_search, added)
         return whole
 
     def search(self, questions: DataFrame, id_column: str = "question_id") -> DataFrame:
         """Find each question's exact nearest passages. `id_column` is a unique integer."""
         if self.is_broadcast:
             return questions.withColumn("neighbors", self._broadcast_search).drop("embedding")
-        questions = checkpoint(questions)
-        queries = self._queries(questions, id_column)
-        if is_small(queries, min(self.max_broadcast_rows, _MOST_QUESTIONS_BROADCAST)):
-            best = self._scan_for(queries.toArrow())
+        if self._extension and self._extension[0].is_for(questions, id_column):
+            found = self._search_added(*self._extension)
         else:
-            best = self._probe_further(self._probe_nearest(queries), reach=1.0)
-        return self._attach(questions, id_column, checkpoint(best))
+            found = self._search_all(questions, id_column)
+        self._last_search = found
+        return self._attach(found.stored, id_column, found.best)
 
     def search_approximately(
         self, questions: DataFrame, id_column: str = "question_id", recall: float = RECALL
@@ -232,15 +267,22 @@ class PassageIndex:
         """Whether questions are searched for where they lie. If not, a search deals them out."""
         return is_small(self.passages, self.max_broadcast_rows)
 
-    @cached_property
-    def _regions(self) -> RegionIndex:
-        """The first of the `_parts`, which hold every vector from now on. Searches start in it."""
-        if not (self._parts and self._unplaced.isEmpty()):
+    def _place(self) -> None:
+        """Store the vectors that are in none of the `_parts` yet as a last one."""
+        if self._unplaced is not None and not (self._parts and self._unplaced.isEmpty()):
             path = self.cells_path or new_folder(self.passages.sparkSession, "cells")
             self._parts.append(RegionIndex(self._unplaced, self.key, self.k, path, self.tile_rows))
         self._unplaced = None
+
+    @cached_property
+    def _regions(self) -> RegionIndex:
+        """The first of the `_parts`, which hold every vector from now on. Searches start in it."""
+        self._place()
         return self._parts[0]
 
+    def _no_hits(self) -> Column:
+        return F.array().cast(ArrayType(_hit_type(self._vectors)))
+
     def _no_neighbors(self) -> Column:
         return F.array().cast(ArrayType(_hit_type(self.passages)))
 
@@ -267,8 +309,33 @@ class PassageIndex:
         embedded = questions.where(F.col("embedding").isNotNull())
         return embedded.select(F.col(id_column).cast("bigint").alias("query"), "embedding")
 
+    def _search_all(self, questions: DataFrame, id_column: str) -> _Search:
+        stored = checkpoint(questions)
+        queries = self._queries(stored, id_column)
+        if is_small(queries, min(self.max_broadcast_rows, _MOST_QUESTIONS_BROADCAST)):
+            lanes, best = None, self._scan_for(queries.toArrow())
+        else:
+            lanes = self._probe_nearest(queries)
+            best = self._probe_further(lanes, reach=1.0)
+        return _Search(questions, id_column, stored, lanes, checkpoint(best))
+
+    def _search_added(self, earlier: _Search, added: DataFrame) -> _Search:
+        """The nearest of all passages are among the `earlier` hits and the nearest `added` ones."""
+        if earlier.lanes is None:
+            few = self._queries(earlier.stored, earlier.id_column).toArrow()
+            hits = _scan(added, self.key, self.k, few)
+        elif added.isEmpty():
+            return earlier
+        else:
+            # The lanes keep their bounds, which hold for the added passages too.
+            probes = earlier.lanes.withColumns({"regions": _no_regions(), "hits": self._no_hits()})
+            self._place()
+            found = self._visit(self._parts[-1], probes, ["query", "hits"], reach=1.0)
+            hits = found.select("query", F.explode("hits").alias("hit"))
+        return earlier._replace(best=checkpoint(_top(hits.union(_as_hits(earlier.best)), self.k)))
+
     def _scan_for(self, few: pa.Table) -> DataFrame:
-        return _top(_scan(self._vectors.where(F.lit(len(few) > 0)), self.key, self.k, few), self.k)
+        return _top(_scan(self._vectors, self.key, self.k, few), self.k)
 
     def _attach(self, questions: DataFrame, id_column: str, best: DataFrame) -> DataFrame:
         """Fetch the other columns for the winners alone, of which one may be very popular."""
@@ -293,20 +360,22 @@ class PassageIndex:
     def _probe_nearest(self, queries: DataFrame) -> DataFrame:
         """Each query with its nearest `regions`, its `hits` there and the `bound` that they set."""
         lanes = self._regions.in_lanes(self._regions.nearest_regions(queries), queries.count())
-        no_hits = F.array().cast(ArrayType(_hit_type(self._vectors)))
-        probes = lanes.withColumns({"hits": no_hits, "bound": F.lit(math.inf)})
+        probes = lanes.withColumns({"hits": self._no_hits(), "bound": F.lit(math.inf)})
         return checkpoint(self._probe(self._regions, probes, _PROBE))
 
-    def _probe_further(self, started: DataFrame, reach: float) -> DataFrame:
-        def visit(part: RegionIndex, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
-            further = part.regions_within(F.col("bound"), F.col("regions"), reach)
-            return self._probe(part, probes.withColumn("regions", further), columns)
+    def _visit(
+        self, part: RegionIndex, probes: DataFrame, columns: Sequence[str], reach: float
+    ) -> DataFrame:
+        further = part.regions_within(F.col("bound"), F.col("regions"), reach)
+        return self._probe(part, probes.withColumn("regions", further), columns)
 
+    def _probe_further(self, started: DataFrame, reach: float) -> DataFrame:
         *earlier, last = self._parts
-        none_visited = F.array().cast("array<int>")
         for part in earlier:
-            started = checkpoint(visit(part, started, _PROBE).withColumn("regions", none_visited))
-        return visit(last, started, ["query", "hits"]).select("query", F.inline("hits"))
+            visited = self._visit(part, started, _PROBE, reach)
+            started = checkpoint(visited.withColumn("regions", _no_regions()))
+        found = self._visit(last, started, ["query", "hits"], reach)
+        return found.select("query", F.inline("hits"))
 
 
 def ranked(found: DataFrame) -> DataFrame:

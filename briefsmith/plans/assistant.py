@@ -170,11 +170,15 @@ def refresh_answers(spark: SparkSession, data_dir: str, output: str | None = Non
         for origin, side in enumerate(sides)
     )
     first_index = PassageIndex(checkpoint(first), key=["origin", "passage_id"])
+    routed = retrieval.route(questions, index=first_index)
+    # The search of a large index stores the questions itself.
+    if first_index.is_broadcast:
+        routed = checkpoint(routed)
 
     def run(index: PassageIndex, model: StallingModel) -> DataFrame:
         load_model = Tagged(lambda: model, "stalling stand-in")
         return answering.answer_questions(
-            questions, index, output, persona, load_model, settings=_IMPATIENT
+            routed, index, output, persona, load_model, settings=_IMPATIENT, already_routed=True
         )
 
     before = run(first_index, StallingModel(1, _LONGEST_ANSWERED_PROMPT))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from briefsmith.operators import vectors
+from briefsmith.operators import neighbors, vectors
 from briefsmith.operators.neighbors import PassageIndex, ranked
 from briefsmith.operators.regions import RegionIndex
 from briefsmith.plans import assistant
@@ -126,6 +126,47 @@ def test_an_extended_index_is_exact_across_its_parts(spark, n_first, n_second):
     assert_exact(index, parts[0])
 
 
+@pytest.mark.parametrize("n_first", [120, 180])
+@pytest.mark.parametrize("route", ["broadcast questions", "regions"])
+def test_the_same_questions_meet_only_the_added_passages(spark, monkeypatch, route, n_first):
+    passages = passage_rows(on_a_grid(180, seed=1))
+    questions = [*enumerate(on_a_grid(30, seed=2).tolist()), (-1, None)]
+    asked = frame(spark, QUESTIONS, questions)
+    first, added = (frame(spark, PASSAGES, r) for r in (passages[:n_first], passages[n_first:]))
+    index = PassageIndex(first, max_broadcast_rows=ROUTES[route])
+    index.search(asked)
+    n_met, scan, map_lanes = [], neighbors._scan, RegionIndex.map_lanes
+
+    def counted_scan(entries, *arguments):
+        n_met.append(entries.count())
+        return scan(entries, *arguments)
+
+    def counted_lanes(part, *arguments):
+        n_met.append(part.sizes.sum())
+        return map_lanes(part, *arguments)
+
+    monkeypatch.setattr(neighbors, "_scan", counted_scan)
+    monkeypatch.setattr(RegionIndex, "map_lanes", counted_lanes)
+    found = index.extended(added).search(asked)
+    assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
+    assert tuples(found.where("question_id = -1")) == [(-1, [])]
+    assert sum(n_met) <= len(passages) - n_first
+
+
+def test_questions_that_arrive_with_an_extension_meet_every_passage(spark, tmp_path):
+    passages = passage_rows(clustered(40, seed=1))
+    questions = list(enumerate(clustered(6, seed=2).tolist()))
+
+    def delivered(rows):
+        frame(spark, QUESTIONS, rows).write.mode("append").parquet(str(tmp_path))
+        return spark.read.parquet(str(tmp_path))
+
+    index = PassageIndex(frame(spark, PASSAGES, passages[:30]), max_broadcast_rows=10)
+    index.search(delivered(questions[:3]))
+    found = index.extended(frame(spark, PASSAGES, passages[30:])).search(delivered(questions[3:]))
+    assert_same_rows(tuples(ranked(found)), true_hits(questions, passages))
+
+
 def test_tiles_stay_small_when_all_queries_want_one_region(spark, tmp_path):
     passages = frame(spark, PASSAGES, passage_rows(clustered(1600, seed=1)))
     regions = RegionIndex(passages, ["passage_id"], 3, tmp_path, tile_rows=50)

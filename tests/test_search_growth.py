@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from briefsmith.operators import cells, neighbors, regions, vectors
+from briefsmith.operators import cells, neighbors, regions, retrieval, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
 from briefsmith.runtime.bounded import drop_repeats
@@ -119,6 +119,51 @@ def test_a_refresh_stores_each_vector_once(spark, unclustered_dir, large_indexes
     assert n_stored == [N_ROWS, N_ROWS]
 
 
+@pytest.fixture(scope="module")
+def odd_questions_dir(spark, data_root, tmp_path_factory):
+    """Questions that come twice, are blank, or lack an id, a text or a vector."""
+    stored, asked = list(enumerate(noise(24, 1).tolist())), noise(2, 2).tolist()
+    questions = [
+        *[(1, "swot w1", asked[0])] * 2,
+        *[(None, "w2", asked[1])] * 2,
+        *((2, None, asked[0]), (3, " ", asked[0]), (4, "swot w4", None), (5, "w5", asked[1])),
+        (6, "swot w6", stored[-1][1]),
+    ]
+    tables = {
+        "knowledge_files": [(f"{n}.md", f"w{n}") for n, _ in stored[:12]],
+        "knowledge_vectors": [(n, f"{n}.md", 0, vector) for n, vector in stored[:12]],
+        "passages": [(n, f"{n}.md", 0, f"w{n}", vector) for n, vector in stored[12:]],
+        "questions": [(n, NOON, text, vector) for n, text, vector in questions],
+    }
+    return awkward.write(tmp_path_factory.mktemp("odd"), tables, data_root / "sf0.01")
+
+
+def calls_of(monkeypatch, owner, name):
+    calls, function = [], getattr(owner, name)
+
+    def noted(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, noted)
+    return calls
+
+
+@pytest.mark.parametrize("max_rows, n_scanned", [(100, []), (20, [24]), (10, [12, 12])])
+def test_a_refresh_routes_once_and_scans_each_vector_once(
+    spark, odd_questions_dir, monkeypatch, max_rows, n_scanned
+):
+    bounded = partialmethod(PassageIndex.__init__, max_broadcast_rows=max_rows)
+    monkeypatch.setattr(PassageIndex, "__init__", bounded)
+    routings = calls_of(monkeypatch, retrieval, "route")
+    scans = calls_of(monkeypatch, neighbors, "_scan")
+    rows = tuples(named_queries()["refresh_answers"](spark, odd_questions_dir))
+    assert [(row[0], row[2].count("[Source: ")) for row in rows] == [(1, 3), (4, 0), (5, 0), (6, 3)]
+    assert [row[3][:2] for row in rows[1:]] == ["1:", "1:", "2:"]
+    assert len(routings) == 1
+    assert [entries.count() for entries, *_ in scans] == n_scanned
+
+
 @pytest.fixture(scope="module")
 def many_questions_dir(spark, data_root, tmp_path_factory):
     """Tables whose bytes are nearly all in the questions' vectors. Some questions come twice."""
