@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from briefsmith.operators import cells, vectors
+from briefsmith.operators import cells, sketches, vectors
 from briefsmith.operators.regions import TILE_ROWS, RegionIndex, Tiles
 from briefsmith.operators.sampling import sample_rows
 from briefsmith.runtime.bounded import MAX_ROWS, is_small, look_up
@@ -50,6 +50,10 @@ def _prepare(entries: pa.Table, key: Sequence[str], k: int) -> tuple[pa.Table, n
     return entries.select(entries.column_names[:-1]).take(kept), points[kept]
 
 
+def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return vectors.nearest_rows_of_distinct(queries, points, k, sketches.nearest_rows)
+
+
 def _hits(details: pa.Table, found: np.ndarray, distances: np.ndarray) -> pa.StructArray:
     table = details.take(found.ravel()).add_column(0, "distance", pa.array(distances.ravel()))
     columns = [column.combine_chunks() for column in table.columns]
@@ -100,7 +104,7 @@ def _scan(entries: DataFrame, key: Sequence[str], k: int, queries: pa.Table) ->
         best = np.full((len(ids), k), np.inf)
         for batch in batches:
             details, points = _prepare(pa.Table.from_batches([batch]), key, k)
-            found, distances = vectors.nearest_rows_of_distinct(matrix, points, k)
+            found, distances = _nearest(matrix, points, k)
             best = np.sort(np.hstack([best, distances]), axis=1)[:, :k]
             yield pa.record_batch(_hits_within(best[:, -1], ids, details, found, distances))
 
@@ -297,7 +301,7 @@ class PassageIndex:
         def nearest(embeddings: pa.Array) -> pa.Array:
             details, points = shared.value
             queries = vectors.to_matrix(embeddings.drop_null())
-            found, distances = vectors.nearest_rows_of_distinct(queries, points, k)
+            found, distances = _nearest(queries, points, k)
             n_hits = embeddings.is_valid().to_numpy(zero_copy_only=False) * found.shape[1]
             return vectors.to_lists(_hits(details, found, distances), n_hits)
 

@@ -125,11 +125,11 @@ def nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
 
 
 def nearest_rows_of_distinct(
-    queries: np.ndarray, points: np.ndarray, k: int
+    queries: np.ndarray, points: np.ndarray, k: int, search: Callable = nearest_rows
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The same as `nearest_rows`, searching only once for a query that occurs many times."""
+    """The same as `search`, searching only once for a query that occurs many times."""
     _, firsts, copy_of = np.unique(_row_bytes(queries), return_index=True, return_inverse=True)
-    found, distances = nearest_rows(queries[firsts], points, k)
+    found, distances = search(queries[firsts], points, k)
     return found[copy_of], distances[copy_of]
 
 
