@@ -208,10 +208,9 @@ def answer_from_documents(
 def _with_prompt(
     routed: DataFrame, index: PassageIndex | None, persona: str, load_encoder: EncoderLoader | None
 ) -> DataFrame:
-    # The search of a large index deals out the questions' own vectors itself.
-    if load_encoder is not None or index is None or index.is_broadcast:
-        routed = inference.spread_out(routed, routed.count())
+    # Only bare texts need dealing out. Rows with vectors fill enough tasks by their own bytes.
     if load_encoder is not None:
+        routed = inference.spread_out(routed, routed.count())
         to_search = F.when(F.col("routed"), F.col("question"))
         routed = routed.withColumn("embedding", inference.embed(to_search, load_encoder))
     return retrieval.with_prompt(routed, index, persona)

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from briefsmith.jobs import answering
 from briefsmith.operators import cells, neighbors, regions, retrieval, vectors
 from briefsmith.operators.neighbors import PassageIndex
 from briefsmith.plans import named_queries
@@ -191,6 +192,27 @@ def test_question_vectors_move_once(spark, many_questions_dir, large_indexes, mo
     assert 0 < n_bytes < 1.7 * noise(N_ROWS, 0).nbytes
 
 
+@pytest.mark.parametrize("name", ["stream_answer_questions", "answer_questions"])
+def test_question_vectors_move_once_to_a_small_index(spark, many_questions_dir, monkeypatch, name):
+    earlier, written, fill_in = shuffle_files(spark), {}, answering._fill_in
+
+    def after_search(*arguments):
+        written.update(shuffle_files(spark))
+        fill_in(*arguments)
+
+    monkeypatch.setattr(answering, "_fill_in", after_search)
+    assert named_queries()[name](spark, many_questions_dir).count() == N_ROWS
+    n_bytes = sum(size for path, size in written.items() if path not in earlier)
+    assert 0 < n_bytes < 1.7 * noise(N_ROWS, 0).nbytes
+
+
+def test_odd_questions_are_answered_once_in_a_stream(spark, odd_questions_dir):
+    answers = named_queries()["stream_answer_questions"](spark, odd_questions_dir)
+    rows = [(*row[:2], row[2].count("[Source: ")) for row in tuples(answers)]
+    assert rows[-4:] == [(1, True, 3), (4, True, 0), (5, False, 0), (6, True, 3)]
+    assert set(rows[:-4]) == {(None, False, 0)}
+
+
 @pytest.mark.parametrize("max_rows", [0, 10])
 def test_one_row_is_left_of_each_key_however_many_repeat(spark, max_rows):
     rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (None, "e"), (None, "e")]
